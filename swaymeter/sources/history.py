@@ -1,0 +1,45 @@
+"""Clean samples stored batch by batch, so that any past period can be read again cheaply."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swaymeter.functions.time import MINUTE, slot_no
+from swaymeter.sources.commits import AppendTable
+from swaymeter.sources.tables import CLEAN_SAMPLES
+
+SPANS = "pid string, first timestamp, last timestamp, fullest_minute bigint, batch bigint"
+
+
+def within(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
+    """The rows that lie in their person's period, which runs from ``start`` up to ``end``."""
+    bounds = periods.select(F.col("pid").alias("_pid"), F.col("start").alias("_start"), F.col("end").alias("_end"))
+    return rows.join(bounds, F.expr(f"pid = _pid AND `{time}` >= _start AND `{time}` < _end"), "left_semi")
+
+
+class SampleHistory:
+    """The samples of all batches, and for each batch and person the time they span."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._samples = AppendTable(spark, f"{folder}/rows", CLEAN_SAMPLES)
+        self._spans = AppendTable(spark, f"{folder}/spans", SPANS)
+
+    def append(self, batch: int, samples: DataFrame) -> DataFrame:
+        """Store a batch unless it is there already, and return it as stored."""
+        stored = self._samples.append(batch, samples)
+        minutes = stored.groupBy("pid", slot_no("sample_time", MINUTE)).agg(
+            F.min("sample_time").alias("first"), F.max("sample_time").alias("last"), F.count("*").alias("n")
+        )
+        spans = minutes.groupBy("pid").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("fullest_minute")
+        )
+        self._spans.append(batch, spans.withColumn("batch", F.lit(batch).cast("bigint")))
+        return stored
+
+    def spans(self) -> DataFrame:
+        return self._spans.read()
+
+    def during(self, periods: DataFrame) -> DataFrame:
+        """The samples in the given period of each person. Batches that hold none of them are not opened."""
+        spans = self.spans().join(periods.select("pid", "start", "end"), "pid").where("last >= start AND first < end")
+        batches = sorted(row.batch for row in spans.select("batch").distinct().collect())
+        return within(self._samples.read(batches), "sample_time", periods)
