@@ -5,6 +5,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def reuse_freed_memory() -> None:
+    """Call at the start of a task that makes many temporary arrays.
+
+    The GNU allocator returns freed memory to the system, and faults it in again, unless it has
+    already seen a larger block freed. Showing it one makes such tasks up to twice as fast.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per list of a non-empty column of equally long lists."""
     return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1)

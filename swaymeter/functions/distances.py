@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 # How many pairs are measured at once: enough to vectorize, few enough to stay in cache.
-_PAIRS = 1 << 16
+_PAIRS = 1 << 18
 
 
 class Matches(NamedTuple):

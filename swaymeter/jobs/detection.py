@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from swaymeter.functions.time import MINUTE, slot_start
 from swaymeter.learning.saved import score_windows
-from swaymeter.operators.feature_table import with_feature_array
+from swaymeter.learning.store import ModelSlot
+from swaymeter.operators.feature_table import complete_windows, with_feature_array, with_window_id
 from swaymeter.operators.features import extract_features, window_features
 from swaymeter.sources.sinks import store
 from swaymeter.study import FEATURES, WINDOW_SECONDS
@@ -16,6 +17,13 @@ VERDICTS = (
 )
 
 
+def predict(features: DataFrame, slot: ModelSlot, output_dir: str) -> DataFrame:
+    """Store the verdict of a model from the model folder on every complete window of a feature table."""
+    model = slot.load()
+    windows = complete_windows(with_window_id(features), slot.card().features)
+    return store(model.transform(windows).drop("features"), f"{output_dir}/predictions")
+
+
 def _scored(windows: DataFrame, saved_models: DataFrame, model_file: str) -> DataFrame:
     model = saved_models.where(F.col("model_file") == model_file)
     return score_windows(with_feature_array(windows, FEATURES), model).drop("model_file")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.functions.time import MINUTE, slot_no
+from swaymeter.operators.windows import extents
 from swaymeter.sources.commits import AppendTable
 from swaymeter.sources.tables import CLEAN_SAMPLES
 
@@ -26,13 +26,7 @@ class SampleHistory:
     def append(self, batch: int, samples: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         stored = self._samples.append(batch, samples)
-        minutes = stored.groupBy("pid", slot_no("sample_time", MINUTE)).agg(
-            F.min("sample_time").alias("first"), F.max("sample_time").alias("last"), F.count("*").alias("n")
-        )
-        spans = minutes.groupBy("pid").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("fullest_minute")
-        )
-        self._spans.append(batch, spans.withColumn("batch", F.lit(batch).cast("bigint")))
+        self._spans.append(batch, extents(stored).withColumn("batch", F.lit(batch).cast("bigint")))
         return stored
 
     def spans(self) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from swaymeter.functions.labels import threshold_label
 from swaymeter.functions.parsing import END_OF_TIME
 from swaymeter.functions.time import to_micros
+from swaymeter.jobs.history import SampleHistory, within
 from swaymeter.operators.features import LABELLED_WINDOWS, WINDOW_KEYS, extract_features
 from swaymeter.operators.labelling import label_samples, with_latest_reading
 from swaymeter.operators.windows import Grid, window_start
 from swaymeter.sources.commits import AppendTable, KeyedTable
-from swaymeter.sources.history import SampleHistory, within
-from swaymeter.sources.scratch import materialize
+from swaymeter.sources.scratch import materialize, materialize_with_max
 from swaymeter.sources.tables import CLEAN_READINGS, LABELLED_SAMPLES
 from swaymeter.study import WINDOW_SECONDS
 
@@ -35,11 +35,12 @@ class FeatureStore:
             return
         self._samples.append(delivery, samples)
         new_readings = self._readings.read([]) if readings is None else self._readings.append(delivery, readings)
-        periods = materialize(self._affected_periods(delivery, new_readings))
+        periods, fullest_minute = materialize_with_max(self._affected_periods(delivery, new_readings), "fullest_minute")
 
+        grid = Grid(periods.select("pid", "anchor"), fullest_minute)
         readings = self._readings.read().join(periods, "pid", "left_semi")
-        labelled = label_samples(self._samples.during(periods), readings)
-        windows = materialize(extract_features(labelled, self.seconds, grid=Grid(periods, "pid", "sample_time")))
+        labelled = label_samples(self._samples.during(periods), readings, people=grid.anchors)
+        windows = materialize(extract_features(labelled, self.seconds, grid=grid))
         vanished = within(self.table.read(), "window_start", periods).join(windows, list(WINDOW_KEYS), "left_anti")
         self.table.upsert(delivery, windows, vanished)
 
@@ -127,7 +128,7 @@ class LabelStore:
         samples = self._samples.join(people, "pid")
         if min(self._readings.commits.paths()) < delivery:
             earlier = history.where(F.col("delivery") < delivery).drop("delivery")
-            samples = with_latest_reading(samples, earlier, keep_unread=True).drop("reading_time")
+            samples = with_latest_reading(samples, earlier).drop("reading_time")
             samples = samples.withColumnRenamed("tac_reading", "old_reading")
         return label_samples(samples, history.drop("delivery"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swaymeter.functions.arrays import to_matrix
+from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.study import FOLDS
 
@@ -108,6 +108,7 @@ class Blocks:
         columns = _SHARE + _BLOCK if stateful else _SHARE
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_freed_memory()
             sums: Sums = {}
             for row in (row for batch in batches for row in batch.to_pylist()):
                 block = _unpack(row)

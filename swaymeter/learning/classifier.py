@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.functions.arrays import to_matrix
+from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
 from swaymeter.learning.scoring import Kernel, Layer, Scaler, Scorer
 from swaymeter.learning.trees import Trees
 from swaymeter.operators.importance import accuracy_drops, with_donors
@@ -53,6 +53,7 @@ def tally_scorers(windows: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
     """Variant tallies for each ``model``. The variants exist only inside the tasks, a batch at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             features, donated = to_matrix(batch["features"]), to_matrix(batch["donated"])
             label, tallies = batch["label"].to_numpy(), []

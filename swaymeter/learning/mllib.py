@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from math import ceil
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,10 +14,13 @@ from pyspark.util import inheritable_thread_target
 from swaymeter.learning.classifier import Classifier
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.trainer import Outcome, Params, Trainer
-from swaymeter.operators.partitioning import spread
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.sources.text import merge_by_name
 
+# Each partition costs MLlib's tree learners a full set of histograms, so partitions should not be tiny.
+PARTITION_ROWS = 50_000
+MIN_PARTITIONS = 3
+
 
 class MllibClassifier(Classifier):
     """A fitted MLlib pipeline. Its ``score`` is the raw prediction of class 1 less that of class 0."""
@@ -46,7 +50,8 @@ class MllibClassifier(Classifier):
 
 def in_fixed_layout(windows: DataFrame) -> DataFrame:
     """MLlib draws its samples by position, so a repeatable fit needs the rows in repeatable places."""
-    return checkpoint(spread(windows, "window_id").sortWithinPartitions("window_id"))
+    partitions = max(MIN_PARTITIONS, ceil(windows.count() / PARTITION_ROWS))
+    return checkpoint(windows.repartition(partitions, "window_id").sortWithinPartitions("window_id"))
 
 
 def predict_out_of_fold(estimator: Estimator, windows: DataFrame, folds: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ def sigmoid(score: np.ndarray) -> np.ndarray:
 
 def softplus(score: np.ndarray) -> np.ndarray:
     """ln(1 + e^score), without overflow."""
-    return np.logaddexp(0, score)
+    return np.maximum(score, 0) + np.log1p(np.exp(-np.minimum(np.abs(score), 700)))
 
 
 def log_loss(score: np.ndarray, label: np.ndarray) -> np.ndarray:

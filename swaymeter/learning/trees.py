@@ -127,68 +127,63 @@ def grow(
     thresholds: np.ndarray,
     target: np.ndarray,
     weight: np.ndarray,
-    offered: Callable[[int], np.ndarray],
+    offered: np.ndarray | Callable[[int], np.ndarray],
     *,
     max_depth: float = np.inf,
     max_leaves: float = np.inf,
     min_leaf: int = 1,
     l2: float = 1e-9,
 ) -> Trees:
-    """Grow one tree level by level on the windows with a weight, minimizing squared error.
+    """Choose one tree's splits level by level on the windows that have a weight, minimizing squared error.
 
     With the weighted label as ``target`` that is the Gini criterion; with a loss's gradient and
-    curvature it is a Newton step. ``offered(n)`` names the features that each of n nodes may split on.
+    curvature it is a Newton step. ``offered`` lists the features that may be split on, or is a
+    function that draws such a list for each of n nodes. Short of leaves, the best splits go first.
     """
     rows = np.flatnonzero(weight > 0)
-    slot, n_open, n_leaves, levels = np.zeros(len(rows), np.intp), 1, 1, []
-    while n_open:
-        sums = [np.bincount(slot, column[rows], n_open) for column in (target, weight)]
-        level = np.zeros((len(Trees._fields), n_open))
-        nodes = Trees(*level)
-        nodes.tree_no[:], nodes.feature[:], nodes.value[:] = tree_no, LEAF, sums[0] / (sums[1] + l2)
-        levels.append(level)
-        if len(levels) > max_depth or n_leaves >= max_leaves:
-            break
-        feature, cut, gain = _best_splits(bins, rows, slot, offered(n_open), target, weight, min_leaf, l2)
-        chosen = np.argsort(-gain, kind="stable")[: int(min(n_open, max_leaves - n_leaves))]
-        chosen = np.sort(chosen[gain[chosen] > 1e-7])
-        child = np.full(n_open, -1)
-        child[chosen] = 2 * np.arange(len(chosen))
-        nodes.feature[chosen], nodes.threshold[chosen] = feature[chosen], thresholds[feature[chosen], cut[chosen]]
-        nodes.left[chosen] = n_open - chosen + child[chosen]
-        nodes.right[chosen] = nodes.left[chosen] + 1
-        staying = child[slot] >= 0
-        rows, slot = rows[staying], slot[staying]
-        slot = child[slot] + (bins[rows, feature[slot]] > cut[slot])
-        n_open, n_leaves = 2 * len(chosen), n_leaves + len(chosen)
-    return Trees.unflatten(np.hstack(levels))
+    # As the two parts of a complex number, target and weight are summed in one sweep.
+    pairs, slot = (target + 1j * weight)[rows], np.zeros(len(rows), np.intp)
+    fixed_cells = None if callable(offered) else bins.take(offered, axis=1) + BINS * np.arange(len(offered))
+    features, cuts, n_open, n_leaves = [], [], 1, 1
+    while n_open and len(features) < max_depth and n_leaves < max_leaves:
+        if fixed_cells is None:
+            choices = offered(n_open)
+            cells = bins[rows[:, None], choices[slot]] + BINS * np.arange(choices.shape[1])
+        else:
+            choices, cells = offered[None].repeat(n_open, axis=0), fixed_cells.take(rows, axis=0)
+        choice, cut, gain = _best_splits(cells, slot, n_open, pairs, min_leaf, l2)
+        splits = gain > 1e-7
+        if n_leaves + n_open > max_leaves:
+            splits[np.argsort(-gain, kind="stable")[int(max_leaves - n_leaves) :]] = False
+        features.append(np.where(splits, choices[np.arange(n_open), choice], LEAF))
+        cuts.append(cut)
+        staying, n_splits = splits.take(slot), splits.cumsum()
+        rows, pairs, slot = rows[staying], pairs[staying], slot[staying]
+        goes_right = bins.take(rows * bins.shape[1] + features[-1].take(slot)) > cut.take(slot)
+        slot = (2 * n_splits - 2).take(slot) + goes_right
+        n_open, n_leaves = 2 * n_splits[-1], n_leaves + n_splits[-1]
+
+    feature, cut = np.concatenate([*features, np.full(n_open, LEAF)]), np.concatenate([*cuts, np.zeros(n_open, int)])
+    splits, unset = feature != LEAF, np.zeros(len(feature))
+    left = splits * (2 * splits.cumsum() - 1 - np.arange(len(feature)))
+    return Trees(np.full(len(feature), tree_no), feature, left, left + splits, thresholds[feature, cut], unset, unset)
 
 
 def _best_splits(
-    bins: np.ndarray,
-    rows: np.ndarray,
-    slot: np.ndarray,
-    offered: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    min_leaf: int,
-    l2: float,
+    cells: np.ndarray, slot: np.ndarray, n_open: int, pairs: np.ndarray, min_leaf: int, l2: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature, last left bin and gain of the best split of each node of one level."""
-    n_open, width = offered.shape
-    cells = bins.take(offered[slot] + (rows * bins.shape[1])[:, None]) * (n_open * width)
-    cells += (slot * width)[:, None] + np.arange(width)
-
-    def sides(column: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        weights = None if column is None else np.repeat(column[rows], width)
-        below = np.bincount(cells.ravel(), weights, BINS * n_open * width).reshape(BINS, -1).cumsum(axis=0)
-        return below, below[-1] - below
-
-    (target_left, target_right), (weight_left, weight_right) = sides(target), sides(weight)
-    explained = target_left**2 / (weight_left + l2) + target_right**2 / (weight_right + l2)
-    gains = explained[:-1] - explained[-1]
+    """For each node, from the histogram ``cells`` of its windows: the best choice of feature, its cut and its gain."""
+    width = cells.shape[1]
+    cells = (cells + (slot * (width * BINS))[:, None]).ravel()
+    histogram = np.zeros(n_open * width * BINS, complex)
+    np.add.at(histogram, cells, pairs.repeat(width))
+    left = histogram.reshape(-1, BINS).cumsum(axis=1).reshape(n_open, -1)
+    right = left[:, -1:] - left
+    explained = np.square(left.real) / (left.imag + l2) + np.square(right.real) / (right.imag + l2)
+    gains = explained - explained[:, -1:]
+    gains[:, BINS - 1 :: BINS] = -1
     if min_leaf > 1:
-        gains *= np.minimum(*sides(None))[:-1] >= min_leaf
-    column = gains.max(axis=0).reshape(n_open, width).argmax(axis=1) + np.arange(n_open) * width
-    cut = gains[:, column].argmax(axis=0)
-    return offered.ravel()[column], cut, gains[cut, column]
+        n_left = np.bincount(cells, minlength=len(histogram)).reshape(-1, BINS).cumsum(axis=1).reshape(n_open, -1)
+        gains[np.minimum(n_left, n_left[:, -1:] - n_left) < min_leaf] = -1
+    best = gains.argmax(axis=1)
+    return *np.divmod(best, BINS), gains[np.arange(n_open), best]

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from swaymeter.functions.time import MICROS, slot_no
 from swaymeter.operators.ordering import with_running
-from swaymeter.sources.scratch import materialize
+from swaymeter.sources.scratch import materialize, materialize_with_max
 
-# Slots start out about 18 minutes wide and narrow until none holds too many right rows.
+# Slots start out about 18 minutes wide, and narrow if one of them would have too many spans.
 WIDEST_SLOT_MICROS = 1 << 30
-MAX_ROWS_PER_SLOT = 32
+MAX_SPANS_PER_SLOT = 64
 
 
 def asof_join(
@@ -21,60 +21,64 @@ def asof_join(
     *,
     tie_break: str | None = None,
     require_key: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of the latest right row of its key at or before its time.
 
     Among right rows of equal time the highest ``tie_break`` wins. The added columns are null
     where there is no such row; with ``require_key``, keys without any right row are dropped.
+    ``keys``, a table of one row per key, is inner-joined too, at no cost to the left side.
 
-    The left side is neither sorted nor grouped by key. Time is cut into slots, and each slot that
-    holds left rows gets the few spans during which one right row is the latest. The rest is an
-    equi-join on key and slot, so a busy key spreads over as many tasks as it has slots.
+    The left side is never grouped by key. Time is cut into slots, and each slot that holds left
+    rows gets the few spans during which one right row is the latest. The rest is an equi-join on
+    key and slot, so a busy key spreads over as many tasks as it has slots.
     """
     added = [name for name in right.columns if name != by]
     precedence = dict.fromkeys([right_on, *([tie_break] if tie_break else []), *added])
     changes = right.dropna(subset=[by, right_on]).groupBy(by, right_on).agg(F.max(F.struct(*precedence)).alias("row"))
-    changes = materialize(changes)
-    width = _slot_width(changes, by, right_on)
 
-    slotted = left.withColumn("_slot", slot_no(left_on, width / MICROS))
-    slots = slotted.select(by, F.col("_slot").alias("slot")).dropna().distinct()
-    if require_key:
-        slots = slots.join(changes, by, "left_semi")
-    changes = changes.select(
-        by, slot_no(right_on, width / MICROS).alias("slot"), F.unix_micros(right_on).alias("start"), "row"
-    )
-    spans = materialize(_spans(slots, changes, by, width))
+    width = WIDEST_SLOT_MICROS
+    while True:
+        events = materialize(_events(left.select(by, left_on).dropna(), changes, width))
+        spans = _spans(events, by, width)
+        if require_key:
+            spans = spans.join(events.where("row IS NOT NULL").select(by).distinct(), by)
+        spans, fullest = materialize_with_max(spans if keys is None else spans.join(keys, by), "span_no")
+        if fullest <= MAX_SPANS_PER_SLOT:
+            break
+        width = max(1, width * MAX_SPANS_PER_SLOT // (4 * fullest))
 
-    time = F.unix_micros(slotted[left_on])
-    in_span = [slotted[by] == spans[by], slotted["_slot"] == spans.slot, spans.start <= time, time < spans.end]
-    joined = slotted.join(spans, in_span, "inner" if require_key else "left")
-    return joined.select(*[slotted[name] for name in left.columns], *[spans.latest[name].alias(name) for name in added])
+    time, slot = F.unix_micros(left[left_on]), slot_no(left_on, width / MICROS)
+    in_span = [left[by] == spans[by], slot == spans.slot, spans.start <= time, time < spans.end]
+    return left.join(spans, in_span, "left" if keys is None and not require_key else "inner").select(
+        *[left[name] for name in left.columns],
+        *[spans.latest[name].alias(name) for name in added],
+        *[spans[name] for name in ([] if keys is None else keys.drop(by).columns)],
+    )
 
 
-def _slot_width(changes: DataFrame, by: str, time: str) -> int:
-    """A slot width at which no left row meets more than ``MAX_ROWS_PER_SLOT`` right rows."""
-    width = WIDEST_SLOT_MICROS
-    while True:
-        fullest = changes.groupBy(by, slot_no(time, width / MICROS)).count().agg(F.max("count")).first()[0] or 0
-        if fullest <= MAX_ROWS_PER_SLOT:
-            return width
-        width = max(MAX_ROWS_PER_SLOT, width * MAX_ROWS_PER_SLOT // (4 * fullest))
+def _events(times: DataFrame, changes: DataFrame, width: int) -> DataFrame:
+    """What starts a span: each change, with its ``row``, and the opening of each slot that holds one of ``times``."""
+    (by, time), (_, change_time, _) = times.columns, changes.columns
+    slots = times.select(by, slot_no(time, width / MICROS).alias("slot")).distinct()
+    changed = changes.select(
+        by, slot_no(change_time, width / MICROS).alias("slot"), F.unix_micros(change_time).alias("start"), "row"
+    )
+    return changed.unionByName(slots.withColumn("start", F.col("slot") * width), allowMissingColumns=True)
 
 
-def _spans(slots: DataFrame, changes: DataFrame, by: str, width: int) -> DataFrame:
-    """Cut each of ``slots`` at the changes inside it and name the ``latest`` row of every span."""
-    openings = slots.select(by, "slot", (F.col("slot") * width).alias("start"))
-    events = with_running(
-        openings.unionByName(changes, allowMissingColumns=True).withColumn("is_change", F.col("row").isNotNull()),
+def _spans(events: DataFrame, by: str, width: int) -> DataFrame:
+    """The spans of the slots that were opened, each with the ``latest`` row at its start."""
+    # An opening sorts before a change at the same instant.
+    order = ["start", F.col("row").isNotNull()]
+    events = with_running(events, "latest", "max", F.col("row"), keys=[by], order=order, bucket=F.shiftright("slot", 8))
+    in_slot = Window.partitionBy(by, "slot").orderBy(*order)
+    return events.select(
+        by,
+        "slot",
+        "start",
+        F.coalesce(F.lead("start").over(in_slot), (F.col("slot") + 1) * width).alias("end"),
         "latest",
-        "max",
-        F.col("row"),
-        keys=[by],
-        order=["start", "is_change"],
-        bucket=F.shiftright("slot", 10),
-    )
-    in_slot = Window.partitionBy(by, "slot").orderBy("start", "is_change")
-    end = F.coalesce(F.lead("start").over(in_slot), (F.col("slot") + 1) * width)
-    opened = ~F.first("is_change").over(in_slot)
-    return events.select(by, "slot", "start", end.alias("end"), "latest", opened.alias("opened")).where("opened")
+        F.row_number().over(in_slot).alias("span_no"),
+        F.first(F.col("row").isNull()).over(in_slot).alias("opened"),
+    ).where("opened")

@@ -39,28 +39,27 @@ def keep_admitted(rows: DataFrame, pid_list: DataFrame) -> DataFrame:
     return rows.join(admitted_pids(pid_list), "pid", "left_semi")
 
 
-def clean_samples(
-    raw: DataFrame,
-    pid_list: DataFrame,
-    axes: Sequence[str] = AXES,
-    *,
-    keep_partial: bool = False,
-    convert_time: bool = True,
+def valid_samples(
+    raw: DataFrame, axes: Sequence[str] = AXES, *, keep_partial: bool = False, convert_time: bool = True
 ) -> DataFrame:
-    """Parse raw samples and keep those of admitted people that have a time and show motion.
+    """Parse raw samples and keep those that have a time and show motion. Repeated samples stay.
 
     A sample with a missing axis is dropped unless ``keep_partial``. Without ``convert_time`` the
-    time stays the epoch number that the phone sent. Repeated samples stay. Works on streams too.
+    time stays the epoch number that the phone sent.
     """
     epoch = F.col("number.sample_time")
     time = from_epoch_mixed(epoch) if convert_time else epoch
     valid = time.isNotNull() & ~_all_zero(axes)
-    samples = (
+    return (
         _with_numbers(raw, ["sample_time", *axes])
         .where(valid if keep_partial else valid & _all_present(axes))
         .select("pid", time.alias("sample_time"), *[F.col("number")[axis].alias(axis) for axis in axes])
     )
-    return keep_admitted(samples, pid_list)
+
+
+def clean_samples(raw: DataFrame, pid_list: DataFrame, axes: Sequence[str] = AXES, **options: bool) -> DataFrame:
+    """The :func:`valid_samples` of admitted people. Works on streams too."""
+    return keep_admitted(valid_samples(raw, axes, **options), pid_list)
 
 
 def rejected_samples(raw: DataFrame, pid_list: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:

@@ -12,16 +12,23 @@ from swaymeter.operators.cleaning import admitted_pids
 from swaymeter.study import ALCOHOL_LIMIT, MIN_WINDOW_SAMPLES
 
 
-def with_latest_reading(samples: DataFrame, readings: DataFrame, keep_unread: bool = False) -> DataFrame:
-    """Add ``reading_time`` and ``tac_reading``, however old. People without readings stay only if ``keep_unread``."""
-    return asof_join(
-        samples, readings, "pid", "sample_time", "reading_time", tie_break="line_no", require_key=not keep_unread
-    ).drop("line_no")
+def with_latest_reading(
+    samples: DataFrame, readings: DataFrame, people: DataFrame | None = None, keep_unread: bool = False
+) -> DataFrame:
+    """Add the latest ``reading_time`` and ``tac_reading``, however old; a later line corrects an earlier.
 
+    People without any reading stay only if ``keep_unread``. ``people``, a table of one row per
+    pid, selects among them and adds its columns.
+    """
+    times = {"left_on": "sample_time", "right_on": "reading_time", "tie_break": "line_no"}
+    return asof_join(samples, readings, "pid", **times, require_key=not keep_unread, keys=people).drop("line_no")
 
-def label_samples(samples: DataFrame, readings: DataFrame, limit: float = ALCOHOL_LIMIT) -> DataFrame:
+
+def label_samples(
+    samples: DataFrame, readings: DataFrame, limit: float = ALCOHOL_LIMIT, people: DataFrame | None = None
+) -> DataFrame:
     """Add the latest ``tac_reading`` and its ``label``, which is 0 before a person's first reading."""
-    matched = with_latest_reading(samples, readings).drop("reading_time")
+    matched = with_latest_reading(samples, readings, people).drop("reading_time")
     return matched.withColumn("label", threshold_label("tac_reading", limit))
 
 

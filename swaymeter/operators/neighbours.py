@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swaymeter.functions.arrays import from_matrix, to_lists, to_matrix
+from swaymeter.functions.arrays import from_matrix, reuse_freed_memory, to_lists, to_matrix
 from swaymeter.functions.distances import Matches, nearest_points, squared_distances
 from swaymeter.operators.partitioning import task_count
 from swaymeter.sources.scratch import materialize
@@ -219,6 +219,7 @@ def _matches(k: int, queries: pa.Table, points: pa.Table) -> Iterator[Matches]:
     """Match each query with the points outside its fold. Ties go to the point that comes first."""
     if not len(queries) or not len(points):
         return
+    reuse_freed_memory()
     features, donated, candidates = map(to_matrix, (queries["features"], queries["donated"], points["features"]))
     limits = np.broadcast_to(to_matrix(queries["limits"]), (len(queries), donated.shape[1] + 1))
     orders, folds = queries["p"].to_numpy(), queries["fold_no"].to_numpy()

@@ -1,6 +1,7 @@
-"""Partitioning for steps that compute much per row."""
+"""Partitioning for steps that compute much per row. Spark sizes tasks by bytes, which can leave cores idle."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def task_count(rows: DataFrame) -> int:
@@ -10,5 +11,16 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use all cores. Spark sizes tasks by bytes, which leaves too few of them when rows are costly."""
+    """Partition by a unique key into a number of tasks that Spark will not merge again."""
     return rows.repartition(task_count(rows), key)
+
+
+def fan_out(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it would occupy under half of them. A large scan is left alone.
+
+    Runs of 4,096 rows stay together, so that later aggregations can still combine neighbours early.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionById(cores, (F.shiftright(F.monotonically_increasing_id(), 12) % cores).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaymeter.functions.time import MICROS, MINUTE, slot_no, to_micros
-from swaymeter.sources.scratch import materialize
+from swaymeter.sources.scratch import materialize_with_max
 from swaymeter.study import WINDOW_SECONDS
 
 
@@ -18,25 +18,37 @@ def window_start(time: Column | str, anchor: Column | str, micros: Column | int)
     return F.timestamp_micros(instant - F.pmod(instant - F.unix_micros(anchor), F.lit(micros)))
 
 
+def extents(samples: DataFrame, key: str = "pid", time: str = "sample_time") -> DataFrame:
+    """Each key's ``first`` and ``last`` time, and the number of samples in its ``fullest_minute``."""
+    minutes = samples.groupBy(key, slot_no(time, MINUTE)).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n")
+    )
+    return minutes.groupBy(key).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("fullest_minute")
+    )
+
+
 @dataclass(frozen=True)
 class Grid:
-    """Where each key's windows are anchored. Gaps in the recording do not move a grid."""
+    """The ``anchor`` of each key's windows. Gaps in the recording do not move a grid.
+
+    No key has more than ``fullest_minute`` samples in any minute of the clock.
+    """
 
     anchors: DataFrame
-    key: str
-    time: str
+    fullest_minute: int
+    key: str = "pid"
+    time: str = "sample_time"
 
     @classmethod
     def of(cls, samples: DataFrame, key: str = "pid", time: str = "sample_time") -> "Grid":
         """Find the anchors in one pre-aggregated pass over two columns."""
-        minutes = samples.groupBy(key, slot_no(time, MINUTE)).agg(F.min(time).alias("first"), F.count("*").alias("n"))
-        anchors = minutes.groupBy(key).agg(F.min("first").alias("anchor"), F.max("n").alias("fullest_minute"))
-        return cls(materialize(anchors), key, time)
+        stored, fullest_minute = materialize_with_max(extents(samples, key, time), "fullest_minute")
+        return cls(stored.select(key, F.col("first").alias("anchor")), fullest_minute, key, time)
 
     def most_samples(self, seconds: float) -> int:
         """A number of samples that no window of this length exceeds."""
-        fullest_minute = self.anchors.agg(F.max("fullest_minute")).first()[0] or 0
-        return fullest_minute * (ceil(seconds / MINUTE) + 1)
+        return self.fullest_minute * (ceil(seconds / MINUTE) + 1)
 
     def cut(self, samples: DataFrame, seconds: float = WINDOW_SECONDS, step: float | None = None) -> DataFrame:
         """Add ``window_start``. If windows start every ``step`` seconds, a sample appears once in each."""
@@ -57,7 +69,7 @@ class Grid:
         return repeated.withColumn("window_start", start).drop("anchor")
 
     def _anchored(self, samples: DataFrame) -> DataFrame:
-        return samples.join(self.anchors.select(self.key, "anchor"), self.key)
+        return samples if "anchor" in samples.columns else samples.join(self.anchors, self.key)
 
 
 def majority_label(label: str = "label") -> Column:

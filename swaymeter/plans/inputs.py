@@ -4,34 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.operators import cleaning
 from swaymeter.operators.labelling import label_samples
+from swaymeter.operators.partitioning import fan_out
 from swaymeter.operators.windows import Grid
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import read_table
 
 
-def parsed_samples(spark: SparkSession, data_dir: str, keep_partial: bool = False) -> DataFrame:
-    """The clean samples, for a query that reads them once."""
-    raw, pid_list = read_table(spark, data_dir, "accel_raw"), read_table(spark, data_dir, "pid_list")
-    return cleaning.clean_samples(raw, pid_list, keep_partial=keep_partial)
+def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fan_out(read_table(spark, data_dir, "accel_raw"))
 
 
 def samples(spark: SparkSession, data_dir: str, keep_partial: bool = False) -> DataFrame:
-    """The clean samples as a stored table, so that further passes read columns instead of parsing text."""
-    return materialize(parsed_samples(spark, data_dir, keep_partial))
+    """The clean samples. A query that reads them twice should store them, so that the text is parsed once."""
+    pid_list = read_table(spark, data_dir, "pid_list")
+    return cleaning.clean_samples(raw_samples(spark, data_dir), pid_list, keep_partial=keep_partial)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_readings(read_table(spark, data_dir, "tac_raw"))
 
 
+def to_be_matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored samples and the readings to match them with.
+
+    Matching drops people without readings. So the list of admitted people is applied to the
+    readings alone, which spares the far larger table of samples a join.
+    """
+    admitted = cleaning.keep_admitted(readings(spark, data_dir), read_table(spark, data_dir, "pid_list"))
+    return materialize(cleaning.valid_samples(raw_samples(spark, data_dir))), admitted
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_samples(samples(spark, data_dir), readings(spark, data_dir))
+    return label_samples(*to_be_matched(spark, data_dir))
 
 
 def labelled_with_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
-    """Labelling keeps or drops people whole, so their grids can be found before it."""
-    clean = samples(spark, data_dir)
-    return label_samples(clean, readings(spark, data_dir)), Grid.of(clean)
+    """Labelling keeps or drops people whole, so their grids can be found first and attached in the same join."""
+    valid, admitted = to_be_matched(spark, data_dir)
+    grid = Grid.of(valid)
+    return label_samples(valid, admitted, people=grid.anchors), grid
 
 
 def windowed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ def tac_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_accel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw samples that cleaning drops, stored unchanged with the reason, for inspection."""
-    raw, pid_list = read_table(spark, data_dir, "accel_raw"), read_table(spark, data_dir, "pid_list")
+    raw, pid_list = inputs.raw_samples(spark, data_dir), read_table(spark, data_dir, "pid_list")
     return preparation.quarantine(raw, pid_list, new_folder(spark))
 
 
 def align_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample with its person's latest alcohol reading and the label from it, stored per person."""
-    readings = materialize(inputs.readings(spark, data_dir))
-    return preparation.align(inputs.samples(spark, data_dir), readings, new_folder(spark))
+    samples, readings = materialize(inputs.samples(spark, data_dir)), materialize(inputs.readings(spark, data_dir))
+    return preparation.align(samples, readings, new_folder(spark))
 
 
 def explore_labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,27 +40,27 @@ def approx_sample_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def participant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who has both motion and alcohol data, and why the others get no labels."""
     pid_list = read_table(spark, data_dir, "pid_list")
-    return labelling.coverage(inputs.parsed_samples(spark, data_dir), inputs.readings(spark, data_dir), pid_list)
+    return labelling.coverage(inputs.samples(spark, data_dir), inputs.readings(spark, data_dir), pid_list)
 
 
 def participant_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's first and last sample, which also exposes reset clocks."""
-    return profiling.key_spans(inputs.parsed_samples(spark, data_dir))
+    return profiling.key_spans(inputs.samples(spark, data_dir))
 
 
 def label_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the readings behind each person's labels are; labelling itself accepts any age."""
-    return labelling.staleness(inputs.samples(spark, data_dir), inputs.readings(spark, data_dir))
+    return labelling.staleness(*inputs.to_be_matched(spark, data_dir))
 
 
 def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's stretches of unbroken recording, with their real sampling rate and the gap before them."""
-    return timeline.sessions(inputs.parsed_samples(spark, data_dir))
+    return timeline.sessions(inputs.samples(spark, data_dir))
 
 
 def intoxication_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's episodes over the alcohol limit, with their peak and the number of samples they cover."""
-    return timeline.episodes(inputs.samples(spark, data_dir), inputs.readings(spark, data_dir))
+    return timeline.episodes(*inputs.to_be_matched(spark, data_dir))
 
 
 def hourly_intoxication_profile(spark: SparkSession, data_dir: str) -> DataFrame:

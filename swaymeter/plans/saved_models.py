@@ -11,7 +11,7 @@ from swaymeter.operators.importance import ranked, split_importance
 from swaymeter.operators.metrics import METRICS, evaluate, leaderboard
 from swaymeter.operators.splits import holdout
 from swaymeter.plans import inputs
-from swaymeter.sources.scratch import new_folder
+from swaymeter.sources.scratch import materialize, new_folder
 from swaymeter.sources.tables import read_table
 from swaymeter.study import FEATURES
 
@@ -41,7 +41,8 @@ def score_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's verdict on every window of raw phone data; no bracelet is needed."""
-    return detect(inputs.samples(spark, data_dir), read_table(spark, data_dir, "saved_models"), new_folder(spark))
+    samples = materialize(inputs.samples(spark, data_dir))
+    return detect(samples, read_table(spark, data_dir, "saved_models"), new_folder(spark))
 
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swaymeter.jobs import preparation
 from swaymeter.operators import features, labelling, profiling, windows
 from swaymeter.plans import inputs
-from swaymeter.sources.scratch import new_folder
+from swaymeter.sources.scratch import materialize, new_folder
 from swaymeter.study import MIN_WINDOW_SAMPLES, WINDOW_SECONDS
 
 SWEPT_SECONDS = (5, 10, 30, 60)
@@ -14,12 +14,13 @@ SWEPT_LIMITS = (0.02, 0.05, 0.08, 0.1, 0.15)
 
 def extract_window_features(spark: SparkSession, data_dir: str, seconds: float = WINDOW_SECONDS) -> DataFrame:
     """The stored feature table: 33 features and the majority label per person and window."""
-    return preparation.build_features(inputs.labelled(spark, data_dir), new_folder(spark), seconds)
+    labelled, grid = inputs.labelled_with_grid(spark, data_dir)
+    return preparation.build_features(labelled, new_folder(spark), seconds, grid)
 
 
 def window_features_missing_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that also use samples with a missing axis, each axis over the values it has."""
-    return features.extract_features(inputs.samples(spark, data_dir, keep_partial=True))
+    return features.extract_features(materialize(inputs.samples(spark, data_dir, keep_partial=True)))
 
 
 def rolling_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

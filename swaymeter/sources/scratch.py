@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from swaymeter.sources.files import OwnedFolder
 
@@ -57,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_max(rows: DataFrame, count: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also note the largest value of a column on the way; 0 if there is none."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.max(count).alias("largest")))
+    return stored, observation.get["largest"] or 0
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -29,26 +29,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_DIALECT).csv(path, header=True)
 
 
-def folder_name(key: str) -> Column:
-    """The key in a form that any file system accepts as a name. The files keep the key itself."""
+def by_participant(rows: DataFrame, key: str = "pid", time: str = "sample_time") -> DataFrame:
+    """Divide rows into ranges of key and time, and name each key's folder in a way that any file system accepts.
+
+    Ranges give most keys a single file, and still spread a busy key over several tasks.
+    """
     encoded = F.url_encode(key)
-    return F.when(F.length(encoded) <= MAX_FOLDER_NAME, encoded).otherwise(F.md5(key))
+    folder = F.when(F.length(encoded) <= MAX_FOLDER_NAME, encoded).otherwise(F.md5(key))
+    return rows.repartitionByRange(key, time, F.spark_partition_id()).withColumn(FOLDER_COLUMN, folder)
 
 
 def write_by_participant(
     rows: DataFrame, folder: str, file_format: str = "parquet", key: str = "pid", time: str = "sample_time"
 ) -> None:
-    """Write one subfolder per key, whose files are in time order when taken by name.
-
-    The rows are divided by range, so a busy key is written by several tasks.
-    """
-    (
-        rows.repartitionByRange(key, time, F.spark_partition_id())
-        .withColumn(FOLDER_COLUMN, folder_name(key))
-        .sortWithinPartitions(FOLDER_COLUMN, time)
-        .write.partitionBy(FOLDER_COLUMN)
-        .save(folder, file_format, **(CSV_OUTPUT if file_format == "csv" else {}))
-    )
+    """Write one subfolder per key, whose files are in time order when taken by name."""
+    ordered = by_participant(rows, key, time).sortWithinPartitions(FOLDER_COLUMN, time)
+    ordered.write.partitionBy(FOLDER_COLUMN).save(folder, file_format, **(CSV_OUTPUT if file_format == "csv" else {}))
 
 
 def read_by_participant(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:

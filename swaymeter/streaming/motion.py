@@ -10,13 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swaymeter.functions.time import MINUTE, slot_start
 from swaymeter.jobs.detection import DETECTOR, VERDICTS, minute_verdicts
+from swaymeter.jobs.history import SampleHistory
 from swaymeter.jobs.incremental import FeatureStore
 from swaymeter.operators.cleaning import clean_samples
 from swaymeter.operators.labelling import label_samples
+from swaymeter.operators.partitioning import fan_out
 from swaymeter.sources.commits import AppendTable, KeyedTable
-from swaymeter.sources.history import SampleHistory
 from swaymeter.sources.scratch import materialize
-from swaymeter.sources.sinks import FOLDER_COLUMN, folder_name, read_by_participant
+from swaymeter.sources.sinks import FOLDER_COLUMN, by_participant, read_by_participant
 from swaymeter.sources.tables import CLEAN_SAMPLES, LABELLED_SAMPLES
 from swaymeter.streaming.arrivals import for_each_batch
 
@@ -24,8 +25,7 @@ from swaymeter.streaming.arrivals import for_each_batch
 def cleaning_job(raw: DataFrame, pid_list: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append the clean samples to a store that is divided by participant."""
     return (
-        clean_samples(raw, pid_list)
-        .withColumn(FOLDER_COLUMN, folder_name("pid"))
+        by_participant(clean_samples(raw, pid_list))
         .writeStream.format("parquet")
         .partitionBy(FOLDER_COLUMN)
         .options(path=f"{output_dir}/samples", checkpointLocation=f"{output_dir}/progress")
@@ -40,7 +40,7 @@ def labelling_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, outp
     """Append each sample with the reading of its own time, not of its arrival."""
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        samples = materialize(clean_samples(batch, pid_list))
+        samples = materialize(clean_samples(fan_out(batch), pid_list))
         labelled(batch.sparkSession, output_dir).append(batch_no, label_samples(samples, readings))
 
     return for_each_batch(raw, append, output_dir)
@@ -55,7 +55,7 @@ def feature_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, output
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         store = FeatureStore(batch.sparkSession, output_dir)
-        store.apply(batch_no, clean_samples(batch, pid_list), None if batch_no else readings)
+        store.apply(batch_no, clean_samples(fan_out(batch), pid_list), None if batch_no else readings)
 
     return for_each_batch(raw, merge, output_dir)
 
@@ -72,8 +72,8 @@ def detection_job(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         history = SampleHistory(batch.sparkSession, f"{output_dir}/samples")
-        touched = history.append(batch_no, clean_samples(batch, pid_list)).select("pid", minute.alias("minute"))
-        touched = materialize(touched.distinct())
+        arrived = history.append(batch_no, clean_samples(fan_out(batch), pid_list))
+        touched = materialize(arrived.select("pid", minute.alias("minute")).distinct())
         periods = touched.groupBy("pid").agg(
             F.min("minute").alias("start"), F.expr("max(minute) + INTERVAL 1 MINUTE").alias("end")
         )
