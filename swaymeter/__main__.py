@@ -131,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         args.command(spark, args).show(truncate=False)
 

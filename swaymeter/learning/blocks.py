@@ -22,8 +22,10 @@ from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.study import FOLDS
 
+# Blocks hold up to BLOCK_ROWS windows on average. Even the smallest table is halved, and one
+# above SMALL_TABLE_ROWS is at least quartered.
 BLOCK_ROWS = 16_384
-MIN_BLOCKS = 4
+SMALL_TABLE_ROWS = 4_096
 BLOCKS_PER_TASK = 32
 MAX_COLLECTED_SHARES = 8
 SHARES_PER_SUM = 64
@@ -67,7 +69,7 @@ class Blocks:
 
     def __init__(self, windows: DataFrame, n_windows: int):
         cores = windows.sparkSession.sparkContext.defaultParallelism
-        self.count = 2 ** ceil(log2(max(MIN_BLOCKS, n_windows / BLOCK_ROWS)))
+        self.count = 2 ** ceil(log2(max(2 if n_windows <= SMALL_TABLE_ROWS else 4, n_windows / BLOCK_ROWS)))
         self.lanes = max(1, cores // self.count)
         units = self.count * self.lanes
         self._tasks = min(units, max(cores, units // BLOCKS_PER_TASK))
@@ -85,7 +87,7 @@ class Blocks:
         self._held: DataFrame | None = None
         self._stateful_passes = 0
         # A handful of windows can leave blocks empty. Beyond that, hashing fills them all.
-        sparse = self.count == MIN_BLOCKS
+        sparse = n_windows < 100 * self.count
         self._numbers = sorted({row.number for row in self._current.select("number").collect()}) if sparse else None
 
     def __enter__(self) -> "Blocks":

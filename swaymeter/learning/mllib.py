@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from math import ceil
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,11 @@ class MllibClassifier(Classifier):
 
     @classmethod
     def fit(cls, estimator: Estimator, windows: DataFrame) -> "MllibClassifier":
-        return cls(Pipeline(stages=[estimator]).fit(windows.withColumn("features", array_to_vector("features"))))
+        model = estimator.fit(windows.withColumn("features", array_to_vector("features")))
+        if getattr(model, "hasSummary", False):
+            # The summary holds the session, which Spark 4.1 cannot send to tasks once it has run an Observation.
+            model._java_obj.setSummary(windows.sparkSession._jvm.scala.Option.empty())
+        return cls(PipelineModel([model]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.pipeline.transform(dataset.withColumn("features", array_to_vector("features")))

@@ -185,5 +185,8 @@ def _best_splits(
     if min_leaf > 1:
         n_left = np.bincount(cells, minlength=len(histogram)).reshape(-1, BINS).cumsum(axis=1).reshape(n_open, -1)
         gains[np.minimum(n_left, n_left[:, -1:] - n_left) < min_leaf] = -1
-    best = gains.argmax(axis=1)
-    return *np.divmod(best, BINS), gains[np.arange(n_open), best]
+    nodes, best = np.arange(n_open), gains.argmax(axis=1)
+    choice, cut = np.divmod(best, BINS)
+    # Cuts across empty bins divide these windows alike. The middle one leaves most room for others.
+    alike = left.imag.reshape(n_open, width, BINS)[nodes, choice, :-1] == left.imag[nodes, best, None]
+    return choice, cut + (alike.sum(axis=1) - 1) // 2, gains[nodes, best]

@@ -60,7 +60,7 @@ def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intoxication_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's episodes over the alcohol limit, with their peak and the number of samples they cover."""
-    return timeline.episodes(*inputs.to_be_matched(spark, data_dir))
+    return timeline.episodes(materialize(inputs.samples(spark, data_dir)), inputs.readings(spark, data_dir))
 
 
 def hourly_intoxication_profile(spark: SparkSession, data_dir: str) -> DataFrame:

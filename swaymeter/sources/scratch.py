@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaymeter.sources.files import OwnedFolder
@@ -59,10 +59,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with_max(rows: DataFrame, count: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also note the largest value of a column on the way; 0 if there is none."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.max(count).alias("largest")))
-    return stored, observation.get["largest"] or 0
+    """Like :func:`materialize`, and also return the largest value of a column; 0 if there is none."""
+    stored = materialize(rows)
+    top = stored.select(count).orderBy(F.desc(count)).first()
+    return stored, top[0] if top else 0
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
