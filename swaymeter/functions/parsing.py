@@ -1,5 +1,7 @@
 """Lenient parsing of raw text fields: whatever is not valid becomes null."""
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ END_OF_TIME = 9_214_646_400 * MICROS
 
 def to_number(text: str) -> Column:
     """The finite number that a text column spells."""
-    number = f"try_cast(`{text}` AS double)"
-    # Adding "zero times the number" turns an overflow to infinity into NaN, and that into null.
-    return F.when(F.col(text).rlike(DECIMAL_TEXT), F.expr(f"nanvl({number} + 0 * {number}, NULL)"))
+    number = F.when(F.col(text).rlike(DECIMAL_TEXT), F.col(text).try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(inf)), F.lit(-inf))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -21,6 +22,16 @@ _STATISTICS_TYPE = StructType(
 )
 
 
+def series_statistics(series: Column) -> Column:
+    """A struct of the study's eleven statistics; null for a series of fewer than two values."""
+    return F.arrow_udf(_statistics, _STATISTICS_TYPE)(series)
+
+
+def magnitude_spectrum(series: Column) -> Column:
+    """The magnitudes of bins 0 to n div 2 of a series of n values."""
+    return F.arrow_udf(_spectra, ArrayType(DoubleType()))(series)
+
+
 def _present(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All non-null values, and how many of them each series has."""
     values = series.flatten()
@@ -64,9 +75,7 @@ def _describe(matrix: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-@F.arrow_udf(_STATISTICS_TYPE)
-def series_statistics(series: pa.Array) -> pa.Array:
-    """A struct of the study's eleven statistics; null for a series of fewer than two values."""
+def _statistics(series: pa.Array) -> pa.Array:
     values, lengths = _present(series)
     columns = {name: np.zeros(len(series), np.int32 if name == "dominant_freq" else float) for name in STATISTICS}
     with np.errstate(all="ignore"):
@@ -76,9 +85,7 @@ def series_statistics(series: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns), mask=pa.array(lengths < 2))
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def magnitude_spectrum(series: pa.Array) -> pa.Array:
-    """The magnitudes of bins 0 to n div 2 of each series of n values."""
+def _spectra(series: pa.Array) -> pa.Array:
     values, lengths = _present(series)
     bins = np.where(lengths > 0, lengths // 2 + 1, 0)
     starts, flat = np.cumsum(bins) - bins, np.empty(bins.sum())

@@ -10,12 +10,6 @@ from swaymeter.sources.tables import CLEAN_SAMPLES
 SPANS = "pid string, first timestamp, last timestamp, fullest_minute bigint, batch bigint"
 
 
-def within(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
-    """The rows that lie in their person's period, which runs from ``start`` up to ``end``."""
-    bounds = periods.select(F.col("pid").alias("_pid"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    return rows.join(bounds, F.expr(f"pid = _pid AND `{time}` >= _start AND `{time}` < _end"), "left_semi")
-
-
 class SampleHistory:
     """The samples of all batches, and for each batch and person the time they span."""
 
@@ -33,7 +27,8 @@ class SampleHistory:
         return self._spans.read()
 
     def during(self, periods: DataFrame) -> DataFrame:
-        """The samples in the given period of each person. Batches that hold none of them are not opened."""
-        spans = self.spans().join(periods.select("pid", "start", "end"), "pid").where("last >= start AND first < end")
-        batches = sorted(row.batch for row in spans.select("batch").distinct().collect())
-        return within(self._samples.read(batches), "sample_time", periods)
+        """The samples of each ``pid`` from its ``start`` up to its ``end``. Batches without any are not opened."""
+        bounds = periods.selectExpr("pid AS person", "start", "end")
+        spans = self.spans().join(bounds, F.expr("pid = person AND last >= start AND first < end"), "left_semi")
+        samples = self._samples.read(sorted(row.batch for row in spans.select("batch").distinct().collect()))
+        return samples.join(bounds, F.expr("pid = person AND sample_time >= start AND sample_time < end"), "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swaymeter.functions.labels import threshold_label
 from swaymeter.functions.parsing import END_OF_TIME
 from swaymeter.functions.time import to_micros
-from swaymeter.jobs.history import SampleHistory, within
+from swaymeter.jobs.history import SampleHistory
 from swaymeter.operators.features import LABELLED_WINDOWS, WINDOW_KEYS, extract_features
 from swaymeter.operators.labelling import label_samples, with_latest_reading
 from swaymeter.operators.windows import Grid, window_start
@@ -40,9 +40,9 @@ class FeatureStore:
         grid = Grid(periods.select("pid", "anchor"), fullest_minute)
         readings = self._readings.read().join(periods, "pid", "left_semi")
         labelled = label_samples(self._samples.during(periods), readings, people=grid.anchors)
-        windows = materialize(extract_features(labelled, self.seconds, grid=grid))
-        vanished = within(self.table.read(), "window_start", periods).join(windows, list(WINDOW_KEYS), "left_anti")
-        self.table.upsert(delivery, windows, vanished)
+        windows = extract_features(labelled, self.seconds, grid=grid)
+        # Windows only ever gain samples, so none disappears unless its grid moves.
+        self.table.upsert(delivery, windows, deleted=self.table.read().join(periods.where("moved"), "pid", "left_semi"))
 
     def _affected_periods(self, delivery: int, new_readings: DataFrame) -> DataFrame:
         """For each person that the delivery touches, their grid and the run of windows that may change.
@@ -72,6 +72,7 @@ class FeatureStore:
             "pid",
             "anchor",
             "fullest_minute",
+            (F.col("anchor") != F.col("old_anchor")).alias("moved"),
             window_start(first, "anchor", length).alias("start"),
             F.timestamp_micros(F.when(wholly | has_reading, END_OF_TIME).otherwise(end)).alias("end"),
         )

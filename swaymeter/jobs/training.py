@@ -44,7 +44,7 @@ def train(family: Family, features: DataFrame | TrainingData, model_dir: str, sp
     quality = evaluate(predictions)
     report |= {"metrics": quality.select(*METRICS, "sober_accuracy"), "confusion_matrix": confusion_cells(quality)}
     if (importances := family.explain(model, data)) is not None:
-        report["top_features"] = top_features(importances)
+        report["top_features"] = top_features(importances, family.reported_features)
     winner = {"best_params": F.lit(json.dumps(card.params)), "cv_accuracy": F.lit(card.cv_accuracy).cast("double")}
     return Trained(model, card, predictions.withColumns(winner), write_report(slot.reports, report))
 

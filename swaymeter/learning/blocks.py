@@ -22,10 +22,8 @@ from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.study import FOLDS
 
-# Blocks hold up to BLOCK_ROWS windows on average. Even the smallest table is halved, and one
-# above SMALL_TABLE_ROWS is at least quartered.
 BLOCK_ROWS = 16_384
-SMALL_TABLE_ROWS = 4_096
+SMALL_BLOCK_ROWS = 2_048
 BLOCKS_PER_TASK = 32
 MAX_COLLECTED_SHARES = 8
 SHARES_PER_SUM = 64
@@ -63,13 +61,14 @@ Step = Callable[[Block, dict[int, Any]], Iterable[tuple[str, int, np.ndarray]]]
 class Blocks:
     """The cached blocks of a table of ``window_id``, ``label``, ``fold_no`` and ``features``.
 
-    While there are fewer blocks than cores, each block is held in several *lanes* that divide the
-    fits among them. Use it in a ``with`` statement, which releases the cache.
+    There are ``wanted`` blocks, but more if they would exceed ``BLOCK_ROWS`` windows, and as few
+    as two if they would be tiny. While there are fewer blocks than cores, each block is held in
+    several *lanes* that divide the fits among them. Leaving its ``with`` block releases the cache.
     """
 
-    def __init__(self, windows: DataFrame, n_windows: int):
+    def __init__(self, windows: DataFrame, n_windows: int, wanted: int):
         cores = windows.sparkSession.sparkContext.defaultParallelism
-        self.count = 2 ** ceil(log2(max(2 if n_windows <= SMALL_TABLE_ROWS else 4, n_windows / BLOCK_ROWS)))
+        self.count = 2 ** ceil(log2(max(2, min(wanted, n_windows / SMALL_BLOCK_ROWS), n_windows / BLOCK_ROWS)))
         self.lanes = max(1, cores // self.count)
         units = self.count * self.lanes
         self._tasks = min(units, max(cores, units // BLOCKS_PER_TASK))

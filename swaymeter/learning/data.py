@@ -75,11 +75,11 @@ class TrainingData:
         if not all(self.class_sizes().values()):
             raise ValueError(f"the training side must hold both labels, but has {self.class_sizes()}")
 
-    def blocks(self, validation: DataFrame | None = None) -> Blocks:
+    def blocks(self, wanted: int, validation: DataFrame | None = None) -> Blocks:
         """The training side in blocks, together with windows that fits may watch but not learn from."""
         self.require_both_labels()
         windows, size = self.train, sum(self.class_sizes().values())
         if validation is not None:
             watched = validation.withColumn("fold_no", F.lit(VALIDATION))
             windows, size = windows.unionByName(watched, allowMissingColumns=True), size + validation.count()
-        return Blocks(windows, size)
+        return Blocks(windows, size, wanted)

@@ -46,6 +46,7 @@ class Family:
     draws: int | None = None
     wave: int | None = None
     stratified: bool = True
+    reported_features: int | None = 10
 
 
 def _importances(data: TrainingData, values: np.ndarray) -> DataFrame:
@@ -93,6 +94,7 @@ BALANCED_FOREST = Family(
     typical={"trees": 200, "depth": 20, "min_split": 2, "class_weight": "balanced"},
     explain=by_gain,
     when_saved=WhenSaved.REPLACE,
+    reported_features=None,
 )
 
 LOGISTIC_REGRESSION = Family(

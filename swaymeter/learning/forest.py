@@ -110,6 +110,9 @@ def _count_correct(settings: Sequence[ForestSettings], block: Block, forests: di
 class ForestTrainer(Trainer):
     """Takes the parameters of :class:`ForestSettings`."""
 
+    # Deep trees gain from every window that their block has.
+    wanted_blocks = 2
+
     @cached_property
     def _thresholds(self) -> np.ndarray:
         return split_points(self.blocks)

@@ -29,6 +29,8 @@ class Trainer(ExitStack, ABC):
     ``reports`` holds any tables that describe how the latest model came about.
     """
 
+    wanted_blocks = 4
+
     def __init__(self, data: TrainingData):
         super().__init__()
         self.data = data
@@ -36,7 +38,7 @@ class Trainer(ExitStack, ABC):
 
     @cached_property
     def blocks(self) -> Blocks:
-        return self.enter_context(self.data.blocks())
+        return self.enter_context(self.data.blocks(self.wanted_blocks))
 
     @abstractmethod
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:

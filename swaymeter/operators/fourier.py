@@ -8,14 +8,15 @@ and rows (Bailey, "FFTs in external or hierarchical memory", 1990). The shuffles
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swaymeter.operators.ordering import sort_and_number
 from swaymeter.sources.scratch import materialize
 
-_SERIES = "series bigint, n bigint, side bigint"
+_SERIES = ("series", "n", "side")
+_CELL = "series bigint, n bigint, side bigint, row bigint, column bigint, signal_re double, signal_im double"
 
 
 def long_spectra(values: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -27,21 +28,15 @@ def long_spectra(values: DataFrame, keys: Sequence[str], order: Sequence[str], v
         .withColumn("side", F.least("n", F.ceil(F.sqrt(2 * F.col("n")))))
     )
     cells = numbered.join(series, list(keys)).selectExpr(
-        "series",
-        "n",
-        "side",
-        "(row_no - series) div side AS row",
-        "(row_no - series) % side AS column",
-        f"`{value}` AS value",
+        *_SERIES, "(row_no - series) div side AS row", "(row_no - series) % side AS column", f"`{value}` AS value"
     )
-    cell = f"{_SERIES}, row bigint, column bigint, re double, im double"
     spectra = (
-        cells.groupBy("series", "n", "side", "column")
-        .applyInPandas(_transform_column, f"{cell}, chirp_re double, chirp_im double")
-        .groupBy("series", "n", "side", "row")
-        .applyInPandas(_convolve_row, cell)
-        .groupBy("series", "n", "side", "column")
-        .applyInPandas(_restore_column, "series bigint, bin_no bigint, magnitude double")
+        cells.groupBy(*_SERIES, "column")
+        .applyInArrow(_transform_column, f"{_CELL}, chirp_re double, chirp_im double")
+        .groupBy(*_SERIES, "row")
+        .applyInArrow(_convolve_row, _CELL)
+        .groupBy(*_SERIES, "column")
+        .applyInArrow(_restore_column, "series bigint, bin_no bigint, magnitude double")
     )
     return spectra.join(series.select(*keys, "series"), "series").select(*keys, "bin_no", "magnitude")
 
@@ -56,30 +51,38 @@ def _twiddle(line: int, side: int) -> np.ndarray:
     return np.exp(-2j * np.pi * line * np.arange(side) / side**2)
 
 
-def _transform_column(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    series, n, side, column = key
-    rows = np.arange(side)
-    signal = np.zeros(side)
-    signal[cells["row"]] = cells["value"]
+def _complex(cells: pa.Table, name: str) -> np.ndarray:
+    return cells[f"{name}_re"].to_numpy() + 1j * cells[f"{name}_im"].to_numpy()
+
+
+def _line(key: tuple, row: np.ndarray | int, column: np.ndarray | int, **values: np.ndarray) -> pa.Table:
+    """The cells of one row or column of a series' square."""
+    fields = dict(zip(_SERIES, (part.as_py() for part in key), strict=False)) | {"row": row, "column": column}
+    for name, numbers in values.items():
+        fields |= {f"{name}_re": numbers.real, f"{name}_im": numbers.imag}
+    return pa.table({name: np.full(fields["side"], field) for name, field in fields.items()})
+
+
+def _transform_column(key: tuple, cells: pa.Table) -> pa.Table:
+    _, n, side, column = (part.as_py() for part in key)
+    rows, signal = np.arange(side), np.zeros(side)
+    signal[cells["row"].to_numpy()] = cells["value"].to_numpy()
     signal = np.fft.fft(signal * _chirp(rows, column, n, side).conj()) * _twiddle(column, side)
     # Positions past the last wanted bin stand for negative lags.
     lags = np.where(rows * side + column <= n // 2, rows, rows - side)
     chirp = np.fft.fft(_chirp(lags, column, n, side)) * _twiddle(column, side)
-    place = {"series": series, "n": n, "side": side, "row": rows, "column": column}
-    return pd.DataFrame(place | {"re": signal.real, "im": signal.imag, "chirp_re": chirp.real, "chirp_im": chirp.imag})
+    return _line(key, rows, column, signal=signal, chirp=chirp)
 
 
-def _convolve_row(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    _, _, side, row = key
-    cells = cells.sort_values("column")
-    product = np.fft.fft(cells["re"] + 1j * cells["im"]) * np.fft.fft(cells["chirp_re"] + 1j * cells["chirp_im"])
-    convolved = np.fft.ifft(product) * _twiddle(row, side).conj()
-    return cells.drop(columns=["chirp_re", "chirp_im"]).assign(re=convolved.real, im=convolved.imag)
+def _convolve_row(key: tuple, cells: pa.Table) -> pa.Table:
+    _, _, side, row = (part.as_py() for part in key)
+    cells = cells.sort_by("column")
+    product = np.fft.fft(_complex(cells, "signal")) * np.fft.fft(_complex(cells, "chirp"))
+    return _line(key, row, np.arange(side), signal=np.fft.ifft(product) * _twiddle(row, side).conj())
 
 
-def _restore_column(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    series, n, side, column = key
-    cells = cells.sort_values("row")
+def _restore_column(key: tuple, cells: pa.Table) -> pa.Table:
+    series, n, side, column = (part.as_py() for part in key)
     bins = np.arange(column, n // 2 + 1, side)
-    magnitudes = np.abs(np.fft.ifft(cells["re"] + 1j * cells["im"]))
-    return pd.DataFrame({"series": series, "bin_no": bins, "magnitude": magnitudes[: len(bins)]})
+    magnitudes = np.abs(np.fft.ifft(_complex(cells.sort_by("row"), "signal")))
+    return pa.table({"series": np.full(len(bins), series), "bin_no": bins, "magnitude": magnitudes[: len(bins)]})

@@ -20,9 +20,17 @@ def ranked(importances: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_rank(importances, "rank_no", largest_first, "feature", within=within)
 
 
-def top_features(importances: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most important features, best first."""
-    return ranked(importances).where(F.col("rank_no") <= k).select("rank_no", "feature", "importance")
+def top_features(importances: DataFrame, k: int | None = 10) -> DataFrame:
+    """The ``k`` most important features, or all of them, best first."""
+    ranking = ranked(importances).select("rank_no", "feature", "importance")
+    return ranking if k is None else ranking.where(F.col("rank_no") <= k)
+
+
+def weight_importance(models: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each linear model's row of ``model_file`` and ``layers``, rank the features by absolute ``weight``."""
+    weights = models.select("model_file", F.posexplode(F.col("layers")[0][0]["weights"]).alias("position", "weight"))
+    feature = F.lit(list(names))[F.col("position")].alias("feature")
+    return ranked(weights.select("model_file", feature, "weight", F.abs("weight").alias("importance")), ["model_file"])
 
 
 def split_importance(models: DataFrame, names: Sequence[str]) -> DataFrame:

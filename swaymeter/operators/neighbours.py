@@ -29,6 +29,7 @@ MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 24
 POINTS_PER_TASK = 32_768
 QUERIES_PER_TASK = 8_192
+PAIRS_PER_PARTITION = 4 * POINTS_PER_TASK * QUERIES_PER_TASK
 CALIBRATION_QUERIES = 256
 
 _DOUBLES = pa.list_(pa.float64())
@@ -64,7 +65,7 @@ class NeighbourIndex:
         wanted = sqrt(n_windows) / 2 if fine else 2 * n_windows / POINTS_PER_TASK
         centres = _centres(windows, min(max(ceil(wanted), MIN_CELLS), MAX_CELLS))
         # Ties go to the smaller id, so only the first k of any number of copies can be a neighbour.
-        copies = Window.partitionBy("features", "fold_no").orderBy("window_id")
+        copies = Window.partitionBy(F.xxhash64("features"), "features", "fold_no").orderBy("window_id")
         points = materialize(
             windows.select("window_id", "label", _fold_no(across_folds, -1), "features")
             .withColumn("copy_no", F.row_number().over(copies))
@@ -125,13 +126,14 @@ class NeighbourIndex:
         """
         spark, loads = visits.sparkSession, dict(visits.groupBy("cell").count().collect())
         per_task = min(QUERIES_PER_TASK, ceil(sum(loads.values()) / spark.sparkContext.defaultParallelism / 2))
-        cells, n_tasks = [], 0
+        cells, n_tasks, n_pairs = [], 0, 0
         for cell, load in sorted(loads.items(), key=lambda item: -self.sizes[item[0]]):
             if self.sizes[cell]:
                 parts, lanes = ceil(self.sizes[cell] / POINTS_PER_TASK), ceil(load / per_task)
                 used = parts if whole_cell else 1
                 cells.append((cell, n_tasks, parts, used, lanes))
-                n_tasks += used * lanes
+                n_tasks, n_pairs = n_tasks + used * lanes, n_pairs + load * used * (self.sizes[cell] / parts)
+        n_partitions = max(1, min(n_tasks, max(4 * task_count(visits), ceil(n_pairs / PAIRS_PER_PARTITION))))
         # This table has at most MAX_CELLS rows.
         layout = F.broadcast(small_table(spark, cells, "cell int, first int, parts int, used int, lanes int"))
 
@@ -143,10 +145,10 @@ class NeighbourIndex:
                 .where("part < used")
                 .select(*rows.columns, F.expr("first + part * lanes + lane").alias("task"))
             )
-            return placed.repartitionById(min(max(n_tasks, 1), 64 * task_count(rows)), "task").groupBy("task")
+            return placed.repartitionById(n_partitions, "task").groupBy("task")
 
-        pairs = tasks(visits, "lane", "part", "used").cogroup(tasks(self.points, "part", "lane", "lanes"))
-        return pairs.applyInArrow(lambda left, right: function(left, right), from_arrow_schema(schema))
+        met = tasks(visits, "lane", "part", "used").cogroup(tasks(self.points, "part", "lane", "lanes"))
+        return met.applyInArrow(lambda left, right: function(left, right), from_arrow_schema(schema))
 
 
 def votes(neighbours: DataFrame, ks: Sequence[int]) -> DataFrame:

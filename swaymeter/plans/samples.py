@@ -32,6 +32,11 @@ def explore_labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.explore(inputs.labelled(spark, data_dir), new_folder(spark))
 
 
+def first_labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five labelled samples by person and time, for a quick look at the data."""
+    return profiling.preview(inputs.labelled(spark, data_dir))
+
+
 def approx_sample_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of the axes and the reading, overall and per class, for when sorting costs too much."""
     return profiling.sketched_quartiles(inputs.labelled(spark, data_dir), [*AXES, "tac_reading"])

@@ -49,14 +49,11 @@ def labelled_by(readings: str) -> str:
 
 LABELLED = f"{PARSED_SAMPLES}, {PARSED_READINGS}, labelled AS ({labelled_by('readings')})"
 
-CLEAN_SAMPLES = f"WITH {PARSED_SAMPLES} SELECT pid, make_timestamp(t) AS sample_time, x, y, z FROM samples"
-
-CLEAN_READINGS = f"""
-WITH {PARSED_READINGS} SELECT pid, make_timestamp(t) AS reading_time, reading AS tac_reading FROM readings"""
-
 LABELLED_SAMPLES = f"""
 WITH {LABELLED} SELECT pid, make_timestamp(t) AS sample_time, x, y, z, tac_reading, label FROM labelled"""
 
+FIRST_SAMPLES = f"{LABELLED_SAMPLES} ORDER BY pid, t, x, y, z LIMIT 5"
+
 READING_FILE_REPORT = f"""
 WITH {PARSED_READINGS},
 counts AS (

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from swaymeter.jobs.detection import detect
 from swaymeter.learning import saved
 from swaymeter.operators.feature_table import complete_windows, usable_windows
-from swaymeter.operators.importance import ranked, split_importance
-from swaymeter.operators.metrics import METRICS, evaluate, leaderboard
+from swaymeter.operators.importance import ranked, split_importance, weight_importance
+from swaymeter.operators.metrics import METRICS, confusion_cells, evaluate, leaderboard
 from swaymeter.operators.splits import holdout
 from swaymeter.plans import inputs
 from swaymeter.sources.scratch import materialize, new_folder
@@ -45,16 +45,25 @@ def score_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect(samples, read_table(spark, data_dir, "saved_models"), new_folder(spark))
 
 
-def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models ranked by their accuracy on the common test side."""
+def _test_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _models(spark, data_dir, saved.DENSE_KINDS + saved.TREE_KINDS)
     test = holdout(_usable(spark, data_dir)).where("side = 'test'").select("label", "features")
     # A row without a prediction per model lists it even if there are no test windows.
     scored = saved.score_windows(test, models).unionByName(models.select("model_file"), allowMissingColumns=True)
-    ranking = leaderboard(evaluate(scored, ["model_file"]), "model_file")
+    return evaluate(scored, ["model_file"])
+
+
+def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models ranked by their accuracy on the common test side."""
+    ranking = leaderboard(_test_quality(spark, data_dir), "model_file")
     return ranking.selectExpr("model_file", "rank_no", "n_counted AS n_test", *METRICS)
 
 
+def saved_model_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrices behind that ranking, which show how models of similar accuracy err differently."""
+    return confusion_cells(_test_quality(spark, data_dir), ["model_file"])
+
+
 def boosting_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boosted model's log loss after every tree, on both sides, which shows where it starts to overfit."""
     return saved.staged_losses(holdout(_usable(spark, data_dir)), _models(spark, data_dir, ["boosted"]))
@@ -65,6 +74,11 @@ def tree_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_importance(_models(spark, data_dir, saved.TREE_KINDS), FEATURES)
 
 
+def linear_weight_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of each linear model, ranked by the size of their weight on the model's own scale."""
+    return weight_importance(_models(spark, data_dir, ["linear"]), FEATURES)
+
+
 def network_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
     """The accuracy that each network loses, over all usable windows, when one feature is shuffled."""
     networks = _models(spark, data_dir, ["network"])

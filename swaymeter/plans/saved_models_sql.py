@@ -79,6 +79,19 @@ counts AS (
 SELECT model_file, row_number() OVER (ORDER BY accuracy DESC, model_file)::INT AS rank_no, * EXCLUDE (model_file)
 FROM (SELECT model_file, tn + fp + fn + tp AS n_test, {METRICS} FROM counts)"""
 
+TEST_CONFUSIONS = f"""{_SCORED}, classes(class, name) AS (VALUES (0, 'Sober'), (1, 'Intoxicated'))
+SELECT model_file, a.class AS label, p.class AS prediction, a.name AS label_name, p.name AS prediction_name,
+       count(*) FILTER (side = 'test' AND judged.label = a.class AND judged.prediction = p.class) AS n_windows
+FROM models LEFT JOIN (FROM scored JOIN sides USING (window_id)) judged USING (model_file), classes a, classes p
+GROUP BY model_file, a.class, p.class, a.name, p.name"""
+
+WEIGHT_IMPORTANCE = f"""
+WITH {_NODES}, {NAMES}
+SELECT model_file, feature, layers[1][1].weights[f] AS weight, abs(weight) AS importance,
+       row_number() OVER (PARTITION BY model_file ORDER BY round(importance, 12) DESC, feature)::INT AS rank_no
+FROM models, names WHERE kind = 'linear'
+"""
+
 STAGED_LOSSES = f"""{_SCORED}
 SELECT model_file, side, tree_no::INT AS iter, avg(ln(1 + exp(s)) - label * s) AS logloss
 FROM (SELECT *, sum(leaf_value) OVER (PARTITION BY model_file, window_id ORDER BY tree_no) AS s FROM leaves)

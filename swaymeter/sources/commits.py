@@ -81,7 +81,7 @@ class KeyedTable:
         return number in self._log.commits.paths()
 
     def upsert(self, number: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and delete the keys in ``deleted``. A repeated number does nothing."""
+        """Delete the keys in ``deleted``, then insert or replace ``rows``. A repeated number does nothing."""
         known = self._log.commits.paths()
         if number in known:
             return

@@ -41,7 +41,8 @@ def labelling_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, outp
 
     def append(batch: DataFrame, batch_no: int) -> None:
         samples = materialize(clean_samples(fan_out(batch), pid_list))
-        labelled(batch.sparkSession, output_dir).append(batch_no, label_samples(samples, readings))
+        relevant = readings.join(samples.select("pid").distinct(), "pid", "left_semi")
+        labelled(batch.sparkSession, output_dir).append(batch_no, label_samples(samples, relevant))
 
     return for_each_batch(raw, append, output_dir)
 

@@ -14,11 +14,11 @@ def column_sums(block, fits):
 @pytest.mark.parametrize("block_rows", [16, 16_384])
 def test_every_window_counts_once_and_no_block_holds_all(planted, monkeypatch, block_rows):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(blocks, "SMALL_TABLE_ROWS", 100)
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
     monkeypatch.setattr(blocks, "SHARES_PER_SUM", 3)
     _, features, _ = arrays_of(planted.train)
-    with planted.blocks() as parts:
+    with planted.blocks(wanted=4) as parts:
         sums = parts.total(column_sums, {0: 1, 5: -2})
     assert sums["sums", 0] == pytest.approx(features.sum(axis=0))
     assert sums["sums", 5] == pytest.approx(-2 * features.sum(axis=0))
@@ -32,7 +32,7 @@ def test_state_survives_the_loss_of_all_cached_data(spark, planted, monkeypatch)
         block.state += b"."
         yield "passes", 0, len(block.state)
 
-    with planted.blocks() as parts:
+    with planted.blocks(wanted=4) as parts:
         for pass_no in range(1, 6):
             assert parts.total(count_passes, {}, stateful=True)["passes", 0] == pass_no * parts.count * parts.lanes
             spark.catalog.clearCache()

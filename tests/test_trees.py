@@ -9,7 +9,8 @@ from swaymeter.learning.forest import ForestTrainer
 from swaymeter.learning.mllib import MllibTrainer
 from swaymeter.learning.scoring import log_loss
 from swaymeter.learning.trees import BINS, LEAF, Trees, grow, to_bins
-from tests.support import arrays_of, mean_recall, rows_of
+from swaymeter.operators.feature_table import usable_windows
+from tests.support import arrays_of, mean_recall, planted_table, rows_of
 
 
 def path_of(trees: Trees, root: int, window: np.ndarray) -> list[int]:
@@ -67,11 +68,12 @@ def test_forests_cut_from_the_largest_equal_forests_fitted_alone(planted):
     assert (len(trees.roots()), len(trees.levels())) == (7, 3)
 
 
-def test_the_forest_finds_the_planted_features_and_is_as_good_as_that_of_mllib(planted):
+def test_the_forest_finds_the_planted_features_and_is_as_good_as_that_of_mllib(spark, planted):
     with ForestTrainer(planted) as trainer:
         forest = trainer.fit({"trees": 60, "depth": 8})
     rival = MllibTrainer(planted, RandomForestClassifier).fit({"numTrees": 60, "maxDepth": 8, "seed": 1})
-    assert mean_recall(forest.transform(planted.test)) > max(0.85, mean_recall(rival.transform(planted.test)) - 0.04)
+    fresh = usable_windows(planted_table(spark, 10_000, seed=9))
+    assert mean_recall(forest.transform(fresh)) > max(0.88, mean_recall(rival.transform(fresh)) - 0.02)
     importances = dict(rows_of(by_gain(forest, planted)))
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["a"] + importances["b"] > 0.8
