@@ -150,5 +150,6 @@ class ForestTrainer(Trainer):
         grown = blocks.total(partial(_grow_bundles, self._thresholds), bundles)
         bundles = {no: bundle._replace(trees=Trees.unflatten(grown["trees", no])) for no, bundle in bundles.items()}
         filled = blocks.total(_fill_leaves, bundles)
-        trees, counts = zip(*(bundle.trees.settled(filled["leaves", no]) for no, bundle in bundles.items()), strict=True)
+        settled = [bundle.trees.settled(filled["leaves", no]) for no, bundle in bundles.items()]
+        trees, counts = zip(*settled, strict=True)
         return _Forest(Trees.join(trees), np.concatenate(counts))

@@ -53,23 +53,23 @@ class Trees(NamedTuple):
     def reached(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """Yield for each tree in turn the leaf that every window reaches."""
         n_windows, values = len(features), features.ravel()
+        # Node i has two entries in these tables, at 2i for going left and at 2i + 1 for going right.
         here = np.arange(len(self.feature))
-        step = np.column_stack([here + self.left, here + self.right]).ravel()
-        feature, roots = np.maximum(self.feature, 0).astype(np.intp), self.roots()
-        per_slab = max(1, _SLAB // max(n_windows, 1))
+        child = 2 * np.column_stack([here + self.left, here + self.right]).ravel()
+        feature, threshold = self.feature.astype(np.intp).repeat(2), self.threshold.repeat(2)
+        roots, depth, per_slab = self.roots(), len(self.levels()), max(1, _SLAB // max(n_windows, 1))
         for start in range(0, len(roots), per_slab):
             slab = roots[start : start + per_slab]
-            leaves = node = np.repeat(slab, n_windows)
-            moving = np.arange(len(node))
-            row = np.tile(np.arange(n_windows) * features.shape[1], len(slab))
-            while len(moving):
-                # A leaf steps to itself, so arrivals need to be set aside only now and then.
-                for _ in range(4):
-                    node = step.take(2 * node + (values.take(row + feature.take(node)) > self.threshold.take(node)))
-                leaves[moving] = node
-                onward = np.flatnonzero(self.feature.take(node) != LEAF)
-                moving, node, row = moving.take(onward), node.take(onward), row.take(onward)
-            yield from leaves.reshape(len(slab), n_windows)
+            arrived = entry = np.repeat(2 * slab, n_windows)
+            moving, row = np.arange(len(entry)), np.tile(np.arange(n_windows) * features.shape[1], len(slab))
+            for level in range(1, depth + 1):
+                entry = child.take(entry + (values.take(row + feature.take(entry)) > threshold.take(entry)))
+                # A leaf is its own child, so windows that have arrived are set aside only now and then.
+                if level % 4 == 0 and 8 <= level < depth:
+                    arrived[moving], onward = entry, np.flatnonzero(feature.take(entry) != LEAF)
+                    moving, entry, row = moving.take(onward), entry.take(onward), row.take(onward)
+            arrived[moving] = entry
+            yield from (arrived >> 1).reshape(len(slab), n_windows)
 
     def settled(self, leaf_sums: np.ndarray, l2: float = 0.0, rate: float = 1.0) -> tuple["Trees", np.ndarray]:
         """Set values and gains from the leaves' sums of target, weight and windows; return the counts too.

@@ -23,7 +23,8 @@ def merge_sides(logs: DataFrame) -> DataFrame:
 
 def early_stops(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Where each run stops after ``patience`` iterations without a lower test loss, and what it keeps."""
-    curves = logs.where((F.col("side") == "test") & all_finite("logloss")).select("run_id", "iter", "logloss").distinct()
+    tested = logs.where((F.col("side") == "test") & all_finite("logloss"))
+    curves = tested.select("run_id", "iter", "logloss").distinct()
     tracked = _with_lowest_so_far(curves, "best", F.struct("logloss", "iter"))
     overdue = F.col("iter").cast("bigint") - F.col("best.iter") >= patience
     runs = tracked.groupBy("run_id").agg(

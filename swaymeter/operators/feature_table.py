@@ -22,10 +22,11 @@ def feature_names(windows: DataFrame, exclude: Sequence[str] = NOT_FEATURES) ->
 
 
 def with_window_id(windows: DataFrame) -> DataFrame:
-    """Give windows without an id one that follows from their person and start."""
+    """Give windows without an id one that follows from their person and start, or failing these from all columns."""
     if "window_id" in windows.columns:
         return windows
-    return windows.select(F.xxhash64("pid", "window_start").alias("window_id"), "*")
+    identity = ["pid", "window_start"] if {"pid", "window_start"} <= set(windows.columns) else windows.columns
+    return windows.select(F.xxhash64(*identity).alias("window_id"), "*")
 
 
 def assemble(windows: DataFrame) -> DataFrame:

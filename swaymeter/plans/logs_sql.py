@@ -33,7 +33,8 @@ common AS (
     FROM counted QUALIFY count(*) OVER (PARTITION BY window_id) = (SELECT count(DISTINCT model_name) FROM counted)
 ),
 quality AS (
-    SELECT model_name, tn + fp + fn + tp AS n_common, {METRICS} FROM (SELECT model_name, {CELLS} FROM common GROUP BY ALL)
+    SELECT model_name, tn + fp + fn + tp AS n_common, {METRICS}
+    FROM (SELECT model_name, {CELLS} FROM common GROUP BY ALL)
 )
 SELECT model_name, metric, n_common, score, rank() OVER (PARTITION BY metric ORDER BY score DESC)::INT AS rank_no
 FROM quality UNPIVOT (score FOR metric IN (accuracy, "precision", recall, f1))"""

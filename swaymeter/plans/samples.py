@@ -29,7 +29,7 @@ def align_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, fill, moments and exact quartiles of every column of the labelled samples."""
-    return preparation.explore(inputs.labelled(spark, data_dir), new_folder(spark))
+    return preparation.explore(materialize(inputs.labelled(spark, data_dir)), new_folder(spark))
 
 
 def first_labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ flow AS (
     SELECT model_file, window_id, 0 AS depth, false AS is_score, v FROM inputs
     UNION ALL
     SELECT model_file, window_id, depth + 1, is_last, list(if(is_last, total, tanh(total)) ORDER BY unit_no)
-    FROM (SELECT *, unit.bias + list_dot_product(unit.weights, v) AS total FROM flow JOIN units USING (model_file, depth))
+    FROM (SELECT *, unit.bias + list_dot_product(unit.weights, v) AS total
+          FROM flow JOIN units USING (model_file, depth))
     GROUP BY ALL
 ),
 scores AS (

@@ -27,7 +27,9 @@ moments AS (
     FROM sides, names WHERE side = 'train' GROUP BY f
 ),
 scaler AS (SELECT list(mean ORDER BY f) AS means, list(scale ORDER BY f) AS scales FROM moments),
-scaled AS (SELECT dealt.* REPLACE (list_transform(v, lambda e, f: (e - means[f]) / scales[f]) AS v) FROM dealt, scaler)"""
+scaled AS (
+    SELECT dealt.* REPLACE (list_transform(v, lambda e, f: (e - means[f]) / scales[f]) AS v) FROM dealt, scaler
+)"""
 
 HOLDOUT = f"WITH {SIDES} SELECT window_id, label, side FROM sides"
 
@@ -38,7 +40,8 @@ SELECT window_id, pid, label,
            AS side
 FROM usable"""
 
-STABLE_HOLDOUT = f"WITH {SIDES} SELECT window_id, label, if(shuffle < '333333333333', 'test', 'train') AS side FROM usable"
+STABLE_HOLDOUT = f"""
+WITH {SIDES} SELECT window_id, label, if(shuffle < '333333333333', 'test', 'train') AS side FROM usable"""
 
 SHUFFLED_FOLDS = f"WITH {SIDES} SELECT window_id, label, shuffled_fold AS fold_no FROM dealt WHERE side = 'train'"
 

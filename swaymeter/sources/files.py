@@ -10,11 +10,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.exists(location)
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the full paths under ``folder`` that match the glob ``pattern``, sorted."""
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
@@ -22,6 +17,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Like :func:`find` for one level, but unlike it safe in folders whose names may hold a colon."""
+    system, location = _resolve(spark, folder)
+    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().toString() for status in matching)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fail if it exists."""
     system, location = _resolve(spark, path)

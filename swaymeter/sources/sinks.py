@@ -1,22 +1,27 @@
 """Writers. None of them replaces existing files: writing to a path that exists is an error."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swaymeter.sources.text import CSV_DIALECT
 
+HEADED_CSV = CSV_DIALECT | {"header": "true"}
 # Spark's default format would cut times to milliseconds.
-CSV_OUTPUT = CSV_DIALECT | {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+CSV_OUTPUT = HEADED_CSV | {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 FOLDER_COLUMN = "participant"
 MAX_FOLDER_NAME = 80
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _options(file_format: str, of_csv: dict[str, str]) -> dict[str, str]:
+    return of_csv if file_format == "csv" else {}
+
+
+def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a table and return a scan of it."""
+    rows.write.save(path, file_format, **_options(file_format, CSV_OUTPUT))
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **_options(file_format, HEADED_CSV))
 
 
 def write_csv(rows: DataFrame, path: str, **options: str) -> None:
@@ -26,7 +31,7 @@ def write_csv(rows: DataFrame, path: str, **options: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(path, header=True)
+    return spark.read.schema(schema).options(**HEADED_CSV).csv(path)
 
 
 def by_participant(rows: DataFrame, key: str = "pid", time: str = "sample_time") -> DataFrame:
@@ -44,10 +49,10 @@ def write_by_participant(
 ) -> None:
     """Write one subfolder per key, whose files are in time order when taken by name."""
     ordered = by_participant(rows, key, time).sortWithinPartitions(FOLDER_COLUMN, time)
-    ordered.write.partitionBy(FOLDER_COLUMN).save(folder, file_format, **(CSV_OUTPUT if file_format == "csv" else {}))
+    ordered.write.partitionBy(FOLDER_COLUMN).save(folder, file_format, **_options(file_format, CSV_OUTPUT))
 
 
 def read_by_participant(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read back what :func:`write_by_participant` wrote."""
-    options = CSV_DIALECT | {"header": "true"} if file_format == "csv" else {}
+    options = _options(file_format, HEADED_CSV)
     return spark.read.load(folder, file_format, f"{schema}, {FOLDER_COLUMN} string", **options).drop(FOLDER_COLUMN)

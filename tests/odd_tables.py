@@ -58,7 +58,8 @@ def _windows(random: np.random.Generator) -> tuple[dict, list]:
         if window_id % 3 == 2:
             values = dict.fromkeys(FEATURES, 0) | {"y_mean": 0.1}
         label = {4: None, 6: 2}.get(window_id, int(values["x_mean"] + random.normal() > 0.3))
-        rows.append((window_id, PEOPLE[window_id % 7], EARLY + timedelta(seconds=window_id % 70), *values.values(), label))
+        start = EARLY + timedelta(seconds=window_id % 70)
+        rows.append((window_id, PEOPLE[window_id % 7], start, *values.values(), label))
     return {"window_id": LONG, "pid": TEXT, "window_start": TIME, **kinds, "label": INT}, rows
 
 
@@ -84,7 +85,8 @@ def _models(random: np.random.Generator) -> tuple[dict, list]:
         ("net.PKL", "network", None, [layer(2, 33), layer(1, 2)], []),
     ]
     doubles = pa.list_(DOUBLE)
-    node = {"feature": INT, "threshold": DOUBLE, "left_node": INT, "right_node": INT, "gain": DOUBLE, "leaf_value": DOUBLE}
+    node = {"feature": INT, "threshold": DOUBLE, "left_node": INT, "right_node": INT}
+    node |= {"gain": DOUBLE, "leaf_value": DOUBLE}
     return {
         "model_file": TEXT,
         "kind": TEXT,
@@ -100,11 +102,13 @@ def _predictions() -> tuple[dict, list]:
         (window_id, name, rule[window_id % len(rule)], EARLY + timedelta(hours=window_id))
         for (name, rule), window_id in product(rules.items(), range(0, 100, 3))
     ]
-    return {"window_id": LONG, "model_name": TEXT, "prediction": INT, "scored_at": TIME}, rows + rows[::4] + rows[:1] * 80
+    rows += rows[::4] + rows[:1] * 80
+    return {"window_id": LONG, "model_name": TEXT, "prediction": INT, "scored_at": TIME}, rows
 
 
 def _trials() -> tuple[dict, list]:
-    params = ['{"k": "1", "w": null}', '{"k": "01", "é": "a\\"b"}', "[1]", "{'k': '1'}", "{", "{}", "null", '{"k": "1"} x']
+    params = ['{"k": "1", "w": null}', '{"k": "01", "é": "a\\"b"}', "{}"]
+    params += ["[1]", "{'k': '1'}", "{", "null", '{"k": "1"} x']
     scores = {1: [nan, 0.5, 0.7, 0.7, None, 0.6, 0.8, 0.1], 2: [nan, None, inf], 3: [0.3 + 1e-12 * n for n in range(8)]}
     rows = [
         (search_id, "knn" if search_id < 3 else "KNN", 1 + 30_000 * at, params[at], fold_no, score)

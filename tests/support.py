@@ -8,7 +8,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 from swaymeter.sources.tables import small_table

@@ -45,9 +45,9 @@ def test_the_distributed_transform_equals_numpy_for_any_length(spark):
 def test_windows_too_large_to_gather_get_the_same_results(spark, monkeypatch, operator, gaps):
     random = np.random.default_rng(2)
     rows = [
-        (pid, at(position // 3), np.sin(position) + random.normal(), 0.1, None if gaps and position >= kept else position, 1)
+        (pid, at(step // 3), np.sin(step) + random.normal(), 0.1, None if gaps and step >= kept else step, 1)
         for pid, n, kept in [("stuck", 203, 40), ("silent axis", 60, 1), ("ordinary", 9, 9)]
-        for position in range(n)
+        for step in range(n)
     ]
     samples = small_table(spark, rows, f"{CLEAN_SAMPLES}, label int")
     windowed = Grid.of(samples).cut(samples, seconds=100)

@@ -168,7 +168,8 @@ def test_streamed_features(spark, tmp_path, replay, pid_list, readings):
 
 def test_streamed_verdicts(spark, tmp_path, replay, pid_list, odd_tables):
     models = read_table(spark, odd_tables, "saved_models")
-    verdicts = motion.verdicts(spark, replay(UPLOADS, RAW_SAMPLES, motion.detection_job, pid_list, models, table="verdicts"))
+    output_dir = replay(UPLOADS, RAW_SAMPLES, motion.detection_job, pid_list, models, table="verdicts")
+    verdicts = motion.verdicts(spark, output_dir)
     assert_same(verdicts.read(), minute_verdicts(all_samples(spark, tmp_path, pid_list), models))
     assert [row[:3] for row in rows_of(verdicts.read())] == [("007", 0, 6), ("007", 60, 1), ("B", 0, 2), ("B", 120, 1)]
 

@@ -57,7 +57,8 @@ def test_the_join_is_exact_with_many_cells_split_cells_and_copies(spark, monkeyp
     points = np.vstack([random.normal(size=(600, 2)), np.zeros((300, 2)), [[50, 50]]])
     asked = np.vstack([random.normal(size=(100, 2)), np.zeros((50, 2)), [[49, 49]]])
     index = NeighbourIndex.build(as_windows(spark, points), k=4)
-    found = rows_of(index.nearest(as_windows(spark, asked), [1, 2, 3]).select("p", "window_id", "rank_no", "neighbour_id"))
+    nearest = index.nearest(as_windows(spark, asked), [1, 2, 3])
+    found = rows_of(nearest.select("p", "window_id", "rank_no", "neighbour_id"))
     expected = [distances(asked, points, p).argsort(axis=1, kind="stable")[:, :4] for p in (1, 2, 3)]
     assert [row[-1] for row in found] == np.ravel(expected).tolist()
     assert index.sizes.sum() == 601 + 4

@@ -41,7 +41,8 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
 
 
 def test_sketched_quartiles_keep_their_rank_error(spark):
-    rows = spark.range(0, 60_000, 1, 7).selectExpr("int(id % 4 = 0) AS label", "exp(hash(id) / 1e9) AS x", "double(NULL) AS y")
+    columns = ["int(id % 4 = 0) AS label", "exp(hash(id) / 1e9) AS x", "double(NULL) AS y"]
+    rows = spark.range(0, 60_000, 1, 7).selectExpr(*columns)
     frame, sketches = rows.toArrow().to_pandas(), rows_of(sketched_quartiles(rows, ["x", "y"]))
     classes = {"All": frame.x, "Intoxicated": frame.x[frame.label == 1], "Sober": frame.x[frame.label == 0]}
     assert [row[:2] for row in sketches] == [(name, "x") for name in classes]
@@ -70,9 +71,10 @@ def test_asof_join_equals_a_search_of_all_rows(spark, require_key):
     right = [(key, time) for key, spread in spreads.items() for time in times(spread, 600 if key == "dense" else 30)]
     right = [(key, time, -n, n) for n, (key, time) in enumerate([*right, *right[::5], (None, 0.0), ("idle", 0.0)])]
 
+    added = "since timestamp, v int, n int"
     joined = asof_join(
         small_table(spark, [(key, at(time)) for key, time in left], "key string, t timestamp"),
-        small_table(spark, [(row[0], at(row[1]), *row[2:]) for row in right], "key string, since timestamp, v int, n int"),
+        small_table(spark, [(row[0], at(row[1]), *row[2:]) for row in right], f"key string, {added}"),
         "key",
         "t",
         "since",
@@ -85,4 +87,4 @@ def test_asof_join_equals_a_search_of_all_rows(spark, require_key):
         return (at(max(earlier)[0]), -max(earlier)[1], max(earlier)[1]) if earlier else (None,) * 3
 
     expected = [(key, at(time), *latest(key, time)) for key, time in left if key in spreads or not require_key]
-    assert_same(joined, small_table(spark, expected, "key string, t timestamp, since timestamp, v int, n int"))
+    assert_same(joined, small_table(spark, expected, f"key string, t timestamp, {added}"))

@@ -16,7 +16,8 @@ def evaluate(spark, values, expression, kind="string") -> dict:
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {".5": 0.5, "5.": 5.0, " -1.5e-2 ": -0.015, "+3": 3.0, "007": 7.0, "1e-400": 0.0}
     # Corrupt fields made up for the test.
-    junk = [None, "", ".", "e5", "NaN", "inf", "1d", "2F", "0x1p3", "1 2", "\t1", "1\n", "1e400", "−1", "9" * 3000 + "x"]
+    junk = [None, "", ".", "e5", "NaN", "inf", "1d", "2F", "0x1p3", "1 2", "\t1", "1\n"]
+    junk += ["1e400", "-1e400", "−1", "9" * 3000 + "x"]
     expected = numbers | dict.fromkeys(junk)
     assert evaluate(spark, expected, parsing.to_number("v")) == expected
 

@@ -1,9 +1,13 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import UTC, datetime
 
 from swaymeter.operators.features import extract_features
+from swaymeter.operators.labelling import label_samples
 from swaymeter.plans import inputs, logs, saved_models, training_sets
+from swaymeter.sources.scratch import materialize
+from swaymeter.sources.tables import CLEAN_READINGS, small_table
 
 
 def plan_of(result) -> str:
@@ -29,6 +33,17 @@ def test_without_broadcasts_samples_are_never_shuffled_by_person_alone(spark, st
     assert not re.search("Broadcast|Cartesian|NestedLoop", plan_of(described))
 
 
+def test_the_join_of_a_stuck_clock_is_split_over_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    samples = spark.range(0, 40_000, 1, 8).selectExpr("'P' AS pid", "timestamp_seconds(5) AS sample_time", "id AS x")
+    readings = small_table(spark, [("P", datetime.fromtimestamp(1, UTC), 0.1, 1)], CLEAN_READINGS)
+    labelled = label_samples(materialize(samples), readings)
+    assert labelled.toArrow()["label"].to_pylist() == [1] * 40_000
+    assert "skew=true" in plan_of(labelled)
+
+
 def test_splitting_and_scoring_need_no_shuffle(spark, study_tables):
     for query in (training_sets.holdout_split, saved_models.score_tree_models):
         assert "Exchange" not in plan_of(query(spark, study_tables))

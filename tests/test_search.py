@@ -86,7 +86,12 @@ def test_a_search_without_any_fit_is_an_error(planted, slot):
 
 def test_checkpoints_are_saved_on_improvement_every_ten_and_at_the_end(planted, slot, monkeypatch):
     saves, save = [], slot.save
-    monkeypatch.setattr(slot, "save", lambda card, model: saves.append((card.tried, card.finished)) or save(card, model))
+
+    def record(card, model):
+        saves.append((card.tried, card.finished))
+        return save(card, model)
+
+    monkeypatch.setattr(slot, "save", record)
     scores = [0.5, 0.4, 0.6, *np.linspace(0.1, 0.2, 10), 0.7, *np.linspace(0.3, 0.35, 8)]
     Search(ScriptedTrainer(planted, []), slot).run(candidates_of({"score": scores}), wave=8)
     assert saves == [(1, False), (3, False), (10, False), (14, False), (20, False), (22, True)]
@@ -104,7 +109,12 @@ def test_an_interrupted_search_keeps_its_best_and_resumes_without_repeats(plante
 
 @pytest.mark.parametrize(
     ("when_saved", "offered", "expected"),
-    [(WhenSaved.LOAD, 0.9, 0.7), (WhenSaved.DEFEND, 0.7 + 1e-12, 0.7), (WhenSaved.DEFEND, 0.9, 0.9), (WhenSaved.REPLACE, 0.5, 0.5)],
+    [
+        (WhenSaved.LOAD, 0.9, 0.7),
+        (WhenSaved.DEFEND, 0.7 + 1e-12, 0.7),
+        (WhenSaved.DEFEND, 0.9, 0.9),
+        (WhenSaved.REPLACE, 0.5, 0.5),
+    ],
 )
 def test_what_becomes_of_a_saved_model(planted, slot, tmp_path, when_saved, offered, expected):
     scored = []
@@ -114,7 +124,7 @@ def test_what_becomes_of_a_saved_model(planted, slot, tmp_path, when_saved, offe
     assert scored == ([] if when_saved is WhenSaved.LOAD else [offered])
 
 
-def test_a_saved_model_is_scored_again_on_other_folds_and_refused_for_other_features(planted, slot, tmp_path, monkeypatch):
+def test_a_saved_model_is_rescored_on_other_folds_and_refused_for_other_features(planted, slot, tmp_path, monkeypatch):
     scored = []
     Search(ScriptedTrainer(planted, []), slot).run(candidates_of({"score": [0.7]}))
     monkeypatch.setattr(planted, "stratified", False)

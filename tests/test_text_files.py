@@ -1,7 +1,5 @@
 """Readers and writers. The files' contents, corrupt ones included, are made up for the tests."""
 
-from pathlib import Path
-
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,10 +15,11 @@ def test_bracelet_files_are_merged_and_unreadable_ones_reported(spark, tmp_path)
     folder = tmp_path / "bracelets"
     folder.mkdir()
     pids = ["007", "A_1", "é +%41", "_under", ".dot"]
+    content = f"timestamp,TAC_Reading\n{EPOCH},0.5\n{EPOCH},0,07\n\n{EPOCH},-1\n"
     for pid in [*pids, "broken"]:
-        (folder / f"{pid}_clean_TAC.csv").write_text(f"timestamp,TAC_Reading\n{EPOCH},0.5\n{EPOCH},0,07\n\n{EPOCH},-1\n")
+        (folder / f"{pid}_clean_TAC.csv").write_text(content)
     (folder / "bare_clean_TAC.csv").write_text(f'{EPOCH + 0.25}," 0.1"\r\n')
-    (folder / "other_clean_TAC.csv.bak").write_text(f"{EPOCH},0.5\n")
+    (folder / "copy of 12:00_clean_TAC.csv.bak").write_text(f"{EPOCH},0.5\n")
     # A checksum that does not match makes the file system refuse the file.
     (folder / ".broken_clean_TAC.csv.crc").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
 
@@ -82,7 +81,8 @@ def test_labelled_files_are_merged_by_column_name(spark, tmp_path):
 
 
 def test_features_are_whatever_else_the_header_names(spark, tmp_path):
-    (tmp_path / "f.csv").write_text("u,pid,v.1,time,label\n1,007,NaN,2017-07-14 02:40:00.000001,1\n2,007,3,,\n4,7,5,,0\n")
+    lines = ["u,pid,v.1,time,label", "1,007,NaN,2017-07-14 02:40:00.000001,1", "2,007,3,,", "4,7,5,,0"]
+    (tmp_path / "f.csv").write_text("\n".join(lines))
     assert rows_of(assemble(text.read_feature_csv(spark, str(tmp_path)))) == [
         ("007", None, None, [2, 3], 0, False),
         ("007", 0.000001, 1, [1, None], 1, False),
@@ -96,7 +96,7 @@ def test_loss_logs_round_trip_through_tab_separated_files(spark, odd_tables, tmp
     assert_same(text.read_loss_logs(spark, str(tmp_path / "logs")), logs)
 
 
-def test_types_of_unknown_files_are_inferred(spark, tmp_path: Path):
+def test_types_of_unknown_files_are_inferred(spark, tmp_path):
     (tmp_path / "a_sorted.csv").write_text("name,size\nA,1.5\n")
     (tmp_path / "b.txt").write_text("other\n")
     assert rows_of(text.read_inferred(spark, str(tmp_path), "_sorted.csv")) == [("A", 1.5)]
