@@ -34,8 +34,9 @@ class FeatureStore:
         if self.table.has(delivery):
             return
         self._samples.append(delivery, samples)
-        new_readings = self._readings.read([]) if readings is None else self._readings.append(delivery, readings)
-        periods, fullest_minute = materialize_with_max(self._affected_periods(delivery, new_readings), "fullest_minute")
+        if readings is not None:
+            self._readings.append(delivery, readings)
+        periods, fullest_minute = materialize_with_max(self._affected_periods(self.table.latest()), "fullest_minute")
 
         grid = Grid(periods.select("pid", "anchor"), fullest_minute)
         readings = self._readings.read().join(periods, "pid", "left_semi")
@@ -44,13 +45,13 @@ class FeatureStore:
         # Windows only ever gain samples, so none disappears unless its grid moves.
         self.table.upsert(delivery, windows, deleted=self.table.read().join(periods.where("moved"), "pid", "left_semi"))
 
-    def _affected_periods(self, delivery: int, new_readings: DataFrame) -> DataFrame:
-        """For each person that the delivery touches, their grid and the run of windows that may change.
+    def _affected_periods(self, merged: int) -> DataFrame:
+        """For each person with data after delivery ``merged``, their grid and the run of windows that may change.
 
         New samples change their own windows, or all if they move the grid. A new reading changes
         the labels from its time on, or all windows if it is the person's first.
         """
-        is_new = F.col("batch") == delivery
+        is_new = F.col("batch") > merged
         by_person = self._samples.spans().groupBy("pid")
         people = by_person.agg(
             F.min("first").alias("anchor"),
@@ -59,8 +60,10 @@ class FeatureStore:
             F.min(F.when(is_new, F.col("first"))).alias("first_sample"),
             F.max(F.when(is_new, F.col("last"))).alias("last_sample"),
         )
-        earlier = [number for number in self._readings.commits.paths() if number < delivery]
-        read_before = self._readings.read(earlier).select("pid", F.lit(True).alias("read_before")).distinct()
+        deliveries = self._readings.commits.paths()
+        old_readings = self._readings.read(number for number in deliveries if number <= merged)
+        new_readings = self._readings.read(number for number in deliveries if number > merged)
+        read_before = old_readings.select("pid", F.lit(True).alias("read_before")).distinct()
         relabelled = new_readings.groupBy("pid").agg(F.min("reading_time").alias("first_reading"))
         people = people.join(relabelled.join(read_before, "pid", "left"), "pid", "left")
 

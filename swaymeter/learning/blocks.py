@@ -25,7 +25,7 @@ from swaymeter.study import FOLDS
 BLOCK_ROWS = 16_384
 SMALL_BLOCK_ROWS = 2_048
 MAX_LANES = 64
-BLOCKS_PER_TASK = 32
+BLOCKS_PER_TASK = 16
 MAX_COLLECTED_SHARES = 8
 SHARES_PER_SUM = 64
 CHECKPOINT_INTERVAL = 8

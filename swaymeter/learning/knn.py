@@ -12,7 +12,7 @@ from swaymeter.learning.classifier import Classifier, tally_variants
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
 from swaymeter.operators.importance import accuracy_drops, with_donors
-from swaymeter.operators.neighbours import NeighbourIndex, votes
+from swaymeter.operators.neighbours import WEIGHTINGS, NeighbourIndex, votes
 from swaymeter.operators.scaling import StandardizerModel
 from swaymeter.sources import files
 from swaymeter.sources.scratch import materialize
@@ -32,7 +32,7 @@ class NeighbourSettings:
 
     def __post_init__(self):
         require(all(isinstance(value, int) and value >= 1 for value in (self.k, self.p)), "k and p must be 1 or more")
-        require(self.weights in ("uniform", "distance"), "weights must be 'uniform' or 'distance'")
+        require(self.weights in WEIGHTINGS, f"weights must be one of {WEIGHTINGS}")
 
 
 class NeighbourClassifier(Classifier):
@@ -47,7 +47,7 @@ class NeighbourClassifier(Classifier):
     def _votes(self, scaled_queries: DataFrame) -> DataFrame:
         self._index = self._index or NeighbourIndex.build(self.scaled, self.settings.k)
         neighbours = self._index.nearest(scaled_queries, [self.settings.p])
-        return votes(neighbours, [self.settings.k]).where(F.col("weights") == self.settings.weights)
+        return votes(neighbours, [self.settings.k], [self.settings.weights])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         voted = self._votes(self.scaler.transform(dataset))
@@ -90,8 +90,8 @@ class NeighbourTrainer(Trainer):
 
     def fold_counts(self, settings: Sequence[NeighbourSettings]) -> DataFrame:
         """``n_correct`` of ``n_windows`` for each fold and each combination of the settings' values."""
-        ks = sorted({each.k for each in settings})
-        voted = votes(self._neighbours(ks[-1], {each.p for each in settings}), ks)
+        ks, weightings, orders = map(set, zip(*map(astuple, settings), strict=True))
+        voted = votes(self._neighbours(max(ks), orders), sorted(ks), sorted(weightings))
         return voted.groupBy("k", "weights", "p", "fold_no").agg(
             F.count("*").alias("n_windows"), F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")
         )

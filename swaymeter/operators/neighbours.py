@@ -24,6 +24,8 @@ from swaymeter.operators.partitioning import task_count
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import small_table
 
+WEIGHTINGS = ("uniform", "distance")
+
 MIN_CELLS = 4
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 24
@@ -151,7 +153,7 @@ class NeighbourIndex:
         return met.applyInArrow(lambda left, right: function(left, right), from_arrow_schema(schema))
 
 
-def votes(neighbours: DataFrame, ks: Sequence[int]) -> DataFrame:
+def votes(neighbours: DataFrame, ks: Sequence[int], weightings: Sequence[str] = WEIGHTINGS) -> DataFrame:
     """For each query, ``k`` and kind of ``weights``: label 1's ``vote_share`` and the ``prediction``.
 
     With "distance" weights, neighbours at distance 0 take the whole vote. Running sums along the
@@ -161,23 +163,16 @@ def votes(neighbours: DataFrame, ks: Sequence[int]) -> DataFrame:
     so_far = ranks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     label, closeness = F.col("neighbour_label"), F.try_divide(F.lit(1), "distance")
     weighted = F.try_divide(F.sum(label * closeness).over(so_far), F.sum(closeness).over(so_far))
-    shares = neighbours.withColumns(
-        {
-            "uniform": F.avg(label).over(so_far),
-            "by_distance": F.coalesce(F.avg(F.when(F.col("distance") == 0, label)).over(so_far), weighted),
-            "is_last": F.lead("rank_no").over(ranks).isNull(),
-        }
-    )
-    k, rank = F.col("k"), F.col("rank_no")
+    shares = {
+        "uniform": F.avg(label).over(so_far),
+        "distance": F.coalesce(F.avg(F.when(F.col("distance") == 0, label)).over(so_far), weighted),
+    }
+    is_last = F.lead("rank_no").over(ranks).isNull().alias("is_last")
     return (
-        shares.withColumn("k", F.explode(F.lit(list(ks))))
-        .where((k == rank) | ((k > rank) & F.col("is_last")))
-        .unpivot(
-            ["window_id", "label", "fold_no", "p", "variant", "k"],
-            ["uniform", F.col("by_distance").alias("distance")],
-            "weights",
-            "vote_share",
-        )
+        neighbours.select(*_QUERY, "variant", "rank_no", is_last, *[shares[name].alias(name) for name in weightings])
+        .withColumn("k", F.explode(F.lit(list(ks))))
+        .where("k = rank_no OR (k > rank_no AND is_last)")
+        .unpivot([*_QUERY, "variant", "k"], list(weightings), "weights", "vote_share")
         .withColumn("prediction", F.when(F.col("vote_share") > 0.5, 1).otherwise(0))
     )
 

@@ -77,16 +77,22 @@ class KeyedTable:
         self.keys = list(keys)
         self._log = AppendTable(spark, folder, f"{schema}, _deleted boolean, _version bigint")
 
+    def latest(self) -> int:
+        """The number of the last upsert, or -1."""
+        return max(self._log.commits.paths(), default=-1)
+
     def has(self, number: int) -> bool:
-        return number in self._log.commits.paths()
+        """Whether this upsert is done. It is an error if it is not, but a later one is."""
+        known = self._log.commits.paths()
+        if number not in known and number < max(known, default=-1):
+            raise ValueError(f"change {number} comes after change {max(known)}")
+        return number in known
 
     def upsert(self, number: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Delete the keys in ``deleted``, then insert or replace ``rows``. A repeated number does nothing."""
-        known = self._log.commits.paths()
-        if number in known:
+        if self.has(number):
             return
-        if known and number < max(known):
-            raise ValueError(f"change {number} comes after change {max(known)}")
+        known = self._log.commits.paths()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))

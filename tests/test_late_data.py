@@ -128,7 +128,7 @@ def upload(pid: str, times) -> list[str]:
     return [f"{EPOCH + time},{pid},{np.cos(time)},{time},1" for time in times]
 
 
-# The second upload repeats lines, completes earlier windows, and moves the grid of "007".
+# Made-up uploads. The second repeats lines, completes earlier windows, and moves the grid of "007".
 UPLOADS = [
     ["time,pid,x,y,z", *upload("007", range(5, 70, 4)), *upload("B", [1, 12]), *upload("stranger", [1, 2])],
     [*upload("007", [2, 5, 200]), *upload("B", [2, 13, 14, 130, 131]), "junk"],
