@@ -59,7 +59,8 @@ def explore(spark: SparkSession, args: Arguments) -> DataFrame:
 def extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """turn the labelled samples of an output folder into the feature table"""
     labelled = preparation.stored_labelled(spark, args.output, args.format)
-    return preparation.build_features(labelled, args.output, args.seconds).select("pid", "window_start", "label")
+    features = preparation.build_features(labelled, args.output, args.seconds, file_format=args.format)
+    return features.select("pid", "window_start", "n_samples", "label")
 
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -27,19 +27,19 @@ def shuffle_key(*parts: object) -> str:
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as seconds after ``START``."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [
-        [None if micros is None else (micros - EPOCH * 10**6) / 10**6 for micros in column.cast("int64").to_pylist()]
-        if pa.types.is_timestamp(column.type)
-        else column.to_pylist()
-        for column in table.columns
-    ]
+    is_time = [pa.types.is_timestamp(column.type) for column in table.columns]
+    columns = [(column.cast("int64") if time else column).to_pylist() for column, time in zip(table.columns, is_time)]
 
     def order(value: object) -> tuple:
         if isinstance(value, float):
             return (1, float(f"{value:.7g}") if abs(value) > 1e-9 else 0.0)
         return (0, 0) if value is None else (1, repr(value) if isinstance(value, list) else value)
 
-    return sorted(zip(*columns, strict=True), key=lambda row: [order(value) for value in row])
+    def readable(value: object, time: bool) -> object:
+        return (value - EPOCH * 10**6) / 10**6 if time and value is not None else value
+
+    rows = sorted(zip(*columns, strict=True), key=lambda row: [order(value) for value in row])
+    return [tuple(map(readable, row, is_time)) for row in rows]
 
 
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
