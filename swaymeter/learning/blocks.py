@@ -105,7 +105,11 @@ class Blocks:
         self._move_on(self._stateless)
 
     def total(self, step: Step, fits: dict[int, Any], stateful: bool = False) -> Sums:
-        """Run ``step`` on every block and add up the arrays it yields, by topic and fit number."""
+        """Run ``step`` on every block and add up the arrays it yields, by topic and fit number.
+
+        ``fits`` says what each fit needs; a step gets the entries of its block's lane. A
+        ``stateful`` pass also keeps the blocks as the step left them, for the next pass to read.
+        """
         lanes = self.lanes
         columns = _SHARE + _BLOCK if stateful else _SHARE
 

@@ -16,7 +16,7 @@ from swaymeter.operators.neighbours import WEIGHTINGS, NeighbourIndex, votes
 from swaymeter.operators.scaling import StandardizerModel
 from swaymeter.sources import files
 from swaymeter.sources.scratch import materialize
-from swaymeter.sources.text import merge_by_name
+from swaymeter.sources.tables import merge_by_name
 
 # Cross-validation finds at least this many neighbours, so that later candidates can reuse them.
 SEARCHED_NEIGHBOURS = 29

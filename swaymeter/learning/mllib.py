@@ -15,7 +15,7 @@ from swaymeter.learning.classifier import Classifier
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.trainer import Outcome, Params, Trainer
 from swaymeter.sources.scratch import checkpoint
-from swaymeter.sources.text import merge_by_name
+from swaymeter.sources.tables import merge_by_name
 
 # Each partition costs MLlib's tree learners a full set of histograms, so partitions should not be tiny.
 PARTITION_ROWS = 50_000

@@ -13,7 +13,7 @@ from swaymeter.learning.scoring import Layer, Scaler, Scorer, log_loss
 from swaymeter.learning.trees import LEAF, Trees
 from swaymeter.operators.importance import accuracy_drops, with_donors
 from swaymeter.sources.scratch import materialize
-from swaymeter.sources.text import merge_by_name
+from swaymeter.sources.tables import merge_by_name
 from swaymeter.study import MODEL_FILE_SUFFIX
 
 DENSE_KINDS = ("linear", "network")

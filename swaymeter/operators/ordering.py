@@ -77,6 +77,7 @@ def sort_and_number(rows: DataFrame, order: Sequence[str], name: str = "row_no")
     sizes = dict(ranges.groupBy(RANGE_NO).count().collect())
     firsts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=1)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[F.col(RANGE_NO)]
+    # Spark counts the rows of a partition in the lowest 33 bits of this id.
     within_range = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     return ranges.select((first + within_range).alias(name), *rows.columns)
 

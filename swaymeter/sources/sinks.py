@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from swaymeter.sources.text import CSV_DIALECT
 
-HEADED_CSV = CSV_DIALECT | {"header": "true"}
+# With a marker for null that never occurs, an empty field is null but quoted empty text stays text.
+HEADED_CSV = CSV_DIALECT | {"header": "true", "nullValue": "\0"}
 # Spark's default format would cut times to milliseconds.
-CSV_OUTPUT = HEADED_CSV | {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+CSV_OUTPUT = CSV_DIALECT | {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 FOLDER_COLUMN = "participant"
 MAX_FOLDER_NAME = 80

@@ -20,10 +20,11 @@ from swaymeter.sources.tables import (
     PREDICTION_LOG,
     RAW_READINGS,
     RAW_SAMPLES,
+    merge_by_name,
     read_table,
     small_table,
 )
-from swaymeter.sources.text import merge_by_name, read_raw_samples
+from swaymeter.sources.text import read_raw_samples
 from swaymeter.streaming import monitors, motion
 from swaymeter.streaming.arrivals import arriving, catch_up
 from tests.support import EPOCH, assert_same, at, rows_of

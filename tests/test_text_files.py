@@ -14,7 +14,7 @@ from tests.support import EPOCH, assert_same, at, read_report, rows_of
 def test_bracelet_files_are_merged_and_unreadable_ones_reported(spark, tmp_path):
     folder = tmp_path / "bracelets"
     folder.mkdir()
-    pids = ["007", "A_1", "é +%41", "_under", ".dot"]
+    pids = ["007", "A_1", "é +%41", "_under", ".dot", ""]
     content = f"timestamp,TAC_Reading\n{EPOCH},0.5\n{EPOCH},0,07\n\n{EPOCH},-1\n"
     for pid in [*pids, "broken"]:
         (folder / f"{pid}_clean_TAC.csv").write_text(content)
