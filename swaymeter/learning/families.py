@@ -180,7 +180,7 @@ NEURAL_NETWORK = Family(
     typical={"hidden": [100]},
     explain=partial(by_permutation, repeats=10),
     when_saved=WhenSaved.REPLACE,
-    wave=10,
+    wave=3,
     stratified=False,
 )
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,10 +17,6 @@ from swaymeter.learning.trainer import Outcome, Params, Trainer
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.sources.tables import merge_by_name
 
-# Each partition costs MLlib's tree learners a full set of histograms, so partitions should not be tiny.
-PARTITION_ROWS = 50_000
-MIN_PARTITIONS = 3
-
 
 class MllibClassifier(Classifier):
     """A fitted MLlib pipeline. Its ``score`` is the raw prediction of class 1 less that of class 0."""
@@ -53,8 +49,12 @@ class MllibClassifier(Classifier):
 
 
 def in_fixed_layout(windows: DataFrame) -> DataFrame:
-    """MLlib draws its samples by position, so a repeatable fit needs the rows in repeatable places."""
-    partitions = max(MIN_PARTITIONS, ceil(windows.count() / PARTITION_ROWS))
+    """MLlib draws its samples by position, so a repeatable fit needs the rows in repeatable places.
+
+    Each partition costs a tree learner a full set of histograms, so their number grows only with
+    the root of the rows: ten for 160,000 windows, and 2,500 for ten billion.
+    """
+    partitions = max(2, ceil(sqrt(windows.count()) / 40))
     return checkpoint(windows.repartition(partitions, "window_id").sortWithinPartitions("window_id"))
 
 

@@ -64,6 +64,16 @@ def test_a_delivery_recomputes_only_what_it_affects(spark, tmp_path):
     ]
 
 
+def test_a_delivery_that_crashed_is_merged_with_the_next(spark, tmp_path, crash_after_writing):
+    samples, readings = [samples_at(spark, a=[0, 1]), samples_at(spark, b=[0, 1])], [("a", 0, 0.1, 1), ("b", 0, 0, 1)]
+    store = FeatureStore(spark, str(tmp_path))
+    crash_after_writing("readings")
+    with pytest.raises(InterruptedError):
+        store.apply(0, samples[0], readings_at(spark, *readings))
+    store.apply(1, samples[1])
+    assert rows_of(store.table.read().select("pid", "n_samples", "label")) == [("a", 2, 1), ("b", 2, 0)]
+
+
 def test_reading_a_period_opens_only_the_batches_that_hold_it(spark, tmp_path):
     history = SampleHistory(spark, str(tmp_path))
     history.append(0, samples_at(spark, a=[0, 5], b=[12]))
