@@ -70,6 +70,7 @@ class Blocks:
     def __init__(self, windows: DataFrame, n_windows: int, wanted: int):
         cores = windows.sparkSession.sparkContext.defaultParallelism
         self.count = 2 ** ceil(log2(max(2, min(wanted, n_windows / SMALL_BLOCK_ROWS), n_windows / BLOCK_ROWS)))
+        self.rows = ceil(n_windows / self.count)
         self.lanes = min(max(1, cores // self.count), MAX_LANES)
         units = self.count * self.lanes
         self._tasks = min(units, max(cores, units // BLOCKS_PER_TASK))

@@ -12,6 +12,7 @@ all candidates are cut from that and scored in a third pass.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import batched, product
 from math import isqrt
 from typing import NamedTuple
 
@@ -26,6 +27,10 @@ from swaymeter.study import SEED
 
 TREES_PER_BUNDLE = 5
 
+# A tree has at most one leaf per window of its block. Folds share passes while their trees times
+# a block's windows stay below this, which bounds what is sent to the tasks.
+MAX_TREE_WINDOWS = 8_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -45,7 +50,7 @@ class ForestSettings:
 class _Bundle(NamedTuple):
     """A few trees that one block grows and all blocks then fill."""
 
-    tree_nos: range
+    tree_nos: tuple[int, ...]
     host: int
     held_out: int
     class_weights: tuple[float, float]
@@ -119,37 +124,42 @@ class ForestTrainer(Trainer):
 
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         settings = [ForestSettings(**params) for params in candidates]
-        largest = partial(self._grow, max(each.trees for each in settings))
+        n_trees = max(each.trees for each in settings)
+        at_once = max(1, MAX_TREE_WINDOWS // (n_trees * self.blocks.rows))
         correct = {each: {} for each in settings}
-        for class_weight in {each.class_weight for each in settings}:
+        for class_weight, group in product({each.class_weight for each in settings}, batched(folds, at_once)):
             alike = [each for each in settings if each.class_weight == class_weight]
-            for fold_no in folds:
-                sums = self.blocks.total(partial(_count_correct, alike), {fold_no: largest(class_weight, fold_no)})
+            sums = self.blocks.total(partial(_count_correct, alike), self._grow(n_trees, class_weight, group))
+            for fold_no in group:
                 for each, count in zip(alike, sums["correct", fold_no], strict=True):
                     correct[each][fold_no] = count
-        refitted = cache(largest)
+
+        @cache
+        def refitted(class_weight: str | None) -> _Forest:
+            return self._grow(n_trees, class_weight, [NO_FOLD])[NO_FOLD]
 
         def model(each: ForestSettings) -> ParametricClassifier:
-            trees, _ = refitted(each.class_weight, NO_FOLD).cut(each.depth, each.min_split)
+            trees, _ = refitted(each.class_weight).cut(each.depth, each.min_split)
             return ParametricClassifier(Scorer("forest", trees=trees.first(each.trees)))
 
         return [Outcome(self.data.mean_accuracy(correct[each]), partial(model, each)) for each in settings]
 
-    def _grow(self, n_trees: int, class_weight: str | None, held_out: int) -> _Forest:
-        blocks, weights = self.blocks, self.data.class_weights(class_weight == "balanced", held_out)
-        # Moving on by one block after every lap gives each block its bundles in all lanes.
-        bundles = {
-            fit_no: _Bundle(
-                range(first, min(first + TREES_PER_BUNDLE, n_trees)),
-                blocks.pick(fit_no + fit_no // blocks.count),
-                held_out,
-                weights,
-            )
-            for fit_no, first in enumerate(range(0, n_trees, TREES_PER_BUNDLE))
-        }
-        grown = blocks.total(partial(_grow_bundles, self._thresholds), bundles)
+    def _grow(self, n_trees: int, class_weight: str | None, folds: Sequence[int]) -> dict[int, _Forest]:
+        """In two passes, a forest without each of the folds."""
+        weights = {held_out: self.data.class_weights(class_weight == "balanced", held_out) for held_out in folds}
+        planned = [
+            _Bundle(tree_nos, self.blocks.pick(turn), held_out, weights[held_out])
+            for held_out, (turn, tree_nos) in product(folds, enumerate(batched(range(n_trees), TREES_PER_BUNDLE)))
+        ]
+        # Numbering the bundles host by host deals each host's bundles evenly over its lanes.
+        bundles = dict(enumerate(sorted(planned, key=lambda bundle: bundle.host)))
+        grown = self.blocks.total(partial(_grow_bundles, self._thresholds), bundles)
         bundles = {no: bundle._replace(trees=Trees.unflatten(grown["trees", no])) for no, bundle in bundles.items()}
-        filled = blocks.total(_fill_leaves, bundles)
-        settled = [bundle.trees.settled(filled["leaves", no]) for no, bundle in bundles.items()]
-        trees, counts = zip(*settled, strict=True)
-        return _Forest(Trees.join(trees), np.concatenate(counts))
+        filled = self.blocks.total(_fill_leaves, bundles)
+
+        def forest(held_out: int) -> _Forest:
+            own = sorted((bundle.tree_nos, no) for no, bundle in bundles.items() if bundle.held_out == held_out)
+            trees, counts = zip(*(bundles[no].trees.settled(filled["leaves", no]) for _, no in own), strict=True)
+            return _Forest(Trees.join(trees), np.concatenate(counts))
+
+        return {held_out: forest(held_out) for held_out in folds}
