@@ -87,15 +87,24 @@ class Runs:
         chosen = np.flatnonzero(wanted)
         return Runs(self.values[chosen], np.diff(np.searchsorted(chosen, offsets_of(self.lengths))))
 
-    def as_sets(self) -> "Runs":
-        """Each text's distinct values in ascending order."""
+    def in_order(self) -> "Runs":
+        """Each text's values in ascending order."""
         ordered = Runs(self.values.copy(), self.lengths)
         for run in ordered.each():
             run.sort()
+        return ordered
+
+    def is_new(self) -> np.ndarray:
+        """Whether each value opens its text or differs from the one before."""
         is_new = np.ones(len(self.values) + 1, bool)
-        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[1:-1] = self.values[1:] != self.values[:-1]
         is_new[offsets_of(self.lengths)] = True
-        return ordered.where(is_new[:-1])
+        return is_new[:-1]
+
+    def as_sets(self) -> "Runs":
+        """Each text's distinct values in ascending order."""
+        ordered = self.in_order()
+        return ordered.where(ordered.is_new())
 
 
 class TextBytes:

@@ -37,13 +37,19 @@ IDENTITY_TERMS = (
     ("citizens", "immigrants", "refugees", "foreigners"),
 )
 # Stems let the forms of one word share their evidence.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 6, 8)
 ROWS_PER_TASK = 100_000
 
 
 def features(texts: pa.Array) -> Runs:
-    """The distinct terms and stems of each text. Counting each once keeps a long text from diluting an insult."""
-    return term_hashes(texts, STEM_BYTES).as_sets()
+    """Hashes for each term or stem that a text has, and again if it has it twice.
+
+    Nothing is divided by the text's length, so a long text does not dilute an insult.
+    """
+    terms = term_hashes(texts, STEM_BYTES).in_order()
+    is_first = terms.is_new()
+    is_second = ~is_first & np.roll(is_first, 1)
+    return Runs(terms.values + is_second, terms.lengths).where(is_first | is_second)
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,13 +87,13 @@ class ToxicityTrainer:
     """Fits a :class:`ToxicityModel` to all labelled texts, with MLlib.
 
     The model's size is bounded: it may use the ``max_terms`` terms that say most about the label, and the
-    identity terms. ``sparsity`` is the price of a weight, in units of one example's log loss. ``pairing`` is
+    identity terms. ``penalty`` is the elastic-net price of the weights, in units of one example's log loss. ``pairing`` is
     the weight of a sentence's counterfactuals together, relative to an example; 0 turns them off.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 4.0
-    sparsity: float = 0.5
+    penalty: float = 0.4
     max_terms: int = 1 << 14
     max_iterations: int = 100
 
@@ -108,8 +114,8 @@ class ToxicityTrainer:
         n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
         learner = LogisticRegression(
             weightCol="weight",
-            regParam=self.sparsity / total_weight,
-            elasticNetParam=0.9,
+            regParam=self.penalty / total_weight,
+            elasticNetParam=0.25,
             fitIntercept=False,
             standardization=False,
             maxIter=self.max_iterations,
@@ -172,8 +178,8 @@ class ToxicityTrainer:
             examples.select("label", F.explode("terms").alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-            # The Bayesian information criterion: a term must explain more than its weight costs to state.
-            .where(evidence > log(n_all) / 2)
+            # The more examples, the more terms there are that look telling by chance, so the bar rises with them.
+            .where(evidence > 0.75 * log(n_all))
             .orderBy(evidence.desc(), "term")
             .limit(self.max_terms)
         )
