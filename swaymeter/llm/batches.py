@@ -114,6 +114,8 @@ class TextBytes:
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         self.offsets = offsets_of(pc.binary_length(ended).to_numpy())
         self.data = np.frombuffer(ended.buffers()[2], np.uint8, self.offsets[-1])
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        self._eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
     def in_word(self) -> np.ndarray:
         """Whether each byte is other than ASCII white space."""
@@ -121,22 +123,23 @@ class TextBytes:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span of bytes. It is taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         sizes = ends - starts
         steps = (sizes + 7) >> 3
         step_no = ranges(0, steps)
-        parts = eight_from[np.repeat(starts, steps) + 8 * step_no]
+        parts = self._eight_from[np.repeat(starts, steps) + 8 * step_no]
         parts[np.cumsum(steps) - 1] <<= (8 * (-sizes & 7)).view(np.uint64)
         return mix(run_sums(mix(parts + step_no.view(np.uint64) * GOLDEN_RATIO), steps) + sizes.view(np.uint64))
 
     def hashed_runs(self, inside: np.ndarray, stem_bytes: Sequence[int] = ()) -> Runs:
-        """Per text, the hash of each maximal run of the marked bytes, followed by those of its beginnings."""
+        """Per text, the hash of each maximal run of the marked bytes, then those of its beginnings, of up to 8."""
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2]
-        stems = [~self.hashes(starts, np.minimum(ends, starts + size)) for size in stem_bytes]
-        counts = np.diff(np.searchsorted(starts, self.offsets)) * (1 + len(stems))
-        return Runs(np.column_stack([self.hashes(starts, ends), *stems]).ravel(), counts)
+        whole = Runs(self.hashes(starts, ends), np.diff(np.searchsorted(starts, self.offsets)))
+        if not stem_bytes:
+            return whole
+        heads, sizes = self._eight_from[starts], (ends - starts).view(np.uint64)
+        stems = [mix(heads << 8 * (8 - np.minimum(sizes, size))) ^ np.uint64(size << 32) for size in stem_bytes]
+        return Runs(np.column_stack([whole.values, *stems]).ravel(), whole.lengths * (1 + len(stems)))
 
 
 def word_hashes(texts: pa.Array) -> Runs:

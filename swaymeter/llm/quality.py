@@ -199,9 +199,10 @@ def _sorted_windows(word_list: Column) -> Column:
     starts = F.sequence(F.lit(0), n_windows - 1)
 
     def window(start: Column) -> list[Column]:
-        return [word_list[start + step] for step in range(REPEAT_WINDOW)]
+        return [word_list[start], *(word_list[start + step] for step in range(1, REPEAT_WINDOW))]
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    # Equal runs begin alike, and five words are enough to tell nearly all others apart.
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)[:5]))
     spelt = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
     return F.when(n_windows > 1, F.when(F.size(F.array_distinct(hashes)) < n_windows, F.sort_array(spelt)))
 

@@ -12,7 +12,11 @@ def or_empty(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is much faster than matching."""
+    spaced = or_empty(text)
+    for space in WHITE_SPACE.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column | str) -> Column:
