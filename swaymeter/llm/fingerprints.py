@@ -47,21 +47,22 @@ class IMatch:
 
     min_idf: float = 2.0
     max_idf: float = 10.0
-    n_lexicons: int = 64
-    least_share: float = 1 / 512
+    n_lexicons: int = 96
+    least_share: float = 1 / 2048
     broadcast_terms: int = 4_000_000
     seed: int = 42
 
     def lexicon(self, docs: DataFrame) -> SideTable:
-        """The hashes of the terms in the band, as ``term``. Every row counts as a document, null and repeated ones too."""
+        """The hashes of the terms in the band, as ``term``. Null texts and repeated rows count as documents."""
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, 1 << 22):
                 terms, counts = np.unique(term_hashes(batch["text"]).as_sets().values, return_counts=True)
                 yield pa.record_batch({"term": terms.view(np.int64), "n": counts})
 
-        counts = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-        return SideTable(counts.where(F.log(docs.count() / F.col("n")).between(self.min_idf, self.max_idf)).drop("n"))
+        counts = docs.select("text").mapInArrow(count, "term bigint, n bigint")
+        terms = counts.groupBy("term").agg(F.log(docs.count() / F.sum("n")).alias("idf"))
+        return SideTable(terms.where(F.col("idf").between(self.min_idf, self.max_idf)).select("term"))
 
     def with_fingerprints(self, docs: DataFrame, lexicon: SideTable, **texts: str) -> DataFrame:
         """Add the fingerprint of whole texts: by default ``fingerprint="text"``. Columns of those names are replaced.
@@ -92,19 +93,31 @@ class IMatch:
         return docs.withColumns({name: fingerprint(text) for name, text in texts.items()})
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
-        """The share of equal digests, among the lexicons that either text has terms of; 1 if there are none."""
+        """The weighted share of equal digests, among the lexicons that either text has terms of; 1 if there are none.
 
-        def count(condition) -> Column:
-            starts = F.sequence(F.lit(1), F.lit(DIGEST_CHARS * self.n_lexicons), F.lit(DIGEST_CHARS))
-            return F.size(F.filter(starts, lambda at: condition(*(F.substring(side, at, DIGEST_CHARS) for side in sides))))
+        The smaller a lexicon, the more it weighs. The smallest in use hold about one term of the two texts,
+        so the result is near the share of terms they have in common, however long they are.
+        """
+        digests = (F.regexp_extract_all(side, F.lit(f".{{{DIGEST_CHARS}}}"), 0) for side in (first, second))
+        agreement = F.zip_with(*digests, lambda ours, theirs: F.when(ours != theirs, 0).when(ours != NO_TERMS, 1))
+        lexicons = F.arrays_zip(agreement.alias("agrees"), F.lit((1 / self._shares).tolist()).alias("weight"))
+
+        def sums(equal: Column, used: Column) -> Column:
+            return F.struct(equal.alias("equal"), used.alias("used"))
+
+        return F.aggregate(
+            F.filter(lexicons, lambda lexicon: F.isnotnull(lexicon.agrees)),
+            sums(F.lit(0.0), F.lit(0.0)),
+            lambda so_far, lexicon: sums(so_far.equal + lexicon.agrees * lexicon.weight, so_far.used + lexicon.weight),
+            lambda total: F.coalesce(F.try_divide(total.equal, total.used), F.lit(1.0)),
+        )
 
-        sides = first, second
-        equal = count(lambda ours, theirs: (ours == theirs) & (ours != NO_TERMS))
-        used = count(lambda ours, theirs: (ours != NO_TERMS) | (theirs != NO_TERMS))
-        return F.coalesce(F.try_divide(equal, used), F.lit(1.0))
+    @property
+    def _shares(self) -> np.ndarray:
+        return np.geomspace(1, self.least_share, self.n_lexicons)
 
     def _digester(self) -> Callable[[Runs], pa.Array]:
-        return partial(_digests, shares=np.geomspace(1, self.least_share, self.n_lexicons), seed=self.seed)
+        return partial(_digests, shares=self._shares, seed=self.seed)
 
     def _by_join(self, docs: DataFrame, lexicon: SideTable, name: str, text: str) -> DataFrame:
         """Look the terms of each text up with a shuffle."""

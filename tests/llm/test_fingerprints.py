@@ -40,12 +40,15 @@ def test_likeness_falls_as_more_is_replaced(spark, texts, lexicon):
         return " ".join(texts[n].split()[: 152 - count] + texts[n + 1].split()[152 - count :])
 
     counts = [0, 2, 20, 75, 150]
-    pairs = documents(spark, [texts[n] for _ in counts for n in range(30)], [edited(n, k) for k in counts for n in range(30)])
+    pairs = documents(
+        spark, [texts[n] for _ in counts for n in range(30)], [edited(n, k) for k in counts for n in range(30)]
+    )
     prints = IMATCH.with_fingerprints(pairs, lexicon, ours="text", theirs="source")
     near = column(prints.withColumn("near", IMATCH.likeness("ours", "theirs")), "near")
     means = [sum(near[at : at + 30]) / 30 for at in range(0, len(near), 30)]
     assert means == sorted(means, reverse=True)
-    assert means[0] == 1 and means[1] > 0.5 and means[3] > 0.04 and means[4] < 0.02
+    assert means[0] == 1
+    assert means == pytest.approx([(150 - count) / (150 + count) for count in counts], abs=0.15)
 
 
 def test_a_joined_lexicon_gives_the_same_fingerprints_also_for_odd_rows(spark, texts, without_broadcasts):
@@ -55,7 +58,7 @@ def test_a_joined_lexicon_gives_the_same_fingerprints_also_for_odd_rows(spark, t
     sent = IMATCH.with_fingerprints(docs, lexicon)
     assert_same(IMatch(1.0, 4.5, broadcast_terms=0).with_fingerprints(docs, lexicon), sent)
     prints = {row["text"]: row["fingerprint"] for row in records(sent)}
-    assert prints[None] == prints[""] == "0" * 512
+    assert prints[None] == prints[""] == "0" * DIGEST_CHARS * IMATCH.n_lexicons
     assert len({prints[""], prints["one"], prints["x" * 70_000]}) == 3
 
 
