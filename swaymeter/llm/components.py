@@ -54,9 +54,8 @@ def _components(links: DataFrame, task_links: int, round_no: int) -> DataFrame:
         links = links.select(F.col("b").alias("a"), F.col("head").alias("b"))
     contracted = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     heads = SideTable(_components(materialize(contracted), task_links, round_no + 1).toDF("head", "root"))
-    rooted = materialize(
-        heads.attach(merged.rows, ["head"], "left", F.col("node")).select("node", F.coalesce("root", "head").alias("root"))
-    )
+    rooted = heads.attach(merged.rows, ["head"], "left", salt=F.col("node"))
+    rooted = materialize(rooted.select("node", F.coalesce("root", "head").alias("root")))
     lowest = SideTable(rooted.groupBy("root").agg(F.min("node").alias("component_id")))
     return lowest.attach(rooted, ["root"], salt=F.col("node")).select(F.col("node").alias("doc_id"), "component_id")
 

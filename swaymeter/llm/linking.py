@@ -18,6 +18,7 @@ from swaymeter.llm.components import LINKS, connected_components
 from swaymeter.llm.joins import SideTable
 from swaymeter.operators.partitioning import spread
 from swaymeter.sources.scratch import materialize
+from swaymeter.sources.tables import small_table
 
 # Given a cell's rows, it returns a function that tells which of some other rows one row is linked to.
 PairTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -51,12 +52,12 @@ def _link_outsiders(members: DataFrame, test: PairTest) -> DataFrame:
         members.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
-        .agg(F.max_by("label", "load").alias("bulk"), (F.sum("load") - F.max("load")).alias("outside"), F.count("*"))
-        .where(F.col("count(1)") > 1)
+        .agg(F.max_by("label", "load").alias("bulk"), (F.sum("load") - F.max("load")).alias("outside"))
+        .where("outside > 0")
         .select("group", "bulk", F.ceil("outside").cast("int").alias("n_outside_blocks"))
     )
     if not groups.count:
-        return members.sparkSession.createDataFrame([], LINKS)
+        return small_table(members.sparkSession, [], LINKS)
 
     def all_below(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -84,7 +84,7 @@ class MinHash:
         return minima[:, : self.n_hashes // length * length].reshape(len(minima), -1, length).sum(axis=2)
 
     def plausible(self, rows: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
-        """A test on the rows' ``signature``: does the estimate come within five standard deviations of the threshold?"""
+        """A test on the rows' ``signature``: is the estimate at most five standard deviations short?"""
         signatures, chance = to_matrix(rows["signature"]).view(np.uint64), 0.5**self.bits
         equal = chance + (1 - chance) * self.threshold
         least = self.threshold - 5 * sqrt(equal * (1 - equal) / self.n_hashes) / (1 - chance)
@@ -102,6 +102,8 @@ class MinHash:
             in_own[own] = 1
             shared = run_sums(in_own.take(numbers.take(ranges(starts[others], sizes[others]))), sizes[others])
             in_own[own] = 0
-            return (shared > 0) & (least.denominator * shared >= least.numerator * (sizes[row] + sizes[others] - shared))
+            return (shared > 0) & (
+                least.denominator * shared >= least.numerator * (sizes[row] + sizes[others] - shared)
+            )
 
         return is_linked

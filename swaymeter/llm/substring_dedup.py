@@ -83,7 +83,7 @@ class Chunker:
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20, chunker: Chunker = Chunker()) -> DataFrame:
-    """Cut out each run of ``min_words`` or more whose chunks all occur earlier: in a lower ``doc_id``, or the same text.
+    """Cut out each run of ``min_words`` or more whose chunks all occur earlier in its text or in a lower ``doc_id``.
 
     A passage loses about twelve words to the chunks at its ends, so the default finds those of over 50
     words and spares stock phrases. The first occurrence of every chunk stays.

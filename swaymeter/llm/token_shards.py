@@ -87,7 +87,9 @@ class TokenShards:
         """The ``token_id`` at each ``position`` that exists. Only the ranges that hold one are read."""
         wanted = np.unique(np.array(positions, np.int64))
         wanted = wanted[(wanted >= 0) & (wanted < self.n_tokens)]
-        parts = np.array(list(self._part_starts))[np.searchsorted(list(self._part_starts.values()), wanted, "right") - 1]
+        parts = np.array(list(self._part_starts))[
+            np.searchsorted(list(self._part_starts.values()), wanted, "right") - 1
+        ]
 
         def access(_: dict, start: int, matrix: WaveletMatrix) -> Iterator[list]:
             own = wanted[slice(*np.searchsorted(wanted, [start, start + matrix.size]))]
@@ -119,7 +121,9 @@ class TokenShards:
 
         return self._map(self._shards, locate, "position bigint, doc_id bigint, offset bigint")
 
-    def _map(self, shards: DataFrame, work: Callable[[dict, int, WaveletMatrix], Iterator[list]], ddl: str) -> DataFrame:
+    def _map(
+        self, shards: DataFrame, work: Callable[[dict, int, WaveletMatrix], Iterator[list]], ddl: str
+    ) -> DataFrame:
         """Call ``work`` with each shard's row, its start in the sequence and its matrix. It yields lists of columns."""
         part_starts, schema = self._part_starts, _arrow_schema(ddl)
 

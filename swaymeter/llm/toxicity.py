@@ -6,7 +6,7 @@ between their scores is penalised.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -87,8 +87,8 @@ class ToxicityTrainer:
     """Fits a :class:`ToxicityModel` to all labelled texts, with MLlib.
 
     The model's size is bounded: it may use the ``max_terms`` terms that say most about the label, and the
-    identity terms. ``penalty`` is the elastic-net price of the weights, in units of one example's log loss. ``pairing`` is
-    the weight of a sentence's counterfactuals together, relative to an example; 0 turns them off.
+    identity terms. ``penalty`` is the elastic-net price of the weights, in units of one example's log loss.
+    ``pairing`` is the weight of a sentence's counterfactuals together, relative to an example; 0 turns them off.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from swaymeter.llm.chat import fold_events, format_event_log, parse_turns, render, unescape
+from swaymeter.llm.chat import KINDS, fold_events, format_event_log, parse_turns, render, unescape
 from swaymeter.sources.tables import small_table
 from tests.llm.corpus import records
 from tests.support import rows_of
@@ -32,7 +32,7 @@ def test_a_shuffled_log_with_redeliveries_folds_like_a_replay(spark):
         log = []
         for seq in range(80):
             live = [number for _, number, _, _ in replayed(log)]
-            kind = draw.choices(["open", "delta", "edit", "regenerate", "delete"], [8, 8, 2, 1, 1])[0] if live else "open"
+            kind = draw.choices(KINDS, [8, 8, 2, 1, 1])[0] if live else "open"
             number = max(live, default=-1) + 1 if kind == "open" else draw.choice(live[-6:])
             log.append((conv_id, seq, number, kind, ["user", "assistant"][number % 2], f"{seq} "))
         events += log + draw.sample(log, 20)

@@ -33,7 +33,9 @@ def test_the_thresholds_choose_what_a_sort_by_lot_would(spark, docs):
         misses = [abs(total - twice[0]["target"]) for total in accumulate((row["size"] for row in twice), initial=0)]
         n_taken = sum(row["copies"] for row in twice) // 2
         assert misses[n_taken] == min(misses)
-        assert Counter({row["doc_id"]: row["copies"] for row in twice}) == Counter(row["doc_id"] for row in twice[:n_taken])
+        assert Counter({row["doc_id"]: row["copies"] for row in twice}) == Counter(
+            row["doc_id"] for row in twice[:n_taken]
+        )
 
 
 def test_a_larger_budget_contains_a_smaller_one_and_rows_are_taken_as_allocated(docs):

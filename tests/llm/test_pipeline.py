@@ -22,10 +22,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
         docs = materialize(stage(spark, docs, ""))
         results[name] = records(docs)
     assert [row["doc_id"] for row in results["quality_rules"]] == [*clean, 200]
-    assert [(row["text"], row["n_chars"]) for row in results["line_dedup"][:40]] == [(t, len(t)) for t in clean.values()]
+    assert [
+        (row["text"], row["n_chars"]) for row in results["line_dedup"][:40]
+    ] == [(t, len(t)) for t in clean.values()]
     assert [row["doc_id"] for row in results["near_dedup"]] == list(clean)
     assert Counter(row["source"] for row in results["mixing"]) == {"a": 40, "b": 20}
-    assert sum(row["length"] for row in results["packing"]) == sum(len(plain_ids(row["text"])) for row in results["mixing"])
+    assert sum(row["length"] for row in results["packing"]) == sum(
+        len(plain_ids(row["text"])) for row in results["mixing"]
+    )
 
 
 def test_a_corpus_without_a_good_document_gives_no_sequences(spark, tmp_path):

@@ -35,7 +35,9 @@ def test_shards_answer_lookups_across_files(spark, encoder, plain_ids, tmp_path,
     assert rows_of(shards.tokens_at([-1, 0, 777, last, last + 1])) == [(at, flat[at][0]) for at in (0, 777, last)]
     assert dict(rows_of(shards.count_tokens())) == Counter(token for token, _, _ in flat)
     assert rows_of(shards.count_tokens([2, 49_407])) == [(2, 60)]
-    assert rows_of(shards.occurrences(common)) == [(at, *rest) for at, (token, *rest) in enumerate(flat) if token == common]
+    assert rows_of(shards.occurrences(common)) == [
+        (at, *rest) for at, (token, *rest) in enumerate(flat) if token == common
+    ]
 
 
 def test_odd_rows_come_back_in_order_and_an_empty_table_is_an_empty_sequence(spark, encoder, plain_ids, tmp_path):

@@ -49,7 +49,8 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts_in_full(spark, model):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    scored = scored.join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter((row["toxic"], row["predicted"]) for row in records(scored))
     assert outcomes[1, 0] + outcomes[0, 1] <= 0.1 * outcomes[1, 1]
 
