@@ -2,8 +2,7 @@
 
 import os
 import zlib
-from itertools import batched, chain
-from string import ascii_lowercase
+from itertools import batched, chain, islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,12 +14,16 @@ from tokenizers import Tokenizer
 
 from swaymeter.llm.batches import Runs, run_sums
 
-# An encoder takes this much text at a time, and forgets the words it has seen when it knows this many.
+# An encoder takes this much text at a time, and forgets the newer half of its words when it knows this many.
 ENCODE_BYTES = 1 << 21
 REMEMBERED_WORDS = 650_000
 _WORDS_PER_CALL = 256
+
+# A plain word is made of these letters, and may end in one of these marks.
+_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
+_MARKS = ".,;:!?"
 # A tokenizer that reads this text word by word is taken to read all texts so.
-_PROBE = f" It's  a\ttest,\r\n\nof 12 New York\vwords \f. {ascii_lowercase * 5} {' '.join(ascii_lowercase)}"
+_PROBE = f" It's  a\ttest,\r\n\nof 12 New York\vwords \f. {_LETTERS} {'. '.join(_LETTERS)} a{' a'.join(_MARKS)}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,6 +44,7 @@ class Encoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self._spelling = {ord(letter): _spelling_of(letter, tokenizer) for letter in _LETTERS + _MARKS}
         probe = " ".join([_PROBE, *(f"a{token.content}" for token in tokenizer.get_added_tokens_decoder().values())])
         by_word = self._word_ids(tokenizer, pa.array(probe.split()))
         self.reads_by_word = np.array_equal(by_word.values, self._text_ids(tokenizer, pa.array([probe])).values)
@@ -61,11 +65,12 @@ class Encoder:
         return self._as_runs([encoding.ids for encoding in encodings])
 
     def _word_ids(self, tokenizer: Tokenizer, words: pa.Array) -> Runs:
-        """A word of the letters a to z needs no normalising or splitting, which cost more than the model itself."""
-        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        """Normalising and splitting cost more than the model itself, so plain words are respelt letter by letter."""
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$").to_numpy(zero_copy_only=False)
         tokenize = tokenizer.model.tokenize
-        parts = [self._as_runs([[token.id for token in tokenize(word)] for word in words.filter(plain).to_pylist()])]
-        for some in batched(words.filter(~plain).to_pylist(), _WORDS_PER_CALL):
+        respelt = (word.translate(self._spelling).split() for word in _as_strings(words.filter(plain)))
+        parts = [self._as_runs([[token.id for piece in pieces for token in tokenize(piece)] for pieces in respelt])]
+        for some in batched(_as_strings(words.filter(~plain)), _WORDS_PER_CALL):
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             parts.append(Runs(np.array(encoding.ids, self.dtype), lengths))
@@ -73,14 +78,13 @@ class Encoder:
 
     def _ids_by_word(self, worker: SimpleNamespace, texts: pa.Array) -> Runs:
         # The memory is taken out while it changes, so that a task that fails leaves none half updated.
-        memory, worker.memory = worker.memory, None
-        if memory is None or len(memory[0]) > REMEMBERED_WORDS:
-            memory = {}, Runs(np.zeros(0, self.dtype), np.zeros(0, np.int64))
-        entry_of, known = memory
+        (entry_of, known), worker.memory = worker.memory or ({}, self._as_runs([])), None
+        if len(entry_of) > REMEMBERED_WORDS:
+            entry_of = dict(islice(entry_of.items(), REMEMBERED_WORDS // 2))
+            known = known.take(np.arange(len(entry_of)))
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        entries = np.array([entry_of.setdefault(word, len(entry_of)) for word in distinct], np.int64)
+        entries = np.array([entry_of.setdefault(word, len(entry_of)) for word in _as_strings(numbered.dictionary)], int)
         new_words = numbered.dictionary.filter(entries >= len(known.lengths))
         known = Runs.joined([known, self._word_ids(worker.tokenizer, new_words)])
         worker.memory = entry_of, known
@@ -88,6 +92,17 @@ class Encoder:
         return Runs(ids.values, run_sums(ids.lengths, words.value_lengths().to_numpy()))
 
 
+def _as_strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def _spelling_of(letter: str, tokenizer: Tokenizer) -> str:
+    """What the tokenizer's model gets to see of a letter that follows another, with a space if it splits there."""
+    text = tokenizer.normalizer.normalize_str(f"a{letter}") if tokenizer.normalizer is not None else f"a{letter}"
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer is not None else [(text, None)]
+    return " ".join(piece for piece, _ in pieces)[1:]
+
+
 def ids_crc32(ids: Column | str, dtype: np.dtype) -> Column:
     """The CRC-32 of ids stored as ``dtype``, taken over little-endian 32-bit numbers whatever their stored width."""
 
