@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trained:
-    """A saved model, its predictions for the test side, and the folder of its report."""
+    """A saved model, its predictions for the test side, the importance of all features, and its report."""
 
     model: Classifier
     card: Card
     predictions: DataFrame
+    importances: DataFrame | None
     report_dir: str
 
 
@@ -44,9 +45,10 @@ def train(family: Family, features: DataFrame | TrainingData, model_dir: str, sp
     quality = evaluate(predictions)
     report |= {"metrics": quality.select(*METRICS, "sober_accuracy"), "confusion_matrix": confusion_cells(quality)}
     if (importances := family.explain(model, data)) is not None:
+        importances = materialize(importances)
         report["top_features"] = top_features(importances, family.reported_features)
     winner = {"best_params": F.lit(json.dumps(card.params)), "cv_accuracy": F.lit(card.cv_accuracy).cast("double")}
-    return Trained(model, card, predictions.withColumns(winner), write_report(slot.reports, report))
+    return Trained(model, card, predictions.withColumns(winner), importances, write_report(slot.reports, report))
 
 
 def _tune_or_reuse(family: Family, data: TrainingData, slot: ModelSlot, space: Space) -> tuple[Card, dict]:

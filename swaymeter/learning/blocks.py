@@ -1,15 +1,13 @@
-"""Training windows spread over the cluster in blocks, and passes over them.
+"""Sums over all training windows.
 
 A search needs hundreds of fits, one per candidate and fold. Run one by one, each would scan the
-data hundreds of times. Here all fits advance together: in one pass every block works out its
-share of what each fit needs next, Spark adds the shares up, and only the sums come back. What is
-sent and returned depends on the models' size, never on the number of windows.
+data hundreds of times. Here the fits share their passes: every batch of windows works out its part
+of what each fit needs next, Spark adds the parts up, and only the sums come back. Their size depends
+on the models, never on the number of windows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from math import ceil, log2
-from typing import Any
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +20,26 @@ from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.study import FOLDS
 
-BLOCK_ROWS = 16_384
-SMALL_BLOCK_ROWS = 2_048
-MAX_LANES = 64
-BLOCKS_PER_TASK = 16
+# Windows are spread over all cores if that leaves each this many, and over more tasks beyond the larger number.
+LEAST_TASK_ROWS = 400
+MOST_TASK_ROWS = 262_144
 MAX_COLLECTED_SHARES = 8
 SHARES_PER_SUM = 64
-CHECKPOINT_INTERVAL = 8
 
 # The fold number of windows that are only watched, and a number that no window has.
 VALIDATION = -1
 NO_FOLD = FOLDS
 
-_BLOCK = [("number", pa.int32()), ("lane", pa.int32())] + [
-    (name, pa.binary()) for name in ("label", "fold", "features", "state")
-]
-_SHARE = [("topic", pa.string()), ("fit_no", pa.int32()), ("source", pa.int32()), ("values", pa.binary())]
+_SHARE = pa.schema({"topic": pa.string(), "fit_no": pa.int32(), "source": pa.int32(), "values": pa.binary()})
 
 
-@dataclass
 class Block:
-    """A random part of the windows. ``state`` is carried from one stateful pass to the next."""
+    """A batch of windows, with its main columns as arrays."""
 
-    number: int
-    label: np.ndarray
-    fold: np.ndarray
-    features: np.ndarray
-    state: bytes
+    def __init__(self, rows: pa.RecordBatch | pa.Table):
+        self.rows = rows
+        self.label, self.fold = rows["label"].to_numpy(), rows["fold_no"].to_numpy()
+        self.features = to_matrix(rows["features"])
 
     def fitted(self, held_out: int = NO_FOLD) -> np.ndarray:
         """Which windows a fit may learn from if it holds out this fold."""
@@ -56,139 +47,59 @@ class Block:
 
 
 Sums = dict[tuple[str, int], np.ndarray]
-Step = Callable[[Block, dict[int, Any]], Iterable[tuple[str, int, np.ndarray]]]
+Step = Callable[[Block], Iterable[tuple[str, int, np.ndarray]]]
 
 
 class Blocks:
-    """The cached blocks of a table of ``window_id``, ``label``, ``fold_no`` and ``features``.
+    """A cached table with ``window_id``, ``label``, ``fold_no`` and ``features``. Leaving ``with`` releases it."""
 
-    There are ``wanted`` blocks, but more if they would exceed ``BLOCK_ROWS`` windows, and as few
-    as two if they would be tiny. While there are fewer blocks than cores, each block is held in
-    several *lanes* that divide the fits among them. Leaving its ``with`` block releases the cache.
-    """
-
-    def __init__(self, windows: DataFrame, n_windows: int, wanted: int):
+    def __init__(self, windows: DataFrame, n_windows: int):
         cores = windows.sparkSession.sparkContext.defaultParallelism
-        self.count = 2 ** ceil(log2(max(2, min(wanted, n_windows / SMALL_BLOCK_ROWS), n_windows / BLOCK_ROWS)))
-        self.rows = ceil(n_windows / self.count)
-        self.lanes = min(max(1, cores // self.count), MAX_LANES)
-        units = self.count * self.lanes
-        self._tasks = min(units, max(cores, units // BLOCKS_PER_TASK))
-        packed = (
-            windows.select("window_id", "label", "fold_no", "features")
-            .withColumn("number", F.pmod(F.xxhash64("window_id"), F.lit(self.count)).cast("int"))
-            .repartitionById(min(self.count, self._tasks), "number")
-            .groupBy("number")
-            .applyInArrow(_pack, _spark_schema(_BLOCK))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-            .repartitionById(self._tasks, F.col("number") * self.lanes + F.col("lane"))
-            .sortWithinPartitions("number")
-        )
-        self._stateless = self._current = checkpoint(packed).persist()
-        self._held: DataFrame | None = None
-        self._stateful_passes = 0
-        # A handful of windows can leave blocks empty. Beyond that, hashing fills them all.
-        sparse = n_windows < 100 * self.count
-        self._numbers = sorted({row.number for row in self._current.select("number").collect()}) if sparse else None
+        self._tasks = max(2, min(cores, ceil(n_windows / LEAST_TASK_ROWS)), ceil(n_windows / MOST_TASK_ROWS))
+        self.windows = checkpoint(windows.repartition(self._tasks, "window_id").sortWithinPartitions("window_id"))
+        self.windows.persist()
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.clear_state()
-        self._stateless.unpersist()
-
-    def pick(self, turn: int) -> int:
-        """The number of a block; consecutive turns go through all blocks."""
-        return self._numbers[turn % len(self._numbers)] if self._numbers else turn % self.count
-
-    def clear_state(self) -> None:
-        self._move_on(self._stateless)
+        self.windows.unpersist()
 
-    def total(self, step: Step, fits: dict[int, Any], stateful: bool = False) -> Sums:
-        """Run ``step`` on every block and add up the arrays it yields, by topic and fit number.
-
-        ``fits`` says what each fit needs; a step gets the entries of its block's lane. A
-        ``stateful`` pass also keeps the blocks as the step left them, for the next pass to read.
-        """
-        lanes = self.lanes
-        columns = _SHARE + _BLOCK if stateful else _SHARE
+    def total(self, step: Step) -> Sums:
+        """Run ``step`` on every block and add up the arrays it yields, by topic and fit number."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reuse_freed_memory()
             sums: Sums = {}
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                block = _unpack(row)
-                own = {fit_no: fit for fit_no, fit in fits.items() if fit_no % lanes == row["lane"]}
-                for topic, fit_no, share in step(block, own):
+            for batch in batches:
+                for topic, fit_no, share in step(Block(batch)):
                     sums[topic, fit_no] = sums.get((topic, fit_no), 0.0) + np.asarray(share, float).ravel()
-                if stateful:
-                    yield pa.RecordBatch.from_pylist([row | {"state": block.state}], pa.schema(columns))
-            yield from _to_shares(sums, TaskContext.get().partitionId(), columns).to_batches()
-
-        shares = self._current.mapInArrow(run, _spark_schema(columns))
-        if not stateful:
-            return self._add_up(shares)
-        self._stateful_passes += 1
-        following = checkpoint(shares) if self._stateful_passes % CHECKPOINT_INTERVAL == 0 else shares.persist()
-        sums = self._add_up(following.where("topic IS NOT NULL").select(*dict(_SHARE)))
-        self._move_on(following)
-        return sums
-
-    def _move_on(self, following: DataFrame) -> None:
-        if self._held is not None:
-            self._held.unpersist()
-        self._held = None if following is self._stateless else following
-        self._current = following.where("number IS NOT NULL").select(*dict(_BLOCK))
-
-    def _add_up(self, shares: DataFrame) -> Sums:
-        """Add the tasks' shares in a tree of shuffles, until few enough remain to collect."""
-        sources = self._tasks
-        if sources > MAX_COLLECTED_SHARES * self.lanes:
-            while sources > 1:
-                merged = shares.withColumn("source", F.expr(f"int(source div {SHARES_PER_SUM})"))
-                shares = merged.groupBy("topic", "fit_no", "source").applyInArrow(_add_group, _spark_schema(_SHARE))
-                sources = ceil(sources / SHARES_PER_SUM)
-        return _add(shares.toArrow())
-
+            yield from _to_shares(sums, TaskContext.get().partitionId()).to_batches()
 
-def _spark_schema(columns: list):
-    return from_arrow_schema(pa.schema(columns))
-
-
-def _pack(windows: pa.Table) -> pa.Table:
-    windows = windows.sort_by("window_id")
-    block = {
-        "number": windows["number"][0].as_py(),
-        "label": windows["label"].to_numpy().astype(np.int8).tobytes(),
-        "fold": windows["fold_no"].to_numpy().astype(np.int8).tobytes(),
-        "features": to_matrix(windows["features"]).tobytes(),
-        "state": b"",
-    }
-    return pa.Table.from_pylist([block], pa.schema(_BLOCK))
-
-
-def _unpack(row: dict) -> Block:
-    label, fold = np.frombuffer(row["label"], np.int8), np.frombuffer(row["fold"], np.int8)
-    return Block(row["number"], label, fold, np.frombuffer(row["features"]).reshape(len(label), -1), row["state"])
+        shares, sources = self.windows.mapInArrow(run, from_arrow_schema(_SHARE)), self._tasks
+        while sources > MAX_COLLECTED_SHARES:
+            merged = shares.withColumn("source", F.expr(f"int(source div {SHARES_PER_SUM})"))
+            shares = merged.groupBy("topic", "fit_no", "source").applyInArrow(_add_group, from_arrow_schema(_SHARE))
+            sources = ceil(sources / SHARES_PER_SUM)
+        return _add(shares.toArrow())
 
 
-def _to_shares(sums: Sums, source: int, columns: list) -> pa.Table:
+def _to_shares(sums: Sums, source: int) -> pa.Table:
     shares = [
         {"topic": topic, "fit_no": fit_no, "source": source, "values": values.tobytes()}
         for (topic, fit_no), values in sums.items()
     ]
-    return pa.Table.from_pylist(shares, pa.schema(columns))
+    return pa.Table.from_pylist(shares, _SHARE)
 
 
 def _add(shares: pa.Table) -> Sums:
     """Add shares in an order that does not depend on their arrival, so that rounding repeats too."""
     sums: Sums = {}
-    for share in sorted(shares.to_pylist(), key=lambda share: share["values"]):
+    for share in shares.sort_by("source").to_pylist():
         key = share["topic"], share["fit_no"]
         sums[key] = sums.get(key, 0.0) + np.frombuffer(share["values"])
     return sums
 
 
 def _add_group(shares: pa.Table) -> pa.Table:
-    return _to_shares(_add(shares), shares["source"][0].as_py(), _SHARE)
+    return _to_shares(_add(shares.sort_by("values")), shares["source"][0].as_py())

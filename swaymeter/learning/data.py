@@ -20,9 +20,13 @@ def split_windows(table: DataFrame) -> DataFrame:
 
 
 class TrainingData:
-    """The usable windows with their ``side`` and, on the training side, their ``fold_no``."""
+    """The usable windows with their ``side`` and, on the training side, their ``fold_no``.
 
-    def __init__(self, table: DataFrame, stratified: bool = True):
+    Permutation importance is measured on ``permuted``: the test side, which a model has not memorized,
+    or with ``permute_all`` every usable window.
+    """
+
+    def __init__(self, table: DataFrame, stratified: bool = True, permute_all: bool = False):
         self.spark = table.sparkSession
         self.names, self.stratified = feature_names(table), stratified
         dealt = with_folds(split_windows(table), within=["side", "label"] if stratified else ["side"])
@@ -30,6 +34,7 @@ class TrainingData:
         self.windows = materialize(dealt.withColumn("fold_no", fold_no))
         self.train = self.windows.where("side = 'train'")
         self.test = self.windows.where("side = 'test'")
+        self.permuted = self.windows if permute_all else self.test
 
     @cached_property
     def _census(self) -> list:
@@ -75,11 +80,7 @@ class TrainingData:
         if not all(self.class_sizes().values()):
             raise ValueError(f"the training side must hold both labels, but has {self.class_sizes()}")
 
-    def blocks(self, wanted: int, validation: DataFrame | None = None) -> Blocks:
-        """The training side in blocks, together with windows that fits may watch but not learn from."""
+    def blocks(self) -> Blocks:
+        """The training side, cached for many passes."""
         self.require_both_labels()
-        windows, size = self.train, sum(self.class_sizes().values())
-        if validation is not None:
-            watched = validation.withColumn("fold_no", F.lit(VALIDATION))
-            windows, size = windows.unionByName(watched, allowMissingColumns=True), size + validation.count()
-        return Blocks(windows, size, wanted)
+        return Blocks(self.train.select("window_id", "label", "fold_no", "features"), sum(self.class_sizes().values()))

@@ -15,7 +15,7 @@ from swaymeter.learning.forest import ForestTrainer
 from swaymeter.learning.knn import NeighbourTrainer
 from swaymeter.learning.logistic import LogisticTrainer
 from swaymeter.learning.network import NetworkTrainer
-from swaymeter.learning.search import Space
+from swaymeter.learning.search import SAVE_INTERVAL, Space
 from swaymeter.learning.svm import SvmTrainer
 from swaymeter.learning.trainer import Params, Trainer
 from swaymeter.learning.trees import LEAF
@@ -72,8 +72,8 @@ def by_weight(model: ParametricClassifier, data: TrainingData) -> DataFrame | No
 
 
 def by_permutation(model: Classifier, data: TrainingData, repeats: int) -> DataFrame:
-    """The accuracy lost by shuffling, measured on the test side, which the model has not memorized."""
-    return model.permutation_importance(data.test, data.names, repeats)
+    """The accuracy lost by shuffling."""
+    return model.permutation_importance(data.permuted, data.names, repeats)
 
 
 # The study's search spaces.
@@ -128,7 +128,16 @@ SVM = Family(
     draws=20,
 )
 
-SVM_EXHAUSTIVE = Family("svm_exhaustive", SvmTrainer, SVM.space, SVM.typical, by_weight, wave=24, stratified=False)
+SVM_EXHAUSTIVE = Family(
+    "svm_exhaustive",
+    SvmTrainer,
+    # The kernel varies slowest, which keeps the slow cubic fits from holding up every wave.
+    space={name: SVM.space[name] for name in ("kernel", "gamma", "c")},
+    typical=SVM.typical,
+    explain=by_weight,
+    wave=SAVE_INTERVAL,
+    stratified=False,
+)
 
 DEPTH_BOOSTING = Family(
     "depth_boosting",
@@ -144,7 +153,7 @@ DEPTH_BOOSTING = Family(
     typical={"depth": 5, "learning_rate": 0.1, "row_share": 1.0, "feature_share": 1.0, "trees": 50},
     explain=by_gain,
     when_saved=WhenSaved.DEFEND,
-    wave=81,
+    wave=SAVE_INTERVAL,
     stratified=False,
 )
 

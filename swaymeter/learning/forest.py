@@ -1,40 +1,40 @@
-"""Random forests, tuned at the price of one forest per fold.
+"""MLlib's random forests, tuned at the price of one forest per fold.
 
-Each tree's splits are chosen on the bootstrap sample of one block, different trees on different
-blocks. Then the bootstrap samples of all blocks are sent through it, and they decide its leaf
-values, its gains and which nodes are too small to split. A forest so takes two passes however
-deep it is, and its size does not grow with the data.
-
-A forest with fewer trees, less depth or a larger minimum split is a part of the largest one, so
-all candidates are cut from that and scored in a third pass.
+MLlib chooses every split from all training windows. A forest with fewer trees, less depth or a larger
+minimum split is a part of the largest one, so all candidates are cut from that and scored in one pass.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import partial
 from itertools import batched, product
-from math import isqrt
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from swaymeter.learning.blocks import NO_FOLD, Block
 from swaymeter.learning.classifier import ParametricClassifier
+from swaymeter.learning.data import TrainingData
+from swaymeter.learning.mllib import fit_estimator, in_fixed_layout, side_by_side
 from swaymeter.learning.scoring import Scorer
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
-from swaymeter.learning.trees import Trees, grow, split_points, to_bins
+from swaymeter.learning.trees import LEAF, Trees
+from swaymeter.sources.scratch import new_folder, scratch_scope
 from swaymeter.study import SEED
 
-TREES_PER_BUNDLE = 5
-
-# A tree has at most one leaf per window of its block. Folds share passes while their trees times
-# a block's windows stay below this, which bounds what is sent to the tasks.
-MAX_TREE_WINDOWS = 8_000_000
+# MLlib grows no tree deeper than this, which leaves room for a billion leaves.
+MAX_DEPTH = 30
+# A forest is fitted in parts with seeds of their own, so that its first trees do not depend on how many follow.
+TREES_PER_FIT = 50
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``depth`` None is unlimited. A node needs ``min_split`` windows to be split."""
+    """A ``depth`` of None or over 30 means 30. A node needs ``min_split`` windows of its tree's sample to be split."""
 
     trees: int = 100
     depth: int | None = None
@@ -47,119 +47,103 @@ class ForestSettings:
         require(self.class_weight in (None, "balanced"), "class_weight must be None or 'balanced'")
 
 
-class _Bundle(NamedTuple):
-    """A few trees that one block grows and all blocks then fill."""
-
-    tree_nos: tuple[int, ...]
-    host: int
-    held_out: int
-    class_weights: tuple[float, float]
-    trees: Trees | None = None
+class Forest(NamedTuple):
+    """Trees whose every node has its share of label 1 as its value, and the number of windows in each node."""
 
-    def bootstrap(self, block: Block, tree_no: int) -> np.ndarray:
-        """The weight of each window in the tree's sample. Poisson counts need no coordination between blocks."""
-        draws = np.random.default_rng([SEED, tree_no, block.number]).poisson(size=len(block.label))
-        return draws * block.fitted(self.held_out) * np.take(self.class_weights, block.label)
-
-
-class _Forest(NamedTuple):
     trees: Trees
     n_windows: np.ndarray
 
-    def cut(self, depth: int | None, min_split: int) -> tuple[Trees, np.ndarray]:
-        stop = self.n_windows < min_split
-        for nodes in self.trees.levels()[depth:] if depth else []:
-            stop[nodes] = True
-        return self.trees.pruned(stop)
-
-
-def _grow_bundles(thresholds: np.ndarray, block: Block, bundles: dict[int, _Bundle]) -> Iterator:
-    hosted = {fit_no: bundle for fit_no, bundle in bundles.items() if bundle.host == block.number}
-    bins = to_bins(block.features, thresholds) if hosted else None
-
-    def grow_tree(bundle: _Bundle, tree_no: int) -> Trees:
-        weight, random = bundle.bootstrap(block, tree_no), np.random.default_rng([SEED + 1, tree_no])
-
-        def offered(n_nodes: int) -> np.ndarray:
-            return random.random((n_nodes, len(thresholds))).argsort(axis=1)[:, : isqrt(len(thresholds))]
-
-        return grow(tree_no, bins, thresholds, weight * block.label, weight, offered)
+    @classmethod
+    def of(cls, spark: SparkSession, model: RandomForestClassificationModel, first_tree_no: int = 0) -> "Forest":
+        """Read the nodes from a saved copy of the model, the only place where MLlib shows them to Python."""
+        with scratch_scope(spark):
+            model.save(folder := new_folder(spark))
+            nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+            table = nodes.selectExpr(
+                f"treeID + {first_tree_no} AS tree_no",
+                "id",
+                "split.featureIndex AS feature",
+                "greatest(leftChild - id, 0) AS left",
+                "greatest(rightChild - id, 0) AS right",
+                "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+                "greatest(gain, 0) * (impurityStats[0] + zeroifnull(get(impurityStats, 1))) AS gain",
+                "zeroifnull(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1))) AS value",
+                "rawCount",
+            ).toArrow()
+        table = table.sort_by([("tree_no", "ascending"), ("id", "ascending")])
+        return cls(Trees(*(table[field].to_numpy() for field in Trees._fields)), table["rawCount"].to_numpy())
 
-    for fit_no, bundle in hosted.items():
-        yield "trees", fit_no, Trees.join(grow_tree(bundle, tree_no) for tree_no in bundle.tree_nos)
-
-
-def _fill_leaves(block: Block, bundles: dict[int, _Bundle]) -> Iterator:
-    for fit_no, bundle in bundles.items():
-        sums = np.zeros((3, len(bundle.trees.feature)))
-        for tree_no, leaves in zip(bundle.tree_nos, bundle.trees.reached(block.features), strict=True):
-            weight = bundle.bootstrap(block, tree_no)
-            sums += [np.bincount(leaves, part, sums.shape[1]) for part in (weight * block.label, weight, weight > 0)]
-        yield "leaves", fit_no, sums
-
-
-def _count_correct(settings: Sequence[ForestSettings], block: Block, forests: dict[int, _Forest]) -> Iterator:
-    for fold_no, forest in forests.items():
-        held_out = block.fold == fold_no
-        leaves = np.array(list(forest.trees.reached(block.features[held_out])))
-        correct = np.zeros(len(settings))
-        for shape in {(each.depth, each.min_split) for each in settings}:
-            trees, new_node = forest.cut(*shape)
-            votes = trees.value[new_node][leaves]
-            for at, each in enumerate(settings):
-                if (each.depth, each.min_split) == shape:
-                    correct[at] = np.sum((votes[: each.trees].mean(axis=0) > 0.5) == block.label[held_out])
-        yield "correct", fold_no, correct
+    def cut(self, depth: int | None, min_split: int) -> tuple[Trees, np.ndarray]:
+        """Smaller trees, and the new node of each old one. As in MLlib, a branch of one verdict becomes a leaf."""
+        trees, levels = self.trees, self.trees.levels()
+        stop, verdict = (trees.feature == LEAF) | (self.n_windows < min_split), trees.value > 0.5
+        for level, nodes in reversed(list(enumerate(levels))):
+            left, right = nodes + trees.left[nodes], nodes + trees.right[nodes]
+            agreed = stop[left] & stop[right] & (verdict[left] == verdict[right])
+            stop[nodes] |= agreed | (level >= (depth or MAX_DEPTH))
+        return trees.pruned(stop)
+
+
+def _count_correct(
+    trees: Trees, cuts: dict, settings: Sequence[ForestSettings], fold_no: int, block: Block
+) -> Iterator:
+    """``cuts`` has, per depth and minimum split, the value that each leaf of the full trees then gives."""
+    held_out = block.fold == fold_no
+    leaves = np.array(list(trees.reached(block.features[held_out])))
+    for number, each in enumerate(settings):
+        scores = cuts[each.depth, each.min_split].take(leaves[: each.trees]).mean(axis=0)
+        yield "correct", number, np.sum((scores > 0.5) == block.label[held_out])
 
 
 class ForestTrainer(Trainer):
     """Takes the parameters of :class:`ForestSettings`."""
 
-    # Deep trees gain from every window that their block has.
-    wanted_blocks = 2
-
-    @cached_property
-    def _thresholds(self) -> np.ndarray:
-        return split_points(self.blocks)
+    def __init__(self, data: TrainingData):
+        super().__init__(data)
+        self._train = in_fixed_layout(data.train)
 
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         settings = [ForestSettings(**params) for params in candidates]
-        n_trees = max(each.trees for each in settings)
-        at_once = max(1, MAX_TREE_WINDOWS // (n_trees * self.blocks.rows))
         correct = {each: {} for each in settings}
-        for class_weight, group in product({each.class_weight for each in settings}, batched(folds, at_once)):
-            alike = [each for each in settings if each.class_weight == class_weight]
-            sums = self.blocks.total(partial(_count_correct, alike), self._grow(n_trees, class_weight, group))
-            for fold_no in group:
-                for each, count in zip(alike, sums["correct", fold_no], strict=True):
+        for class_weight in {each.class_weight for each in settings}:
+            alike = [each for each in correct if each.class_weight == class_weight]
+            depth = max(each.depth or MAX_DEPTH for each in alike)
+            largest = ForestSettings(max(each.trees for each in alike), depth, class_weight=class_weight)
+            for fold_no, forest in zip(folds, self._grow(largest, folds), strict=True):
+                for each, count in zip(alike, self._score(forest, alike, fold_no), strict=True):
                     correct[each][fold_no] = count
+        return [Outcome(self.data.mean_accuracy(correct[each]), partial(self._refit, each)) for each in settings]
+
+    def _refit(self, settings: ForestSettings) -> ParametricClassifier:
+        (forest,) = self._grow(settings, [NO_FOLD])
+        trees, _ = forest.cut(settings.depth, settings.min_split)
+        return ParametricClassifier(Scorer("forest", trees=trees.first(settings.trees)))
 
-        @cache
-        def refitted(class_weight: str | None) -> _Forest:
-            return self._grow(n_trees, class_weight, [NO_FOLD])[NO_FOLD]
-
-        def model(each: ForestSettings) -> ParametricClassifier:
-            trees, _ = refitted(each.class_weight).cut(each.depth, each.min_split)
-            return ParametricClassifier(Scorer("forest", trees=trees.first(each.trees)))
-
-        return [Outcome(self.data.mean_accuracy(correct[each]), partial(model, each)) for each in settings]
-
-    def _grow(self, n_trees: int, class_weight: str | None, folds: Sequence[int]) -> dict[int, _Forest]:
-        """In two passes, a forest without each of the folds."""
-        weights = {held_out: self.data.class_weights(class_weight == "balanced", held_out) for held_out in folds}
-        planned = [
-            _Bundle(tree_nos, self.blocks.pick(turn), held_out, weights[held_out])
-            for held_out, (turn, tree_nos) in product(folds, enumerate(batched(range(n_trees), TREES_PER_BUNDLE)))
-        ]
-        # Numbering the bundles host by host deals each host's bundles evenly over its lanes.
-        bundles = dict(enumerate(sorted(planned, key=lambda bundle: bundle.host)))
-        grown = self.blocks.total(partial(_grow_bundles, self._thresholds), bundles)
-        bundles = {no: bundle._replace(trees=Trees.unflatten(grown["trees", no])) for no, bundle in bundles.items()}
-        filled = self.blocks.total(_fill_leaves, bundles)
-
-        def forest(held_out: int) -> _Forest:
-            own = sorted((bundle.tree_nos, no) for no, bundle in bundles.items() if bundle.held_out == held_out)
-            trees, counts = zip(*(bundles[no].trees.settled(filled["leaves", no]) for _, no in own), strict=True)
-            return _Forest(Trees.join(trees), np.concatenate(counts))
-
-        return {held_out: forest(held_out) for held_out in folds}
+    def _score(self, forest: Forest, settings: Sequence[ForestSettings], fold_no: int) -> list[float]:
+        cuts = {}
+        for shape in {(each.depth, each.min_split) for each in settings}:
+            trees, new_node = forest.cut(*shape)
+            cuts[shape] = trees.value[new_node]
+        sums = self.blocks.total(partial(_count_correct, forest.trees, cuts, settings, fold_no))
+        return [sums["correct", number][0] for number in range(len(settings))]
+
+    def _grow(self, settings: ForestSettings, folds: Sequence[int]) -> Iterator[Forest]:
+        """A forest of at least these trees and this depth without each of the folds."""
+        balanced, n_parts = settings.class_weight == "balanced", ceil(settings.trees / TREES_PER_FIT)
+        weights = {held_out: list(self.data.class_weights(balanced, held_out)) for held_out in folds}
+
+        def grow_part(held_out: int, part: int) -> Forest:
+            weight = F.lit(weights[held_out])[F.col("label")]
+            windows = self._train.where(F.col("fold_no") != held_out).withColumn("weight", weight)
+            estimator = random_forest(TREES_PER_FIT, settings.depth, SEED + part).setWeightCol("weight")
+            return Forest.of(self.data.spark, fit_estimator(estimator, windows), part * TREES_PER_FIT)
+
+        for parts in batched(side_by_side(self.data.spark, grow_part, product(folds, range(n_parts))), n_parts):
+            yield Forest(Trees.join(part.trees for part in parts), np.concatenate([part.n_windows for part in parts]))
+
+
+def random_forest(trees: int, depth: int | None, seed: int = SEED) -> RandomForestClassifier:
+    """MLlib's estimator. It remembers each window's node, instead of sending the trees out again for every level."""
+    # MLlib adds the partition's number to the seed, so neighbouring seeds would draw the same samples.
+    options = {"seed": seed << 20, "cacheNodeIds": True, "checkpointInterval": -1}
+    return RandomForestClassifier(numTrees=trees, maxDepth=min(depth or MAX_DEPTH, MAX_DEPTH), **options)

@@ -1,11 +1,12 @@
 """Any ``pyspark.ml`` classifier as a model family, fitted by MLlib one candidate and fold at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from math import ceil, sqrt
+from operator import call
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,25 @@ from swaymeter.learning.trainer import Outcome, Params, Trainer
 from swaymeter.sources.scratch import checkpoint
 from swaymeter.sources.tables import merge_by_name
 
+CONCURRENT_FITS = 8
+
+
+def fit_estimator(estimator: Estimator, windows: DataFrame) -> Model:
+    """Fit an estimator to windows whose ``features`` are an array."""
+    model = estimator.fit(windows.withColumn("features", array_to_vector("features")))
+    if getattr(model, "hasSummary", False):
+        # The summary holds the session, which Spark 4.1 cannot send to tasks once it has run an Observation.
+        model._java_obj.setSummary(windows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
+def side_by_side(spark: SparkSession, function: Callable, calls: Iterable[tuple]) -> list:
+    """Call a function that runs Spark jobs with each tuple of arguments. One small fit cannot fill a cluster."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        # Each call gets its own copy of the caller's job properties, which Spark changes while a query runs.
+        bound = [partial(inheritable_thread_target(spark)(function), *arguments) for arguments in calls]
+        return list(pool.map(call, bound))
+
 
 class MllibClassifier(Classifier):
     """A fitted MLlib pipeline. Its ``score`` is the raw prediction of class 1 less that of class 0."""
@@ -27,11 +47,7 @@ class MllibClassifier(Classifier):
 
     @classmethod
     def fit(cls, estimator: Estimator, windows: DataFrame) -> "MllibClassifier":
-        model = estimator.fit(windows.withColumn("features", array_to_vector("features")))
-        if getattr(model, "hasSummary", False):
-            # The summary holds the session, which Spark 4.1 cannot send to tasks once it has run an Observation.
-            model._java_obj.setSummary(windows.sparkSession._jvm.scala.Option.empty())
-        return cls(PipelineModel([model]))
+        return cls(PipelineModel([fit_estimator(estimator, windows)]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.pipeline.transform(dataset.withColumn("features", array_to_vector("features")))
@@ -52,22 +68,20 @@ def in_fixed_layout(windows: DataFrame) -> DataFrame:
     """MLlib draws its samples by position, so a repeatable fit needs the rows in repeatable places.
 
     Each partition costs a tree learner a full set of histograms, so their number grows only with
-    the root of the rows: ten for 160,000 windows, and 2,500 for ten billion.
+    the root of the rows: four for 160,000 windows, and 1,000 for ten billion.
     """
-    partitions = max(2, ceil(sqrt(windows.count()) / 40))
+    partitions = max(2, ceil(sqrt(windows.count()) / 100))
     return checkpoint(windows.repartition(partitions, "window_id").sortWithinPartitions("window_id"))
 
 
 def predict_out_of_fold(estimator: Estimator, windows: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Predict each fold's windows by a model fitted to the other folds. The fits run side by side."""
 
-    @inheritable_thread_target(windows.sparkSession)
     def predict(fold_no: int) -> DataFrame:
         held_out = F.col("fold_no") == fold_no
         return MllibClassifier.fit(estimator.copy(), windows.where(~held_out)).transform(windows.where(held_out))
 
-    with ThreadPoolExecutor(len(folds)) as pool:
-        return merge_by_name(*pool.map(predict, folds))
+    return merge_by_name(*side_by_side(windows.sparkSession, predict, zip(folds)))
 
 
 class MllibTrainer(Trainer):

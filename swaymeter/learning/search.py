@@ -8,8 +8,7 @@ from functools import partial
 from itertools import batched, product
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import IllegalArgumentException
 
 from swaymeter.functions.shuffling import shuffled
 from swaymeter.learning.store import Card, ModelSlot
@@ -22,7 +21,8 @@ log = logging.getLogger(__name__)
 Space = Mapping[str, Sequence] | Sequence[Mapping[str, Sequence]]
 
 SAVE_INTERVAL = 10
-FIT_ERRORS = (ValueError, TypeError, ArithmeticError, PySparkException, Py4JJavaError)
+# Invalid settings and numerical failures are the candidate's own fault. Any other error ends the search.
+FIT_ERRORS = (ValueError, TypeError, ArithmeticError, IllegalArgumentException)
 
 
 class Candidate(NamedTuple):

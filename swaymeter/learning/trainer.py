@@ -29,8 +29,6 @@ class Trainer(ExitStack, ABC):
     ``reports`` holds any tables that describe how the latest model came about.
     """
 
-    wanted_blocks = 4
-
     def __init__(self, data: TrainingData):
         super().__init__()
         self.data = data
@@ -38,7 +36,7 @@ class Trainer(ExitStack, ABC):
 
     @cached_property
     def blocks(self) -> Blocks:
-        return self.enter_context(self.data.blocks(self.wanted_blocks))
+        return self.enter_context(self.data.blocks())
 
     @abstractmethod
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
@@ -46,7 +44,10 @@ class Trainer(ExitStack, ABC):
 
     def fit(self, params: Params) -> Classifier:
         """Fit one setting to the whole training side."""
-        return self.try_out([params], folds=[])[0].model()
+        (outcome,) = self.try_out([params], folds=[])
+        if outcome.error:
+            raise ArithmeticError(f"{params}: {outcome.error}")
+        return outcome.model()
 
 
 def require(condition: bool, message: str) -> None:

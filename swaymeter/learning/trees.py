@@ -1,13 +1,10 @@
-"""Decision trees as flat arrays: growing one on a block, and sending windows through many."""
+"""Decision trees as flat arrays, and sending windows through many of them at once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from swaymeter.learning.blocks import Block, Blocks
-
-BINS = 32
 LEAF = -1
 
 # How many pairs of tree and window are routed at once: enough to vectorize, few enough to stay in cache.
@@ -28,7 +25,7 @@ class Trees(NamedTuple):
     @classmethod
     def unflatten(cls, numbers: np.ndarray) -> "Trees":
         """Rebuild trees from their fields laid end to end."""
-        fields = numbers.reshape(len(cls._fields), -1)
+        fields = numbers.reshape(len(cls._fields), len(numbers) // len(cls._fields))
         return cls(*fields[:4].astype(np.int32), *fields[4:].copy())
 
     @classmethod
@@ -71,20 +68,6 @@ class Trees(NamedTuple):
             arrived[moving] = entry
             yield from (arrived >> 1).reshape(len(slab), n_windows)
 
-    def settled(self, leaf_sums: np.ndarray, l2: float = 0.0, rate: float = 1.0) -> tuple["Trees", np.ndarray]:
-        """Set values and gains from the leaves' sums of target, weight and windows; return the counts too.
-
-        A node's value is ``rate`` times target over weight, and a split gains the drop in squared error.
-        """
-        sums = leaf_sums.reshape(3, -1).copy()
-        for nodes in reversed(self.levels()):
-            sums[:, nodes] = sums[:, nodes + self.left[nodes]] + sums[:, nodes + self.right[nodes]]
-        target, weight, count = sums
-        mean = np.divide(target, weight + l2, out=np.zeros_like(target), where=weight + l2 > 0)
-        here, explained = np.arange(len(mean)), target * mean
-        gain = np.maximum(explained[here + self.left] + explained[here + self.right] - explained, 0)
-        return self._replace(value=rate * mean, gain=np.where(self.feature == LEAF, 0.0, gain)), count
-
     def pruned(self, stop: np.ndarray) -> tuple["Trees", np.ndarray]:
         """Make leaves of the nodes marked in ``stop``. Also return the new node that takes each old one's windows."""
         here = np.arange(len(stop))
@@ -101,92 +84,3 @@ class Trees(NamedTuple):
             gain=np.where(stop, 0.0, self.gain),
         )
         return Trees(*(field[kept] for field in changed)), position[owner]
-
-
-def split_points(blocks: Blocks) -> np.ndarray:
-    """The thresholds that trees may use for each feature: the mean of the blocks' quantiles."""
-
-    def quantiles(block: Block, fits: dict) -> Iterator:
-        features = block.features[block.fitted()]
-        if fits and len(features):
-            yield "quantiles", 0, np.quantile(features, np.arange(1, BINS) / BINS, axis=0).T
-            yield "blocks", 0, 1
-
-    sums = blocks.total(quantiles, {0: None})
-    return sums["quantiles", 0].reshape(-1, BINS - 1) / sums["blocks", 0]
-
-
-def to_bins(features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each value, the position of the first threshold of its feature that it does not exceed."""
-    return np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, features.T, strict=True)])
-
-
-def grow(
-    tree_no: int,
-    bins: np.ndarray,
-    thresholds: np.ndarray,
-    target: np.ndarray,
-    weight: np.ndarray,
-    offered: np.ndarray | Callable[[int], np.ndarray],
-    *,
-    max_depth: float = np.inf,
-    max_leaves: float = np.inf,
-    min_leaf: int = 1,
-    l2: float = 1e-9,
-) -> Trees:
-    """Choose one tree's splits level by level on the windows that have a weight, minimizing squared error.
-
-    With the weighted label as ``target`` that is the Gini criterion; with a loss's gradient and
-    curvature it is a Newton step. ``offered`` lists the features that may be split on, or is a
-    function that draws such a list for each of n nodes. Short of leaves, the best splits go first.
-    """
-    rows = np.flatnonzero(weight > 0)
-    # As the two parts of a complex number, target and weight are summed in one sweep.
-    pairs, slot = (target + 1j * weight)[rows], np.zeros(len(rows), np.intp)
-    fixed_cells = None if callable(offered) else bins.take(offered, axis=1) + BINS * np.arange(len(offered))
-    features, cuts, n_open, n_leaves = [], [], 1, 1
-    while n_open and len(features) < max_depth and n_leaves < max_leaves:
-        if fixed_cells is None:
-            choices = offered(n_open)
-            cells = bins[rows[:, None], choices[slot]] + BINS * np.arange(choices.shape[1])
-        else:
-            choices, cells = offered[None].repeat(n_open, axis=0), fixed_cells.take(rows, axis=0)
-        choice, cut, gain = _best_splits(cells, slot, n_open, pairs, min_leaf, l2)
-        splits = gain > 1e-7
-        if n_leaves + n_open > max_leaves:
-            splits[np.argsort(-gain, kind="stable")[int(max_leaves - n_leaves) :]] = False
-        features.append(np.where(splits, choices[np.arange(n_open), choice], LEAF))
-        cuts.append(cut)
-        staying, n_splits = splits.take(slot), splits.cumsum()
-        rows, pairs, slot = rows[staying], pairs[staying], slot[staying]
-        goes_right = bins.take(rows * bins.shape[1] + features[-1].take(slot)) > cut.take(slot)
-        slot = (2 * n_splits - 2).take(slot) + goes_right
-        n_open, n_leaves = 2 * n_splits[-1], n_leaves + n_splits[-1]
-
-    feature, cut = np.concatenate([*features, np.full(n_open, LEAF)]), np.concatenate([*cuts, np.zeros(n_open, int)])
-    splits, unset = feature != LEAF, np.zeros(len(feature))
-    left = splits * (2 * splits.cumsum() - 1 - np.arange(len(feature)))
-    return Trees(np.full(len(feature), tree_no), feature, left, left + splits, thresholds[feature, cut], unset, unset)
-
-
-def _best_splits(
-    cells: np.ndarray, slot: np.ndarray, n_open: int, pairs: np.ndarray, min_leaf: int, l2: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, from the histogram ``cells`` of its windows: the best choice of feature, its cut and its gain."""
-    width = cells.shape[1]
-    cells = (cells + (slot * (width * BINS))[:, None]).ravel()
-    histogram = np.zeros(n_open * width * BINS, complex)
-    np.add.at(histogram, cells, pairs.repeat(width))
-    left = histogram.reshape(-1, BINS).cumsum(axis=1).reshape(n_open, -1)
-    right = left[:, -1:] - left
-    explained = np.square(left.real) / (left.imag + l2) + np.square(right.real) / (right.imag + l2)
-    gains = explained - explained[:, -1:]
-    gains[:, BINS - 1 :: BINS] = -1
-    if min_leaf > 1:
-        n_left = np.bincount(cells, minlength=len(histogram)).reshape(-1, BINS).cumsum(axis=1).reshape(n_open, -1)
-        gains[np.minimum(n_left, n_left[:, -1:] - n_left) < min_leaf] = -1
-    nodes, best = np.arange(n_open), gains.argmax(axis=1)
-    choice, cut = np.divmod(best, BINS)
-    # Cuts across empty bins divide these windows alike. The middle one leaves most room for others.
-    alike = left.imag.reshape(n_open, width, BINS)[nodes, choice, :-1] == left.imag[nodes, best, None]
-    return choice, cut + (alike.sum(axis=1) - 1) // 2, gains[nodes, best]

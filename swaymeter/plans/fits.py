@@ -1,15 +1,15 @@
 """Queries that fit fixed settings in order to look inside the model or to test it in another way."""
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaymeter.learning.boosting import EarlyStoppingTrainer
 from swaymeter.learning.data import TrainingData, split_windows
 from swaymeter.learning.families import LOGISTIC_REGRESSION
+from swaymeter.learning.forest import random_forest
 from swaymeter.learning.logistic import LogisticTrainer
-from swaymeter.learning.mllib import MllibClassifier, in_fixed_layout, predict_out_of_fold
-from swaymeter.learning.newton import LinearFit
+from swaymeter.learning.mllib import fit_estimator, in_fixed_layout, predict_out_of_fold
+from swaymeter.learning.newton import LinearFit, converged
 from swaymeter.learning.search import candidates_of
 from swaymeter.learning.svm import SvmTrainer
 from swaymeter.operators.feature_table import feature_names, usable_windows
@@ -18,7 +18,7 @@ from swaymeter.operators.ordering import with_rank
 from swaymeter.operators.splits import with_group_folds
 from swaymeter.plans.inputs import feature_table
 from swaymeter.sources.tables import small_table
-from swaymeter.study import FOLDS, SEED
+from swaymeter.study import FOLDS
 
 
 def _terms(data: TrainingData, fit: LinearFit) -> DataFrame:
@@ -33,7 +33,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of L2-penalized logistic regression on standardized features, ranked by size."""
     with LogisticTrainer(TrainingData(feature_table(spark, data_dir))) as trainer:
         [[fit]] = trainer.solve([{"penalty": "l2", "c": 1}])
-        return _terms(trainer.data, fit)
+        return _terms(trainer.data, converged(fit))
 
 
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     space = {"penalty": ["l2", "l1", "elasticnet"], "c": LOGISTIC_REGRESSION.space["c"]}
     settings = [candidate.params for candidate in candidates_of(space)]
     with LogisticTrainer(TrainingData(feature_table(spark, data_dir))) as trainer:
+        fitted = [converged(fit) for [fit] in trainer.solve(settings)]
         rows = [
             (*params.values(), fit.point[-1], fit.point[:-1].tolist(), int(sum(fit.point[:-1] != 0)), fit.objective)
-            for params, [fit] in zip(settings, trainer.solve(settings), strict=True)
+            for params, fit in zip(settings, fitted, strict=True)
         ]
     schema = "penalty string, c double, intercept double, coefficients array<double>, n_nonzero int, objective double"
     return small_table(spark, rows, schema)
@@ -53,7 +54,7 @@ def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear support vector classifier on the unscaled features, ranked by size."""
     with SvmTrainer(TrainingData(feature_table(spark, data_dir)), max_passes=500) as trainer:
         [(_, [fit])] = trainer.solve([{"kernel": "linear", "c": 1}])
-        return _terms(trainer.data, fit)
+        return _terms(trainer.data, converged(fit))
 
 
 def approx_kernel_svm(spark: SparkSession, data_dir: str, landmarks: int = 400) -> DataFrame:
@@ -75,7 +76,7 @@ def forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features with the largest share of a random forest's decrease in Gini impurity."""
     table = feature_table(spark, data_dir)
     train = in_fixed_layout(split_windows(table).where("side = 'train'"))
-    (forest,) = MllibClassifier.fit(RandomForestClassifier(numTrees=100, maxDepth=10, seed=SEED), train).pipeline.stages
+    forest = fit_estimator(random_forest(trees=100, depth=10), train)
     shares = zip(feature_names(table), forest.featureImportances.toArray().tolist(), strict=True)
     return top_features(small_table(spark, shares, "feature string, importance double"))
 
@@ -83,5 +84,5 @@ def forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_participant_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window predicted by a forest that has seen nothing of its person, as it would be for a new user."""
     windows = in_fixed_layout(with_group_folds(usable_windows(feature_table(spark, data_dir))))
-    predicted = predict_out_of_fold(RandomForestClassifier(numTrees=50, maxDepth=10, seed=SEED), windows, range(FOLDS))
+    predicted = predict_out_of_fold(random_forest(trees=50, depth=10), windows, range(FOLDS))
     return predicted.select("window_id", "pid", "fold_no", "label", "prediction")

@@ -1,40 +1,27 @@
-import numpy as np
 import pytest
 
 from swaymeter.learning import blocks
 from tests.support import arrays_of
 
 
-def column_sums(block, fits):
-    for fit_no, factor in fits.items():
-        yield "sums", fit_no, factor * block.features.sum(axis=0)
-        yield "size", block.number, len(block.label) / len(fits)
+def column_sums(block):
+    yield "sums", 0, block.features.sum(axis=0)
+    yield "sums", 5, -2 * block.features.sum(axis=0)
+    yield "blocks of this size", len(block.label), 1
 
 
-@pytest.mark.parametrize("block_rows", [16, 16_384])
-def test_every_window_counts_once_and_no_block_holds_all(planted, monkeypatch, block_rows):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 100)
-    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
+@pytest.mark.parametrize("task_rows", [40, 16_384])
+def test_every_window_counts_once_even_if_the_cache_is_lost_and_no_block_holds_all(
+    spark, planted, monkeypatch, task_rows
+):
+    monkeypatch.setattr(blocks, "MOST_TASK_ROWS", task_rows)
+    monkeypatch.setattr(blocks, "LEAST_TASK_ROWS", 100)
     monkeypatch.setattr(blocks, "SHARES_PER_SUM", 3)
     _, features, _ = arrays_of(planted.train)
-    with planted.blocks(wanted=4) as parts:
-        sums = parts.total(column_sums, {0: 1, 5: -2})
+    with planted.blocks() as parts:
+        parts.total(column_sums)
+        spark.catalog.clearCache()
+        sums = parts.total(column_sums)
     assert sums["sums", 0] == pytest.approx(features.sum(axis=0))
     assert sums["sums", 5] == pytest.approx(-2 * features.sum(axis=0))
-    assert max(size[0] for (topic, _), size in sums.items() if topic == "size") < min(len(features) / 2, 2 * block_rows)
-
-
-def test_state_survives_the_loss_of_all_cached_data(spark, planted, monkeypatch):
-    monkeypatch.setattr(blocks, "CHECKPOINT_INTERVAL", 3)
-
-    def count_passes(block, _):
-        block.state += b"."
-        yield "passes", 0, len(block.state)
-
-    with planted.blocks(wanted=4) as parts:
-        for pass_no in range(1, 6):
-            assert parts.total(count_passes, {}, stateful=True)["passes", 0] == pass_no * parts.count * parts.lanes
-            spark.catalog.clearCache()
-        parts.clear_state()
-        assert np.array_equal(parts.total(count_passes, {})["passes", 0], [parts.count * parts.lanes])
+    assert max(size for topic, size in sums if topic != "sums") < min(len(features) / 2, 2 * task_rows)

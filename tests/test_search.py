@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from swaymeter.jobs.training import train
 from swaymeter.learning.classifier import ParametricClassifier
@@ -133,3 +134,39 @@ def test_a_saved_model_is_rescored_on_other_folds_and_refused_for_other_features
     monkeypatch.setattr(planted, "names", planted.names[::-1])
     with pytest.raises(ValueError, match="takes the features"):
         train(scripted([0.6], scored), planted, str(tmp_path))
+
+
+def test_a_failure_of_the_cluster_leaves_the_search_unfinished_and_resumable(spark, planted, slot, tmp_path):
+    class FailingTrainer(ScriptedTrainer):
+        def try_out(self, candidates, folds):
+            spark.range(1).selectExpr(f"assert_true({candidates[0]['score']} != 0.9)").collect()
+            return super().try_out(candidates, folds)
+
+    scores, scored = [0.5, 0.7, 0.9, 0.3], []
+    family = scripted(scores, scored, wave=2)
+    with pytest.raises(SparkRuntimeException):
+        train(replace(family, trainer=partial(FailingTrainer, scored=scored)), planted, str(tmp_path))
+    assert (slot.card().finished, slot.trials(planted.fingerprint).read().count()) == (False, 2)
+    assert train(family, planted, str(tmp_path)).card.cv_accuracy == 0.9
+    assert scored == scores
+
+
+@pytest.mark.parametrize("name", ["depth_boosting", "svm_exhaustive"])
+def test_a_shipped_search_stopped_at_its_eleventh_candidate_keeps_the_best_of_ten(spark, planted, tmp_path, name):
+    family, slot, scored = FAMILIES[name], ModelSlot(spark, str(tmp_path), name), []
+    planned = [params for _, params in candidates_of(family.space)]
+
+    class StoppedTrainer(family.trainer):
+        def try_out(self, candidates, folds):
+            if planned[10] in candidates:
+                raise KeyboardInterrupt
+            scored.extend(candidates)
+            return super().try_out(candidates, folds)
+
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            train(replace(family, trainer=StoppedTrainer), planted, str(tmp_path))
+        assert scored == planned[:10]
+    (best,) = slot.trials(planted.fingerprint).read().selectExpr("max(cv_accuracy)").first()
+    assert (slot.card().cv_accuracy, slot.card().finished) == (best, False)
+    assert slot.load().transform(planted.test).count() == 122

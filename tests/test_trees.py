@@ -3,12 +3,15 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from swaymeter.learning.boosting import BoostingTrainer, EarlyStoppingTrainer, best_and_last
+from swaymeter.learning import boosting
+from swaymeter.learning.boosting import BoostingTrainer, EarlyStoppingTrainer
+from swaymeter.learning.data import TrainingData
 from swaymeter.learning.families import by_gain
-from swaymeter.learning.forest import ForestTrainer
-from swaymeter.learning.mllib import MllibTrainer
-from swaymeter.learning.scoring import log_loss
-from swaymeter.learning.trees import BINS, LEAF, Trees, grow, to_bins
+from swaymeter.learning.forest import Forest, ForestTrainer, random_forest
+from swaymeter.learning.histograms import best_and_last
+from swaymeter.learning.mllib import MllibClassifier, MllibTrainer, in_fixed_layout
+from swaymeter.learning.scoring import Scorer, log_loss, sigmoid
+from swaymeter.learning.trees import LEAF, Trees
 from swaymeter.operators.feature_table import usable_windows
 from tests.support import arrays_of, mean_recall, planted_table, rows_of
 
@@ -20,41 +23,68 @@ def path_of(trees: Trees, root: int, window: np.ndarray) -> list[int]:
     return path
 
 
-@pytest.fixture(scope="module")
-def sample():
-    random = np.random.default_rng(4)
-    features = np.column_stack([random.normal(size=(300, 2)), random.integers(3, size=300), np.ones(300)])
-    label = (features[:, 0] * features[:, 1] + features[:, 2] + random.normal(size=300) > 1).astype(float)
-    return features, label, np.quantile(features, np.arange(1, BINS) / BINS, axis=0).T
+def chequered(spark, n: int, first_id: int = 0):
+    """Windows whose label is drawn per cell of a fine grid, so that it takes many windows and leaves to learn."""
+    cells = spark.range(first_id, first_id + n).selectExpr(
+        "id", *[f"pmod(xxhash64(id, {k}), 28) AS f{k}" for k in range(3)]
+    )
+    return cells.selectExpr("id AS window_id", "f0", "f1", "f2", "int(pmod(xxhash64(f0, f1, f2), 2)) AS label")
 
 
-def grown(sample, **limits) -> Trees:
-    features, label, thresholds = sample
-    return grow(0, to_bins(features, thresholds), thresholds, label, np.ones(len(label)), np.arange(4), **limits)
-
-
-def test_every_split_is_the_best_by_gini_impurity(sample):
-    features, label, thresholds = sample
-    tree = grown(sample, max_depth=4)
-    paths = [path_of(tree, 0, window) for window in features]
-    assert next(tree.reached(features)).tolist() == [path[-1] for path in paths]
-    assert max(map(len, paths)) == 5
-
-    def impurity(rows: np.ndarray, feature: int, threshold: float) -> float:
-        sides = [label[rows & side] for side in (features[:, feature] <= threshold, features[:, feature] > threshold)]
-        return sum(len(side) * side.var() for side in sides if len(side))
-
-    for node in np.flatnonzero(tree.feature != LEAF):
-        rows = np.array([node in path for path in paths])
-        best = min(impurity(rows, feature, threshold) for feature in range(4) for threshold in thresholds[feature])
-        assert impurity(rows, tree.feature[node], tree.threshold[node]) == pytest.approx(best)
-
-
-def test_cutting_a_deep_tree_gives_the_shallow_tree(sample):
-    deep, shallow = grown(sample), grown(sample, max_depth=3)
-    cut, new_node = deep.pruned(np.isin(np.arange(len(deep.feature)), deep.levels()[3]))
-    assert (cut.feature.tolist(), cut.left.tolist()) == (shallow.feature.tolist(), shallow.left.tolist())
-    assert new_node[next(deep.reached(sample[0]))].tolist() == next(shallow.reached(sample[0])).tolist()
+def test_every_boosted_split_is_the_best_over_the_whole_training_side(planted):
+    _, features, label = arrays_of(planted.train)
+    with BoostingTrainer(planted, task_windows=0) as trainer:
+        trees = trainer.fit({"trees": 2, "depth": 4}).scorer.trees
+    assert len(trees.levels()) == 4
+    for tree_no, root in enumerate(trees.roots()):
+        probability = sigmoid(Scorer("boosted", trees=trees.first(tree_no))(features))
+        gradient, curvature = label - probability, probability * (1 - probability)
+        paths = [path_of(trees, root, window) for window in features]
+        assert list(trees.reached(features))[tree_no].tolist() == [path[-1] for path in paths]
+
+        def explained(rows: np.ndarray, feature: int, threshold: float) -> float:
+            sides = [rows & side for side in (features[:, feature] <= threshold, features[:, feature] > threshold)]
+            return sum(gradient[side].sum() ** 2 / (curvature[side].sum() + 1) for side in sides)
+
+        for node in np.flatnonzero((trees.feature != LEAF) & (trees.tree_no == tree_no)):
+            rows = np.array([node in path for path in paths])
+            best = max(explained(rows, feature, cut) for feature, cuts in enumerate(trainer.thresholds) for cut in cuts)
+            assert explained(rows, trees.feature[node], trees.threshold[node]) == pytest.approx(best, rel=1e-5)
+
+
+def test_boosting_gives_the_same_models_however_the_windows_are_divided(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 7)
+    shares = {"trees": 4, "row_share": 0.7, "feature_share": 0.8}
+    candidates, results = [shares | {"depth": 2}, shares | {"leaves": 5, "min_leaf": 20}], []
+    for task_windows in (0, 1000):
+        with EarlyStoppingTrainer(planted, task_windows=task_windows) as trainer:
+            outcomes = trainer.try_out(candidates, [0, 3])
+            results.append(
+                ([each.cv_accuracy for each in outcomes], np.array(outcomes[1].model().scorer.trees).tolist())
+            )
+    assert results[0] == results[1]
+
+
+def test_a_cut_of_a_deep_forest_scores_as_the_shallow_forest_of_mllib_does(spark, planted):
+    train, (ids, features, _) = in_fixed_layout(planted.train), arrays_of(planted.test)
+    deep, shallow = (MllibClassifier.fit(random_forest(5, depth), train) for depth in (None, 3))
+    forest = Forest.of(spark, deep.pipeline.stages[0])
+    for model, depth in ((deep, None), (shallow, 3)):
+        margins = dict(rows_of(model.transform(planted.test).select("window_id", "score")))
+        shares = Scorer("forest", trees=forest.cut(depth, 2)[0])(features)
+        assert 5 * (2 * shares - 1) == pytest.approx([margins[window_id] for window_id in ids])
+
+
+def test_a_forest_grows_with_its_data(spark, monkeypatch):
+    monkeypatch.setattr("swaymeter.learning.forest.TREES_PER_FIT", 3)
+    fresh, results = usable_windows(chequered(spark, 5_000, first_id=10**9)), []
+    for n_windows in (16_000, 300_000):
+        with ForestTrainer(TrainingData(chequered(spark, n_windows))) as trainer:
+            forest = trainer.fit({"trees": 3})
+        results.append((np.count_nonzero(forest.scorer.trees.feature == LEAF), mean_recall(forest.transform(fresh))))
+    (few_leaves, low), (many_leaves, high) = results
+    assert many_leaves > 2 * few_leaves
+    assert high > low + 0.15
 
 
 def test_forests_cut_from_the_largest_equal_forests_fitted_alone(planted):
@@ -82,8 +112,10 @@ def test_the_forest_finds_the_planted_features_and_is_as_good_as_that_of_mllib(s
 
 def test_balancing_lifts_the_scores_of_the_rare_class(planted):
     _, features, _ = arrays_of(planted.test)
+    # Weights move a score only in a leaf that holds both classes, and a fully grown tree has none.
+    shallow = {"trees": 20, "depth": 3}
     with ForestTrainer(planted) as trainer:
-        plain, balanced = (trainer.fit({"trees": 20, "class_weight": kind}).scorer for kind in (None, "balanced"))
+        plain, balanced = (trainer.fit(shallow | {"class_weight": kind}).scorer for kind in (None, "balanced"))
     assert balanced(features).mean() > plain(features).mean()
     assert balanced.trees.value[balanced.trees.roots()].mean() == pytest.approx(0.5, abs=0.02)
 
