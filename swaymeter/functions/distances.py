@@ -19,6 +19,27 @@ class Matches(NamedTuple):
     rank: np.ndarray
 
 
+class BestSoFar:
+    """The k nearest points found yet for each variant of each query, and the ``limits`` that a better one is within."""
+
+    def __init__(self, limits: np.ndarray, k: int):
+        self.limits, self._k = limits.copy(), k
+        # Complex numbers sort by their real part, the distance, and then by their imaginary part, the point.
+        self._best = np.full((*limits.shape, k), complex(np.inf, np.inf))
+
+    def add(self, found: Matches) -> None:
+        is_first = found.rank == 0
+        groups = found.query[is_first], found.variant[is_first]
+        merged = np.pad(self._best[groups], ((0, 0), (0, self._k)), constant_values=complex(np.inf, np.inf))
+        merged[is_first.cumsum() - 1, self._k + found.rank] = found.distance + 1j * found.point
+        self._best[groups] = nearest = np.sort(merged, axis=1, kind="stable")[:, : self._k]
+        self.limits[groups] = np.minimum(self.limits[groups], nearest[:, -1].real)
+
+    def matches(self) -> Matches:
+        query, variant, rank = filled = np.nonzero(np.isfinite(self._best.imag))
+        return Matches(query, variant, self._best[filled].imag.astype(np.intp), self._best[filled].real.copy(), rank)
+
+
 def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.square(queries).sum(axis=1)[:, None] - 2 * queries @ points.T + np.square(points).sum(axis=1)
 
@@ -54,7 +75,7 @@ def _kth_bound(sums: np.ndarray, k: int) -> np.ndarray:
     width = min(sums.shape[1], max(128, 8 * k))
     if width < k:
         return np.full(len(sums), np.inf)
-    minima = sums[:, : sums.shape[1] // width * width].reshape(len(sums), -1, width).min(axis=1)
+    minima = sums[:, : sums.shape[1] // width * width].reshape(len(sums), sums.shape[1] // width, width).min(axis=1)
     return np.maximum(np.partition(minima, k - 1, axis=1)[:, k - 1], 0).astype(float)
 
 
@@ -80,7 +101,9 @@ def nearest_points(
         rows, found = slice(start, start + step), []
         rough = _rough_sums(queries[rows].astype(rough_type), donated[rows].astype(rough_type), columns, p)
         for variant, sums in zip(variants, rough, strict=True):
-            bound = np.minimum(_kth_bound(sums, k), limits[rows, variant] ** p)
+            bound = limits[rows, variant] ** p
+            crowded = np.flatnonzero(np.count_nonzero(sums <= bound.astype(rough_type)[:, None], axis=1) > 2 * k)
+            bound[crowded] = np.minimum(_kth_bound(sums[crowded], k), bound[crowded])
             bound += error * (2 * lengths[rows] + bound ** (1 / p)) ** p + tiny
             query, point = np.divmod(np.flatnonzero(~(sums > bound.astype(rough_type)[:, None])), len(points))
             exact = queries[query + start]

@@ -1,32 +1,37 @@
 """Nearest-neighbour joins over a Voronoi partition of the training windows.
 
 The exact join follows Lu et al., "Efficient processing of k nearest neighbor joins using
-MapReduce" (2012). A query first meets its own cell, which bounds the distance of its k-th
+MapReduce" (2012). A query first meets the cells nearest to it, which bounds the distance of its k-th
 neighbour, and then only the cells whose border lies within that bound. The approximate join
-visits a fixed number of the nearest cells. Either way a task sees a bounded block of each side
-and emits at most k rows per query, and nothing is broadcast but the cells' centres.
+visits a fixed number of the nearest cells. Cells are small, so that they prune well, and nearby
+ones form a *region* that is served by one task, so that a query travels once per region.
+A task sees a bounded block of each side, and nothing is broadcast but the cells' centres.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swaymeter.functions.arrays import from_matrix, reuse_freed_memory, to_lists, to_matrix
-from swaymeter.functions.distances import Matches, nearest_points, squared_distances
+from swaymeter.functions.distances import BestSoFar, Matches, nearest_points, squared_distances
 from swaymeter.operators.partitioning import task_count
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import small_table
 
 WEIGHTINGS = ("uniform", "distance")
 
-MIN_CELLS = 4
+MIN_REGIONS = 4
+CELLS_PER_ROOT = 0.5
+BOUNDING_CELLS = 2
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 24
 POINTS_PER_TASK = 32_768
@@ -56,16 +61,17 @@ class NeighbourIndex:
 
     points: DataFrame
     centres: np.ndarray
+    regions: np.ndarray
     sizes: np.ndarray
     k: int
     across_folds: bool
 
     @classmethod
-    def build(cls, windows: DataFrame, k: int, across_folds: bool = False, fine: bool = False) -> "NeighbourIndex":
-        """Index the windows. ``fine`` makes many small cells, which suits the approximate join."""
+    def build(cls, windows: DataFrame, k: int, across_folds: bool = False) -> "NeighbourIndex":
         n_windows = windows.count()
-        wanted = sqrt(n_windows) / 2 if fine else 2 * n_windows / POINTS_PER_TASK
-        centres = _centres(windows, min(max(ceil(wanted), MIN_CELLS), MAX_CELLS))
+        centres = _centres(windows, min(max(ceil(CELLS_PER_ROOT * sqrt(n_windows)), MIN_REGIONS), MAX_CELLS))
+        n_regions = max(ceil(2 * n_windows / POINTS_PER_TASK), MIN_REGIONS)
+        regions = squared_distances(centres, centres[:n_regions]).argmin(axis=1)
         # Ties go to the smaller id, so only the first k of any number of copies can be a neighbour.
         copies = Window.partitionBy(F.xxhash64("features"), "features", "fold_no").orderBy("window_id")
         points = materialize(
@@ -74,18 +80,22 @@ class NeighbourIndex:
             .where(F.col("copy_no") <= k)
             .withColumn("cell", _nearest_cells(centres)[0])
         )
-        sizes = dict(points.groupBy("cell").count().collect())
-        return cls(points, centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))]), k, across_folds)
+        counts = dict(points.groupBy("cell").count().collect())
+        sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))])
+        return cls(points, centres, regions, sizes, k, across_folds)
 
     def nearest(self, queries: DataFrame, orders: Sequence[int] = (2,)) -> DataFrame:
         """The exact k nearest windows of each query under each Minkowski order ``p``, numbered by ``rank_no``.
 
         Queries that have ``donated`` values get the neighbours of each ``variant``.
         """
-        homed = self._prepared(queries, orders).withColumn("cell", _nearest_cells(self.centres, self.sizes)[0])
-        bounded = self._meet(materialize(homed), partial(_bound, self.k, self.centres), _BOUNDED, whole_cell=False)
-        visits = materialize(bounded).withColumn("cell", F.explode("cells")).drop("cells")
-        return self._closest(visits)
+        return self._closest(self._within_reach(self._at_home(queries, orders)))
+
+    def compared_share(self, queries: DataFrame, p: int = 2) -> float:
+        """The share of all pairs of query and window that :meth:`nearest` compares."""
+        pairs = self._within_reach(self._at_home(queries, [p])).select(F.explode("cells").alias("cell"))
+        visits = dict(pairs.groupBy("cell").count().collect())
+        return sum(self.sizes[cell] * count for cell, count in visits.items()) / self.sizes.sum() / queries.count()
 
     def nearly_nearest(self, queries: DataFrame, recall: float = 0.97) -> DataFrame:
         """Like :meth:`nearest` for ``p`` 2, but only about ``recall`` of the rows are true neighbours.
@@ -95,11 +105,16 @@ class NeighbourIndex:
         prepared = self._prepared(queries, [2])
         sample = prepared.orderBy(F.xxhash64("window_id")).limit(CALIBRATION_QUERIES)
         sample = materialize(sample.withColumn("cells", self._probes(len(self.centres))))
-        everywhere = sample.select("*", F.posexplode("cells").alias("probe_no", "cell")).drop("cells")
-        hits = self._closest(everywhere.drop("probe_no")).join(everywhere, ["window_id", "cell"])
-        n_probes = (hits.agg(F.percentile_approx("probe_no", recall)).first()[0] or 0) + 1
-        probing = materialize(prepared.withColumn("cells", self._probes(n_probes)))
-        return self._closest(probing.withColumn("cell", F.explode("cells")).drop("cells"))
+        hits = self._closest(sample).join(sample.select("window_id", "cells"), "window_id")
+        n_probes = hits.agg(F.percentile_approx(F.array_position("cells", F.col("cell")), recall)).first()[0] or 1
+        return self._closest(materialize(prepared.withColumn("cells", self._probes(n_probes))))
+
+    def _at_home(self, queries: DataFrame, orders: Sequence[int]) -> DataFrame:
+        """The queries, each to visit the few ``cells`` nearest to it."""
+        return materialize(self._prepared(queries, orders).withColumn("cells", self._probes(BOUNDING_CELLS)))
+
+    def _within_reach(self, homed: DataFrame) -> DataFrame:
+        return materialize(self._meet(homed, partial(_bound, self.k, self.centres), _BOUNDED, everywhere=False))
 
     def _probes(self, n_cells: int) -> Column:
         return _nearest_cells(self.centres, self.sizes, n_cells, self.k)
@@ -116,32 +131,37 @@ class NeighbourIndex:
         )
 
     def _closest(self, visits: DataFrame) -> DataFrame:
-        found = self._meet(visits, partial(_search, self.k), _FOUND, whole_cell=True)
+        found = self._meet(visits, partial(_search, self.k), _FOUND, everywhere=True)
         by_distance = Window.partitionBy("window_id", "p", "variant").orderBy("distance", "neighbour_id")
         return found.withColumn("rank_no", F.row_number().over(by_distance)).where(F.col("rank_no") <= self.k)
 
-    def _meet(self, visits: DataFrame, function: Callable, schema: pa.Schema, whole_cell: bool) -> DataFrame:
-        """Apply ``function`` to the visitors and the points of each cell, or of one part of it.
+    def _meet(self, queries: DataFrame, function: Callable, schema: pa.Schema, everywhere: bool) -> DataFrame:
+        """Apply ``function`` to the visitors and the points of each region.
 
-        A cell's points are salted into parts and its visitors into lanes, as many as their actual
-        numbers require, so no crowd on either side makes a large task.
+        A query goes to the regions of all its ``cells``, or else to one part of that of the first. A region's points
+        are salted into parts and its visitors into lanes, as many as their actual numbers require, so no crowd
+        on either side makes a large task.
         """
-        spark, loads = visits.sparkSession, dict(visits.groupBy("cell").count().collect())
+        region_of, sizes = F.expr(f"array({', '.join(map(str, self.regions))})"), np.bincount(self.regions, self.sizes)
+        visited = F.array_distinct(F.transform("cells", lambda cell: region_of[cell]))
+        visits = queries.withColumn("region", F.explode(visited) if everywhere else visited[0])
+        visits = visits.withColumn("cells", F.filter("cells", lambda cell: region_of[cell] == F.col("region")))
+        spark, loads = visits.sparkSession, dict(visits.groupBy("region").count().collect())
         per_task = min(QUERIES_PER_TASK, ceil(sum(loads.values()) / spark.sparkContext.defaultParallelism / 2))
-        cells, n_tasks, n_pairs = [], 0, 0
-        for cell, load in sorted(loads.items(), key=lambda item: -self.sizes[item[0]]):
-            if self.sizes[cell]:
-                parts, lanes = ceil(self.sizes[cell] / POINTS_PER_TASK), ceil(load / per_task)
-                used = parts if whole_cell else 1
-                cells.append((cell, n_tasks, parts, used, lanes))
-                n_tasks, n_pairs = n_tasks + used * lanes, n_pairs + load * used * (self.sizes[cell] / parts)
+        regions, n_tasks, n_pairs = [], 0, 0
+        for region, load in sorted(loads.items(), key=lambda item: -sizes[item[0]]):
+            if sizes[region]:
+                parts, lanes = ceil(sizes[region] / POINTS_PER_TASK), ceil(load / per_task)
+                used = parts if everywhere else 1
+                regions.append((region, n_tasks, parts, used, lanes))
+                n_tasks, n_pairs = n_tasks + used * lanes, n_pairs + load * used * (sizes[region] / parts)
         n_partitions = max(1, min(n_tasks, max(4 * task_count(visits), ceil(n_pairs / PAIRS_PER_PARTITION))))
         # This table has at most MAX_CELLS rows.
-        layout = F.broadcast(small_table(spark, cells, "cell int, first int, parts int, used int, lanes int"))
+        layout = F.broadcast(small_table(spark, regions, "region int, first int, parts int, used int, lanes int"))
 
         def tasks(rows: DataFrame, hashed: str, repeated: str, copies: str) -> GroupedData:
             placed = (
-                rows.join(layout, "cell")
+                rows.join(layout, "region")
                 .withColumn(hashed, F.pmod(F.hash("window_id"), f"{hashed}s"))
                 .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
                 .where("part < used")
@@ -149,7 +169,8 @@ class NeighbourIndex:
             )
             return placed.repartitionById(n_partitions, "task").groupBy("task")
 
-        met = tasks(visits, "lane", "part", "used").cogroup(tasks(self.points, "part", "lane", "lanes"))
+        points = self.points.withColumn("region", region_of[F.col("cell")])
+        met = tasks(visits, "lane", "part", "used").cogroup(tasks(points, "part", "lane", "lanes"))
         return met.applyInArrow(lambda left, right: function(left, right), from_arrow_schema(schema))
 
 
@@ -212,51 +233,71 @@ def _nearest_cells(centres: np.ndarray, sizes: np.ndarray | None = None, n_cells
     return nearest_cells("features")
 
 
-def _matches(k: int, queries: pa.Table, points: pa.Table) -> Iterator[Matches]:
-    """Match each query with the points outside its fold. Ties go to the point that comes first."""
-    if not len(queries) or not len(points):
-        return
+def _matches(k: int, queries: pa.Table, points: pa.Table) -> Matches:
+    """The k nearest for each variant of each query, among the points of its ``cells`` that are outside its fold.
+
+    What one cell yields narrows the search in the next. Ties go to the point that comes first.
+    """
     reuse_freed_memory()
-    features, donated, candidates = map(to_matrix, (queries["features"], queries["donated"], points["features"]))
-    limits = np.broadcast_to(to_matrix(queries["limits"]), (len(queries), donated.shape[1] + 1))
-    orders, folds = queries["p"].to_numpy(), queries["fold_no"].to_numpy()
-    for p, fold_no in set(zip(orders.tolist(), folds.tolist(), strict=True)):
-        rows = np.flatnonzero((orders == p) & (folds == fold_no))
-        if len(others := np.flatnonzero(points["fold_no"].to_numpy() != fold_no)):
-            for found in nearest_points(features[rows], donated[rows], candidates[others], k, p, limits[rows]):
-                yield found._replace(query=rows[found.query], point=others[found.point])
+    features, donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
+    best = BestSoFar(np.broadcast_to(to_matrix(queries["limits"]), (len(queries), donated.shape[1] + 1)), k)
+    if not len(points):
+        return best.matches()
+    candidates, homes, folds = to_matrix(points["features"]), points["cell"].to_numpy(), points["fold_no"].to_numpy()
+    visitors, cells = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+    errands = pd.DataFrame({"cell": cells} | {name: queries[name].to_numpy()[visitors] for name in ("p", "fold_no")})
+    for (cell, p, fold_no), visits in errands.groupby(["cell", "p", "fold_no"]).indices.items():
+        rows, others = visitors[visits], np.flatnonzero((homes == cell) & (folds != fold_no))
+        if len(others):
+            for found in nearest_points(
+                features[rows], donated[rows], candidates[others], k, int(p), best.limits[rows]
+            ):
+                best.add(found._replace(query=rows[found.query], point=others[found.point]))
+    return best.matches()
 
 
 def _bound(k: int, centres: np.ndarray, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """Add to queries of one cell the ``limits`` on their k-th distance, and the ``cells`` within reach."""
+    """Give queries the ``limits`` on their variants' k-th distances, and the ``cells`` within reach of any variant."""
     if not len(queries):
         return _BOUNDED.empty_table()
     features, donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
-    limits = np.full((len(queries), donated.shape[1] + 1), np.inf)
-    for found in _matches(k, queries, points):
-        last = found.rank == k - 1
-        limits[found.query[last], found.variant[last]] = found.distance[last]
-    moved = np.abs(donated - np.tile(features, donated.shape[1] // features.shape[1]))
-    reach = (limits + np.pad(moved, ((0, 0), (1, 0)))).max(axis=1)
-
-    # Another cell lies beyond the plane midway between the two centres. Under order p, the
-    # distance to that plane is the excess of the dot product over the dual norm of its normal.
-    home, squares = queries["cell"][0].as_py(), squared_distances(features, centres)
-    excess = (squares - squares[:, [home]]) / 2 - 1e-9 * (1 + squares + np.square(centres).sum(axis=1))
-    orders, order_no = np.unique(queries["p"].to_numpy(), return_inverse=True)
-    duals = [np.linalg.norm(centres - centres[home], p / (p - 1) if p > 1 else np.inf, axis=1) for p in orders]
-    with np.errstate(invalid="ignore"):
-        near = ~(excess > reach[:, None] * np.array(duals)[order_no])
+    found = _matches(k, queries, points)
+    limits, last = np.full((len(queries), donated.shape[1] + 1), np.inf), found.rank == k - 1
+    limits[found.query[last], found.variant[last]] = found.distance[last]
+    near = np.empty((len(queries), len(centres)), bool)
+    homes = pd.DataFrame({"home": pc.list_element(queries["cells"], 0).to_numpy(), "p": queries["p"].to_numpy()})
+    for (home, p), rows in homes.groupby(["home", "p"]).indices.items():
+        near[rows] = _in_reach(features[rows], donated[rows], limits[rows], centres, home, p)
     cells = to_lists(np.nonzero(near)[1].astype(np.int32), near.sum(axis=1))
     return pa.table([*queries.select(_BOUNDED.names[:-2]).columns, from_matrix(limits), cells], schema=_BOUNDED)
 
 
+def _in_reach(
+    features: np.ndarray, donated: np.ndarray, limits: np.ndarray, centres: np.ndarray, home: int, p: int
+) -> np.ndarray:
+    """Whether each cell can hold a point within the limit of some variant of each query.
+
+    Another cell lies beyond the plane midway between the two centres. Under order p, the
+    distance to that plane is the excess of the dot product over the dual norm of its normal.
+    """
+    squares, normals = squared_distances(features, centres), centres - centres[home]
+    excess = (squares - squares[:, [home]]) / 2 - 1e-9 * (1 + squares + np.square(centres).sum(axis=1))
+    duals = (1 + 1e-9) * np.linalg.norm(normals, p / (p - 1) if p > 1 else np.inf, axis=1)
+    with np.errstate(invalid="ignore"):
+        near = ~(excess > limits[:, [0]] * duals)
+        for variant in range(1, limits.shape[1]):
+            feature = (variant - 1) % features.shape[1]
+            moved = (donated[:, [variant - 1]] - features[:, [feature]]) * normals[:, feature]
+            near |= ~(excess - moved > limits[:, [variant]] * duals)
+    return near
+
+
 def _search(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     """At most k rows for each variant of each query: its nearest among these points."""
-    points = points.sort_by("window_id")
-    if not (chunks := list(_matches(k, queries, points))):
+    if not len(queries) or not len(points):
         return _FOUND.empty_table()
-    found = Matches(*map(np.concatenate, zip(*chunks, strict=True)))
-    asking, answering = queries.select([*_QUERY, "cell"]), points.select(["window_id", "label"])
+    points = points.sort_by("window_id")
+    found = _matches(k, queries, points)
+    asking, answering = queries.select(list(_QUERY)), points.select(["cell", "window_id", "label"])
     columns = [*asking.take(found.query).columns, *answering.take(found.point).columns, found.variant, found.distance]
     return pa.table(columns, schema=_FOUND)
