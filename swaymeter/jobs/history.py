@@ -1,21 +1,23 @@
 """Clean samples stored batch by batch, so that any past period can be read again cheaply."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaymeter.operators.windows import extents
-from swaymeter.sources.commits import AppendTable
+from swaymeter.sources.commits import BUCKETS, AppendTable
 from swaymeter.sources.tables import CLEAN_SAMPLES
 
 SPANS = "pid string, first timestamp, last timestamp, fullest_minute bigint, batch bigint"
 
 
 class SampleHistory:
-    """The samples of all batches, and for each batch and person the time they span."""
+    """The samples of all batches in buckets of people, and for each batch and person the time they span."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._samples = AppendTable(spark, f"{folder}/rows", CLEAN_SAMPLES)
-        self._spans = AppendTable(spark, f"{folder}/spans", SPANS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._samples = AppendTable(spark, f"{folder}/rows", CLEAN_SAMPLES, "pid", buckets)
+        self._spans = AppendTable(spark, f"{folder}/spans", SPANS, "pid", buckets)
 
     def append(self, batch: int, samples: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
@@ -23,12 +25,15 @@ class SampleHistory:
         self._spans.append(batch, extents(stored).withColumn("batch", F.lit(batch).cast("bigint")))
         return stored
 
-    def spans(self) -> DataFrame:
-        return self._spans.read()
+    def buckets_after(self, batch: int) -> set[int]:
+        return self._spans.buckets_after(batch)
+
+    def spans(self, buckets: Collection[int] | None = None) -> DataFrame:
+        return self._spans.read(buckets=buckets)
 
     def during(self, periods: DataFrame) -> DataFrame:
-        """The samples of each ``pid`` from its ``start`` up to its ``end``. Batches without any are not opened."""
-        bounds = periods.selectExpr("pid AS person", "start", "end")
-        spans = self.spans().join(bounds, F.expr("pid = person AND last >= start AND first < end"), "left_semi")
-        samples = self._samples.read(sorted(row.batch for row in spans.select("batch").distinct().collect()))
+        """The samples of each ``pid`` from its ``start`` up to its ``end``. No other batch or bucket is opened."""
+        bounds, buckets = periods.selectExpr("pid AS person", "start", "end"), self._spans.buckets_of(periods)
+        spans = self.spans(buckets).join(bounds, F.expr("pid = person AND last >= start AND first < end"), "left_semi")
+        samples = self._samples.read(sorted(row.batch for row in spans.select("batch").distinct().collect()), buckets)
         return samples.join(bounds, F.expr("pid = person AND sample_time >= start AND sample_time < end"), "left_semi")

@@ -14,20 +14,23 @@ from swaymeter.jobs.history import SampleHistory
 from swaymeter.operators.features import LABELLED_WINDOWS, WINDOW_KEYS, extract_features
 from swaymeter.operators.labelling import label_samples, with_latest_reading
 from swaymeter.operators.windows import Grid, window_start
-from swaymeter.sources.commits import AppendTable, KeyedTable
+from swaymeter.sources.commits import BUCKETS, AppendTable, KeyedTable
 from swaymeter.sources.scratch import materialize, materialize_with_max
 from swaymeter.sources.tables import CLEAN_READINGS, LABELLED_SAMPLES
 from swaymeter.study import WINDOW_SECONDS
 
 
 class FeatureStore:
-    """A feature table together with the clean samples and readings that it follows from."""
+    """A feature table together with the clean samples and readings that it follows from.
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: float = WINDOW_SECONDS):
+    All are stored in ``buckets`` of people, and a delivery reads and writes only those it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, seconds: float = WINDOW_SECONDS, buckets: int = BUCKETS):
         self.seconds = seconds
-        self.table = KeyedTable(spark, f"{folder}/features", LABELLED_WINDOWS, WINDOW_KEYS)
-        self._samples = SampleHistory(spark, f"{folder}/samples")
-        self._readings = AppendTable(spark, f"{folder}/readings", CLEAN_READINGS)
+        self.table = KeyedTable(spark, f"{folder}/features", LABELLED_WINDOWS, WINDOW_KEYS, buckets)
+        self._samples = SampleHistory(spark, f"{folder}/samples", buckets)
+        self._readings = AppendTable(spark, f"{folder}/readings", CLEAN_READINGS, "pid", buckets)
 
     def apply(self, delivery: int, samples: DataFrame, readings: DataFrame | None = None) -> None:
         """Merge a delivery. Only the periods of the people that it affects are computed again."""
@@ -36,23 +39,25 @@ class FeatureStore:
         self._samples.append(delivery, samples)
         if readings is not None:
             self._readings.append(delivery, readings)
-        periods, fullest_minute = materialize_with_max(self._affected_periods(self.table.latest()), "fullest_minute")
+        merged = self.table.latest()
+        buckets = self._samples.buckets_after(merged) | self._readings.buckets_after(merged)
+        periods, fullest_minute = materialize_with_max(self._affected_periods(merged, buckets), "fullest_minute")
 
         grid = Grid(periods.select("pid", "anchor"), fullest_minute)
-        readings = self._readings.read().join(periods, "pid", "left_semi")
+        readings = self._readings.read(buckets=buckets).join(periods, "pid", "left_semi")
         labelled = label_samples(self._samples.during(periods), readings, people=grid.anchors)
         windows = extract_features(labelled, self.seconds, grid=grid)
         # Windows only ever gain samples, so none disappears unless its grid moves.
-        self.table.upsert(delivery, windows, deleted=self.table.read().join(periods.where("moved"), "pid", "left_semi"))
+        self.table.upsert(delivery, windows, deleted=self.table.read_for(periods.where("moved")))
 
-    def _affected_periods(self, merged: int) -> DataFrame:
+    def _affected_periods(self, merged: int, buckets: set[int]) -> DataFrame:
         """For each person with data after delivery ``merged``, their grid and the run of windows that may change.
 
         New samples change their own windows, or all if they move the grid. A new reading changes
         the labels from its time on, or all windows if it is the person's first.
         """
         is_new = F.col("batch") > merged
-        by_person = self._samples.spans().groupBy("pid")
+        by_person = self._samples.spans(buckets).groupBy("pid")
         people = by_person.agg(
             F.min("first").alias("anchor"),
             F.sum("fullest_minute").alias("fullest_minute"),
@@ -61,8 +66,8 @@ class FeatureStore:
             F.max(F.when(is_new, F.col("last"))).alias("last_sample"),
         )
         deliveries = self._readings.commits.paths()
-        old_readings = self._readings.read(number for number in deliveries if number <= merged)
-        new_readings = self._readings.read(number for number in deliveries if number > merged)
+        old_readings = self._readings.read([number for number in deliveries if number <= merged], buckets)
+        new_readings = self._readings.read([number for number in deliveries if number > merged], buckets)
         read_before = old_readings.select("pid", F.lit(True).alias("read_before")).distinct()
         relabelled = new_readings.groupBy("pid").agg(F.min("reading_time").alias("first_reading"))
         people = people.join(relabelled.join(read_before, "pid", "left"), "pid", "left")

@@ -13,6 +13,8 @@ from swaymeter.streaming.arrivals import upsert_changes
 
 LEVELS = "pid string, reading_time timestamp, tac_reading double, label int, n_readings bigint, peak_reading double"
 DAILY_QUALITY = "model_name string, scored_date date, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def level_job(lines: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -39,9 +41,11 @@ def levels(spark: SparkSession, output_dir: str) -> KeyedTable:
 def quality_job(log: DataFrame, windows: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep each model's confusion counts per UTC day.
 
-    A repeat may come at any time, so the state keeps the key of every prediction. Use the RocksDB
-    state store for long logs.
+    A repeat may come at any time, so the state keeps the key of every prediction. That must not be on the
+    executors' heap: if the session has Spark's default state store, it is switched to RocksDB.
     """
+    if log.sparkSession.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        log.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     labels = windows.where(is_class("label")).select("window_id", "label")
     counted = log.where(is_class("prediction")).dropDuplicates(["window_id", "model_name"]).join(labels, "window_id")
     daily = evaluate(counted.withColumn("scored_date", utc_date("scored_at")), ["model_name", "scored_date"])

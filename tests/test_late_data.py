@@ -64,6 +64,22 @@ def test_a_delivery_recomputes_only_what_it_affects(spark, tmp_path):
     ]
 
 
+def test_a_delivery_for_one_person_opens_no_other_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("swaymeter.sources.commits.SNAPSHOT_INTERVAL", 1)
+    store, people = FeatureStore(spark, str(tmp_path)), [f"P{n}" for n in range(40)]
+    store.apply(
+        0, samples_at(spark, **dict.fromkeys(people, [4, 5])), readings_at(spark, *[(pid, 0, 0.0, 1) for pid in people])
+    )
+    ((own,),) = rows_of(spark.sql("SELECT 'bucket_of_8=' || pmod(xxhash64('P7'), 8)"))
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != own:
+            file.write_text("spoilt for the test, so that reading it fails")
+    store.apply(1, samples_at(spark, P7=[1]), readings_at(spark, ("P7", 2, 0.1, 2)))
+    current = store.table.read_for(small_table(spark, [("P7",)], "pid string"))
+    assert rows_of(current.select("window_start", "n_samples", "label")) == [(1, 3, 1)]
+    assert {folder.name for folder in tmp_path.rglob("0000000001-*/bucket*")} == {own}
+
+
 def test_a_delivery_that_crashed_is_merged_with_the_next(spark, tmp_path, crash_after_writing):
     samples, readings = [samples_at(spark, a=[0, 1]), samples_at(spark, b=[0, 1])], [("a", 0, 0.1, 1), ("b", 0, 0, 1)]
     store = FeatureStore(spark, str(tmp_path))
@@ -197,7 +213,8 @@ def test_a_late_line_never_displaces_the_current_level(spark, replay):
     assert rows_of(levels.read()) == [("a", 60, 0.01, 0, 3, 0.3), ("b", 0, 0.08, 1, 2, 0.08), ("c", 0, 0.2, 1, 1, 0.2)]
 
 
-def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay):
+def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay, setting):
+    setting(monitors.STATE_STORE, spark.conf.get(monitors.STATE_STORE))
     windows = small_table(spark, [(1, 1), (2, 0), (3, None), (4, 0)], "window_id bigint, label int")
     late_evening, next_day = "2024-09-01 23:59:59", "2024-09-02 00:00:00"
     uploads = [
@@ -205,6 +222,7 @@ def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay):
         [f"1,m,1,{late_evening}", f"2,m,1,{late_evening}", f"2,M,-1,{next_day}", f"9,m,1,{next_day}"],
     ]
     output_dir = replay(uploads, PREDICTION_LOG, monitors.quality_job, windows, table="daily_quality")
+    assert "RocksDB" in Path(output_dir, "progress/offsets/0").read_text()
     assert rows_of(monitors.daily_quality(spark, output_dir).read()) == [
         ("m", date(2024, 9, 1), 0, 1, 0, 1, 0.5),
         ("m", date(2024, 9, 2), 1, 0, 0, 0, 1),

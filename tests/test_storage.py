@@ -62,3 +62,23 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_change_to_one_key_reads_and_writes_only_its_bucket_also_when_a_snapshot_is_due(spark, tmp_path):
+    table, everybody = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), [(f"P{n}", 0) for n in range(100)]
+    table.upsert(0, small_table(spark, everybody, PAIR))
+    table.upsert(1, small_table(spark, [("P7", 1)], PAIR))
+    (own,) = {folder.name for folder in tmp_path.glob("0000000001-*/bucket*")}
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != own}
+    for file in others:
+        file.write_text("spoilt for the test, so that reading it fails")
+    for number in range(2, commits.SNAPSHOT_INTERVAL + 1):
+        table.upsert(number, small_table(spark, [("P7", number)], PAIR))
+    current = table.read_for(small_table(spark, [("P7",)], "key string"))
+    assert (rows_of(current), len(current.inputFiles())) == ([("P7", 16)], 1)
+    assert len(list(tmp_path.glob("*/bucket*"))) == commits.BUCKETS + 16
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert dict(rows_of(table.read())) == dict(everybody) | {"P7": 16}
+    with pytest.raises(ValueError, match="another number of buckets"):
+        KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=3).read()
