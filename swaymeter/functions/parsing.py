@@ -10,6 +10,9 @@ from swaymeter.functions.time import MICROS
 # ASCII decimal text. Spark's cast alone would also accept "1d", "0x1p3", "NaN" and "Infinity".
 DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# The ways in which a field can say that it has no value.
+MISSING_TEXTS = ("", "NaN", "nan", "NA", "N/A", "n/a", "NULL", "null")
+
 # An epoch number above this counts milliseconds instead of seconds.
 MILLISECONDS_ABOVE = 1e10
 
@@ -40,8 +43,21 @@ def _from_epoch_micros(micros: Column) -> Column:
 
 
 def parse_time(text: str, strict: bool = False) -> Column:
-    """The time that calendar text spells. Bad text is an error if ``strict``, otherwise null."""
-    return F.to_timestamp(text) if strict else F.try_to_timestamp(text)
+    """The time that calendar text spells, to the nearest microsecond, and in UTC unless it names a zone.
+
+    Bad text is an error if ``strict``, otherwise null.
+    """
+    dated = F.regexp_replace(F.trim(text), r"\A[\d-]+\z", "$0 00:00:00")
+    dated = F.regexp_replace(dated, r"[ T]\d+:\d+\z", "$0:00")
+    zoned = F.when(dated.rlike(r"[ T][\d:.]+\z"), F.concat(dated, F.lit("Z"))).otherwise(dated)
+    # Spark cuts off all decimals after the sixth.
+    rounds_up = F.col(text).rlike(r"\.\d{6}[5-9]").cast("int")
+    return F.timestamp_micros(F.unix_micros((F.to_timestamp if strict else F.try_to_timestamp)(zoned)) + rounds_up)
+
+
+def unless_missing(text: str) -> Column:
+    """The text as it is, or null if it says that there is no value."""
+    return F.when(~F.col(text).isin(*MISSING_TEXTS), F.col(text))
 
 
 def key_from_file_name(name: str, suffix: str) -> Column:

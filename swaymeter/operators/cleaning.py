@@ -7,7 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swaymeter.functions.parsing import from_epoch_mixed, from_epoch_seconds, key_from_file_name, to_number
+from swaymeter.functions.parsing import (
+    from_epoch_mixed,
+    from_epoch_seconds,
+    key_from_file_name,
+    to_number,
+    unless_missing,
+)
 from swaymeter.sources.scratch import materialize
 from swaymeter.study import AXES, READING_FILE_SUFFIX
 
@@ -45,10 +51,9 @@ def valid_samples(
     """Parse raw samples and keep those that have a time and show motion. Repeated samples stay.
 
     A sample with a missing axis is dropped unless ``keep_partial``. Without ``convert_time`` the
-    time stays the epoch number that the phone sent.
+    time stays the text that the phone sent, whatever it spells.
     """
-    epoch = F.col("number.sample_time")
-    time = from_epoch_mixed(epoch) if convert_time else epoch
+    time = from_epoch_mixed(F.col("number.sample_time")) if convert_time else unless_missing("sample_time")
     valid = time.isNotNull() & ~_all_zero(axes)
     return (
         _with_numbers(raw, ["sample_time", *axes])
@@ -77,16 +82,16 @@ def rejected_samples(raw: DataFrame, pid_list: DataFrame, axes: Sequence[str] =
 
 def _judge_readings(lines: DataFrame, suffix: str, convert_time: bool = True) -> DataFrame:
     """Parse bracelet lines and add the ``outcome`` of each. The pid is null for other files."""
-    epoch = F.col("number.reading_time")
+    time = from_epoch_seconds(F.col("number.reading_time")) if convert_time else unless_missing("reading_time")
     parsed = _with_numbers(lines, ["reading_time", "tac_reading"]).select(
         "file_name",
         "line_no",
         key_from_file_name("file_name", suffix).alias("pid"),
-        (from_epoch_seconds(epoch) if convert_time else epoch).alias("reading_time"),
+        time.alias("reading_time"),
         "number.tac_reading",
     )
     outcome = (
-        F.when(F.col("reading_time").isNull(), "bad_time")
+        F.when(F.col("reading_time").isNull() & F.lit(convert_time), "bad_time")
         .when(F.col("tac_reading").isNull(), "bad_value")
         .when(F.col("tac_reading") < 0, "negative")
         .otherwise("kept")
@@ -98,7 +103,8 @@ def clean_readings(lines: DataFrame, suffix: str = READING_FILE_SUFFIX, *, conve
     """Parse bracelet lines and keep those with a valid time and a reading of 0 or more.
 
     The pid is the file's name without ``suffix``. ``line_no`` stays, because a later line corrects
-    an earlier one of the same time. Works on streams too.
+    an earlier one of the same time. Without ``convert_time`` the time stays text, and may be missing.
+    Works on streams too.
     """
     judged = _judge_readings(lines, suffix, convert_time)
     return judged.where("pid IS NOT NULL AND outcome = 'kept'").select("pid", "reading_time", "tac_reading", "line_no")

@@ -17,11 +17,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Like :func:`find` for one level, but unlike it safe in folders whose names may hold a colon."""
+def sizes_in(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The path and size of each matching file of a folder. Unlike :func:`find`, it is safe if names hold a colon."""
     system, location = _resolve(spark, folder)
     matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().toString() for status in matching)
+    return {status.getPath().toString(): status.getLen() for status in matching if status.isFile()}
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

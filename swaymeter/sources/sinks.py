@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swaymeter.sources.text import CSV_DIALECT
+from swaymeter.sources.lines import CSV_DIALECT
 
 # With a marker for null that never occurs, an empty field is null but quoted empty text stays text.
 HEADED_CSV = CSV_DIALECT | {"header": "true", "nullValue": "\0"}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,14 @@ PREDICTION_LOG = "window_id bigint, model_name string, prediction int, scored_at
 LOSS_LOG = "run_id bigint, side string, iter int, logloss double"
 
 
+class RawTables(NamedTuple):
+    """A study's input as rows: the phones' feed, the lines of the bracelet files, and the admitted people."""
+
+    samples: DataFrame
+    reading_lines: DataFrame
+    pid_list: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table stored as ``NAME.parquet`` in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from swaymeter.sources.commits import KeyedTable
+from swaymeter.sources.lines import CSV_DIALECT
 from swaymeter.sources.scratch import scratch_scope
-from swaymeter.sources.text import CSV_DIALECT
 
 
 def arriving(

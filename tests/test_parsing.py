@@ -40,6 +40,7 @@ def test_the_size_of_an_epoch_number_decides_its_unit(spark):
 
 def test_calendar_text_is_parsed_leniently_or_strictly(spark):
     expected = {"1970-01-01 00:00:01.000002Z": 1000002, "soon": None}
+    expected |= {"1970-01-01 00:00:00.9999995": 10**6, "1970-01-01T01:00:00.000000499+01:00": 0, "1970-01-01": 0}
     assert evaluate(spark, expected, F.unix_micros(parsing.parse_time("v"))) == expected
     with pytest.raises(DateTimeException):
         evaluate(spark, expected, parsing.parse_time("v", strict=True))
@@ -55,8 +56,12 @@ def test_the_limit_is_inclusive_and_missing_readings_are_sober(spark):
     assert list(labels.values()) == [1, 0, 0, 0]
 
 
-def test_times_can_stay_epoch_numbers(spark):
-    samples = small_table(spark, [("1500000005000", "P", "1", "2", "3")], RAW_SAMPLES)
-    lines = small_table(spark, [("P_clean_TAC.csv", 1, "15", "0.1")], RAW_READINGS)
-    assert rows_of(valid_samples(samples, convert_time=False)) == [("P", 1500000005000.0, 1, 2, 3)]
-    assert rows_of(clean_readings(lines, convert_time=False)) == [("P", 15.0, 0.1, 1)]
+def test_times_can_stay_as_they_were_written(spark):
+    samples = small_table(
+        spark, [(time, "P", "1", "2", "3") for time in ("1500000005000", " soon", "NaN", None)], RAW_SAMPLES
+    )
+    lines = small_table(spark, [("P_clean_TAC.csv", 1, time, "0.1") for time in ("1.5e1", "n/a")], RAW_READINGS)
+    assert rows_of(valid_samples(samples, convert_time=False)) == [
+        ("P", " soon", 1, 2, 3), ("P", "1500000005000", 1, 2, 3)
+    ]
+    assert rows_of(clean_readings(lines, convert_time=False)) == [("P", None, 0.1, 1), ("P", "1.5e1", 0.1, 1)]

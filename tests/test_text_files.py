@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from swaymeter.jobs import preparation
 from swaymeter.operators.feature_table import assemble
-from swaymeter.sources import sinks, text
+from swaymeter.sources import files, sinks, text
 from swaymeter.sources.tables import LABELLED_SAMPLES, small_table
 from tests.support import EPOCH, assert_same, at, read_report, rows_of
 
@@ -29,8 +29,51 @@ def test_bracelet_files_are_merged_and_unreadable_ones_reported(spark, tmp_path)
     assert list(read_report(tmp_path / "out/unreadable_files").file_name) == ["broken_clean_TAC.csv"]
 
 
-def test_line_order_survives_a_file_that_is_read_in_pieces(spark, tmp_path, setting):
-    (tmp_path / "P_clean_TAC.csv").write_text("".join(f"{EPOCH},{line}\n" for line in range(3000)))
+def test_a_file_that_fails_midway_is_skipped_whole_and_reported(spark, tmp_path):
+    (tmp_path / "good_clean_TAC.csv").write_text(f"\ufeff{EPOCH},0.5\r{EPOCH},0.6")
+    files.write_text(spark, str(tmp_path / "torn_clean_TAC.csv"), f"{EPOCH},0.5\n" * 50_000)
+    # A changed byte near the end no longer matches the checksum that the file system keeps.
+    with (tmp_path / "torn_clean_TAC.csv").open("r+b") as torn:
+        torn.seek(-2, 2)
+        torn.write(b"7")
+    lines, unreadable = text.read_reading_files(spark, str(tmp_path))
+    assert rows_of(lines.drop("line_no")) == [("good_clean_TAC.csv", f"{EPOCH}", value) for value in ("0.5", "0.6")]
+    assert rows_of(unreadable) == [("torn_clean_TAC.csv",)]
+
+
+def test_features_follow_from_existing_stage_files_or_from_a_merged_file_alone(spark, tmp_path):
+    (tmp_path / "split").mkdir()
+    times = [
+        "2017-07-14 02:40:00", "2017-07-14 02:40:01.5", "2017-07-14 02:40:02.123456789", "2017-07-14 02:40:09.9999996"
+    ]
+    lines = {
+        pid: [f"{time},{pid},{n},1,{n * n}" for n, time in enumerate(times)] for pid in ("007", "_a", ".b", "bare")
+    }
+    for pid, own in lines.items():
+        (tmp_path / f"split/{pid}_sorted.csv").write_text("\n".join(["time,pid,x,y,z", *own]))
+    (tmp_path / "split/007_sorted.csv.bak").write_text("\n".join(lines["007"]))
+    readings = [f"{times[1]},{value},{pid}" for value in (0.01, 0.1) for pid in ("007", "_a", ".b")]
+    (tmp_path / "readings.csv").write_text("\n".join(["timestamp,TAC_Reading,pid", *readings]))
+    merged = [line + (",0.1,1" if n else ",,0") for pid in ("007", "_a", ".b") for n, line in enumerate(lines[pid])]
+    (tmp_path / "merged.csv").write_text("\n".join(["time,pid,x,y,z,TAC_Reading,label", *reversed(merged)]))
+
+    features = preparation.features_from_stage_files(
+        spark, *(str(tmp_path / name) for name in ("split", "readings.csv", "a"))
+    )
+
+    assert rows_of(features.select("pid", "window_start", "n_samples", "z_max", "label")) == [
+        (pid, 0, 3, 4, 1) for pid in (".b", "007", "_a")
+    ]
+    assert list(read_report(tmp_path / "a/skipped_participants").pid) == ["bare"]
+    assert_same(
+        preparation.features_from_merged_file(spark, str(tmp_path / "merged.csv"), str(tmp_path / "b")), features
+    )
+
+
+@pytest.mark.parametrize("pid", ["P", "_P"])
+def test_line_order_survives_a_file_that_is_read_in_pieces(spark, tmp_path, setting, monkeypatch, pid):
+    monkeypatch.setattr("swaymeter.sources.lines.HIDDEN_BLOCK_BYTES", 4096)
+    (tmp_path / f"{pid}_clean_TAC.csv").write_text("".join(f"{EPOCH},{line}\n" for line in range(3000)))
     setting("spark.sql.files.maxPartitionBytes", "4096")
     lines, _ = text.read_reading_files(spark, str(tmp_path))
     assert [int(value) for _, value in rows_of(lines.select("line_no", "tac_reading"))] == list(range(3000))
