@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.jobs import comparison, detection, preparation
+from swaymeter.jobs.ablation import FEATURE_SETS, ablate
 from swaymeter.jobs.study_run import STAGES, RawFiles, run_study
 from swaymeter.jobs.training import train
 from swaymeter.learning.data import TrainingData
@@ -20,6 +21,7 @@ from swaymeter.sources.text import read_feature_csv
 from swaymeter.study import ALCOHOL_LIMIT, WINDOW_SECONDS
 
 Arguments = argparse.Namespace
+WINDOW_SUMMARY = ("pid", "window_start", "n_samples", "label")
 
 
 def study(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -31,12 +33,12 @@ def study(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def clean_readings(spark: SparkSession, args: Arguments) -> DataFrame:
     """merge the valid readings of a folder of bracelet files"""
-    return preparation.clean_reading_files(spark, args.readings, args.output)
+    return preparation.clean_reading_files(spark, args.readings, args.output, not args.raw_times)
 
 
 def clean_samples(spark: SparkSession, args: Arguments) -> DataFrame:
     """clean the phones' feed and store it per participant"""
-    return preparation.clean_sample_files(spark, args.samples, args.pids, args.output, args.format)
+    return preparation.clean_sample_files(spark, args.samples, args.pids, args.output, args.format, not args.raw_times)
 
 
 def align(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -60,7 +62,18 @@ def extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """turn the labelled samples of an output folder into the feature table"""
     labelled = preparation.stored_labelled(spark, args.output, args.format)
     features = preparation.build_features(labelled, args.output, args.seconds, file_format=args.format)
-    return features.select("pid", "window_start", "n_samples", "label")
+    return features.select(*WINDOW_SUMMARY)
+
+
+def take_over(spark: SparkSession, args: Arguments) -> DataFrame:
+    """align, merge and extract from existing per-person sample files and a file of readings"""
+    paths = args.sample_files, args.reading_file, args.output
+    return preparation.features_from_stage_files(spark, *paths, args.seconds).select(*WINDOW_SUMMARY)
+
+
+def extract_merged(spark: SparkSession, args: Arguments) -> DataFrame:
+    """turn a merged CSV file of labelled samples into the feature table"""
+    return preparation.features_from_merged_file(spark, args.merged, args.output, args.seconds).select(*WINDOW_SUMMARY)
 
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -69,7 +82,9 @@ def _features(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """tune, save and evaluate a model of one family"""
-    predictions = train(FAMILIES[args.family], _features(spark, args), args.models, args.space).predictions
+    family = FAMILIES[args.family]
+    data = TrainingData(_features(spark, args), family.stratified, args.permute_all)
+    predictions = train(family, data, args.models, args.space).predictions
     winner = ["best_params", "cv_accuracy"]
     return evaluate(predictions, winner).select(*winner, *METRICS, "sober_accuracy")
 
@@ -85,6 +100,19 @@ def leaderboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return ranking.select("rank_no", "model", *METRICS).orderBy("rank_no")
 
 
+def explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """rank the features of the tuned nearest-neighbour model and network over all windows"""
+    ranking = comparison.explain_by_permutation(_features(spark, args), args.models)
+    top_ten = ranking.where("rank_no <= 10").orderBy("model", "rank_no")
+    return top_ten.select("model", "rank_no", "feature", "importance")
+
+
+def ablation(spark: SparkSession, args: Arguments) -> DataFrame:
+    """fit and test the same forest on several sets of features"""
+    predictions = ablate(_features(spark, args), args.output, args.sets)
+    return evaluate(predictions, ["feature_set"]).select("feature_set", *METRICS)
+
+
 def predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """score a feature table with a saved model"""
     return detection.predict(_features(spark, args), ModelSlot(spark, args.models, args.family), args.output)
@@ -95,6 +123,9 @@ ARGUMENTS = {
     "readings": {"help": "the folder of bracelet files"},
     "pids": {"help": "the list of admitted people"},
     "labelled": {"help": "the folder of labelled CSV files"},
+    "sample_files": {"help": "the folder of PID_sorted.csv files"},
+    "reading_file": {"help": "the CSV file of clean readings"},
+    "merged": {"help": "the CSV file or folder of labelled samples"},
     "features": {"help": "the feature table"},
     "models": {"help": "the model folder"},
     "output": {"help": "the output folder"},
@@ -103,20 +134,27 @@ ARGUMENTS = {
     "--limit": {"type": float, "default": ALCOHOL_LIMIT, "help": "the reading from which a sample is intoxicated"},
     "--seconds": {"type": float, "default": WINDOW_SECONDS, "help": "the length of a window"},
     "--space": {"type": json.loads, "help": "a search space in JSON, in place of the family's own"},
+    "--sets": {"type": json.loads, "default": FEATURE_SETS, "help": "named lists of features in JSON"},
+    "--raw-times": {"action": "store_true", "help": "leave times as they were written"},
+    "--permute-all": {"action": "store_true", "help": "measure permutation importance on both sides"},
     "--redo-from": {"choices": STAGES, "help": "compute this stage and the later ones again"},
 }
 
 COMMANDS = {
     study: ["samples", "readings", "pids", "output", "--seconds", "--space", "--redo-from"],
-    clean_readings: ["readings", "output"],
-    clean_samples: ["samples", "pids", "output", "--format"],
+    clean_readings: ["readings", "output", "--raw-times"],
+    clean_samples: ["samples", "pids", "output", "--format", "--raw-times"],
     align: ["output", "--limit", "--format"],
     merge: ["labelled", "output"],
     explore: ["output", "--format"],
     extract: ["output", "--seconds", "--format"],
-    tune: ["family", "features", "models", "--space", "--format"],
+    take_over: ["sample_files", "reading_file", "output", "--seconds"],
+    extract_merged: ["merged", "output", "--seconds"],
+    tune: ["family", "features", "models", "--space", "--format", "--permute-all"],
     compare: ["features", "models", "--format"],
     leaderboard: ["features", "models", "--format"],
+    explain: ["features", "models", "--format"],
+    ablation: ["features", "output", "--sets", "--format"],
     predict: ["family", "features", "models", "output", "--format"],
 }
 

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from swaymeter.functions.time import MINUTE, slot_start
 from swaymeter.learning.saved import score_windows
 from swaymeter.learning.store import ModelSlot
+from swaymeter.operators.cleaning import admitted_pids, clean_readings, valid_samples
 from swaymeter.operators.feature_table import complete_windows, with_feature_array, with_window_id
 from swaymeter.operators.features import extract_features, window_features
+from swaymeter.operators.timeline import detection_outcomes, stretches
+from swaymeter.operators.windows import Grid
+from swaymeter.sources.scratch import materialize
 from swaymeter.sources.sinks import store
+from swaymeter.sources.tables import RawTables
 from swaymeter.study import FEATURES, WINDOW_SECONDS
 
 DETECTOR = "forest.pkl"
@@ -29,9 +34,21 @@ def _scored(windows: DataFrame, saved_models: DataFrame, model_file: str) -> Dat
     return score_windows(with_feature_array(windows, FEATURES), model).drop("model_file")
 
 
-def detect(samples: DataFrame, saved_models: DataFrame, output_dir: str, model_file: str = DETECTOR) -> DataFrame:
+def detect(
+    samples: DataFrame, saved_models: DataFrame, output_dir: str, model_file: str = DETECTOR, grid: Grid | None = None
+) -> DataFrame:
     """Store a ``score`` and a ``prediction`` for each window of clean samples. Without the model there are none."""
-    return store(_scored(extract_features(samples), saved_models, model_file), f"{output_dir}/predictions")
+    return store(_scored(extract_features(samples, grid=grid), saved_models, model_file), f"{output_dir}/predictions")
+
+
+def check_against_bracelets(
+    raw: RawTables, saved_models: DataFrame, output_dir: str, model_file: str = DETECTOR
+) -> DataFrame:
+    """Run the detector on raw data, and write which episodes it catches, how late, and its false alarms."""
+    valid = materialize(valid_samples(raw.samples))
+    verdicts = detect(valid, saved_models, output_dir, model_file, Grid.of(valid).among(admitted_pids(raw.pid_list)))
+    outcomes = detection_outcomes(stretches(clean_readings(raw.reading_lines)), verdicts)
+    return store(outcomes, f"{output_dir}/episode_report", "csv")
 
 
 def minute_verdicts(samples: DataFrame, saved_models: DataFrame, model_file: str = DETECTOR) -> DataFrame:

@@ -18,6 +18,7 @@ from swaymeter.study import MODEL_FILE_SUFFIX
 
 DENSE_KINDS = ("linear", "network")
 TREE_KINDS = ("forest", "boosted")
+ALL_KINDS = DENSE_KINDS + TREE_KINDS
 
 # The most parameters that are sent to the tasks at once: 128 MB of them.
 MAX_SHIPPED_NUMBERS = 16_000_000
@@ -25,7 +26,7 @@ MAX_SHIPPED_NUMBERS = 16_000_000
 _NUMBERS = "7L * size(flatten(trees)) + aggregate(flatten(layers), 100L, (sum, unit) -> sum + size(unit.weights) + 1)"
 
 
-def current_models(saved: DataFrame, kinds: Sequence[str] = DENSE_KINDS + TREE_KINDS) -> DataFrame:
+def current_models(saved: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     """The models of the given kinds, without backups and other stray files."""
     return saved.where(F.col("model_file").endswith(MODEL_FILE_SUFFIX) & F.col("kind").isin(*kinds))
 
@@ -71,8 +72,11 @@ def _in_shipments(models: DataFrame, apply: Callable[[dict[str, Scorer]], DataFr
     return next(results) if len(shipments) == 1 else merge_by_name(*map(materialize, results))
 
 
-def score_windows(windows: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per window and ``model_file``, with ``score`` and ``prediction`` in place of ``features``."""
+def score_windows(windows: DataFrame, models: DataFrame, with_cutoff: bool = False) -> DataFrame:
+    """One row per window and ``model_file``, with ``score`` and ``prediction`` in place of ``features``.
+
+    The ``cutoff`` is the score above which the model predicts 1.
+    """
 
     def apply(scorers: dict[str, Scorer]) -> DataFrame:
         @F.arrow_udf("array<double>")
@@ -88,6 +92,7 @@ def score_windows(windows: DataFrame, models: DataFrame) -> DataFrame:
             *kept,
             "score",
             ((F.col("score") > cutoffs[F.col("model_no")]) & ~F.isnan("score")).cast("int").alias("prediction"),
+            *([cutoffs[F.col("model_no")].alias("cutoff")] if with_cutoff else []),
         )
 
     return _in_shipments(models, apply)

@@ -1,9 +1,11 @@
-"""Stretches of time: unbroken recordings and episodes over the alcohol limit."""
+"""Stretches of time: unbroken recordings, episodes over the alcohol limit, and how a detector fares in them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swaymeter.functions.labels import threshold_label
 from swaymeter.functions.time import HOUR, seconds_between, slot_no
+from swaymeter.operators.asof import asof_join
 from swaymeter.operators.labelling import with_latest_reading
 from swaymeter.operators.ordering import with_running
 from swaymeter.sources.scratch import materialize
@@ -38,16 +40,18 @@ def sessions(samples: DataFrame, max_gap_seconds: float = 10) -> DataFrame:
     )
 
 
+def _settled(readings: DataFrame) -> DataFrame:
+    """One reading per person and time: a later line corrects an earlier."""
+    latest = F.max_by("tac_reading", "line_no").alias("tac_reading"), F.max("line_no").alias("line_no")
+    return materialize(readings.groupBy("pid", "reading_time").agg(*latest))
+
+
 def episodes(samples: DataFrame, readings: DataFrame, limit: float = ALCOHOL_LIMIT) -> DataFrame:
     """One row per run of a person's readings at or over ``limit``, with the samples that it labels.
 
     The readings of a run are exactly those that share the same next reading under the limit.
     """
-    settled = materialize(
-        readings.groupBy("pid", "reading_time").agg(
-            F.max_by("tac_reading", "line_no").alias("tac_reading"), F.max("line_no").alias("line_no")
-        )
-    )
+    settled = _settled(readings)
     over = F.col("tac_reading") >= limit
     ended = with_running(
         settled,
@@ -71,3 +75,37 @@ def episodes(samples: DataFrame, readings: DataFrame, limit: float = ALCOHOL_LIM
         )
         .select("pid", "episode_start", "episode_end", "n_readings", "peak_reading", "n_samples")
     )
+
+
+def stretches(readings: DataFrame, limit: float = ALCOHOL_LIMIT) -> DataFrame:
+    """One row per run of a person's readings that have the same ``label``. It ends where the next starts, if ever."""
+    labelled = _settled(readings).select(
+        "pid", F.col("reading_time").alias("stretch_start"), threshold_label(limit=limit).alias("label")
+    )
+    start, hour, others = F.col("stretch_start"), slot_no("stretch_start", HOUR), {"keys": ["pid"], "inclusive": False}
+    linked = with_running(labelled, "previous", "max", F.struct(start, "label"), order=[start], bucket=hour, **others)
+    starts = materialize(linked.where("NOT (previous.label <=> label)").drop("previous"))
+    ended = with_running(starts, "stretch_end", "min", start, order=[start.desc()], bucket=-hour, **others)
+    return materialize(ended.select("pid", "stretch_start", "stretch_end", "label"))
+
+
+def detection_outcomes(stretches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each stretch: the windows that start in it, those flagged, the delay to the first, and the ``outcome``."""
+    flagged = F.col("prediction") == 1
+    seen = (
+        asof_join(verdicts, stretches.select("pid", "stretch_start"), "pid", "window_start", "stretch_start")
+        .groupBy("pid", "stretch_start")
+        .agg(
+            F.count("*").alias("n_windows"),
+            F.count_if(flagged).alias("n_flagged"),
+            seconds_between("stretch_start", F.min(F.when(flagged, F.col("window_start")))).alias("delay_seconds"),
+        )
+    )
+    alarm = F.col("n_flagged") > 0
+    outcome = (
+        F.when(F.col("n_windows") == 0, "unobserved")
+        .when(F.col("label") == 1, F.when(alarm, "detected").otherwise("missed"))
+        .otherwise(F.when(alarm, "false_alarm").otherwise("quiet"))
+    )
+    judged = stretches.join(seen, ["pid", "stretch_start"], "left").fillna(0, ["n_windows", "n_flagged"])
+    return judged.withColumn("outcome", outcome)

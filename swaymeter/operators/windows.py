@@ -1,14 +1,14 @@
 """Cut each person's time into half-open windows that start at their earliest sample."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swaymeter.functions.time import MICROS, MINUTE, slot_no, to_micros
-from swaymeter.sources.scratch import materialize_with_max
+from swaymeter.functions.time import HOUR, MICROS, MINUTE, slot_no, to_micros
+from swaymeter.sources.scratch import materialize, materialize_with_max
 from swaymeter.study import WINDOW_SECONDS
 
 
@@ -46,6 +46,10 @@ class Grid:
         stored, fullest_minute = materialize_with_max(extents(samples, key, time), "fullest_minute")
         return cls(stored.select(key, F.col("first").alias("anchor")), fullest_minute, key, time)
 
+    def among(self, keys: DataFrame) -> "Grid":
+        """The grid of these keys alone. Cutting drops the samples of all others."""
+        return replace(self, anchors=self.anchors.join(keys, self.key, "left_semi"))
+
     def most_samples(self, seconds: float) -> int:
         """A number of samples that no window of this length exceeds."""
         return self.fullest_minute * (ceil(seconds / MINUTE) + 1)
@@ -69,7 +73,12 @@ class Grid:
         return repeated.withColumn("window_start", start).drop("anchor")
 
     def _anchored(self, samples: DataFrame) -> DataFrame:
-        return samples if "anchor" in samples.columns else samples.join(self.anchors, self.key)
+        """Anchors are joined by key and hour, so that a busy key spreads over as many tasks as it has hours."""
+        if "anchor" in samples.columns:
+            return samples
+        hourly = samples.withColumn("_hour", slot_no(self.time, HOUR))
+        hours = materialize(hourly.select(self.key, "_hour").distinct().join(self.anchors, self.key))
+        return hourly.join(hours, [self.key, "_hour"]).drop("_hour")
 
 
 def majority_label(label: str = "label") -> Column:

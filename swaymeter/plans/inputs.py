@@ -3,21 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.operators import cleaning
+from swaymeter.operators.features import extract_features
 from swaymeter.operators.labelling import label_samples
 from swaymeter.operators.partitioning import fan_out
 from swaymeter.operators.windows import Grid
 from swaymeter.sources.scratch import materialize
-from swaymeter.sources.tables import read_table
+from swaymeter.sources.tables import RawTables, read_table
 
 
 def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out(read_table(spark, data_dir, "accel_raw"))
 
 
-def samples(spark: SparkSession, data_dir: str, keep_partial: bool = False) -> DataFrame:
+def admitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.admitted_pids(read_table(spark, data_dir, "pid_list"))
+
+
+def valid_samples(spark: SparkSession, data_dir: str, keep_partial: bool = False) -> DataFrame:
+    """Everybody's valid samples. A query that sums them up by person can admit people afterwards, far more cheaply."""
+    return cleaning.valid_samples(raw_samples(spark, data_dir), keep_partial=keep_partial)
+
+
+def valid_with_grid(spark: SparkSession, data_dir: str, keep_partial: bool = False) -> tuple[DataFrame, Grid]:
+    """Stored valid samples, and a grid that keeps only the admitted people."""
+    valid = materialize(valid_samples(spark, data_dir, keep_partial))
+    return valid, Grid.of(valid).among(admitted(spark, data_dir))
+
+
+def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean samples. A query that reads them twice should store them, so that the text is parsed once."""
-    pid_list = read_table(spark, data_dir, "pid_list")
-    return cleaning.clean_samples(raw_samples(spark, data_dir), pid_list, keep_partial=keep_partial)
+    return cleaning.clean_samples(raw_samples(spark, data_dir), read_table(spark, data_dir, "pid_list"))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +45,8 @@ def to_be_matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     Matching drops people without readings. So the list of admitted people is applied to the
     readings alone, which spares the far larger table of samples a join.
     """
-    admitted = cleaning.keep_admitted(readings(spark, data_dir), read_table(spark, data_dir, "pid_list"))
-    return materialize(cleaning.valid_samples(raw_samples(spark, data_dir))), admitted
+    of_admitted = cleaning.keep_admitted(readings(spark, data_dir), read_table(spark, data_dir, "pid_list"))
+    return materialize(valid_samples(spark, data_dir)), of_admitted
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +55,9 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_with_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
     """Labelling keeps or drops people whole, so their grids can be found first and attached in the same join."""
-    valid, admitted = to_be_matched(spark, data_dir)
+    valid, of_admitted = to_be_matched(spark, data_dir)
     grid = Grid.of(valid)
-    return label_samples(valid, admitted, people=grid.anchors), grid
+    return label_samples(valid, of_admitted, people=grid.anchors), grid
 
 
 def windowed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +66,16 @@ def windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.cut(rows)
 
 
+def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table of the current study."""
+    rows, grid = labelled_with_grid(spark, data_dir)
+    return extract_features(rows, grid=grid)
+
+
+def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    others = (read_table(spark, data_dir, name) for name in ("tac_raw", "pid_list"))
+    return RawTables(raw_samples(spark, data_dir), *others)
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_windows")

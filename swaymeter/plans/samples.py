@@ -50,7 +50,7 @@ def participant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's first and last sample, which also exposes reset clocks."""
-    return profiling.key_spans(inputs.samples(spark, data_dir))
+    return profiling.key_spans(inputs.valid_samples(spark, data_dir), keys=inputs.admitted(spark, data_dir))
 
 
 def label_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def label_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's stretches of unbroken recording, with their real sampling rate and the gap before them."""
-    return timeline.sessions(inputs.samples(spark, data_dir))
+    sessions = timeline.sessions(inputs.valid_samples(spark, data_dir))
+    return cleaning.keep_admitted(sessions, read_table(spark, data_dir, "pid_list"))
 
 
 def intoxication_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swaymeter.jobs.detection import detect
+from swaymeter.jobs.detection import check_against_bracelets, detect
 from swaymeter.learning import saved
+from swaymeter.operators import verdicts
 from swaymeter.operators.feature_table import complete_windows, usable_windows
 from swaymeter.operators.importance import ranked, split_importance, weight_importance
-from swaymeter.operators.metrics import METRICS, confusion_cells, evaluate, leaderboard
+from swaymeter.operators.metrics import CELLS, METRICS, confusion_cells, evaluate, leaderboard
 from swaymeter.operators.splits import holdout
 from swaymeter.plans import inputs
-from swaymeter.sources.scratch import materialize, new_folder
+from swaymeter.sources.scratch import new_folder
 from swaymeter.sources.tables import read_table
 from swaymeter.study import FEATURES
 
+HISTORY_SECONDS = (0, 60, 300, 1800)
 
-def _models(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> DataFrame:
+
+def _models(spark: SparkSession, data_dir: str, kinds: Sequence[str] = saved.ALL_KINDS) -> DataFrame:
     return saved.current_models(read_table(spark, data_dir, "saved_models"), kinds)
 
 
@@ -41,12 +45,12 @@ def score_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's verdict on every window of raw phone data; no bracelet is needed."""
-    samples = materialize(inputs.samples(spark, data_dir))
-    return detect(samples, read_table(spark, data_dir, "saved_models"), new_folder(spark))
+    valid, grid = inputs.valid_with_grid(spark, data_dir)
+    return detect(valid, read_table(spark, data_dir, "saved_models"), new_folder(spark), grid=grid)
 
 
 def _test_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _models(spark, data_dir, saved.DENSE_KINDS + saved.TREE_KINDS)
+    models = _models(spark, data_dir)
     test = holdout(_usable(spark, data_dir)).where("side = 'test'").select("label", "features")
     # A row without a prediction per model lists it even if there are no test windows.
     scored = saved.score_windows(test, models).unionByName(models.select("model_file"), allowMissingColumns=True)
@@ -84,3 +88,34 @@ def network_permutation_importance(spark: SparkSession, data_dir: str, repeats:
     networks = _models(spark, data_dir, ["network"])
     importances = saved.permutation_importances(_usable(spark, data_dir), networks, FEATURES, repeats)
     return ranked(importances, within=["model_file"])
+
+
+def episode_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone-only detector against the bracelet: which episodes it catches, how late, and its false alarms."""
+    models = read_table(spark, data_dir, "saved_models")
+    return check_against_bracelets(inputs.raw_tables(spark, data_dir), models, new_folder(spark))
+
+
+def smooth_predictions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model gains on the test side if a verdict also uses the person's preceding minutes."""
+    labels = holdout(_usable(spark, data_dir)).where("side = 'test'").select("window_id", "label")
+    windows = complete_windows(inputs.feature_table(spark, data_dir), FEATURES).drop("label")
+    models = _models(spark, data_dir)
+    scored = saved.score_windows(windows.join(labels, "window_id", "left"), models, with_cutoff=True)
+    settings = models.select("model_file", F.explode(F.lit(list(HISTORY_SECONDS))).alias("history_seconds"))
+    quality = settings.join(verdicts.smoothed_quality(scored, HISTORY_SECONDS), settings.columns, "left")
+    return quality.select(*settings.columns, *CELLS, "accuracy", "f1").fillna(0)
+
+
+def tune_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best threshold for the rare class, tested beside its default and its area under the ROC curve."""
+    windows = holdout(_usable(spark, data_dir)).select("side", "label", "features")
+    return verdicts.tuned_thresholds(saved.score_windows(windows, _models(spark, data_dir)))
+
+
+def saved_model_paired_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of models, whether they fail on the same test windows and whether their gap is more than chance."""
+    models = _models(spark, data_dir)
+    test = holdout(_usable(spark, data_dir)).where("side = 'test'").select("window_id", "label", "features")
+    names = [row.model_file for row in models.select("model_file").collect()]
+    return verdicts.paired_tests(saved.score_windows(test, models), names)

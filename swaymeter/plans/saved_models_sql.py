@@ -1,7 +1,7 @@
 """What the queries on saved models return, stated in DuckDB SQL by walking trees and layers recursively."""
 
 from swaymeter.plans.logs_sql import CELLS, METRICS
-from swaymeter.plans.samples_sql import PARSED_SAMPLES
+from swaymeter.plans.samples_sql import PARSED_READINGS, PARSED_SAMPLES
 from swaymeter.plans.training_sets_sql import NAMES, SIDES, VECTOR
 from swaymeter.plans.windows_sql import features_of, on_grid
 
@@ -110,3 +110,85 @@ SELECT model_file, feature, n_splits, coalesce(gain / nullif(sum(gain) OVER mode
        row_number() OVER (model ORDER BY n_splits DESC, feature)::INT AS split_rank,
        row_number() OVER (model ORDER BY gain DESC, feature)::INT AS gain_rank
 FROM totals WINDOW model AS (PARTITION BY model_file)"""
+
+EPISODE_OUTCOMES = f"""
+WITH RECURSIVE {detections_in(on_grid("samples"))}, {PARSED_READINGS},
+changes AS (
+    SELECT pid, t, (arg_max(reading, line_no) >= 0.08)::INT AS label FROM readings GROUP BY pid, t
+    QUALIFY label IS DISTINCT FROM lag(label) OVER (PARTITION BY pid ORDER BY t)
+),
+stretches AS (
+    SELECT pid, make_timestamp(t) AS stretch_start,
+           make_timestamp(lead(t) OVER (PARTITION BY pid ORDER BY t)) AS stretch_end, label
+    FROM changes
+)
+SELECT s.*, count(prediction) AS n_windows, count(*) FILTER (prediction = 1) AS n_flagged,
+       (epoch_us(min(window_start) FILTER (prediction = 1)) - epoch_us(stretch_start)) / 1e6 AS delay_seconds,
+       CASE WHEN n_windows = 0 THEN 'unobserved' WHEN label = 1 THEN if(n_flagged > 0, 'detected', 'missed')
+            ELSE if(n_flagged > 0, 'false_alarm', 'quiet') END AS outcome
+FROM stretches s LEFT JOIN detected d
+    ON s.pid = d.pid AND window_start >= stretch_start AND window_start < coalesce(stretch_end, 'infinity')
+GROUP BY s.pid, stretch_start, stretch_end, label"""
+
+_F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
+
+SMOOTHED_QUALITY = f"""{_SCORED}, histories(history_seconds) AS (VALUES (0), (60), (300), (1800)),
+timed AS (SELECT scored.*, pid, epoch_us(window_start) AS t FROM scored JOIN training_windows USING (window_id)),
+smoothed AS (
+    SELECT own.model_file, history_seconds, label,
+           (avg(other.score) > if(own.kind = 'forest', 0.5, 0))::INT AS prediction
+    FROM histories, timed own JOIN sides USING (window_id), timed other
+    WHERE side = 'test' AND other.model_file = own.model_file AND other.pid = own.pid
+      AND own.t - other.t BETWEEN 0 AND history_seconds * 1e6
+    GROUP BY own.model_file, own.kind, history_seconds, own.window_id, label
+)
+SELECT *, coalesce((tn + tp) / nullif(tn + fp + fn + tp, 0), 0) AS accuracy, {_F1} AS f1
+FROM (
+    SELECT model_file, history_seconds, {CELLS}
+    FROM (FROM models, histories) LEFT JOIN smoothed USING (model_file, history_seconds) GROUP BY ALL
+)"""
+
+TUNED_THRESHOLDS = f"""{_SCORED},
+judged AS (SELECT model_file, side, label, prediction, round(score, 9) AS s FROM scored JOIN sides USING (window_id)),
+tried AS (
+    SELECT model_file, threshold, side, {CELLS}
+    FROM (
+        SELECT model_file, threshold, side, label, (s >= threshold)::INT AS prediction
+        FROM (SELECT DISTINCT model_file, s AS threshold FROM judged WHERE side = 'train')
+        JOIN judged USING (model_file)
+    ) GROUP BY ALL
+),
+chosen AS (
+    SELECT model_file, threshold, {_F1} AS train_f1 FROM tried WHERE side = 'train'
+    QUALIFY row_number() OVER (PARTITION BY model_file ORDER BY train_f1 DESC, threshold DESC) = 1
+),
+defaults AS (
+    SELECT model_file, {_F1} AS default_f1
+    FROM (SELECT model_file, {CELLS} FROM judged WHERE side = 'test' GROUP BY ALL)
+),
+areas AS (
+    SELECT model_file, avg((sign(a.s - b.s) + 1) / 2) AS roc_auc FROM judged a JOIN judged b USING (model_file, side)
+    WHERE side = 'test' AND a.label = 1 AND b.label = 0 GROUP BY ALL
+)
+SELECT model_file, threshold, train_f1, tn, fp, fn, tp, {_F1} AS test_f1, default_f1, roc_auc
+FROM chosen JOIN tried USING (model_file, threshold) JOIN defaults USING (model_file) LEFT JOIN areas USING (model_file)
+WHERE side = 'test'"""
+
+PAIRED_TESTS = f"""{_SCORED},
+judged AS (
+    SELECT model_file, window_id, prediction = label AS ok FROM scored JOIN sides USING (window_id) WHERE side = 'test'
+),
+paired AS (
+    SELECT a.model_file AS model_a, b.model_file AS model_b, a.ok AS a_ok, b.ok AS b_ok
+    FROM judged a JOIN judged b USING (window_id)
+),
+tables AS (
+    SELECT model_a, model_b, count(*) FILTER (a_ok AND b_ok) AS both_right,
+           count(*) FILTER (a_ok AND NOT b_ok) AS only_a_right, count(*) FILTER (b_ok AND NOT a_ok) AS only_b_right,
+           count(*) FILTER (NOT a_ok AND NOT b_ok) AS both_wrong, only_a_right + only_b_right AS m
+    FROM (SELECT a.model_file AS model_a, b.model_file AS model_b FROM models a, models b)
+    LEFT JOIN paired USING (model_a, model_b) WHERE model_a < model_b GROUP BY model_a, model_b
+)
+SELECT * EXCLUDE (m), least(1, 2 * list_sum(list_transform(range(least(only_a_right, only_b_right) + 1),
+       lambda k: exp(lgamma(m + 1) - lgamma(k + 1) - lgamma(m - k + 1) - m * ln(2))))) AS p_value
+FROM tables"""

@@ -6,12 +6,15 @@ Each saves its model and report in a fresh folder; ``swaymeter.jobs.training`` t
 from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.jobs import comparison
+from swaymeter.jobs.ablation import ablate
+from swaymeter.jobs.retraining import retrain
 from swaymeter.jobs.training import train
 from swaymeter.learning import families
 from swaymeter.learning.data import TrainingData
 from swaymeter.operators.metrics import CELLS, METRICS
-from swaymeter.plans.inputs import feature_table
+from swaymeter.plans.inputs import feature_table, raw_tables
 from swaymeter.sources.scratch import new_folder
+from swaymeter.sources.tables import read_table
 
 
 def _tuned(spark: SparkSession, data_dir: str, family: families.Family) -> DataFrame:
@@ -80,3 +83,19 @@ def trained_model_leaderboard(spark: SparkSession, data_dir: str, model_dir: str
     comparison.fill_model_folder(data, model_dir)
     ranking = comparison.rank_models(data, model_dir)
     return ranking.select("model", "rank_no", "n_test", "n_positive", "tp", "fp", *METRICS)
+
+
+def explain_trained_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The features that the tuned nearest-neighbour model and network rely on, measured over all windows."""
+    return comparison.explain_by_permutation(feature_table(spark, data_dir), model_dir or new_folder(spark))
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forest's test predictions from all features, from each kind of them and from each axis alone."""
+    return ablate(feature_table(spark, data_dir), new_folder(spark))
+
+
+def retrain_with_new_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest fitted to the old windows and the new study, against the saved one on new people it has not seen."""
+    models = read_table(spark, data_dir, "saved_models")
+    return retrain(raw_tables(spark, data_dir), feature_table(spark, data_dir), models, new_folder(spark))

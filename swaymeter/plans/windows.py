@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.jobs import preparation
 from swaymeter.operators import features, labelling, profiling, windows
+from swaymeter.operators.distributions import feature_drift
+from swaymeter.operators.feature_table import usable_windows, with_feature_array
+from swaymeter.operators.splits import holdout
 from swaymeter.plans import inputs
-from swaymeter.sources.scratch import materialize, new_folder
-from swaymeter.study import MIN_WINDOW_SAMPLES, WINDOW_SECONDS
+from swaymeter.sources.scratch import new_folder
+from swaymeter.study import FEATURES, MIN_WINDOW_SAMPLES, WINDOW_SECONDS
 
 SWEPT_SECONDS = (5, 10, 30, 60)
 SWEPT_LIMITS = (0.02, 0.05, 0.08, 0.1, 0.15)
@@ -20,7 +23,8 @@ def extract_window_features(spark: SparkSession, data_dir: str, seconds: float =
 
 def window_features_missing_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that also use samples with a missing axis, each axis over the values it has."""
-    return features.extract_features(materialize(inputs.samples(spark, data_dir, keep_partial=True)))
+    valid, grid = inputs.valid_with_grid(spark, data_dir, keep_partial=True)
+    return features.extract_features(valid, grid=grid)
 
 
 def rolling_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,9 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How that balance would shift under other alcohol limits."""
     return labelling.limit_sweep(inputs.windowed(spark, data_dir), SWEPT_LIMITS)
+
+
+def study_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features by how far this study's windows have drifted from those that the models were trained on."""
+    old = holdout(usable_windows(inputs.feature_table(spark, data_dir), FEATURES)).where("side = 'train'")
+    return feature_drift(old, with_feature_array(inputs.study_features(spark, data_dir), FEATURES), FEATURES)

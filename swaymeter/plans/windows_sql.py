@@ -1,6 +1,7 @@
 """What the queries on windows return, stated independently in DuckDB SQL with a direct Fourier sum."""
 
 from swaymeter.plans.samples_sql import LABELLED, PARSED_SAMPLES
+from swaymeter.plans.training_sets_sql import NAMES, SIDES, VECTOR
 from swaymeter.study import AXES, STATISTICS
 
 
@@ -96,3 +97,23 @@ SELECT threshold, coalesce(sum(n), 0)::BIGINT AS n_samples, coalesce(sum(positiv
        count(*) FILTER (n >= 2) AS n_windows, count(*) FILTER (n >= 2 AND positive > n / 2) AS n_positive_windows,
        count(*) FILTER (positive BETWEEN 1 AND n - 1) AS n_mixed_windows
 FROM limits LEFT JOIN windows USING (threshold) GROUP BY threshold"""
+
+FEATURE_DRIFT = f"""
+WITH {SIDES}, {NAMES},
+vectors AS (
+    SELECT false AS is_new, v FROM sides WHERE side = 'train' UNION ALL SELECT true, {VECTOR} FROM ({WINDOW_FEATURES})
+),
+shares AS (
+    SELECT feature, is_new, v[f] AS value,
+           count(*) FILTER (is_new) OVER below / nullif(count(*) FILTER (is_new) OVER whole, 0) AS new_share,
+           count(*) FILTER (NOT is_new) OVER below / nullif(count(*) FILTER (NOT is_new) OVER whole, 0) AS old_share
+    FROM names LEFT JOIN vectors ON true
+    WINDOW whole AS (PARTITION BY f), below AS (PARTITION BY f ORDER BY round(v[f], 9))
+),
+drift AS (
+    SELECT feature, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new,
+           avg(value) FILTER (NOT is_new) AS mean_old, avg(value) FILTER (is_new) AS mean_new,
+           max(abs(new_share - old_share)) AS distance
+    FROM shares GROUP BY feature
+)
+SELECT *, row_number() OVER (ORDER BY round(distance, 12) DESC, feature)::INT AS rank_no FROM drift"""

@@ -3,9 +3,12 @@
 import re
 from datetime import UTC, datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from swaymeter.operators.features import extract_features
 from swaymeter.operators.labelling import label_samples
-from swaymeter.plans import inputs, logs, saved_models, training_sets
+from swaymeter.plans import inputs, logs, samples, saved_models, training_sets, windows
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import CLEAN_READINGS, small_table
 
@@ -37,9 +40,9 @@ def test_the_join_of_a_stuck_clock_is_split_over_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    samples = spark.range(0, 40_000, 1, 8).selectExpr("'P' AS pid", "timestamp_seconds(5) AS sample_time", "id AS x")
+    stuck = spark.range(0, 40_000, 1, 8).selectExpr("'P' AS pid", "timestamp_seconds(5) AS sample_time", "id AS x")
     readings = small_table(spark, [("P", datetime.fromtimestamp(1, UTC), 0.1, 1)], CLEAN_READINGS)
-    labelled = label_samples(materialize(samples), readings)
+    labelled = label_samples(materialize(stuck), readings)
     assert labelled.toArrow()["label"].to_pylist() == [1] * 40_000
     assert "skew=true" in plan_of(labelled)
 
@@ -53,3 +56,30 @@ def test_judging_predictions_reads_no_features_and_filters_at_the_scan(spark, st
     plan = plan_of(logs.confusion_matrices(spark, study_tables))
     assert "ReadSchema: struct<window_id:bigint,label:int>" in plan
     assert "In(label, [0,1])" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        samples.participant_spans,
+        samples.recording_sessions,
+        windows.window_features_missing_axes,
+        saved_models.score_raw_samples,
+    ],
+)
+def test_no_step_shuffles_samples_by_person_alone_under_default_settings(
+    spark, study_tables, setting, monkeypatch, query
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    written, begin_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(
+        DataFrameWriter, "__init__", lambda writer, rows: written.append(rows) or begin_writing(writer, rows)
+    )
+    result = query(spark, study_tables)
+    explained = "".join(
+        spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted") for rows in [*written, result]
+    )
+    by_person = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(pid#\d+, \d+\)", explained)
+    assert by_person
+    assert not [columns for columns in by_person if re.search("sample_time|number", columns)]
