@@ -6,7 +6,7 @@ between their scores is penalised.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaymeter.functions.arrays import to_lists
-from swaymeter.llm.batches import Runs, positions_in, run_sums, slice_bounds, term_hashes
+from swaymeter.llm.batches import Runs, positions_in, slice_bounds, term_hashes, text_slices
 from swaymeter.llm.joins import SideTable
 from swaymeter.sources.scratch import materialize
 
@@ -39,6 +39,7 @@ IDENTITY_TERMS = (
 # Stems let the forms of one word share their evidence.
 STEM_BYTES = (4, 6, 8)
 ROWS_PER_TASK = 100_000
+_COUNTS = pa.schema(dict.fromkeys(["term", "n", "toxic"], pa.int64()))
 
 
 def features(texts: pa.Array) -> Runs:
@@ -104,7 +105,7 @@ class ToxicityTrainer:
         label only, or there are none, the model gives every text their smoothed share of toxic ones.
         """
         examples = labelled.where(F.col(label).isin(0, 1)).select("text", F.col(label).cast("double").alias("label"))
-        examples = materialize(examples.select("label", _hashed("text"), self._naming_sentences("text")))
+        examples = materialize(examples)
         n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_all):
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), log((n_toxic + 1) / (n_all - n_toxic + 9)))
@@ -152,19 +153,17 @@ class ToxicityTrainer:
     def _pattern(self) -> str:
         return rf"(?U)\b(?:{'|'.join(re.escape(term) for kind in self.identity_terms for term in kind)})\b"
 
-    def _naming_sentences(self, text: str) -> Column:
-        """The sentences of a text, in lower case, that may name a group."""
+    def _naming_sentences(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """A function that finds the sentences, in lower case, that may name a group."""
         anywhere = "|".join(re.escape(term) for kind in self.identity_terms for term in kind)
 
-        @F.arrow_udf("array<string>")
-        def sentences(texts: pa.Array) -> pa.Array:
-            named = pc.match_substring_regex(texts, anywhere, ignore_case=True).fill_null(False)
-            split = pc.split_pattern_regex(pc.utf8_lower(pc.if_else(named, texts, "")), r"[.!?]\s|\n")
-            wanted = pc.match_substring_regex(split.flatten(), anywhere).to_numpy(zero_copy_only=False)
-            counts = run_sums(wanted, split.value_lengths().to_numpy())
-            return to_lists(split.flatten().filter(wanted).cast(pa.string()), counts)
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                texts = batch["text"].filter(pc.match_substring_regex(batch["text"], anywhere, ignore_case=True))
+                sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?]\s|\n").flatten()
+                yield pa.record_batch({"sentence": sentences.filter(pc.match_substring_regex(sentences, anywhere))})
 
-        return sentences(text).alias("sentences")
+        return find
 
     def _vocabulary(self, examples: DataFrame, n_all: int, n_toxic: int) -> np.ndarray:
         """The identity terms, and the terms whose share of toxic texts is least likely to be chance (by a G-test)."""
@@ -175,9 +174,9 @@ class ToxicityTrainer:
         share = n_toxic / n_all
         evidence = surprise(F.col("toxic"), share) + surprise(F.col("n") - F.col("toxic"), 1 - share)
         telling = (
-            examples.select("label", F.explode("terms").alias("term"))
+            examples.mapInArrow(_count_terms, "term bigint, n bigint, toxic bigint")
             .groupBy("term")
-            .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+            .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
             # The more examples, the more terms there are that look telling by chance, so the bar rises with them.
             .where(evidence > 0.75 * log(n_all))
             .orderBy(evidence.desc(), "term")
@@ -192,8 +191,8 @@ class ToxicityTrainer:
         For a gap ``d`` between their log odds the two losses add up to ``2 * log(2 * cosh(d / 2))``. That is
         least for no gap, and grows like ``abs(d)``, so an ordinary logistic regression applies the penalty.
         """
-        sentences = examples.select(F.explode("sentences").alias("sentence")).where(F.lit(self.pairing > 0))
-        before, after = _numbered(_hashed("sentence"), terms), _numbered(_hashed("counterfactual"), terms)
+        sentences = examples.where(F.lit(self.pairing > 0)).mapInArrow(self._naming_sentences(), "sentence string")
+        before, after = _numbered("sentence", terms), _numbered("counterfactual", terms)
         pairs = self.counterfactuals(sentences).select(before.alias("before"), after.alias("after"), "share")
         return pairs.select(
             F.explode(F.lit([0.0, 1.0])).alias("label"),
@@ -203,25 +202,29 @@ class ToxicityTrainer:
         )
 
 
-def _hashed(text: str) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        found = (features(texts[rows]) for rows in slice_bounds(texts))
-        return pa.concat_arrays([to_lists(terms.values.view(np.int64), terms.lengths) for terms in found])
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of some examples have each feature, and how many of those are toxic."""
+    for batch in text_slices(batches, 1 << 21):
+        found = features(batch["text"])
+        table = pa.table({"term": found.values.view(np.int64), "toxic": np.repeat(batch["label"], found.lengths) == 1})
+        counts = table.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
+        yield from counts.rename_columns(_COUNTS.names).cast(_COUNTS).to_batches()
 
-    return hashed(text).alias("terms")
 
+def _numbered(text: str, terms: np.ndarray) -> Column:
+    """The places in ``terms`` of those features of a text that are in it."""
 
-def _numbered(hashes: Column, terms: np.ndarray) -> Column:
-    """The places in ``terms`` of those hashes that are in it."""
+    def of_slice(texts: pa.Array) -> pa.Array:
+        found = features(texts)
+        places = positions_in(terms, found.values)
+        known = Runs(places.astype(np.int32), found.lengths).where(places >= 0)
+        return to_lists(known.values, known.lengths)
 
     @F.arrow_udf("array<int>")
-    def numbered(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.flatten(), pa.array(terms.view(np.int64))).fill_null(-1).to_numpy()
-        known = Runs(places, lists.value_lengths().to_numpy()).where(places >= 0)
-        return to_lists(known.values, known.lengths)
+    def numbered(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_slice(texts[rows]) for rows in slice_bounds(texts)])
 
-    return numbered(hashes)
+    return numbered(text)
 
 
 def _example_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -229,7 +232,7 @@ def _example_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
 
     MLlib ignores a constant feature, so each example is followed by a row without any, whose loss is fixed.
     """
-    present = F.explode(F.array(F.array_append(_numbered(F.col("terms"), terms), len(terms)), F.array()))
+    present = F.explode(F.array(F.array_append(_numbered("text", terms), len(terms)), F.array()))
     return examples.select("label", present.alias("added"), F.array().alias("taken"), F.lit(1.0).alias("weight"))
 
 
