@@ -10,6 +10,7 @@ from swaymeter.llm.line_dedup import remove_boilerplate
 from swaymeter.llm.near_dedup import NearDuplicates
 from swaymeter.llm.quality import filter_by_quality
 from swaymeter.llm.queries import TRAINING_MIX, pack_for_training
+from swaymeter.llm.text import has_word
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import read_table
 
@@ -20,10 +21,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are common within a source, and bring ``n_chars`` up to date."""
+    """Drop the lines that are common within a source, and any document that had no others. Update ``n_chars``."""
     cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("original")))
     row = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    was_emptied = (F.col("n_dropped_lines") > 0) & ~has_word("text")
+    return cleaned.where(~was_emptied).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
