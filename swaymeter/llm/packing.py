@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -134,6 +134,11 @@ def pack(docs: DataFrame, encoder: Encoder, packer: Packer = Packer()) -> DataFr
     return reduce(DataFrame.unionByName, finished, windows).drop("is_leftover")
 
 
+def padded(ids: Column | str, dtype: np.dtype, length: int = Packer.length, pad_id: int = 0) -> Column:
+    """A sequence's ids, filled up to ``length`` as a trainer takes them. They are stored without the padding."""
+    return F.rpad(ids, length * dtype.itemsize, F.lit(np.array([pad_id], dtype).tobytes()))
+
+
 def explode_pieces(sequences: DataFrame, dtype: np.dtype) -> DataFrame:
     """One row per piece, with its ``sequence_id`` and the ``ids`` that lie in its part of the sequence."""
 

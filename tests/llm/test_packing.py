@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from swaymeter.llm import queries, tokens
-from swaymeter.llm.packing import Packer, Piece, explode_pieces, pack
+from swaymeter.llm.packing import Packer, Piece, explode_pieces, pack, padded
 from swaymeter.sources.tables import read_table
 from tests.llm.corpus import documents, odd_documents, odd_rows, passage, records
 
@@ -77,6 +77,8 @@ def test_leftovers_of_many_tasks_are_merged_in_rounds(spark, encoder, plain_ids)
     found, lengths = unpacked(records(explode_pieces(sequences, encoder.dtype)), 128)
     assert found == Counter((n, tuple(plain_ids(text))) for n, text in enumerate(texts))
     assert lengths[1] >= 0.95 * 128
+    for row in records(sequences.withColumn("full", padded("ids", encoder.dtype, 128, pad_id=9)), "sequence_id"):
+        assert row["full"] == row["ids"] + b"\x09\x00" * (128 - row["n_tokens"])
 
 
 def test_odd_rows_are_all_packed_and_an_empty_table_gives_nothing(spark, encoder, plain_ids):

@@ -16,12 +16,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     clean = {100 + n: passage(100, 100 + n) for n in range(40)}
     rows = [(doc_id, f"{text}\nAll rights reserved", "ab"[doc_id % 2]) for doc_id, text in clean.items()]
     rows += [(200, f"{clean[100]} and more", "b"), (201, "buy now " * 50, "a"), *odd_rows()[:8]]
+    rows += [(300 + n, passage(60, 300), "a") for n in range(5)]
     docs, results = corpus(spark, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == corpus(spark, []).dtypes
         docs = materialize(stage(spark, docs, ""))
         results[name] = records(docs)
-    assert [row["doc_id"] for row in results["quality_rules"]] == [*clean, 200]
+    assert [row["doc_id"] for row in results["quality_rules"]] == [*clean, 200, *range(300, 305)]
     assert [
         (row["text"], row["n_chars"]) for row in results["line_dedup"][:40]
     ] == [(t, len(t)) for t in clean.values()]
