@@ -8,10 +8,12 @@ from swaymeter.learning.data import split_windows
 from swaymeter.learning.saved import load_scorers
 from swaymeter.operators import neighbours
 from swaymeter.operators.neighbours import NeighbourIndex, votes
+from swaymeter.operators.scaling import Standardizer
 from swaymeter.plans import neighbours as queries
 from swaymeter.plans import neighbours_sql
 from swaymeter.plans.inputs import feature_table
 from swaymeter.plans.saved_models import network_permutation_importance
+from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import read_table, small_table
 from swaymeter.study import FEATURES
 from tests.support import arrays_of, permutation_importances, rows_of, run_sql
@@ -108,3 +110,10 @@ def test_network_permutation_importance_equals_brute_force(spark, odd_tables):
     expected = permutation_importances(lambda features: network(features) > 0, *windows, repeats=10)
     found = {row[:2]: row[2] for row in rows_of(network_permutation_importance(spark, odd_tables))}
     assert found == pytest.approx({("net.pkl", name): loss for name, loss in zip(FEATURES, expected)}, abs=1e-12)
+
+
+def test_the_exact_join_compares_about_a_third_of_all_pairs(spark, data_root):
+    windows = materialize(split_windows(feature_table(spark, str(data_root / "sf0.1"))))
+    scaled = Standardizer().fit(windows.where("side = 'train'")).transform(windows)
+    index = NeighbourIndex.build(scaled.where("side = 'train'"), k=5)
+    assert index.compared_share(scaled.where("side = 'test'")) <= 0.35
