@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaymeter.llm.joins import SideTable
-from swaymeter.llm.text import WHITE_SPACE, lines
+from swaymeter.llm.text import WHITE_SPACE, lines, once
 
 
 def host_of(url: Column | str) -> Column:
@@ -46,21 +46,19 @@ def remove_boilerplate(
         .groupBy("page")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    shortened = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(once(lines("row.text"), _without_dropped))
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(shortened))
-        .withField("n_lines", F.size("lines").cast("bigint"))
+        .withField("text", shortened)
+        .withField("n_lines", F.size(lines("row.text")).cast("bigint"))
         .withField("n_dropped_lines", F.zeroifnull(F.array_size("dropped")).cast("bigint"))
     )
-    return (
-        pages.select("row", "page")
-        .join(dropped, "page", "left")
-        .withColumn("lines", lines("row.text"))
-        .select(cleaned.alias("row"))
-        .select("row.*")
-    )
+    return pages.select("row", "page").join(dropped, "page", "left").select(cleaned.alias("row")).select("row.*")
+
+
+def _without_dropped(all_lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
+    return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

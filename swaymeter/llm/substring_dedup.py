@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from swaymeter.llm.batches import TextBytes, constants, text_slices
 from swaymeter.llm.joins import SideTable
+from swaymeter.llm.text import once
 from swaymeter.sources.scratch import materialize
 
 # A byte is shifted out of the hash after as many steps as the hash has bits.
@@ -111,30 +112,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, chunker: Chun
 
     key = F.col("doc_id").cast("bigint"), F.hash("text").alias("version")
     chunks = materialize(docs.where(F.isnotnull("doc_id")).select(*key, "text").mapInArrow(chunk, _CHUNK))
+    later = F.filter("shared", lambda chunk: chunk.is_later)
     runs = (
         _with_first_holder(chunks)
         .withColumn("is_later", F.col("seen_in_text") | (F.col("doc_id") > F.col("first_doc_id")))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_list(F.struct("start", "n_bytes", "n_words", "is_later"))).alias("shared"))
-        .withColumn("later", F.filter("shared", lambda chunk: chunk.is_later))
-        .transform(_merged_into_runs, "shared", min_words)
-        .transform(_merged_into_runs, "later", min_words)
+        .withColumns({"shared": _long_runs(F.col("shared"), min_words), "later": _long_runs(later, min_words)})
     )
-    removed = F.coalesce("later", F.array())
+    removed, text = F.coalesce("later", F.array()), F.col("row.text")
+    shortened = once(text.cast("binary"), lambda data: _without(data, removed))
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.size(removed) > 0, _without(F.col("bytes"), removed)).otherwise(F.col("row.text")))
+        .withField("text", F.when(F.size(removed) > 0, shortened).otherwise(text))
         .withField("n_shared_words", _words_in(F.col("shared")))
         .withField("n_removed_words", _words_in(removed))
         .withField("removed_spans", F.transform(removed, lambda run: run.dropFields("n_words")))
     )
-    return (
-        docs.select(F.struct("*").alias("row"), *key)
-        .join(runs, ["doc_id", "version"], "left")
-        .withColumn("bytes", F.col("row.text").cast("binary"))
-        .select(cleaned.alias("row"))
-        .select("row.*")
-    )
+    rows = docs.select(F.struct("*").alias("row"), *key).join(runs, ["doc_id", "version"], "left")
+    return rows.select(cleaned.alias("row")).select("row.*")
 
 
 def _with_first_holder(chunks: DataFrame, common_from: int = 256) -> DataFrame:
@@ -147,21 +143,22 @@ def _with_first_holder(chunks: DataFrame, common_from: int = 256) -> DataFrame:
     return common.attach(chunks, ["digest"], salt=salt).unionByName(rare)
 
 
-def _merged_into_runs(rows: DataFrame, name: str, min_words: int) -> DataFrame:
-    """Replace a sorted array of chunks by its runs of adjacent chunks that have ``min_words`` or more."""
-    chunks, firsts = F.col(name), F.col("firsts")
+def _long_runs(sorted_chunks: Column, min_words: int) -> Column:
+    """The runs of adjacent chunks that have ``min_words`` or more."""
+    return F.filter(once(sorted_chunks, _runs), lambda run: run.n_words >= min_words)
+
 
+def _runs(chunks: Column) -> Column:
     def end(n: Column) -> Column:
         return F.get(chunks, n).start + F.get(chunks, n).n_bytes
 
-    def run(first: Column, n: Column) -> Column:
-        last = F.coalesce(F.get(firsts, n + 1), F.size(chunks)) - 1
-        n_words = F.aggregate(F.sequence(first, last), F.lit(0), lambda total, k: total + chunks[k].n_words)
+    def run(first: Column, following: Column) -> Column:
+        last = F.coalesce(following, F.size(chunks)) - 1
+        n_words = F.aggregate(F.sequence(first, last), F.lit(0), lambda total, n: total + chunks[n].n_words)
         return F.struct(chunks[first].start.alias("start"), end(last).alias("end"), n_words.alias("n_words"))
 
-    opens_a_run = F.transform(chunks, lambda chunk, n: F.when(~chunk.start.eqNullSafe(end(n - 1)), n))
-    long_runs = F.filter(F.transform(firsts, run), lambda run: run.n_words >= min_words)
-    return rows.withColumn("firsts", F.array_compact(opens_a_run)).withColumn(name, long_runs).drop("firsts")
+    openers = F.array_compact(F.transform(chunks, lambda chunk, n: F.when(~chunk.start.eqNullSafe(end(n - 1)), n)))
+    return once(openers, lambda firsts: F.transform(firsts, lambda first, n: run(first, F.get(firsts, n + 1))))
 
 
 def _words_in(runs: Column) -> Column:

@@ -1,5 +1,7 @@
 """Words and lines of a text, as column expressions. A null text has none."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row.
+
+    A step of its own does not ensure that: under a later filter the optimizer copies it into every loop that uses it.
+    """
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -53,4 +53,4 @@ def column(table: DataFrame, name: str) -> list:
 
 
 def plan_of(table: DataFrame) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")

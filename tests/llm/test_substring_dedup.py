@@ -70,3 +70,10 @@ def test_odd_rows_pass_through_and_an_empty_table_stays_empty(spark):
     docs = odd_documents(spark)
     assert_same(remove_repeated_passages(docs).drop("n_shared_words", "n_removed_words", "removed_spans"), docs)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_very_long_text_with_many_repeats_is_cleaned_in_linear_time_also_under_a_later_filter(spark):
+    parts = [passage(70, n) for n in range(3000)]
+    docs = documents(spark, [" ".join(parts), " ".join(f"{part} gap{n}" for n, part in enumerate(parts))])
+    (row,) = records(remove_repeated_passages(docs).where("n_removed_words > 0 AND text != ''"))
+    assert len(row["removed_spans"]) == row["text"].count("gap") == len(parts)
