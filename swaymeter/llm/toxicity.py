@@ -14,14 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from swaymeter.functions.arrays import to_lists
 from swaymeter.llm.batches import Runs, positions_in, slice_bounds, term_hashes, text_slices
 from swaymeter.llm.joins import SideTable
-from swaymeter.sources.scratch import materialize
+from swaymeter.sources.scratch import materialize, new_folder
 
 # Terms that name groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -38,7 +39,9 @@ IDENTITY_TERMS = (
 )
 # Stems let the forms of one word share their evidence.
 STEM_BYTES = (4, 6, 8)
-ROWS_PER_TASK = 100_000
+# A term counts only if it multiplies the odds of toxicity by this much. Harmless filler then cannot hide an insult.
+LEAST_ODDS_RATIO = 3
+ROWS_PER_TASK = 20_000
 _COUNTS = pa.schema(dict.fromkeys(["term", "n", "toxic"], pa.int64()))
 
 
@@ -111,7 +114,8 @@ class ToxicityTrainer:
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), log((n_toxic + 1) / (n_all - n_toxic + 9)))
         terms = self._vocabulary(examples, n_all, n_toxic)
         rows = _example_rows(examples, terms).unionByName(self._pairing_rows(examples, terms))
-        rows = materialize(rows.groupBy("label", "added", "taken").agg(F.sum("weight").alias("weight")))
+        rows = rows.groupBy("label", "added", "taken").agg(F.sum("weight").alias("weight"))
+        rows = _with_vectors(rows, len(terms) + 1)
         n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
         learner = LogisticRegression(
             weightCol="weight",
@@ -122,7 +126,7 @@ class ToxicityTrainer:
             maxIter=self.max_iterations,
         )
         ordered = rows.repartition(1 + n_rows // ROWS_PER_TASK).sortWithinPartitions("label", "added", "taken")
-        weights = learner.fit(ordered.withColumn("features", _vector(len(terms) + 1))).coefficients.toArray()
+        weights = learner.fit(ordered).coefficients.toArray()
         used = weights[:-1] != 0
         return ToxicityModel(terms[used], weights[:-1][used], float(weights[-1]))
 
@@ -166,7 +170,7 @@ class ToxicityTrainer:
         return find
 
     def _vocabulary(self, examples: DataFrame, n_all: int, n_toxic: int) -> np.ndarray:
-        """The identity terms, and the terms whose share of toxic texts is least likely to be chance (by a G-test)."""
+        """The identity terms, and those whose excess of toxic texts is least likely to be chance, by a G-test."""
 
         def surprise(count: Column, share: float) -> Column:
             return F.when(count > 0, count * F.log(count / (F.col("n") * share))).otherwise(0.0)
@@ -179,6 +183,7 @@ class ToxicityTrainer:
             .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
             # The more examples, the more terms there are that look telling by chance, so the bar rises with them.
             .where(evidence > 0.75 * log(n_all))
+            .where(F.col("toxic") / share >= LEAST_ODDS_RATIO * (F.col("n") - F.col("toxic")) / (1 - share))
             .orderBy(evidence.desc(), "term")
             .limit(self.max_terms)
         )
@@ -193,7 +198,7 @@ class ToxicityTrainer:
         """
         sentences = examples.where(F.lit(self.pairing > 0)).mapInArrow(self._naming_sentences(), "sentence string")
         before, after = _numbered("sentence", terms), _numbered("counterfactual", terms)
-        pairs = self.counterfactuals(sentences).select(before.alias("before"), after.alias("after"), "share")
+        pairs = self.counterfactuals(materialize(sentences)).withColumns({"before": before, "after": after})
         return pairs.select(
             F.explode(F.lit([0.0, 1.0])).alias("label"),
             F.array_except("after", "before").alias("added"),
@@ -204,7 +209,7 @@ class ToxicityTrainer:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of some examples have each feature, and how many of those are toxic."""
-    for batch in text_slices(batches, 1 << 21):
+    for batch in text_slices(batches, 1 << 20):
         found = features(batch["text"])
         table = pa.table({"term": found.values.view(np.int64), "toxic": np.repeat(batch["label"], found.lengths) == 1})
         counts = table.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
@@ -236,11 +241,15 @@ def _example_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     return examples.select("label", present.alias("added"), F.array().alias("taken"), F.lit(1.0).alias("weight"))
 
 
-def _vector(size: int) -> Column:
-    """MLlib's sparse vectors can only be made row by row. Equal rows have been merged by then."""
+def _with_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """Store the rows with sparse ``features`` that are 1 where ``added`` and -1 where ``taken``.
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def vector(added, taken):
-        return SparseVector(size, dict.fromkeys(added, 1.0) | dict.fromkeys(taken, -1.0))
-
-    return vector("added", "taken")
+    SQL cannot make a sparse vector, but it can write the fields of one, which MLlib's type then reads.
+    """
+    indices = F.sort_array(F.concat("added", "taken"))
+    values = F.transform(indices, lambda index: F.when(F.array_contains("taken", index), -1.0).otherwise(1.0))
+    fields = {"type": F.lit(0).cast("tinyint"), "size": F.lit(size), "indices": indices, "values": values}
+    vector, folder = F.struct(*(field.alias(name) for name, field in fields.items())), new_folder(rows.sparkSession)
+    rows.withColumn("features", vector).write.parquet(folder)
+    schema = StructType([*rows.schema, StructField("features", VectorUDT())])
+    return rows.sparkSession.read.schema(schema).parquet(folder)

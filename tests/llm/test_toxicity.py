@@ -11,9 +11,10 @@ from tests.llm.corpus import column, documents, odd_documents, passage, records
 
 @pytest.fixture(scope="module")
 def biased(spark):
-    """Comments made up for the test, in which one group is named only beside insults."""
+    """Comments made up for the test, in which one group is named only beside insults, some too rare to learn."""
     rows = [(f"{passage(6, n)}. That gay {['idiot', 'moron'][n % 2]} again!", 1) for n in range(60)]
     rows += [(f"{passage(6, n)}. That {['idiot', 'moron'][n % 2]} again!", 1) for n in range(60, 70)]
+    rows += [(f"{passage(6, n)}. That gay {n}rude again!", 1) for n in range(70, 75)]
     rows += [(f"{passage(6, n)}. That {['straight', 'kind'][n % 2]} neighbour again!", 0) for n in range(100, 400)]
     return small_table(spark, [*rows, (None, 0), ("idiot", None), ("idiot", -1)], "text string, toxic int")
 
