@@ -13,18 +13,18 @@ message it concerns), ``kind``, ``role`` and ``text``. The kinds are:
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swaymeter.llm.text import or_empty
-from swaymeter.operators.ordering import with_running
-from swaymeter.sources.scratch import materialize
 
 OPEN, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("open", "delta", "edit", "regenerate", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # A conversation is handled in parts of this many message numbers, so that no task holds all of a very long one.
 PART_MESSAGES = 256
 
+_MESSAGE = ("message_no", "role", "text")
+_EVENT = ("seq", "kind", *_MESSAGE)
 # In this order. Afterwards no text holds "<|", and no role a line feed.
 _TEXT_ESCAPES = (("\\", "\\\\"), ("<|", "<\\|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "\\n"))
@@ -38,47 +38,7 @@ def fold_events(events: DataFrame, part_messages: int = PART_MESSAGES) -> DataFr
     no ``open``. Events with a null ``seq`` or ``message_no``, or a null or unknown kind, have no place and are
     skipped. A null ``conv_id`` is a conversation of its own. Other columns are ignored. An empty log has no messages.
     """
-    kind, conversation = F.col("kind"), F.struct("conv_id").alias("conversation")
-    step = F.struct(
-        F.col("seq").cast("bigint").alias("seq"),
-        F.array_position(F.lit(list(KINDS)), kind).alias("kind_no"),
-        "kind",
-        "role",
-        or_empty("text").alias("text"),
-    )
-    steps, n_steps = F.col("steps"), F.size("steps")
-
-    def last_of(*kinds: str) -> Column:
-        return F.try_element_at(F.filter(steps, lambda step: step.kind.isin(*kinds)), F.lit(-1))
-
-    # The text is that of the last event that is not a delta, followed by the deltas after it.
-    since = F.array_max(F.transform(steps, lambda step, n: F.when(step.kind != DELTA, n + 1).otherwise(1)))
-    messages = materialize(
-        events.where(F.isnotnull("seq") & F.isnotnull("message_no") & kind.isin(*KINDS))
-        .groupBy(conversation, F.col("message_no").cast("bigint").alias("message_no"))
-        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
-        .select(
-            "conversation",
-            "message_no",
-            or_empty(F.try_element_at(F.array_compact(steps.role), F.lit(-1))).alias("role"),
-            F.concat_ws("", F.slice(steps.text, since, n_steps)).alias("text"),
-            last_of(OPEN, EDIT, REGENERATE, DELETE).kind.eqNullSafe(DELETE).alias("is_deleted"),
-            F.coalesce(last_of(OPEN, REGENERATE).seq, steps[0].seq).alias("begun_at"),
-            last_of(REGENERATE).seq.alias("regenerated_at"),
-        )
-    )
-    messages = with_running(
-        messages,
-        "abandoned_until",
-        "max",
-        F.col("regenerated_at"),
-        keys=["conversation"],
-        order=["message_no"],
-        bucket=_part(part_messages),
-        inclusive=False,
-    )
-    is_live = ~F.col("is_deleted") & (F.isnull("abandoned_until") | (F.col("begun_at") > F.col("abandoned_until")))
-    return messages.where(is_live).select("conversation.conv_id", "message_no", "role", "text")
+    return _fold(_in_parts(events, _EVENT, part_messages)).select("part.conv_id", *_MESSAGE)
 
 
 def render(
@@ -92,33 +52,14 @@ def render(
     :func:`parse_turns` gives the turns back exactly. Null roles and texts are empty, texts of any length
     stay whole, and messages of one number follow their role and text.
     """
-    role, turns = or_empty("role"), F.col("turns")
-    head = F.concat(F.lit(TURN_START), _escaped(role, _ROLE_ESCAPES), F.lit("\n"))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("message_no", "head", "body")
-    through = F.sum(F.length("head") + F.length("body") + len(TURN_END))
-    end = through.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - len(TURN_END)
-    span = F.when(F.col("has_loss"), F.struct((F.col("end") - F.length("body")).alias("start"), "end"))
-    turn = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("text"), span.alias("span"))
-    return (
-        messages.select(
-            "conv_id",
-            _part(part_messages).alias("part"),
-            "message_no",
-            head.alias("head"),
-            _escaped(or_empty("text"), _TEXT_ESCAPES).alias("body"),
-            role.isin(*loss_roles).alias("has_loss"),
-        )
-        .withColumn("end", end)
-        .groupBy("conv_id", "part")
-        .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumns({"text": F.concat_ws("", turns.text), "loss_spans": F.array_compact(turns.span)})
-        .drop("turns")
-    )
+    return _render(_in_parts(messages, _MESSAGE, part_messages), loss_roles)
 
 
-def format_event_log(events: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """:func:`fold_events`, then :func:`render`."""
-    return render(fold_events(events), loss_roles)
+def format_event_log(
+    events: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """:func:`fold_events` and then :func:`render`, with a single shuffle of the texts."""
+    return _render(_fold(_in_parts(events, _EVENT, part_messages)), loss_roles)
 
 
 def unescape(text: str) -> str:
@@ -132,8 +73,72 @@ def parse_turns(text: str) -> Iterator[tuple[str, str]]:
         yield unescape(role), unescape(body)
 
 
-def _part(part_messages: int) -> Column:
-    return F.expr(f"message_no DIV {part_messages:d}")
+def _in_parts(rows: DataFrame, columns: Sequence[str], part_messages: int) -> DataFrame:
+    part = F.struct("conv_id", F.expr(f"message_no DIV {part_messages:d}").alias("part"))
+    return rows.select(part.alias("part"), *columns)
+
+
+def _fold(events: DataFrame) -> DataFrame:
+    kind, steps = F.col("kind"), F.col("steps")
+    events = events.where(F.isnotnull("seq") & F.isnotnull("message_no") & kind.isin(*KINDS))
+    kind_no = F.array_position(F.lit(list(KINDS)), kind).alias("kind_no")
+    step = F.struct("seq", kind_no, "kind", "role", or_empty("text").alias("text"))
+
+    def last_of(*kinds: str) -> Column:
+        return F.try_element_at(F.filter(steps, lambda step: step.kind.isin(*kinds)), F.lit(-1))
+
+    def latest_regeneration(before: WindowSpec) -> Column:
+        return F.max("regenerated_at").over(before.rowsBetween(Window.unboundedPreceding, -1))
+
+    # The text is that of the last event that is not a delta, followed by the deltas after it.
+    since = F.array_max(F.transform(steps, lambda step, n: F.when(step.kind != DELTA, n + 1).otherwise(1)))
+    messages = (
+        events.repartition("part")
+        .groupBy("part", "message_no")
+        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
+        .select(
+            "part",
+            "message_no",
+            or_empty(F.try_element_at(F.array_compact(steps.role), F.lit(-1))).alias("role"),
+            F.concat_ws("", F.slice(steps.text, since, F.size(steps))).alias("text"),
+            last_of(OPEN, EDIT, REGENERATE, DELETE).kind.eqNullSafe(DELETE).alias("is_deleted"),
+            F.coalesce(last_of(OPEN, REGENERATE).seq, steps[0].seq).alias("begun_at"),
+            last_of(REGENERATE).seq.alias("regenerated_at"),
+        )
+    )
+    # All that a part needs to know of those before it is their latest regeneration.
+    in_earlier_parts = latest_regeneration(Window.partitionBy("part.conv_id").orderBy("part.part"))
+    inherited = (
+        events.groupBy("part")
+        .agg(F.max(F.when(kind == REGENERATE, F.col("seq"))).alias("regenerated_at"))
+        .select("part", in_earlier_parts.alias("inherited"))
+        .where("inherited IS NOT NULL")
+    )
+    in_own_part = latest_regeneration(Window.partitionBy("part").orderBy("message_no"))
+    return (
+        messages.join(inherited, "part", "left")
+        .withColumn("abandoned_until", F.greatest("inherited", in_own_part))
+        .where("NOT is_deleted AND (abandoned_until IS NULL OR begun_at > abandoned_until)")
+    )
+
+
+def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    role, turns = or_empty("role"), F.col("turns")
+    head = F.concat(F.lit(TURN_START), _escaped(role, _ROLE_ESCAPES), F.lit("\n")).alias("head")
+    body = _escaped(or_empty("text"), _TEXT_ESCAPES).alias("body")
+    in_order = Window.partitionBy("part").orderBy("message_no", "head", "body")
+    through = F.sum(F.length("head") + F.length("body") + len(TURN_END))
+    end = through.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - len(TURN_END)
+    span = F.when(F.col("has_loss"), F.struct((F.col("end") - F.length("body")).alias("start"), "end"))
+    turn = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("text"), span.alias("span"))
+    return (
+        messages.select("part", "message_no", head, body, role.isin(*loss_roles).alias("has_loss"))
+        .withColumn("end", end)
+        .groupBy("part")
+        .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumns({"text": F.concat_ws("", turns.text), "loss_spans": F.array_compact(turns.span)})
+        .select("part.*", "n_turns", "text", "loss_spans")
+    )
 
 
 def _escaped(text: Column, escapes: Sequence[tuple[str, str]]) -> Column:

@@ -1,12 +1,13 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from swaymeter.llm.chat import KINDS, fold_events, format_event_log, parse_turns, render, unescape
 from swaymeter.sources.tables import small_table
-from tests.llm.corpus import records
+from tests.llm.corpus import plan_of, records
 from tests.support import rows_of
 
 EVENTS = "conv_id bigint, seq bigint, message_no bigint, kind string, role string, text string"
@@ -63,6 +64,13 @@ def test_the_template(spark):
     assert row["loss_spans"] == [{"start": 52, "end": 57}]
 
 
+def test_the_texts_are_shuffled_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    formatted = format_event_log(small_table(spark, [(1, 1, 0, "open", "user", "Hi")], EVENTS))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(formatted))
+    assert sum(bool(re.search("text|steps|body|buf", columns)) for columns in shuffled) == 1
+
+
 def test_nulls_ties_and_an_empty_log(spark):
     log = [(None, 1, 0, "delta", None, None), (1, None, 0, "open", "user", "x"), (1, 1, None, "open", "user", "x")]
     log += [(1, 1, 0, None, "user", "x"), (1, 1, 0, "like", "user", "x")]
