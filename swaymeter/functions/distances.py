@@ -52,8 +52,13 @@ def _powers(differences: np.ndarray, p: int) -> np.ndarray:
     return magnitudes if p == 1 else np.multiply(magnitudes, magnitudes ** (p - 1), out=magnitudes)
 
 
-def _rough_sums(queries: np.ndarray, donated: np.ndarray, columns: np.ndarray, p: int) -> Iterator[np.ndarray]:
-    """Yield for each variant its summed powers to all points, whose squared lengths are the last column."""
+def _rough_sums(
+    queries: np.ndarray, donated: np.ndarray, columns: np.ndarray, p: int, bounds: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield each variant, the queries that may have a point within its ``bounds``, and their summed powers.
+
+    The last of the points' ``columns`` has their squared lengths.
+    """
     if p == 2:
         sums = np.column_stack([-2 * queries, np.ones(len(queries), queries.dtype)]) @ columns
         sums += np.square(queries).sum(axis=1)[:, None]
@@ -61,13 +66,15 @@ def _rough_sums(queries: np.ndarray, donated: np.ndarray, columns: np.ndarray, p
         sums = np.zeros((len(queries), columns.shape[1]), queries.dtype)
         for values, column in zip(queries.T, columns[:-1], strict=True):
             sums += _powers(values[:, None] - column, p)
-    yield sums
+    yield 0, np.arange(len(queries)), sums
     # A variant differs from its query in one feature, so only one term of each sum changes.
     for feature in range(queries.shape[1] if donated.size else 0):
         others = sums - _powers(queries[:, feature, None] - columns[feature], p)
-        for values in donated.T[feature :: queries.shape[1]]:
-            changed = _powers(values[:, None] - columns[feature], p)
-            yield np.add(changed, others, out=changed)
+        least = others.min(axis=1)
+        for variant in range(1 + feature, bounds.shape[1], queries.shape[1]):
+            if len(hopeful := np.flatnonzero(~(least > bounds[:, variant]))):
+                changed = _powers(donated[hopeful, variant - 1, None] - columns[feature], p)
+                yield variant, hopeful, np.add(changed, others[hopeful], out=changed)
 
 
 def _kth_bound(sums: np.ndarray, k: int) -> np.ndarray:
@@ -92,25 +99,27 @@ def nearest_points(
     largest = max(np.abs(values).max(initial=0) for values in (queries, donated, points))
     rough_type = np.float32 if largest < 1e30 ** (1 / max(p, 2)) else np.float64
     columns = np.vstack([points.T, np.square(points).sum(axis=1)]).astype(rough_type, order="C")
-    variants = [0, *sorted(range(1, n_variants), key=lambda variant: (variant - 1) % n_features)]
     lengths = np.linalg.norm(queries, p, axis=1) + np.abs(donated).max(axis=1, initial=0)
     error, tiny = 4 * (n_features + 2 * p) * np.finfo(rough_type).eps, np.finfo(rough_type).tiny
     step = max(1, _PAIRS // len(points))
 
+    def with_margin(bound: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return (bound + error * (2 * length + bound ** (1 / p)) ** p + tiny).astype(rough_type)
+
     for start in range(0, len(queries), step):
         rows, found = slice(start, start + step), []
-        rough = _rough_sums(queries[rows].astype(rough_type), donated[rows].astype(rough_type), columns, p)
-        for variant, sums in zip(variants, rough, strict=True):
-            bound = limits[rows, variant] ** p
+        rough = queries[rows].astype(rough_type), donated[rows].astype(rough_type), columns
+        for variant, hopeful, sums in _rough_sums(*rough, p, with_margin(limits[rows] ** p, lengths[rows, None])):
+            asking = hopeful + start
+            bound = limits[asking, variant] ** p
             crowded = np.flatnonzero(np.count_nonzero(sums <= bound.astype(rough_type)[:, None], axis=1) > 2 * k)
             bound[crowded] = np.minimum(_kth_bound(sums[crowded], k), bound[crowded])
-            bound += error * (2 * lengths[rows] + bound ** (1 / p)) ** p + tiny
-            query, point = np.divmod(np.flatnonzero(~(sums > bound.astype(rough_type)[:, None])), len(points))
-            exact = queries[query + start]
+            row, point = np.divmod(np.flatnonzero(~(sums > with_margin(bound, lengths[asking])[:, None])), len(points))
+            query, exact = asking[row], queries[asking[row]]
             if variant:
-                exact[:, (variant - 1) % n_features] = donated[query + start, variant - 1]
+                exact[:, (variant - 1) % n_features] = donated[query, variant - 1]
             distance = _powers(exact - points[point], p).sum(axis=1) ** (1 / p)
-            found.append(((query + start) * n_variants + variant, point, distance))
+            found.append((query * n_variants + variant, point, distance))
 
         group, point, distance = map(np.concatenate, zip(*found, strict=True))
         order = np.lexsort((distance, group))
