@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swaymeter.learning.saved import score_windows
-from swaymeter.operators import curves, distributions, timeline, trials, verdicts
+from swaymeter.operators import curves, distributions, labelling, timeline, trials, verdicts
 from swaymeter.sources.tables import CLEAN_READINGS, CLEAN_SAMPLES, LOSS_LOG, small_table
 from tests.support import at, rows_of
 
@@ -36,6 +36,11 @@ def test_episodes_cover_the_samples_up_to_the_next_sober_reading(spark, readings
     assert rows_of(episodes) == [("P", 10, 30, 2, 0.2, 2), ("P", 40, None, 1, 0.1, 1)]
 
 
+def test_staleness_is_the_age_of_the_reading_behind_each_label(spark, readings):
+    ages = labelling.staleness(samples_at(spark, -1, 10, 25, 50, 61), readings, stale_seconds=10)
+    assert rows_of(ages) == [("P", 5, 1, 1, (0 + 5 + 10 + 21) / 4, 21)]
+
+
 def test_a_detector_is_judged_per_stretch(spark, readings):
     flags = [("P", at(time), flag) for time, flag in [(-5, 1), (5, 1), (10, 0), (22.5, 1), (29, 1), (99, 0)]]
     flags = small_table(spark, flags, "pid string, window_start timestamp, prediction int")
