@@ -7,9 +7,16 @@ from swaymeter.functions.time import MICROS, slot_no
 from swaymeter.operators.ordering import with_running
 from swaymeter.sources.scratch import materialize, materialize_with_max
 
-# Slots start out about 18 minutes wide, and narrow if one of them would have too many spans.
-WIDEST_SLOT_MICROS = 1 << 30
-MAX_SPANS_PER_SLOT = 64
+# A slot is about 18 minutes wide.
+SLOT_MICROS = 1 << 30
+# In any one join, a left row is compared with at most 2 ** FAN_BITS spans.
+FAN_BITS = 6
+_RUN_NO = "_run_no"
+
+
+def slot_census(rows: DataFrame, by: str, on: str) -> DataFrame:
+    """The number of rows, as ``n_rows``, of each key and ``slot`` of time."""
+    return rows.groupBy(by, slot_no(on, SLOT_MICROS / MICROS).alias("slot")).agg(F.count("*").alias("n_rows"))
 
 
 def asof_join(
@@ -22,52 +29,51 @@ def asof_join(
     tie_break: str | None = None,
     require_key: bool = False,
     keys: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each left row the columns of the latest right row of its key at or before its time.
 
     Among right rows of equal time the highest ``tie_break`` wins. The added columns are null
     where there is no such row; with ``require_key``, keys without any right row are dropped.
     ``keys``, a table of one row per key, is inner-joined too, at no cost to the left side.
+    A caller that has the left side's :func:`slot_census` can pass it and save a scan.
 
     The left side is never grouped by key. Time is cut into slots, and each slot that holds left
-    rows gets the few spans during which one right row is the latest. The rest is an equi-join on
-    key and slot, so a busy key spreads over as many tasks as it has slots.
+    rows gets the spans during which one right row is the latest. The rest is an equi-join on
+    key and slot, so a busy key spreads over as many tasks as it has slots. A slot with many spans
+    is searched like a tree: its rows first find their run of spans, in a table of such slots alone.
     """
     added = [name for name in right.columns if name != by]
     precedence = dict.fromkeys([right_on, *([tie_break] if tie_break else []), *added])
     changes = right.dropna(subset=[by, right_on]).groupBy(by, right_on).agg(F.max(F.struct(*precedence)).alias("row"))
+    slots = (slot_census(left, by, left_on) if census is None else census).select(by, "slot").dropna()
+
+    events = materialize(_events(slots, changes))
+    spans = _spans(events, by)
+    if require_key:
+        spans = spans.join(events.where("row IS NOT NULL").select(by).distinct(), by)
+    spans, fullest = materialize_with_max(spans if keys is None else spans.join(keys, by), "span_no")
 
-    width = WIDEST_SLOT_MICROS
-    while True:
-        events = materialize(_events(left.select(by, left_on).dropna(), changes, width))
-        spans = _spans(events, by, width)
-        if require_key:
-            spans = spans.join(events.where("row IS NOT NULL").select(by).distinct(), by)
-        spans, fullest = materialize_with_max(spans if keys is None else spans.join(keys, by), "span_no")
-        if fullest <= MAX_SPANS_PER_SLOT:
-            break
-        width = max(1, width * MAX_SPANS_PER_SLOT // (4 * fullest))
-
-    time, slot = F.unix_micros(left[left_on]), slot_no(left_on, width / MICROS)
-    in_span = [left[by] == spans[by], slot == spans.slot, spans.start <= time, time < spans.end]
-    return left.join(spans, in_span, "left" if keys is None and not require_key else "inner").select(
-        *[left[name] for name in left.columns],
+    own, located = [left[name] for name in left.columns], left
+    for bits in reversed(range(FAN_BITS, fullest.bit_length(), FAN_BITS)):
+        runs = materialize(_runs(spans, by, bits))
+        located = _match(located, runs, by, left_on, "left").select(*own, F.zeroifnull(runs.span_no).alias(_RUN_NO))
+    return _match(located, spans, by, left_on, "left" if keys is None and not require_key else "inner").select(
+        *own,
         *[spans.latest[name].alias(name) for name in added],
         *[spans[name] for name in ([] if keys is None else keys.drop(by).columns)],
     )
 
 
-def _events(times: DataFrame, changes: DataFrame, width: int) -> DataFrame:
-    """What starts a span: each change, with its ``row``, and the opening of each slot that holds one of ``times``."""
-    (by, time), (_, change_time, _) = times.columns, changes.columns
-    slots = times.select(by, slot_no(time, width / MICROS).alias("slot")).distinct()
-    changed = changes.select(
-        by, slot_no(change_time, width / MICROS).alias("slot"), F.unix_micros(change_time).alias("start"), "row"
-    )
-    return changed.unionByName(slots.withColumn("start", F.col("slot") * width), allowMissingColumns=True)
+def _events(slots: DataFrame, changes: DataFrame) -> DataFrame:
+    """What starts a span: each change, with its ``row``, and the opening of each of the ``slots``."""
+    by, time, _ = changes.columns
+    slot, start = slot_no(time, SLOT_MICROS / MICROS), F.unix_micros(time)
+    changed = changes.select(by, slot.alias("slot"), start.alias("start"), "row")
+    return changed.unionByName(slots.withColumn("start", F.col("slot") * SLOT_MICROS), allowMissingColumns=True)
 
 
-def _spans(events: DataFrame, by: str, width: int) -> DataFrame:
+def _spans(events: DataFrame, by: str) -> DataFrame:
     """The spans of the slots that were opened, each with the ``latest`` row at its start."""
     # An opening sorts before a change at the same instant.
     order = ["start", F.col("row").isNotNull()]
@@ -77,8 +83,26 @@ def _spans(events: DataFrame, by: str, width: int) -> DataFrame:
         by,
         "slot",
         "start",
-        F.coalesce(F.lead("start").over(in_slot), (F.col("slot") + 1) * width).alias("end"),
+        F.coalesce(F.lead("start").over(in_slot), (F.col("slot") + 1) * SLOT_MICROS).alias("end"),
         "latest",
         F.row_number().over(in_slot).alias("span_no"),
         F.first(F.col("row").isNull()).over(in_slot).alias("opened"),
     ).where("opened")
+
+
+def _runs(spans: DataFrame, by: str, bits: int) -> DataFrame:
+    """Each run of ``2 ** bits`` spans as one span. A slot's first run, which for most is all of it, is left out."""
+    return (
+        spans.where(F.col("span_no") >= 1 << bits)
+        .groupBy(by, "slot", F.shiftright("span_no", bits).alias("span_no"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
+def _match(rows: DataFrame, spans: DataFrame, by: str, on: str, how: str) -> DataFrame:
+    """Join each row with the span that holds its time, looking only inside its run if it has found one."""
+    time, slot = F.unix_micros(rows[on]), slot_no(on, SLOT_MICROS / MICROS)
+    in_span = [rows[by] == spans[by], slot == spans.slot, spans.start <= time, time < spans.end]
+    if _RUN_NO in rows.columns:
+        in_span.append(rows[_RUN_NO] == F.shiftright(spans.span_no, FAN_BITS))
+    return rows.join(spans, in_span, how)

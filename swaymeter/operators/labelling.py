@@ -13,28 +13,37 @@ from swaymeter.study import ALCOHOL_LIMIT, MIN_WINDOW_SAMPLES
 
 
 def with_latest_reading(
-    samples: DataFrame, readings: DataFrame, people: DataFrame | None = None, keep_unread: bool = False
+    samples: DataFrame,
+    readings: DataFrame,
+    people: DataFrame | None = None,
+    keep_unread: bool = False,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest ``reading_time`` and ``tac_reading``, however old; a later line corrects an earlier.
 
     People without any reading stay only if ``keep_unread``. ``people``, a table of one row per
-    pid, selects among them and adds its columns.
+    pid, selects among them and adds its columns. ``census`` is the samples' ``slot_census``, if at hand.
     """
     times = {"left_on": "sample_time", "right_on": "reading_time", "tie_break": "line_no"}
-    return asof_join(samples, readings, "pid", **times, require_key=not keep_unread, keys=people).drop("line_no")
+    matched = asof_join(samples, readings, "pid", **times, require_key=not keep_unread, keys=people, census=census)
+    return matched.drop("line_no")
 
 
 def label_samples(
-    samples: DataFrame, readings: DataFrame, limit: float = ALCOHOL_LIMIT, people: DataFrame | None = None
+    samples: DataFrame,
+    readings: DataFrame,
+    limit: float = ALCOHOL_LIMIT,
+    people: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest ``tac_reading`` and its ``label``, which is 0 before a person's first reading."""
-    matched = with_latest_reading(samples, readings, people).drop("reading_time")
+    matched = with_latest_reading(samples, readings, people, census=census).drop("reading_time")
     return matched.withColumn("label", threshold_label("tac_reading", limit))
 
 
-def skipped_participants(samples: DataFrame, readings: DataFrame) -> DataFrame:
-    """The people whose samples get no label for lack of readings, with the number of those samples."""
-    counts = samples.groupBy("pid").agg(F.count("*").alias("n_samples"))
+def skipped_participants(census: DataFrame, readings: DataFrame) -> DataFrame:
+    """The people of a ``slot_census`` who get no labels for lack of readings, with the number of their samples."""
+    counts = census.groupBy("pid").agg(F.sum("n_rows").alias("n_samples"))
     return counts.join(readings.select("pid").distinct(), "pid", "left_anti")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swaymeter.operators.asof import asof_join
 from swaymeter.operators.ordering import sort_and_number, with_running
-from swaymeter.operators.profiling import preview, sketched_quartiles
+from swaymeter.operators.profiling import class_sizes, preview, sketched_quartiles
 from swaymeter.operators.quantiles import QUARTILES, exact_quantiles
 from swaymeter.sources.tables import CLEAN_SAMPLES, small_table
 from tests.support import assert_same, at, rows_of
@@ -60,7 +60,7 @@ def test_preview_is_the_start_of_the_first_person(spark):
 @pytest.mark.parametrize("require_key", [False, True])
 def test_asof_join_equals_a_search_of_all_rows(spark, require_key):
     random = np.random.default_rng(1)
-    # The key "dense" has so many right rows within a second that the slots must narrow.
+    # The key "dense" has so many right rows within a second that its slots are searched run by run.
     spreads = {"dense": 1, "sparse": 10**6, "decades": 2 * 10**9}
 
     def times(spread: float, n: int) -> list[float]:
@@ -88,3 +88,26 @@ def test_asof_join_equals_a_search_of_all_rows(spark, require_key):
 
     expected = [(key, at(time), *latest(key, time)) for key, time in left if key in spreads or not require_key]
     assert_same(joined, small_table(spark, expected, f"key string, t timestamp, {added}"))
+
+
+@pytest.mark.parametrize("n_right", [62, 63, 5000])
+def test_asof_join_finds_every_span_of_a_crowded_slot(spark, setting, n_right):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = spark.range(3 * n_right + 9).selectExpr("id", "timestamp_micros(id) AS t", "explode(array(0, 1)) AS key")
+    right = spark.range(n_right + 1).selectExpr("int(id > 0) AS key", "timestamp_micros(3 * id) AS since", "id AS n")
+    expected = left.withColumn("n", F.expr(f"if(key = 0, 0, nullif(least(id DIV 3, {n_right}), 0))"))
+    assert_same(asof_join(left, right, "key", "t", "since").drop("since"), expected)
+
+
+@pytest.mark.parametrize(
+    ("labels", "expected"),
+    [
+        ([1, 0, 1], [(1, "Intoxicated", 2), (0, "Sober", 1)]),
+        ([1, 0], [(0, "Sober", 1), (1, "Intoxicated", 1)]),
+        ([1], [(1, "Intoxicated", 1)]),
+        ([], []),
+    ],
+)
+def test_the_classes_that_occur_are_listed_by_size(spark, labels, expected):
+    (classes,) = small_table(spark, list(zip(labels)), "label int").agg(class_sizes()).first()
+    assert [tuple(each) for each in classes] == expected
