@@ -1,17 +1,32 @@
 from collections import Counter
+from itertools import groupby
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import small_table
-from tests.llm.corpus import odd_rows, passage, records
+from tests.llm.corpus import CLASHING, odd_rows, passage, records
+from tests.support import assert_same, rows_of
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+# Names of the stages' working columns and of their operators' results.
+STAGE_COLUMNS = ("original", "kept", "votes", "n_dropped_lines", "component_id", "threshold", "row_key", "ids")
 
 
 def corpus(spark, rows):
     return small_table(spark, [(doc_id, text, "en", source, len(text or "")) for doc_id, text, source in rows], COLUMNS)
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(spark):
+    nulls = {"lang": F.when(F.col("doc_id") > 3, F.col("lang")), "n_chars": F.length("text").cast("bigint")}
+    extra = {name: F.lit(7) for name in (*CLASHING, *STAGE_COLUMNS)}
+    return materialize(corpus(spark, odd_rows()).coalesce(2).withColumns(nulls | extra))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     clean = {100 + n: passage(100, 100 + n) for n in range(40)}
     rows = [(doc_id, f"{text}\nAll rights reserved", "ab"[doc_id % 2]) for doc_id, text in clean.items()]
@@ -36,3 +51,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
 def test_a_corpus_without_a_good_document_gives_no_sequences(spark, tmp_path):
     corpus(spark, odd_rows()[:8]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_of_odd_rows_the_quality_stage_keeps_all_prose_unchanged(spark, odd_corpus):
+    assert_same(corpus_pipeline.keep_good_documents(spark, odd_corpus, ""), odd_corpus.where("text LIKE '% the %'"))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_near_duplicates])
+def test_odd_rows_with_nothing_to_remove_pass_a_dedup_stage_unchanged(spark, odd_corpus, stage):
+    assert_same(stage(spark, odd_corpus, ""), odd_corpus)
+
+
+def test_the_mixing_stage_takes_odd_rows_with_words_unchanged_and_at_most_twice(spark, odd_corpus):
+    taken = Counter(rows_of(corpus_pipeline.mix_sources(spark, odd_corpus, "")))
+    assert taken <= Counter(2 * rows_of(odd_corpus.where(r"text RLIKE '\\S'")))
+    assert {source for _, _, _, source, *_ in taken} == {"site", "other", None}
+
+
+def test_the_packing_stage_holds_every_id_of_every_odd_row(spark, odd_corpus, encoder, plain_ids):
+    pieces = records(corpus_pipeline.pack_sequences(spark, odd_corpus, ""), "row_key", "start")
+    found = Counter(
+        (doc_id, b"".join(piece["ids"] for piece in own))
+        for (_, doc_id), own in groupby(pieces, key=lambda piece: (piece["row_key"], piece["doc_id"]))
+    )
+    expected = ((doc_id, np.array(plain_ids(text), encoder.dtype).tobytes()) for doc_id, text, _ in odd_rows())
+    assert found == Counter(expected)
+
+
+def test_an_empty_corpus_has_no_good_document(spark, odd_corpus):
+    assert_same(corpus_pipeline.keep_good_documents(spark, odd_corpus.limit(0), ""), odd_corpus.limit(0))
