@@ -1,6 +1,8 @@
 """From a raw corpus to packed training sequences: filter, clean, deduplicate, mix and pack.
 
-Each stage takes the documents that the one before it kept. All but the last return documents again.
+Each stage takes the documents that the one before it kept. All but the last return documents again, with any
+extra columns unchanged, whatever their names. Texts of any length are used whole, and no stage returns a row
+for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,19 @@ from swaymeter.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules, weighted by their estimated accuracy, reject."""
+    """Drop the documents that the quality rules, weighted by their estimated accuracy, reject.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts are too short, and go.
+    """
     return filter_by_quality(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are common within a source, and any document that had no others. Update ``n_chars``."""
+    """Drop the lines that are common within a source, and any document that had no others. Update ``n_chars``.
+
+    Null is a source of its own, and each of several repeated rows counts as a page. Null and blank texts stay as
+    they are; a null one gets a null ``n_chars``. A text copied so often that all its lines are common goes altogether.
+    """
     cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("original")))
     row = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     was_emptied = (F.col("n_dropped_lines") > 0) & ~has_word("text")
@@ -29,17 +38,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group that a similarity of 0.8 in five-word shingles connects."""
+    """Keep the lowest ``doc_id`` of each group that a similarity of 0.8 in five-word shingles connects.
+
+    Rows without words or without a ``doc_id`` are in no group, and stay. Rows of one ``doc_id`` stay or go together.
+    """
     return NearDuplicates().drop(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own, and texts without words go. Repeated rows are taken equally often, at most twice each.
+    """
     return TRAINING_MIX.take(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and their place in a sequence of 4,096."""
+    """One row per piece of a document, with its token ids and their place in a sequence of 4,096.
+
+    Every row is packed, and a null or empty text is its end id alone. ``row_key`` tells apart the rows of a repeated
+    or null ``doc_id``. Other columns are ignored.
+    """
     return pack_for_training(docs)
 
 
