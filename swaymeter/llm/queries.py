@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swaymeter.llm.lexical_search import LexicalSearch
 from swaymeter.llm.line_dedup import remove_boilerplate
 from swaymeter.llm.minhash import MinHash
 from swaymeter.llm.mixing import Mix, repeating_weights
 from swaymeter.llm.near_dedup import NearDuplicates
 from swaymeter.llm.packing import explode_pieces, pack
+from swaymeter.llm.pii import PersonalData, audit
 from swaymeter.llm.quality import score_quality
 from swaymeter.llm.substring_dedup import remove_repeated_passages
 from swaymeter.llm.token_shards import TokenShards
@@ -77,3 +79,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return TRAINING_MIX.allocate(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which are the likeliest to have leaked it."""
+    return LexicalSearch().rank(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each certain kind."""
+    return audit(PersonalData().find(read_table(spark, data_dir, "documents")))
