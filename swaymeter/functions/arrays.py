@@ -1,5 +1,7 @@
 """Moving array columns between Arrow and NumPy without a loop over rows."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,17 @@ def reuse_freed_memory() -> None:
     np.empty(30 << 20, np.uint8)
 
 
+def prepare_for_many_tasks() -> None:
+    """Call at the start of a task that is one of thousands of short ones.
+
+    A worker collects its garbage after every task, and would each time go through all objects of the imported
+    libraries. Those are exempted, once.
+    """
+    reuse_freed_memory()
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per list of a non-empty column of equally long lists."""
     return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1)

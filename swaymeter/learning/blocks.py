@@ -1,105 +1,211 @@
-"""Sums over all training windows.
+"""Sums over all training rows, pass after pass.
 
 A search needs hundreds of fits, one per candidate and fold. Run one by one, each would scan the
-data hundreds of times. Here the fits share their passes: every batch of windows works out its part
+data hundreds of times. Here the fits share their passes: every block of rows works out its part
 of what each fit needs next, Spark adds the parts up, and only the sums come back. Their size depends
-on the models, never on the number of windows.
+on the models, never on the number of rows.
+
+As in MLlib, the blocks are a cached RDD. A DataFrame would be planned, and converted to arrays, in every pass.
 """
 
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from math import ceil
+from operator import itemgetter
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from swaymeter.functions.arrays import reuse_freed_memory, to_matrix
-from swaymeter.sources.scratch import checkpoint
+from swaymeter.functions.arrays import prepare_for_many_tasks, reuse_freed_memory, to_matrix
+from swaymeter.sources.scratch import shared_folder
 from swaymeter.study import FOLDS
 
 # Windows are spread over all cores if that leaves each this many, and over more tasks beyond the larger number.
 LEAST_TASK_ROWS = 400
 MOST_TASK_ROWS = 262_144
+MOST_BLOCK_ROWS = 1 << 15
 MAX_COLLECTED_SHARES = 8
 SHARES_PER_SUM = 64
+# Changed blocks are cached after this many changes, and written to the shared folder after the larger number.
+CHANGES_PER_CACHE = 4
+CHANGES_PER_CHECKPOINT = 64
 
 # The fold number of windows that are only watched, and a number that no window has.
 VALIDATION = -1
 NO_FOLD = FOLDS
 
-_SHARE = pa.schema({"topic": pa.string(), "fit_no": pa.int32(), "source": pa.int32(), "values": pa.binary()})
+Sums = dict[tuple[str, int], np.ndarray]
+# What one task adds to the sums of some fits: who is to add it up, then the task's number and the compressed values.
+Share = tuple[int, tuple[int, dict]]
+Step = Callable[[Any], Iterable[tuple[str, int, np.ndarray]]]
+
 
+class Block(NamedTuple):
+    """Some windows as arrays, and whatever ``state`` the fits keep for them."""
 
-class Block:
-    """A batch of windows, with its main columns as arrays."""
+    window_id: np.ndarray
+    label: np.ndarray
+    fold: np.ndarray
+    features: np.ndarray
+    state: Any = None
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table):
-        self.rows = rows
-        self.label, self.fold = rows["label"].to_numpy(), rows["fold_no"].to_numpy()
-        self.features = to_matrix(rows["features"])
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Block":
+        return cls(*(rows[name].to_numpy() for name in ("window_id", "label", "fold_no")), to_matrix(rows["features"]))
 
     def fitted(self, held_out: int = NO_FOLD) -> np.ndarray:
         """Which windows a fit may learn from if it holds out this fold."""
         return (self.fold != VALIDATION) & (self.fold != held_out)
 
 
-Sums = dict[tuple[str, int], np.ndarray]
-Step = Callable[[Block], Iterable[tuple[str, int, np.ndarray]]]
+class Blocks:
+    """Named tuples of arrays, of the type ``kind``, that stay on the executors. Leaving ``with`` releases them."""
 
+    def __init__(self, blocks: RDD, kind: type):
+        self.blocks, self.kind = blocks, kind
+        self._kind, self._shares, self._drawn = map(Shipped, (kind, _shares, _drawn))
+        self.n_tasks = blocks.getNumPartitions()
+        self._n_changes, self._cached = 0, []
 
-class Blocks:
-    """A cached table with ``window_id``, ``label``, ``fold_no`` and ``features``. Leaving ``with`` releases it."""
+    @classmethod
+    def of(cls, rows: DataFrame, kind: type) -> Self:
+        """Make blocks of a table's partitions with ``kind.of``."""
 
-    def __init__(self, windows: DataFrame, n_windows: int):
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), MOST_BLOCK_ROWS):
+                    block = kind.of(batch[start : start + MOST_BLOCK_ROWS])
+                    yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+        shared_folder(rows.sparkSession)
+        made = cls(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)), kind)
+        made._keep(for_good=True)
+        made.blocks.count()
+        return made
+
+    @classmethod
+    def of_windows(cls, windows: DataFrame, n_windows: int, least_task_rows: int | None = None) -> Self:
+        """Deal out rows with ``window_id``, ``label``, ``fold_no`` and ``features``. It is their only shuffle."""
         cores = windows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(2, min(cores, ceil(n_windows / LEAST_TASK_ROWS)), ceil(n_windows / MOST_TASK_ROWS))
-        self.windows = checkpoint(windows.repartition(self._tasks, "window_id").sortWithinPartitions("window_id"))
-        self.windows.persist()
+        busy_cores = min(cores, ceil(n_windows / (least_task_rows or LEAST_TASK_ROWS)))
+        n_tasks = max(2, busy_cores, ceil(n_windows / MOST_TASK_ROWS))
+        needed = windows.select("window_id", "label", "fold_no", "features")
+        return cls.of(needed.repartition(n_tasks, "window_id").sortWithinPartitions("window_id"), Block)
 
-    def __enter__(self) -> "Blocks":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.windows.unpersist()
+        self._release(kept=0)
+
+    def branch(self) -> "Blocks":
+        """The same blocks, to be changed without touching these."""
+        return Blocks(self.blocks, self.kind)
+
+    def change(self, changed: Callable, for_good: bool = False) -> None:
+        """Replace every block by ``changed(block)``, where it lies, as part of the next pass.
+
+        A change ``for_good`` is the last for many passes, so its result is stored at once.
+        """
+        kind = self._kind
+        self.blocks = self.blocks.map(lambda block: tuple(changed(kind(*block))))
+        self._n_changes += 1
+        if for_good or self._n_changes % CHANGES_PER_CACHE == 0:
+            self._keep(for_good or self._n_changes % CHANGES_PER_CHECKPOINT == 0)
 
     def total(self, step: Step) -> Sums:
         """Run ``step`` on every block and add up the arrays it yields, by topic and fit number."""
+        return self.conclude(step, dict, n_reducers=0)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reuse_freed_memory()
-            sums: Sums = {}
-            for batch in batches:
-                for topic, fit_no, share in step(Block(batch)):
-                    sums[topic, fit_no] = sums.get((topic, fit_no), 0.0) + np.asarray(share, float).ravel()
-            yield from _to_shares(sums, TaskContext.get().partitionId()).to_batches()
-
-        shares, sources = self.windows.mapInArrow(run, from_arrow_schema(_SHARE)), self._tasks
-        while sources > MAX_COLLECTED_SHARES:
-            merged = shares.withColumn("source", F.expr(f"int(source div {SHARES_PER_SUM})"))
-            shares = merged.groupBy("topic", "fit_no", "source").applyInArrow(_add_group, from_arrow_schema(_SHARE))
+    def conclude(self, step: Step, draw: Callable[[Sums], dict], n_reducers: int) -> dict:
+        """Like :meth:`total`, but return only what ``draw`` makes of the sums.
+
+        If these are large, the fits are dealt to ``n_reducers`` tasks, each of which adds and draws for its own.
+        """
+        shares = self.blocks.mapPartitionsWithIndex(partial(self._shares, self._kind, step, n_reducers))
+        sources = self.n_tasks
+        while sources > (SHARES_PER_SUM if n_reducers else MAX_COLLECTED_SHARES):
+            shares = shares.groupBy(_destination, ceil(sources / MAX_COLLECTED_SHARES)).map(_merged)
             sources = ceil(sources / SHARES_PER_SUM)
-        return _add(shares.toArrow())
+        if n_reducers:
+            reduced = shares.partitionBy(n_reducers, int).mapPartitions(partial(self._drawn, draw))
+            parts = reduced.collect()
+            reduced.cleanShuffleDependencies()
+        else:
+            parts = _drawn(draw, shares.collect())
+        self._release(kept=1)
+        return {key: value for part in parts for key, value in part.items()}
+
+    def _keep(self, for_good: bool) -> None:
+        self._cached.append(self.blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if for_good:
+            self.blocks.checkpoint()
+
+    def _release(self, kept: int) -> None:
+        while len(self._cached) > kept:
+            self._cached.pop(0).unpersist()
 
 
-def _to_shares(sums: Sums, source: int) -> pa.Table:
-    shares = [
-        {"topic": topic, "fit_no": fit_no, "source": source, "values": values.tobytes()}
-        for (topic, fit_no), values in sums.items()
-    ]
-    return pa.Table.from_pylist(shares, _SHARE)
+class Shipped:
+    """Code that goes out with every pass, and is pickled only once. A task receives the code itself."""
 
+    def __init__(self, code: Callable):
+        self._pickled = cloudpickle.dumps(code)
 
-def _add(shares: pa.Table) -> Sums:
+    def __call__(self, *arguments: object) -> Any:
+        return pickle.loads(self._pickled)(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def _shares(kind: type, step: Step, n_reducers: int, source: int, blocks: Iterable[tuple]) -> Iterator[Share]:
+    prepare_for_many_tasks()
+    sums = _add(((topic, fit_no), part) for block in blocks for topic, fit_no, part in step(kind(*block)))
+    by_addressee = defaultdict(dict)
+    for (topic, fit_no), values in sums.items():
+        by_addressee[fit_no % n_reducers if n_reducers else fit_no][topic, fit_no] = values
+    return ((addressee, (source, _squeezed(own))) for addressee, own in by_addressee.items())
+
+
+def _squeezed(sums: Sums) -> dict:
+    """Histograms are mostly zeros and repeats, and moving them costs more than making them."""
+    codec = pa.Codec("lz4_raw")
+    return {key: (codec.compress(each, asbytes=True), each.nbytes, each.dtype.str) for key, each in sums.items()}
+
+
+def _add_shares(shares: Iterable[Share]) -> Sums:
     """Add shares in an order that does not depend on their arrival, so that rounding repeats too."""
+    codec = pa.Codec("lz4_raw")
+    return _add(
+        (key, np.frombuffer(codec.decompress(data, size, asbytes=True), dtype))
+        for _, squeezed in sorted((share for _, share in shares), key=itemgetter(0))
+        for key, (data, size, dtype) in squeezed.items()
+    )
+
+
+def _add(parts: Iterable[tuple[tuple[str, int], np.ndarray]]) -> Sums:
     sums: Sums = {}
-    for share in shares.sort_by("source").to_pylist():
-        key = share["topic"], share["fit_no"]
-        sums[key] = sums.get(key, 0.0) + np.frombuffer(share["values"])
+    for key, values in parts:
+        sums[key] = np.add(sums[key], np.ravel(values), dtype=float) if key in sums else np.ravel(values)
     return sums
 
 
-def _add_group(shares: pa.Table) -> pa.Table:
-    return _to_shares(_add(shares.sort_by("values")), shares["source"][0].as_py())
+def _destination(share: Share) -> tuple[int, int]:
+    addressee, (source, _) = share
+    return addressee, source // SHARES_PER_SUM
+
+
+def _merged(group: tuple[tuple[int, int], Iterable[Share]]) -> Share:
+    (addressee, source), shares = group
+    return addressee, (source, _squeezed(_add_shares(shares)))
+
+
+def _drawn(draw: Callable[[Sums], dict], shares: Iterable[Share]) -> list[dict]:
+    reuse_freed_memory()
+    return [draw({key: np.asarray(values, float) for key, values in _add_shares(shares).items()})]

@@ -12,6 +12,7 @@ from swaymeter.operators.feature_table import feature_names, usable_windows, wit
 from swaymeter.operators.scaling import Standardizer, StandardizerModel
 from swaymeter.operators.splits import balancing_weights, holdout, with_folds
 from swaymeter.sources.scratch import materialize
+from swaymeter.study import FOLDS
 
 
 def split_windows(table: DataFrame) -> DataFrame:
@@ -83,4 +84,20 @@ class TrainingData:
     def blocks(self) -> Blocks:
         """The training side, cached for many passes."""
         self.require_both_labels()
-        return Blocks(self.train.select("window_id", "label", "fold_no", "features"), sum(self.class_sizes().values()))
+        return Blocks.of_windows(self.train, sum(self.class_sizes().values()))
+
+
+class AllForTraining(TrainingData):
+    """Rows of ``window_id``, ``label`` and ``features`` that are all on the training side, and need no more scaling."""
+
+    def __init__(self, windows: DataFrame):
+        self.spark, self.stratified = windows.sparkSession, False
+        fold_no = F.pmod(F.hash("window_id"), F.lit(FOLDS))
+        self.windows = self.train = materialize(windows.withColumns({"side": F.lit("train"), "fold_no": fold_no}))
+        self.test = self.permuted = self.windows.limit(0)
+        self.require_both_labels()
+        self.names = [f"feature_{at}" for at in range(len(self.train.first().features))]
+
+    @cached_property
+    def scaler(self) -> StandardizerModel:
+        return StandardizerModel([0.0] * len(self.names), [1.0] * len(self.names))

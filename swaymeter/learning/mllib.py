@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
-from math import ceil, sqrt
+from math import ceil
 from operator import call
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -19,27 +20,45 @@ from swaymeter.sources.scratch import checkpoint
 from swaymeter.sources.tables import merge_by_name
 
 CONCURRENT_FITS = 8
+# About 6 MB and 128 MB of windows.
+LEAST_PARTITION_ROWS = 20_000
+MOST_PARTITION_ROWS = 400_000
 
 
 def fit_estimator(estimator: Estimator, windows: DataFrame) -> Model:
     """Fit an estimator to windows whose ``features`` are an array."""
     model = estimator.fit(windows.withColumn("features", array_to_vector("features")))
+    return without_summary(windows.sparkSession, model)
+
+
+def without_summary(spark: SparkSession, model: Model) -> Model:
+    """A training summary holds the session, which Spark 4.1 cannot send to tasks once it has run an Observation."""
     if getattr(model, "hasSummary", False):
-        # The summary holds the session, which Spark 4.1 cannot send to tasks once it has run an Observation.
-        model._java_obj.setSummary(windows.sparkSession._jvm.scala.Option.empty())
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return model
 
 
-def side_by_side(spark: SparkSession, function: Callable, calls: Iterable[tuple]) -> list:
+def margin() -> Column:
+    """The raw prediction of an MLlib model for class 1, less that for class 0."""
+    raw = vector_to_array("rawPrediction")
+    return F.zeroifnull(F.get(raw, 1)) - raw[0]
+
+
+def for_another_thread(spark: SparkSession, function: Callable) -> Callable:
+    """Give a call its own copy of the caller's scratch scope and job properties, which Spark changes as it runs."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(function))
+
+
+def side_by_side(
+    spark: SparkSession, function: Callable, calls: Iterable[tuple], at_once: int = CONCURRENT_FITS
+) -> list:
     """Call a function that runs Spark jobs with each tuple of arguments. One small fit cannot fill a cluster."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        # Each call gets its own copy of the caller's job properties, which Spark changes while a query runs.
-        bound = [partial(inheritable_thread_target(spark)(function), *arguments) for arguments in calls]
-        return list(pool.map(call, bound))
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(call, [partial(for_another_thread(spark, function), *arguments) for arguments in calls]))
 
 
 class MllibClassifier(Classifier):
-    """A fitted MLlib pipeline. Its ``score`` is the raw prediction of class 1 less that of class 0."""
+    """A fitted MLlib pipeline. Its ``score`` is its :func:`margin`."""
 
     def __init__(self, pipeline: PipelineModel):
         super().__init__()
@@ -51,10 +70,8 @@ class MllibClassifier(Classifier):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.pipeline.transform(dataset.withColumn("features", array_to_vector("features")))
-        raw = vector_to_array("rawPrediction")
-        return scored.withColumn("features", vector_to_array("features")).select(
-            *dataset.columns, (F.zeroifnull(F.get(raw, 1)) - raw[0]).alias("score"), F.col("prediction").cast("int")
-        )
+        scored = scored.withColumn("features", vector_to_array("features"))
+        return scored.select(*dataset.columns, margin().alias("score"), F.col("prediction").cast("int"))
 
     def store(self, spark: SparkSession, path: str) -> None:
         self.pipeline.save(f"{path}/stages")
@@ -67,10 +84,11 @@ class MllibClassifier(Classifier):
 def in_fixed_layout(windows: DataFrame) -> DataFrame:
     """MLlib draws its samples by position, so a repeatable fit needs the rows in repeatable places.
 
-    Each partition costs a tree learner a full set of histograms, so their number grows only with
-    the root of the rows: four for 160,000 windows, and 1,000 for ten billion.
+    Each partition costs a tree learner a full set of histograms, so the rows are spread over all cores only
+    if that leaves each many of them. Beyond that, a partition's size is bounded.
     """
-    partitions = max(2, ceil(sqrt(windows.count()) / 100))
+    n_windows, cores = windows.count(), windows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(2, min(cores, ceil(n_windows / LEAST_PARTITION_ROWS)), ceil(n_windows / MOST_PARTITION_ROWS))
     return checkpoint(windows.repartition(partitions, "window_id").sortWithinPartitions("window_id"))
 
 

@@ -78,9 +78,10 @@ class Search:
         """Try the candidates in order and return the card of the best.
 
         With ``wave``, they are scored that many at a time, and the best model so far is saved on
-        each improvement and every ten candidates. A stop then costs at most one wave.
+        each improvement and every ten candidates. A stop then costs only the fits that are under way.
         """
         planned, data = list(enumerate(candidates, start=1))[:stop_after], self.trainer.data
+        self.trainer.look_ahead([params for _, (_, params) in planned if json.dumps(params) not in self._logged])
         for group in batched(planned, wave or len(planned) or 1):
             outcomes = self._outcomes([candidate.params for _, candidate in group])
             entries = []

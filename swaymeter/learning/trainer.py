@@ -38,6 +38,9 @@ class Trainer(ExitStack, ABC):
     def blocks(self) -> Blocks:
         return self.enter_context(self.data.blocks())
 
+    def look_ahead(self, candidates: Sequence[Params]) -> None:
+        """Learn which candidates will be tried, in order. A trainer may start on them before it is asked."""
+
     @abstractmethod
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         """Cross-validate all candidates together, holding out each of ``folds`` in turn."""

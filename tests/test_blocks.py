@@ -11,17 +11,28 @@ def column_sums(block):
 
 
 @pytest.mark.parametrize("task_rows", [40, 16_384])
-def test_every_window_counts_once_even_if_the_cache_is_lost_and_no_block_holds_all(
-    spark, planted, monkeypatch, task_rows
-):
+def test_every_window_counts_once_even_if_the_cache_is_lost_and_no_block_holds_all(planted, monkeypatch, task_rows):
     monkeypatch.setattr(blocks, "MOST_TASK_ROWS", task_rows)
     monkeypatch.setattr(blocks, "LEAST_TASK_ROWS", 100)
     monkeypatch.setattr(blocks, "SHARES_PER_SUM", 3)
     _, features, _ = arrays_of(planted.train)
     with planted.blocks() as parts:
         parts.total(column_sums)
-        spark.catalog.clearCache()
+        parts.blocks.unpersist(blocking=True)
         sums = parts.total(column_sums)
     assert sums["sums", 0] == pytest.approx(features.sum(axis=0))
     assert sums["sums", 5] == pytest.approx(-2 * features.sum(axis=0))
     assert max(size for topic, size in sums if topic != "sums") < min(len(features) / 2, 2 * task_rows)
+
+
+def test_changed_blocks_are_made_again_if_their_cache_is_lost(spark, planted, monkeypatch):
+    monkeypatch.setattr(blocks, "CHANGES_PER_CACHE", 2)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 4)
+    with planted.blocks() as parts, parts.branch() as doubled:
+        before = parts.total(column_sums)["sums", 0]
+        for n_changes in range(1, 8):
+            doubled.change(lambda block: block._replace(features=2 * block.features))
+            assert doubled.total(column_sums)["sums", 0] == pytest.approx(2**n_changes * before)
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        assert parts.total(column_sums)["sums", 0] == pytest.approx(before)
