@@ -2,11 +2,12 @@
 
 import json
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +17,57 @@ from swaymeter.learning.trees import Trees
 from swaymeter.operators.importance import accuracy_drops, with_donors
 from swaymeter.operators.partitioning import spread
 from swaymeter.sources import files
+from swaymeter.sources.scratch import materialize
 
 
-class Classifier(Transformer):
-    """What the jobs need of any model."""
+class StoredStage(Transformer, MLWritable, MLReadable):
+    """A stage that has content besides its parameters, and is saved and loaded like MLlib's, also in a pipeline."""
 
     @abstractmethod
     def store(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
+        """Write the content to a new folder."""
 
     @classmethod
     @abstractmethod
-    def restore(cls, spark: SparkSession, path: str) -> "Classifier":
+    def restore(cls, spark: SparkSession, path: str) -> "StoredStage":
         """Read what :meth:`store` wrote."""
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: StoredStage):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        # The metadata goes last, so that a save that broke off cannot be loaded.
+        self.stage.store(self.sparkSession, f"{path}/data")
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+
+
+class _StageReader(MLReader):
+    def __init__(self, kind: type[StoredStage]):
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> StoredStage:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = self.kind.restore(self.sparkSession, f"{path}/data")._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage
+
+
+class Classifier(StoredStage):
+    """What the jobs need of any model. A score above its ``cutoff`` predicts 1."""
+
+    cutoff = 0.0
+
     def variant_tallies(self, windows: DataFrame) -> DataFrame:
         """Count the right predictions for each variant of windows that have ``donated`` values."""
         position = (F.col("variant") - 1) % F.size("features")
@@ -44,6 +82,17 @@ class Classifier(Transformer):
         return accuracy_drops(self.variant_tallies(with_donors(windows, repeats)), names)
 
 
+def score_by_join(dataset: DataFrame, score: Callable[[DataFrame], DataFrame], cutoff: float) -> DataFrame:
+    """Score any rows with a model that is a table. ``score`` maps ``window_id`` and ``features`` to a ``score``.
+
+    The rows are stored with numbers of their own, so they need no key, and may be repeated.
+    """
+    numbered = materialize(dataset.selectExpr("monotonically_increasing_id() AS window_id", "struct(*) AS row"))
+    scores = score(numbered.select("window_id", "row.features")).select("window_id", "score")
+    row = F.col("row").withField("score", F.col("score")).withField("prediction", (F.col("score") > cutoff).cast("int"))
+    return numbered.join(scores, "window_id").select(row.alias("row")).select("row.*")
+
+
 def tally_variants(scored: DataFrame) -> DataFrame:
     right = F.col("prediction") == F.col("label")
     return scored.groupBy("variant").agg(F.count_if(right).alias("n_correct"), F.count("*").alias("n_windows"))
@@ -76,7 +125,7 @@ class ParametricClassifier(Classifier):
 
     def __init__(self, scorer: Scorer):
         super().__init__()
-        self.scorer = scorer
+        self.scorer, self.cutoff = scorer, scorer.cutoff
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scorer = self.scorer

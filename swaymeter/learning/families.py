@@ -8,10 +8,11 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from swaymeter.learning.attribution import node_covers, prediction_changes
 from swaymeter.learning.boosting import BoostingTrainer, EarlyStoppingTrainer
 from swaymeter.learning.classifier import Classifier, ParametricClassifier
 from swaymeter.learning.data import TrainingData
-from swaymeter.learning.forest import ForestTrainer
+from swaymeter.learning.forest import ForestClassifier, ForestTrainer
 from swaymeter.learning.knn import NeighbourTrainer
 from swaymeter.learning.logistic import LogisticTrainer
 from swaymeter.learning.network import NetworkTrainer
@@ -54,8 +55,21 @@ def _importances(data: TrainingData, values: np.ndarray) -> DataFrame:
     return small_table(data.spark, rows, "feature string, importance double")
 
 
+def by_impurity(model: ForestClassifier, data: TrainingData) -> DataFrame:
+    """Each feature's share of the impurity that the forest's splits removed."""
+    removed = model.table.gains()
+    gains = np.array([removed.get(at, 0.0) for at in range(len(data.names))])
+    return _importances(data, gains / (gains.sum() or 1))
+
+
+def by_prediction_change(model: ParametricClassifier, data: TrainingData) -> DataFrame:
+    """Each feature's percentage of the change that the splits make to the training windows' scores."""
+    changes = prediction_changes(model.scorer.trees, node_covers(data.train, {"": model.scorer})[""], len(data.names))
+    return _importances(data, 100 * changes / (changes.sum() or 1))
+
+
 def by_gain(model: ParametricClassifier, data: TrainingData) -> DataFrame:
-    """Each feature's share of the impurity or loss that the trees' splits removed."""
+    """Each feature's share of the loss that the trees' splits removed."""
     trees = model.scorer.trees
     gains = np.bincount(trees.feature[trees.feature != LEAF], trees.gain[trees.feature != LEAF], len(data.names))
     return _importances(data, gains / (gains.sum() or 1))
@@ -83,7 +97,7 @@ RANDOM_FOREST = Family(
     ForestTrainer,
     space={"trees": [50, 100, 200], "depth": [None, 10, 20], "min_split": [2, 5, 10]},
     typical={"trees": 100, "depth": None, "min_split": 2},
-    explain=by_gain,
+    explain=by_impurity,
     when_saved=WhenSaved.REPLACE,
 )
 
@@ -92,7 +106,7 @@ BALANCED_FOREST = Family(
     ForestTrainer,
     space={"trees": [200, 300, 500], "depth": [20, 30, 40], "min_split": [2, 5], "class_weight": ["balanced"]},
     typical={"trees": 200, "depth": 20, "min_split": 2, "class_weight": "balanced"},
-    explain=by_gain,
+    explain=by_impurity,
     when_saved=WhenSaved.REPLACE,
     reported_features=None,
 )
@@ -178,7 +192,7 @@ EARLY_STOP_BOOSTING = Family(
     EarlyStoppingTrainer,
     space={"trees": [100, 200, 500], "learning_rate": [0.01, 0.05, 0.1], "depth": [4, 6, 8, 10]},
     typical={"trees": 100, "learning_rate": 0.1, "depth": 6},
-    explain=by_gain,
+    explain=by_prediction_change,
     draws=15,
 )
 

@@ -1,35 +1,35 @@
-"""MLlib's random forests, tuned at the price of one forest per fold.
+"""MLlib's random forests, tuned at the price of one forest per fold, and kept in a table of nodes.
 
-MLlib chooses every split from all training windows. A forest with fewer trees, less depth or a larger
-minimum split is a part of the largest one, so all candidates are cut from that and scored in one pass.
+MLlib chooses every split from all training windows, but assembles its trees on Spark's driver. So a forest is
+fitted in parts of bounded size, each of which is written out and released. A forest with fewer trees, less depth or
+a larger minimum split is a part of the largest one, so all candidates are cut from that and scored in one job.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, product
-from math import ceil
-from typing import NamedTuple
+from itertools import product
 
-import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.learning.blocks import NO_FOLD, Block
-from swaymeter.learning.classifier import ParametricClassifier
+from swaymeter.learning.blocks import NO_FOLD
+from swaymeter.learning.classifier import Classifier, score_by_join
 from swaymeter.learning.data import TrainingData
-from swaymeter.learning.mllib import fit_estimator, in_fixed_layout, side_by_side
-from swaymeter.learning.scoring import Scorer
+from swaymeter.learning.mllib import CONCURRENT_FITS, fit_estimator, in_fixed_layout, side_by_side
+from swaymeter.learning.node_table import Cut, NodeTable
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
-from swaymeter.learning.trees import LEAF, Trees
 from swaymeter.sources.scratch import new_folder, scratch_scope
+from swaymeter.sources.sinks import store
 from swaymeter.study import SEED
 
 # MLlib grows no tree deeper than this, which leaves room for a billion leaves.
 MAX_DEPTH = 30
 # A forest is fitted in parts with seeds of their own, so that its first trees do not depend on how many follow.
 TREES_PER_FIT = 50
+# The parts that are being fitted never have more nodes than this together, unless a single tree does.
+FITTING_NODES = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -46,53 +46,33 @@ class ForestSettings:
         require(self.min_split >= 2, "a split needs at least two windows")
         require(self.class_weight in (None, "balanced"), "class_weight must be None or 'balanced'")
 
+    @property
+    def cut(self) -> Cut:
+        return Cut(self.trees, self.depth, self.min_split)
 
-class Forest(NamedTuple):
-    """Trees whose every node has its share of label 1 as its value, and the number of windows in each node."""
 
-    trees: Trees
-    n_windows: np.ndarray
+class ForestClassifier(Classifier):
+    """A forest of any size. Its ``score`` is the mean share of label 1 in the leaves that a window reaches."""
+
+    cutoff = 0.5
+
+    def __init__(self, table: NodeTable):
+        super().__init__()
+        self.table = table
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def score(windows: DataFrame) -> DataFrame:
+            whole = Cut(trees=len(self.table.groups))
+            return self.table.scores(windows.withColumn("forest_no", F.lit(NO_FOLD)), windows.count(), [whole])
+
+        return score_by_join(dataset, score, self.cutoff)
+
+    def store(self, spark: SparkSession, path: str) -> None:
+        self.table.nodes.write.parquet(f"{path}/nodes")
 
     @classmethod
-    def of(cls, spark: SparkSession, model: RandomForestClassificationModel, first_tree_no: int = 0) -> "Forest":
-        """Read the nodes from a saved copy of the model, the only place where MLlib shows them to Python."""
-        with scratch_scope(spark):
-            model.save(folder := new_folder(spark))
-            nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-            table = nodes.selectExpr(
-                f"treeID + {first_tree_no} AS tree_no",
-                "id",
-                "split.featureIndex AS feature",
-                "greatest(leftChild - id, 0) AS left",
-                "greatest(rightChild - id, 0) AS right",
-                "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
-                "greatest(gain, 0) * (impurityStats[0] + zeroifnull(get(impurityStats, 1))) AS gain",
-                "zeroifnull(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1))) AS value",
-                "rawCount",
-            ).toArrow()
-        table = table.sort_by([("tree_no", "ascending"), ("id", "ascending")])
-        return cls(Trees(*(table[field].to_numpy() for field in Trees._fields)), table["rawCount"].to_numpy())
-
-    def cut(self, depth: int | None, min_split: int) -> tuple[Trees, np.ndarray]:
-        """Smaller trees, and the new node of each old one. As in MLlib, a branch of one verdict becomes a leaf."""
-        trees, levels = self.trees, self.trees.levels()
-        stop, verdict = (trees.feature == LEAF) | (self.n_windows < min_split), trees.value > 0.5
-        for level, nodes in reversed(list(enumerate(levels))):
-            left, right = nodes + trees.left[nodes], nodes + trees.right[nodes]
-            agreed = stop[left] & stop[right] & (verdict[left] == verdict[right])
-            stop[nodes] |= agreed | (level >= (depth or MAX_DEPTH))
-        return trees.pruned(stop)
-
-
-def _count_correct(
-    trees: Trees, cuts: dict, settings: Sequence[ForestSettings], fold_no: int, block: Block
-) -> Iterator:
-    """``cuts`` has, per depth and minimum split, the value that each leaf of the full trees then gives."""
-    held_out = block.fold == fold_no
-    leaves = np.array(list(trees.reached(block.features[held_out])))
-    for number, each in enumerate(settings):
-        scores = cuts[each.depth, each.min_split].take(leaves[: each.trees]).mean(axis=0)
-        yield "correct", number, np.sum((scores > 0.5) == block.label[held_out])
+    def restore(cls, spark: SparkSession, path: str) -> "ForestClassifier":
+        return cls(NodeTable(spark.read.parquet(f"{path}/nodes")))
 
 
 class ForestTrainer(Trainer):
@@ -100,46 +80,50 @@ class ForestTrainer(Trainer):
 
     def __init__(self, data: TrainingData):
         super().__init__(data)
-        self._train = in_fixed_layout(data.train)
+        self._train = in_fixed_layout(data.train.select("window_id", "label", "fold_no", "features"))
+        # A tree has fewer than two nodes per window.
+        trees_at_once = max(1, FITTING_NODES // max(1, 2 * sum(data.class_sizes().values())))
+        self._part_trees = min(TREES_PER_FIT, trees_at_once)
+        self._parts_at_once = min(CONCURRENT_FITS, trees_at_once // self._part_trees)
 
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         settings = [ForestSettings(**params) for params in candidates]
         correct = {each: {} for each in settings}
-        for class_weight in {each.class_weight for each in settings}:
+        for class_weight in {each.class_weight for each in settings if folds}:
             alike = [each for each in correct if each.class_weight == class_weight]
-            depth = max(each.depth or MAX_DEPTH for each in alike)
-            largest = ForestSettings(max(each.trees for each in alike), depth, class_weight=class_weight)
-            for fold_no, forest in zip(folds, self._grow(largest, folds), strict=True):
-                for each, count in zip(alike, self._score(forest, alike, fold_no), strict=True):
-                    correct[each][fold_no] = count
+            for fold_no, cut_no, count in self._count_correct(alike, folds):
+                correct[alike[cut_no]][fold_no] = count
         return [Outcome(self.data.mean_accuracy(correct[each]), partial(self._refit, each)) for each in settings]
 
-    def _refit(self, settings: ForestSettings) -> ParametricClassifier:
-        (forest,) = self._grow(settings, [NO_FOLD])
-        trees, _ = forest.cut(settings.depth, settings.min_split)
-        return ParametricClassifier(Scorer("forest", trees=trees.first(settings.trees)))
-
-    def _score(self, forest: Forest, settings: Sequence[ForestSettings], fold_no: int) -> list[float]:
-        cuts = {}
-        for shape in {(each.depth, each.min_split) for each in settings}:
-            trees, new_node = forest.cut(*shape)
-            cuts[shape] = trees.value[new_node]
-        sums = self.blocks.total(partial(_count_correct, forest.trees, cuts, settings, fold_no))
-        return [sums["correct", number][0] for number in range(len(settings))]
-
-    def _grow(self, settings: ForestSettings, folds: Sequence[int]) -> Iterator[Forest]:
-        """A forest of at least these trees and this depth without each of the folds."""
-        balanced, n_parts = settings.class_weight == "balanced", ceil(settings.trees / TREES_PER_FIT)
-        weights = {held_out: list(self.data.class_weights(balanced, held_out)) for held_out in folds}
-
-        def grow_part(held_out: int, part: int) -> Forest:
-            weight = F.lit(weights[held_out])[F.col("label")]
+    def _count_correct(self, alike: Sequence[ForestSettings], folds: Sequence[int]) -> list[tuple[int, int, int]]:
+        """The right predictions in each fold under each of the settings, by a forest that has not seen the fold."""
+        depth = max(each.depth or MAX_DEPTH for each in alike)
+        largest = ForestSettings(max(each.trees for each in alike), depth, class_weight=alike[0].class_weight)
+        windows, n_windows = self._train.withColumnRenamed("fold_no", "forest_no"), max(map(self.data.fold_size, folds))
+        is_right = (F.col("score") > ForestClassifier.cutoff) == (F.col("label") == 1)
+        with scratch_scope(self.data.spark):
+            scored = self._grow(largest, folds).scores(windows, n_windows, [each.cut for each in alike])
+            return scored.groupBy("forest_no", "cut_no").agg(F.count_if(is_right)).collect()
+
+    def _refit(self, settings: ForestSettings) -> ForestClassifier:
+        path = new_folder(self.data.spark)
+        with scratch_scope(self.data.spark):
+            return ForestClassifier(NodeTable(store(self._grow(settings, [NO_FOLD]).cut(settings.cut), path)))
+
+    def _grow(self, settings: ForestSettings, folds: Sequence[int]) -> NodeTable:
+        """A forest of at least these trees and this depth without each of the folds, numbered after it."""
+        spark, balanced = self.data.spark, settings.class_weight == "balanced"
+        folder = new_folder(spark)
+
+        def grow_part(held_out: int, first_tree_no: int) -> None:
+            weight = F.lit(list(self.data.class_weights(balanced, held_out)))[F.col("label")]
             windows = self._train.where(F.col("fold_no") != held_out).withColumn("weight", weight)
-            estimator = random_forest(TREES_PER_FIT, settings.depth, SEED + part).setWeightCol("weight")
-            return Forest.of(self.data.spark, fit_estimator(estimator, windows), part * TREES_PER_FIT)
+            estimator = random_forest(self._part_trees, settings.depth, SEED + first_tree_no // self._part_trees)
+            part = fit_estimator(estimator.setWeightCol("weight"), windows)
+            part.save(NodeTable.part_folder(folder, held_out, first_tree_no))
 
-        for parts in batched(side_by_side(self.data.spark, grow_part, product(folds, range(n_parts))), n_parts):
-            yield Forest(Trees.join(part.trees for part in parts), np.concatenate([part.n_windows for part in parts]))
+        side_by_side(spark, grow_part, product(folds, range(0, settings.trees, self._part_trees)), self._parts_at_once)
+        return NodeTable.of_parts(spark, folder)
 
 
 def random_forest(trees: int, depth: int | None, seed: int = SEED) -> RandomForestClassifier:

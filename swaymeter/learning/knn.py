@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.learning.classifier import Classifier, tally_variants
+from swaymeter.learning.classifier import Classifier, score_by_join, tally_variants
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
 from swaymeter.operators.importance import accuracy_drops, with_donors
@@ -36,7 +36,9 @@ class NeighbourSettings:
 
 
 class NeighbourClassifier(Classifier):
-    """A scaler and a table of scaled training windows. Rows to be scored need a unique ``window_id``."""
+    """A scaler and a table of scaled training windows. Its ``score`` is label 1's share of the vote."""
+
+    cutoff = 0.5
 
     def __init__(self, settings: NeighbourSettings, scaler: StandardizerModel, scaled: DataFrame):
         super().__init__()
@@ -50,8 +52,10 @@ class NeighbourClassifier(Classifier):
         return votes(neighbours, [self.settings.k], [self.settings.weights])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        voted = self._votes(self.scaler.transform(dataset))
-        return dataset.join(voted.select("window_id", F.col("vote_share").alias("score"), "prediction"), "window_id")
+        def score(windows: DataFrame) -> DataFrame:
+            return self._votes(self.scaler.transform(windows)).withColumnRenamed("vote_share", "score")
+
+        return score_by_join(dataset, score, self.cutoff)
 
     def permutation_importance(self, windows: DataFrame, names: Sequence[str], repeats: int) -> DataFrame:
         return accuracy_drops(tally_variants(self._votes(with_donors(self.scaler.transform(windows), repeats))), names)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.learning.classifier import Classifier, ParametricClassifier
+from swaymeter.learning.forest import ForestClassifier
 from swaymeter.learning.knn import NeighbourClassifier
 from swaymeter.learning.mllib import MllibClassifier
 from swaymeter.learning.trainer import Params
@@ -14,7 +15,9 @@ from swaymeter.sources import files
 from swaymeter.sources.commits import COMPLETE, AppendTable, Commits
 from swaymeter.sources.sinks import write_csv
 
-CLASSIFIERS = {kind.__name__: kind for kind in (ParametricClassifier, NeighbourClassifier, MllibClassifier)}
+CLASSIFIERS = {
+    kind.__name__: kind for kind in (ParametricClassifier, ForestClassifier, NeighbourClassifier, MllibClassifier)
+}
 TRIALS = "trial_no int, candidate_no int, params string, cv_accuracy double, error string"
 
 

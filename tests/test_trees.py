@@ -3,13 +3,14 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from swaymeter.learning import boosting
+from swaymeter.learning import blocks, boosting, forest, node_table
+from swaymeter.learning.booster import best_and_last
 from swaymeter.learning.boosting import BoostingTrainer, EarlyStoppingTrainer
 from swaymeter.learning.data import TrainingData
-from swaymeter.learning.families import by_gain
-from swaymeter.learning.forest import Forest, ForestTrainer, random_forest
-from swaymeter.learning.histograms import best_and_last
+from swaymeter.learning.families import by_impurity
+from swaymeter.learning.forest import ForestClassifier, ForestTrainer, random_forest
 from swaymeter.learning.mllib import MllibClassifier, MllibTrainer, in_fixed_layout
+from swaymeter.learning.node_table import Cut, NodeTable, trees_of
 from swaymeter.learning.scoring import Scorer, log_loss, sigmoid
 from swaymeter.learning.trees import LEAF, Trees
 from swaymeter.operators.feature_table import usable_windows
@@ -23,6 +24,10 @@ def path_of(trees: Trees, root: int, window: np.ndarray) -> list[int]:
     return path
 
 
+def fetched(model: ForestClassifier) -> Scorer:
+    return Scorer("forest", trees=trees_of(model.table.nodes.toArrow())[0])
+
+
 def chequered(spark, n: int, first_id: int = 0):
     """Windows whose label is drawn per cell of a fine grid, so that it takes many windows and leaves to learn."""
     cells = spark.range(first_id, first_id + n).selectExpr(
@@ -31,14 +36,18 @@ def chequered(spark, n: int, first_id: int = 0):
     return cells.selectExpr("id AS window_id", "f0", "f1", "f2", "int(pmod(xxhash64(f0, f1, f2), 2)) AS label")
 
 
-def test_every_boosted_split_is_the_best_over_the_whole_training_side(planted):
+@pytest.mark.parametrize("overlap", [1, 4])
+def test_every_boosted_split_is_the_best_over_the_whole_training_side(planted, overlap):
     _, features, label = arrays_of(planted.train)
-    with BoostingTrainer(planted, task_windows=0) as trainer:
-        trees = trainer.fit({"trees": 2, "depth": 4}).scorer.trees
-    assert len(trees.levels()) == 4
+    with BoostingTrainer(planted) as trainer:
+        trees = trainer.fit({"trees": 5, "depth": 4, "min_weight": 1e-9, "overlap": overlap}).scorer.trees
+    assert len(trees.first(1).levels()) == 4
+
+    def derivatives(n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+        probability = sigmoid(Scorer("boosted", trees=trees.first(max(n_trees, 0)))(features))
+        return label - probability, probability * (1 - probability)
+
     for tree_no, root in enumerate(trees.roots()):
-        probability = sigmoid(Scorer("boosted", trees=trees.first(tree_no))(features))
-        gradient, curvature = label - probability, probability * (1 - probability)
         paths = [path_of(trees, root, window) for window in features]
         assert list(trees.reached(features))[tree_no].tolist() == [path[-1] for path in paths]
 
@@ -48,16 +57,26 @@ def test_every_boosted_split_is_the_best_over_the_whole_training_side(planted):
 
         for node in np.flatnonzero((trees.feature != LEAF) & (trees.tree_no == tree_no)):
             rows = np.array([node in path for path in paths])
+            levels_to_go = 3 - paths[rows.argmax()].index(node)
+            gradient, curvature = derivatives(tree_no - levels_to_go * (overlap > 1))
             best = max(explained(rows, feature, cut) for feature, cuts in enumerate(trainer.thresholds) for cut in cuts)
             assert explained(rows, trees.feature[node], trees.threshold[node]) == pytest.approx(best, rel=1e-5)
+        gradient, curvature = derivatives(tree_no)
+        for leaf in {path[-1] for path in paths}:
+            rows = np.array([path[-1] == leaf for path in paths])
+            step = gradient[rows].sum() / (curvature[rows].sum() + 1)
+            assert trees.value[leaf] == pytest.approx(0.1 * step, abs=1e-4)
 
 
 def test_boosting_gives_the_same_models_however_the_windows_are_divided(planted, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 7)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "HISTOGRAMS_PER_REDUCER", 40)
     shares = {"trees": 4, "row_share": 0.7, "feature_share": 0.8}
     candidates, results = [shares | {"depth": 2}, shares | {"leaves": 5, "min_leaf": 20}], []
-    for task_windows in (0, 1000):
-        with EarlyStoppingTrainer(planted, task_windows=task_windows) as trainer:
+    for task_rows, collected in ((1_000, 10**6), (100, 0)):
+        monkeypatch.setattr(blocks, "MOST_TASK_ROWS", task_rows)
+        monkeypatch.setattr(boosting, "COLLECTED_HISTOGRAMS", collected)
+        with EarlyStoppingTrainer(planted) as trainer:
             outcomes = trainer.try_out(candidates, [0, 3])
             results.append(
                 ([each.cv_accuracy for each in outcomes], np.array(outcomes[1].model().scorer.trees).tolist())
@@ -65,14 +84,50 @@ def test_boosting_gives_the_same_models_however_the_windows_are_divided(planted,
     assert results[0] == results[1]
 
 
-def test_a_cut_of_a_deep_forest_scores_as_the_shallow_forest_of_mllib_does(spark, planted):
-    train, (ids, features, _) = in_fixed_layout(planted.train), arrays_of(planted.test)
+def test_a_cut_of_a_deep_forest_scores_as_the_shallow_forest_of_mllib_does(spark, planted, tmp_path):
+    train = in_fixed_layout(planted.train)
     deep, shallow = (MllibClassifier.fit(random_forest(5, depth), train) for depth in (None, 3))
-    forest = Forest.of(spark, deep.pipeline.stages[0])
-    for model, depth in ((deep, None), (shallow, 3)):
-        margins = dict(rows_of(model.transform(planted.test).select("window_id", "score")))
-        shares = Scorer("forest", trees=forest.cut(depth, 2)[0])(features)
-        assert 5 * (2 * shares - 1) == pytest.approx([margins[window_id] for window_id in ids])
+    deep.pipeline.stages[0].save(NodeTable.part_folder(str(tmp_path), 0, 0))
+    windows = planted.test.selectExpr("0 AS forest_no", "window_id", "features")
+    shares = rows_of(NodeTable.of_parts(spark, str(tmp_path)).scores(windows, 122, [Cut(5), Cut(5, depth=3)]))
+    for cut_no, model in enumerate((deep, shallow)):
+        margins = [margin for _, margin in rows_of(model.transform(planted.test).select("window_id", "score"))]
+        assert [5 * (2 * share - 1) for *_, no, share in shares if no == cut_no] == pytest.approx(margins)
+
+
+def test_neither_the_driver_nor_a_task_holds_more_than_a_bounded_part_of_a_forest(planted, monkeypatch, tmp_path):
+    monkeypatch.setattr(forest, "FITTING_NODES", 4_000)
+    monkeypatch.setattr(node_table, "GROUP_NODES", 150)
+    monkeypatch.setattr(node_table, "LANE_WINDOWS", 70)
+    fit_estimator, part_sizes, fetched_rows, frame = forest.fit_estimator, [], [], type(planted.test)
+
+    def measured_fit(*arguments):
+        part_sizes.append((part := fit_estimator(*arguments)).totalNumNodes)
+        return part
+
+    def bounded(nodes):
+        if len(nodes) > 150:
+            raise MemoryError(f"a task got {len(nodes)} nodes")
+        return trees_of(nodes)
+
+    def counting(fetch):
+        return lambda table: fetched_rows.append(len(rows := fetch(table))) or rows
+
+    with monkeypatch.context() as watched:
+        watched.setattr(forest, "fit_estimator", measured_fit)
+        watched.setattr(node_table, "trees_of", bounded)
+        for name in ("collect", "toArrow"):
+            watched.setattr(frame, name, counting(getattr(frame, name)))
+        (outcome,) = ForestTrainer(planted).try_out([{"trees": 15}], [0])
+        outcome.model().save(str(tmp_path / "forest"))
+        model = ForestClassifier.load(str(tmp_path / "forest"))
+        by_impurity(model, planted)
+        scored = model.transform(planted.test.union(planted.test))
+    assert max(fetched_rows) <= 16
+    assert len(part_sizes) == 8
+    assert model.table.nodes.count() > 2 * max(150, *part_sizes)
+    expected = fetched(model)(arrays_of(planted.test)[1]).repeat(2)
+    assert [score for _, score in rows_of(scored.select("window_id", "score"))] == pytest.approx(expected)
 
 
 def test_a_forest_grows_with_its_data(spark, monkeypatch):
@@ -80,8 +135,8 @@ def test_a_forest_grows_with_its_data(spark, monkeypatch):
     fresh, results = usable_windows(chequered(spark, 5_000, first_id=10**9)), []
     for n_windows in (16_000, 300_000):
         with ForestTrainer(TrainingData(chequered(spark, n_windows))) as trainer:
-            forest = trainer.fit({"trees": 3})
-        results.append((np.count_nonzero(forest.scorer.trees.feature == LEAF), mean_recall(forest.transform(fresh))))
+            model = trainer.fit({"trees": 3})
+        results.append((model.table.nodes.where(F.col("feature") == LEAF).count(), mean_recall(model.transform(fresh))))
     (few_leaves, low), (many_leaves, high) = results
     assert many_leaves > 2 * few_leaves
     assert high > low + 0.15
@@ -93,18 +148,19 @@ def test_forests_cut_from_the_largest_equal_forests_fitted_alone(planted):
     with ForestTrainer(planted) as trainer:
         (alone,), (together, _) = trainer.try_out([small], [0, 1]), trainer.try_out([small, {"trees": 20}], [0, 1])
         assert together.cv_accuracy == alone.cv_accuracy
-        assert together.model().scorer(features) == pytest.approx(alone.model().scorer(features))
-        trees = together.model().scorer.trees
+        scorer = fetched(together.model())
+        assert scorer(features) == pytest.approx(fetched(alone.model())(features))
+    trees = scorer.trees
     assert (len(trees.roots()), len(trees.levels())) == (7, 3)
 
 
 def test_the_forest_finds_the_planted_features_and_is_as_good_as_that_of_mllib(spark, planted):
     with ForestTrainer(planted) as trainer:
-        forest = trainer.fit({"trees": 60, "depth": 8})
+        model = trainer.fit({"trees": 60, "depth": 8})
     rival = MllibTrainer(planted, RandomForestClassifier).fit({"numTrees": 60, "maxDepth": 8, "seed": 1})
     fresh = usable_windows(planted_table(spark, 10_000, seed=9))
-    assert mean_recall(forest.transform(fresh)) > max(0.88, mean_recall(rival.transform(fresh)) - 0.02)
-    importances = dict(rows_of(by_gain(forest, planted)))
+    assert mean_recall(model.transform(fresh)) > max(0.88, mean_recall(rival.transform(fresh)) - 0.02)
+    importances = dict(rows_of(by_impurity(model, planted)))
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["a"] + importances["b"] > 0.8
     assert importances["constant"] == 0
@@ -115,7 +171,7 @@ def test_balancing_lifts_the_scores_of_the_rare_class(planted):
     # Weights move a score only in a leaf that holds both classes, and a fully grown tree has none.
     shallow = {"trees": 20, "depth": 3}
     with ForestTrainer(planted) as trainer:
-        plain, balanced = (trainer.fit(shallow | {"class_weight": kind}).scorer for kind in (None, "balanced"))
+        plain, balanced = (fetched(trainer.fit(shallow | {"class_weight": kind})) for kind in (None, "balanced"))
     assert balanced(features).mean() > plain(features).mean()
     assert balanced.trees.value[balanced.trees.roots()].mean() == pytest.approx(0.5, abs=0.02)
 
