@@ -7,13 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swaymeter.functions.arrays import from_matrix, to_matrix
+from swaymeter.functions.arrays import from_matrix, reuse_freed_memory, to_matrix
+from swaymeter.learning.attribution import Explainer, node_covers, prediction_changes
 from swaymeter.learning.classifier import tally_scorers
 from swaymeter.learning.scoring import Layer, Scaler, Scorer, log_loss
 from swaymeter.learning.trees import LEAF, Trees
 from swaymeter.operators.importance import accuracy_drops, with_donors
+from swaymeter.operators.partitioning import spread
 from swaymeter.sources.scratch import materialize
-from swaymeter.sources.tables import merge_by_name
+from swaymeter.sources.tables import merge_by_name, small_table
 from swaymeter.study import MODEL_FILE_SUFFIX
 
 DENSE_KINDS = ("linear", "network")
@@ -137,3 +139,48 @@ def permutation_importances(windows: DataFrame, models: DataFrame, names: Sequen
     donors = with_donors(windows, repeats)
     tallies = _in_shipments(models, lambda scorers: tally_scorers(donors, scorers))
     return accuracy_drops(tallies.withColumnRenamed("model", "model_file"), names, by=["model_file"])
+
+
+def prediction_change_shares(train: DataFrame, models: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per tree model and feature, its ``prediction_change`` over the training windows, and that as a percentage."""
+
+    def apply(scorers: dict[str, Scorer]) -> DataFrame:
+        rows = []
+        for model_file, covers in node_covers(train, scorers).items():
+            changes = prediction_changes(scorers[model_file].trees, covers, len(names)).tolist()
+            rows += [(model_file, name, own, 100 * own / (sum(changes) or 1)) for name, own in zip(names, changes)]
+        schema = "model_file string, feature string, prediction_change double, importance double"
+        return small_table(train.sparkSession, rows, schema)
+
+    return _in_shipments(models, apply)
+
+
+def explain_scores(windows: DataFrame, train: DataFrame, models: DataFrame) -> DataFrame:
+    """Divide each tree model's ``score`` for each window into a ``base_value`` and the features' ``contributions``.
+
+    These are Shapley values, for which an unknown feature follows the training windows. Only models are sent around.
+    """
+
+    def apply(scorers: dict[str, Scorer]) -> DataFrame:
+        covers = node_covers(train, scorers)
+
+        def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_freed_memory()
+            explainers = {name: Explainer.of(scorer, covers[name]) for name, scorer in scorers.items()}
+            for batch in batches:
+                features = to_matrix(batch["features"])
+                for name, explainer in explainers.items():
+                    yield pa.record_batch(
+                        {
+                            "model_file": pa.repeat(name, len(batch)),
+                            "window_id": batch["window_id"],
+                            "score": explainer.scorer(features),
+                            "base_value": pa.repeat(explainer.base_value, len(batch)),
+                            "contributions": from_matrix(explainer.contributions(features)),
+                        }
+                    )
+
+        schema = "model_file string, window_id bigint, score double, base_value double, contributions array<double>"
+        return spread(windows.select("window_id", "features"), "window_id").mapInArrow(explain, schema)
+
+    return _in_shipments(models, apply)

@@ -14,9 +14,9 @@ from swaymeter.study import SEED
 IMPORTANCE_DECIMALS = 12
 
 
-def ranked(importances: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def ranked(importances: DataFrame, within: Sequence[str] = (), decimals: int = IMPORTANCE_DECIMALS) -> DataFrame:
     """Add ``rank_no``: largest ``importance`` first, ties by ``feature``."""
-    largest_first = F.round("importance", IMPORTANCE_DECIMALS).desc()
+    largest_first = F.round("importance", decimals).desc()
     return with_rank(importances, "rank_no", largest_first, "feature", within=within)
 
 

@@ -78,6 +78,20 @@ def tree_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_importance(_models(spark, data_dir, saved.TREE_KINDS), FEATURES)
 
 
+def prediction_change_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of each boosted model, ranked by how much its splits on them change the training windows' scores."""
+    train = holdout(_usable(spark, data_dir)).where("side = 'train'")
+    shares = saved.prediction_change_shares(train, _models(spark, data_dir, ["boosted"]), FEATURES)
+    return ranked(shares, within=["model_file"], decimals=9)
+
+
+def explain_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each complete window was or was not flagged: every tree model's score, divided among the features."""
+    windows = complete_windows(inputs.feature_table(spark, data_dir), FEATURES)
+    train = holdout(_usable(spark, data_dir)).where("side = 'train'")
+    return saved.explain_scores(windows, train, _models(spark, data_dir, saved.TREE_KINDS))
+
+
 def linear_weight_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each linear model, ranked by the size of their weight on the model's own scale."""
     return weight_importance(_models(spark, data_dir, ["linear"]), FEATURES)

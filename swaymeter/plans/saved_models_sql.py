@@ -192,3 +192,24 @@ tables AS (
 SELECT * EXCLUDE (m), least(1, 2 * list_sum(list_transform(range(least(only_a_right, only_b_right) + 1),
        lambda k: exp(lgamma(m + 1) - lgamma(k + 1) - lgamma(m - k + 1) - m * ln(2))))) AS p_value
 FROM tables"""
+
+PREDICTION_CHANGES = f"""{_SCORED}, {NAMES},
+passing AS (
+    SELECT model_file, tree_no, node_no, count(*) AS n, avg(leaf_value) AS mean
+    FROM walk JOIN leaves USING (model_file, window_id, tree_no) JOIN sides USING (window_id)
+    WHERE side = 'train' GROUP BY ALL
+),
+changes AS (
+    SELECT s.model_file, s.feature + 1 AS f, sum((l.mean - r.mean) ^ 2 * l.n * r.n / (l.n + r.n)) AS change
+    FROM nodes s
+    JOIN passing l ON l.model_file = s.model_file AND l.tree_no = s.tree_no AND l.node_no = s.left_node
+    JOIN passing r ON r.model_file = s.model_file AND r.tree_no = s.tree_no AND r.node_no = s.right_node
+    WHERE s.feature >= 0 GROUP BY ALL
+),
+shares AS (
+    SELECT model_file, feature, coalesce(change, 0) AS prediction_change,
+           coalesce(100 * change / nullif(sum(change) OVER (PARTITION BY model_file), 0), 0) AS importance
+    FROM (SELECT model_file, names.* FROM models, names WHERE kind = 'boosted') LEFT JOIN changes USING (model_file, f)
+)
+SELECT *, row_number() OVER (PARTITION BY model_file ORDER BY round(importance, 9) DESC, feature)::INT AS rank_no
+FROM shares"""
