@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from swaymeter.learning.classifier import Classifier
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.families import Family, WhenSaved
+from swaymeter.learning.network import NetworkTrainer
 from swaymeter.learning.search import Search, Space, candidates_of
 from swaymeter.learning.store import Card, ModelSlot, write_report
 from swaymeter.operators.importance import top_features
-from swaymeter.operators.metrics import METRICS, confusion_cells, evaluate
+from swaymeter.operators.metrics import CELLS, METRICS, confusion_cells, evaluate
 from swaymeter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,22 @@ def train(family: Family, features: DataFrame | TrainingData, model_dir: str, sp
     return Trained(model, card, predictions.withColumns(winner), importances, write_report(slot.reports, report))
 
 
+def fit_until_settled(features: DataFrame, model_dir: str, hidden: Sequence[int] = (100,)) -> DataFrame:
+    """Fit one network to the whole training side until its loss settles, and save it with its scaler.
+
+    Returns a row per pass with its ``train_loss``, each with the ``stop_reason`` and the saved network's test counts.
+    """
+    data, params = TrainingData(features), {"hidden": list(hidden), "validation_share": 0}
+    data.require_both_labels()
+    slot = ModelSlot(data.spark, model_dir, "settled_network")
+    with NetworkTrainer(data) as trainer:
+        slot.save(Card(params, None, data.names, data.windows_fingerprint), trainer.fit(params))
+    write_report(slot.reports, trainer.reports)
+    counts = evaluate(slot.load().transform(data.test)).first()
+    cells = [F.lit(counts[cell]).cast("bigint").alias(cell) for cell in CELLS]
+    return trainer.reports["loss_curve"].select("pass_no", "train_loss", "stop_reason", *cells)
+
+
 def _tune_or_reuse(family: Family, data: TrainingData, slot: ModelSlot, space: Space) -> tuple[Card, dict]:
     """Return the card of the family's model and any tables about its training. A stopped search resumes."""
     saved = slot.card()
