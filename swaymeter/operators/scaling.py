@@ -1,14 +1,26 @@
 """Z-scores with the population deviation. MLlib's ``StandardScaler`` only has the sample deviation."""
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class StandardizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces each element of the array ``features`` by (value - mean) / scale."""
+def is_vector(dataset: DataFrame, name: str) -> bool:
+    return isinstance(dataset.schema[name].dataType, VectorUDT)
+
+
+def as_array(dataset: DataFrame, name: str) -> Column:
+    """A column of MLlib vectors or of arrays of numbers, as arrays of doubles."""
+    return vector_to_array(name) if is_vector(dataset, name) else F.col(name).cast("array<double>")
+
+
+class StandardizerModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces each element of the array or vector ``featuresCol`` by (value - mean) / scale."""
 
     means = Param(Params._dummy(), "means", "what is subtracted from each feature", TypeConverters.toListFloat)
     scales = Param(Params._dummy(), "scales", "what each feature is divided by", TypeConverters.toListFloat)
@@ -21,18 +33,25 @@ class StandardizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return {"means": self.getOrDefault(self.means), "scales": self.getOrDefault(self.scales)}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        pairs = zip(self.getOrDefault(self.means), self.getOrDefault(self.scales), strict=True)
-        scores = [f"(features[{at}] - double('{mean}')) / double('{scale}')" for at, (mean, scale) in enumerate(pairs)]
-        return dataset.withColumn("features", F.expr(f"array({', '.join(scores)})")) if scores else dataset
+        name, pairs = self.getFeaturesCol(), zip(*self.parameters().values(), strict=True)
+        scores = [f"(`{name}`[{at}] - double('{mean}')) / double('{scale}')" for at, (mean, scale) in enumerate(pairs)]
+        if is_vector(dataset, name):
+            scaled = self._transform(dataset.withColumn(name, vector_to_array(name)))
+            return scaled.withColumn(name, array_to_vector(name))
+        return dataset.withColumn(name, F.expr(f"array({', '.join(scores)})")) if scores else dataset
+
 
+class Standardizer(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the mean and deviation of each element of ``featuresCol``. A constant one gets scale 1."""
 
-class Standardizer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the mean and deviation of each element of ``features``. A constant one gets scale 1."""
+    def __init__(self, featuresCol: str = "features"):
+        super().__init__()
+        self._set(featuresCol=featuresCol)
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
         varies = F.min("value") < F.max("value")
         moments = (
-            dataset.select(F.posexplode("features").alias("position", "value"))
+            dataset.select(F.posexplode(as_array(dataset, self.getFeaturesCol())).alias("position", "value"))
             .groupBy("position")
             .agg(
                 F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("mean"),
@@ -40,4 +59,5 @@ class Standardizer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
             )
         )
         ordered = sorted(moments.collect())
-        return StandardizerModel([row.mean for row in ordered], [row.deviation or 1.0 for row in ordered])
+        model = StandardizerModel([row.mean for row in ordered], [row.deviation or 1.0 for row in ordered])
+        return self._copyValues(model)

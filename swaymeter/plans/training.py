@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.jobs import comparison
 from swaymeter.jobs.ablation import ablate
+from swaymeter.jobs.export import export_models
 from swaymeter.jobs.retraining import retrain
-from swaymeter.jobs.training import train
+from swaymeter.jobs.training import fit_until_settled, train
 from swaymeter.learning import families
 from swaymeter.learning.data import TrainingData
 from swaymeter.operators.metrics import CELLS, METRICS
@@ -85,6 +86,16 @@ def trained_model_leaderboard(spark: SparkSession, data_dir: str, model_dir: str
     return ranking.select("model", "rank_no", "n_test", "n_positive", "tp", "fp", *METRICS)
 
 
+def export_portable_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A Spark pipeline of every family, with its test predictions from before it was saved and after it was loaded."""
+    return export_models(feature_table(spark, data_dir), model_dir or new_folder(spark))
+
+
+def fit_network_to_convergence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The loss after every pass of one network's fit, why the fit ended, and how the network does on the test side."""
+    return fit_until_settled(feature_table(spark, data_dir), model_dir or new_folder(spark))
+
+
 def explain_trained_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The features that the tuned nearest-neighbour model and network rely on, measured over all windows."""
     return comparison.explain_by_permutation(feature_table(spark, data_dir), model_dir or new_folder(spark))
