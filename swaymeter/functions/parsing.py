@@ -10,6 +10,9 @@ from swaymeter.functions.time import MICROS
 # ASCII decimal text. Spark's cast alone would also accept "1d", "0x1p3", "NaN" and "Infinity".
 DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# A time as stage files have it: like "2024-09-02 18:00:00", with up to nine decimals.
+STAGE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?\z"
+
 # The ways in which a field can say that it has no value.
 MISSING_TEXTS = ("", "NaN", "nan", "NA", "N/A", "n/a", "NULL", "null")
 
@@ -42,17 +45,21 @@ def _from_epoch_micros(micros: Column) -> Column:
     return F.when((micros > -0.5) & (micros < END_OF_TIME), F.timestamp_micros(nearest))
 
 
-def parse_time(text: str, strict: bool = False) -> Column:
+def parse_time(text: Column | str, strict: bool = False) -> Column:
     """The time that calendar text spells, to the nearest microsecond, and in UTC unless it names a zone.
 
-    Bad text is an error if ``strict``, otherwise null.
+    If ``strict``, only the form of ``STAGE_TIME`` is valid, in which nothing is left to guessing.
     """
-    dated = F.regexp_replace(F.trim(text), r"\A[\d-]+\z", "$0 00:00:00")
-    dated = F.regexp_replace(dated, r"[ T]\d+:\d+\z", "$0:00")
-    zoned = F.when(dated.rlike(r"[ T][\d:.]+\z"), F.concat(dated, F.lit("Z"))).otherwise(dated)
+    trimmed = F.trim(text)
+    if strict:
+        zoned = F.when(trimmed.rlike(STAGE_TIME) & trimmed.between("1970", "2262"), F.concat(trimmed, F.lit("Z")))
+    else:
+        dated = F.regexp_replace(trimmed, r"\A[\d-]+\z", "$0 00:00:00")
+        dated = F.regexp_replace(dated, r"[ T]\d+:\d+\z", "$0:00")
+        zoned = F.when(dated.rlike(r"[ T][\d:.]+\z"), F.concat(dated, F.lit("Z"))).otherwise(dated)
     # Spark cuts off all decimals after the sixth.
-    rounds_up = F.col(text).rlike(r"\.\d{6}[5-9]").cast("int")
-    return F.timestamp_micros(F.unix_micros((F.to_timestamp if strict else F.try_to_timestamp)(zoned)) + rounds_up)
+    rounds_up = trimmed.rlike(r"\.\d{6}[5-9]").cast("int")
+    return F.timestamp_micros(F.unix_micros(F.try_to_timestamp(zoned)) + rounds_up)
 
 
 def unless_missing(text: str) -> Column:

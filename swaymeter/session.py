@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -34,3 +37,14 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(local | (settings or {}))
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the ``with`` block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

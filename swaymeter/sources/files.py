@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +25,33 @@ def sizes_in(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in matching if status.isFile()}
 
 
+def reachable_by_tasks(spark: SparkSession, folder: str) -> str:
+    """The address under which Python tasks can open a folder.
+
+    They use Arrow's file systems and its credentials, not Hadoop's. It is an error if Arrow has none for the folder.
+    """
+    system, location = _resolve(spark, folder)
+    address = system.makeQualified(location).toString().removeprefix("file:").replace("s3a://", "s3://", 1)
+    try:
+        fs.FileSystem.from_uri(address)
+    except (ArrowException, OSError) as error:
+        raise ValueError(f"named and hidden files need a file system that Arrow can open, unlike {folder}") from error
+    return address
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that nobody can see half written; fail if it exists."""
+    write_text(spark, draft := f"{path}.{uuid4().hex}.draft", text)
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fail if it exists."""
     system, location = _resolve(spark, path)

@@ -39,6 +39,25 @@ def read_whole_files(spark: SparkSession, folder: str, suffix: str, fields: list
     """Return the lines of the files that end in ``suffix``, and the ``file_name`` of those that could not be read.
 
     A line has ``file_name``, :func:`line_no`, and its text ``fields`` by position; with too many, all are null.
+    """
+    parsed = F.from_csv("line", ", ".join(f"{field} string" for field in [*fields, "surplus"]), CSV_DIALECT)
+    lines, unreadable = read_lines(spark, folder, suffix, parsed)
+    aligned = [F.when(F.isnull("row.surplus"), F.col("row")[field]).alias(field) for field in fields]
+    return lines.select("file_name", "line_no", *aligned), unreadable
+
+
+def with_file_columns(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Join lines with a table by ``file_name``. That is done block by block, so a huge file spreads over many tasks."""
+    placed = lines.withColumn("_block", F.expr(f"line_no div {ROWS_PER_PARTITION}"))
+    blocks = materialize(placed.select("file_name", "_block").distinct().join(per_file, "file_name"))
+    return placed.join(blocks, ["file_name", "_block"]).drop("_block")
+
+
+def read_lines(
+    spark: SparkSession, folder: str, suffix: str, parsed: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`read_whole_files`, but with each ``line`` that is not blank as ``row``, or ``parsed`` from it.
+
     A file whose lines do not add up to its size has failed somewhere, and none of its lines are returned.
     """
     matching = {"pathGlobFilter": f"*{suffix}"}
@@ -48,17 +67,16 @@ def read_whole_files(spark: SparkSession, folder: str, suffix: str, fields: list
     lines = lines.select(name, F.col("_metadata.file_block_start").alias("block_start"), "value")
     listed = spark.read.format("binaryFile").options(**matching).load(folder).select(name, "length")
     if hidden := files.sizes_in(spark, folder, "[._]*" + suffix) | _named_as_suffix(spark, folder, suffix):
-        lines = lines.union(_hidden_lines(spark, hidden))
+        lines = lines.union(_hidden_lines(spark, files.reachable_by_tasks(spark, folder), hidden))
         sizes = [(path.rsplit("/", 1)[1], size) for path, size in hidden.items()]
         listed = listed.union(small_table(spark, sizes, "file_name string, length bigint"))
 
-    parsed = F.from_csv("line", ", ".join(f"{field} string" for field in [*fields, "surplus"]), CSV_DIALECT)
     lines = materialize(
         lines.select("file_name", "block_start", F.explode(F.split("value", "\r")).alias("line")).select(
             "file_name",
             line_no("block_start"),
             (F.octet_length("line") + 1).alias("n_bytes"),
-            F.when(F.trim("line") != "", parsed).alias("row"),
+            F.when(F.trim("line") != "", F.col("line") if parsed is None else parsed).alias("row"),
         )
     )
     sizes = listed.join(lines.groupBy("file_name").agg(F.sum("n_bytes").alias("read")), "file_name", "left")
@@ -66,17 +84,16 @@ def read_whole_files(spark: SparkSession, folder: str, suffix: str, fields: list
     unreadable = materialize(sizes.where(falls_short).select("file_name"))
     if not unreadable.isEmpty():
         lines = lines.join(unreadable, "file_name", "left_anti")
-    aligned = [F.when(F.isnull("row.surplus"), F.col("row")[field]).alias(field) for field in fields]
-    return lines.where("row IS NOT NULL").select("file_name", "line_no", *aligned), unreadable
+    return lines.where("row IS NOT NULL").select("file_name", "line_no", "row"), unreadable
 
 
 def _named_as_suffix(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
     return files.sizes_in(spark, folder, suffix) if suffix.startswith((".", "_")) else {}
 
 
-def _hidden_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+def _hidden_lines(spark: SparkSession, folder: str, sizes: dict[str, int]) -> DataFrame:
     """The lines of files whose names start with ``_`` or ``.``, which Spark's own readers pass over."""
-    step = HIDDEN_BLOCK_BYTES
+    step, sizes = HIDDEN_BLOCK_BYTES, {f"{folder}/{path.rsplit('/', 1)[1]}": size for path, size in sizes.items()}
     blocks = [(path, start, start + step) for path, size in sizes.items() for start in range(0, size, step)]
     blocks = small_table(spark, blocks, "path string, start bigint, end bigint")
     lines = blocks.repartition(task_count(blocks)).mapInArrow(_read_blocks, "name string, start bigint, line binary")
@@ -86,7 +103,7 @@ def _hidden_lines(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
 def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, start, end in (block.values() for batch in batches for block in batch.to_pylist()):
         folder, name = path.rsplit("/", 1)
-        system, location = fs.FileSystem.from_uri(folder.removeprefix("file:"))
+        system, location = fs.FileSystem.from_uri(folder)
         # The bytes that go missing after an error get the whole file skipped and reported.
         with suppress(OSError), io.BufferedReader(system.open_input_file(f"{location}/{name}")) as file:
             for lines in batched(_lines_starting_in(file, start, end), 1 << 14):

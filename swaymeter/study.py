@@ -22,9 +22,10 @@ FEATURES = tuple(f"{axis}_{statistic}" for axis in AXES for statistic in STATIST
 CLASS_NAMES = ("Sober", "Intoxicated")
 ALCOHOL_LIMIT = 0.08
 
-# The endings of the files that hold bracelet readings, one person's clean samples, and current models.
+# The endings of the files that hold bracelet readings, one person's clean and labelled samples, and current models.
 READING_FILE_SUFFIX = "_clean_TAC.csv"
 SAMPLE_FILE_SUFFIX = "_sorted.csv"
+ALIGNED_FILE_SUFFIX = "_aligned.csv"
 MODEL_FILE_SUFFIX = ".pkl"
 
 WINDOW_SECONDS = 10

@@ -1,5 +1,3 @@
-import pytest
-from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
 from swaymeter.functions import parsing
@@ -42,8 +40,10 @@ def test_calendar_text_is_parsed_leniently_or_strictly(spark):
     expected = {"1970-01-01 00:00:01.000002Z": 1000002, "soon": None}
     expected |= {"1970-01-01 00:00:00.9999995": 10**6, "1970-01-01T01:00:00.000000499+01:00": 0, "1970-01-01": 0}
     assert evaluate(spark, expected, F.unix_micros(parsing.parse_time("v"))) == expected
-    with pytest.raises(DateTimeException):
-        evaluate(spark, expected, parsing.parse_time("v", strict=True))
+    bad = ["1970-01-01", "1970-01-01T00:00:00", "2023-02-29 00:00:00", "1970-01-01 24:00:00", "1969-12-31 23:59:59"]
+    bad += ["2262-01-01 00:00:00", "1970-01-01 00:00:00.", "1970-01-01 00:00:00.0000000001", "09/02/2024", "1725300000"]
+    strictly = {" 1970-01-01 00:00:01 ": 10**6, "1970-01-01 00:00:00.999999500": 10**6} | dict.fromkeys(bad)
+    assert evaluate(spark, strictly, F.unix_micros(parsing.parse_time("v", strict=True))) == strictly
 
 
 def test_only_the_whole_ending_is_cut_from_a_file_name(spark):

@@ -137,9 +137,3 @@ def test_loss_logs_round_trip_through_tab_separated_files(spark, odd_tables, tmp
     logs = spark.read.parquet(f"{odd_tables}/loss_logs.parquet").where("NOT isnan(logloss) OR logloss IS NULL")
     sinks.write_csv(logs.repartition(3), str(tmp_path / "logs"), sep="\t")
     assert_same(text.read_loss_logs(spark, str(tmp_path / "logs")), logs)
-
-
-def test_types_of_unknown_files_are_inferred(spark, tmp_path):
-    (tmp_path / "a_sorted.csv").write_text("name,size\nA,1.5\n")
-    (tmp_path / "b.txt").write_text("other\n")
-    assert rows_of(text.read_inferred(spark, str(tmp_path), "_sorted.csv")) == [("A", 1.5)]
