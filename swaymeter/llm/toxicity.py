@@ -1,28 +1,29 @@
 """A toxicity classifier that is trained not to react to who is mentioned.
 
-It is a logistic regression on the terms of a text, with counterfactual logit pairing (Garg et al., 2019):
-each labelled sentence that names a group is paired with copies that name other groups, and any difference
-between their scores is penalised.
+It is a logistic regression on all the terms of a text, hashed into a fixed number of features, with counterfactual
+logit pairing (Garg et al., 2019): labelled sentences that name a group are paired with copies that name other groups,
+and any difference between their scores is penalised.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from math import log
+from functools import partial
+from math import log, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from swaymeter.functions.arrays import to_lists
-from swaymeter.llm.batches import Runs, positions_in, slice_bounds, term_hashes, text_slices
+from swaymeter.learning.blocks import Blocks
+from swaymeter.learning.scoring import log_loss, sigmoid
+from swaymeter.llm.batches import Runs, mix, offsets_of, run_sums, slice_bounds, term_hashes, text_slices
+from swaymeter.llm.descent import minimise
 from swaymeter.llm.joins import SideTable
-from swaymeter.sources.scratch import materialize, new_folder
+from swaymeter.sources.scratch import materialize
 
 # Terms that name groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -39,36 +40,38 @@ IDENTITY_TERMS = (
 )
 # Stems let the forms of one word share their evidence.
 STEM_BYTES = (4, 6, 8)
-# A term counts only if it multiplies the odds of toxicity by this much. Harmless filler then cannot hide an insult.
-LEAST_ODDS_RATIO = 3
-ROWS_PER_TASK = 20_000
-_COUNTS = pa.schema(dict.fromkeys(["term", "n", "toxic"], pa.int64()))
+FEATURES = 1 << 20
+# A feature's share of toxic texts is judged as if this many average texts had it too.
+PRIOR_TEXTS = 10
+# The bias is a feature of this size, and thus hardly penalised.
+BIAS_SCALE = 10.0
+EXAMPLES_PER_TASK = 4_000
 
 
 def features(texts: pa.Array) -> Runs:
-    """Hashes for each term or stem that a text has, and again if it has it twice.
+    """The numbers of the features of each text: one for each term or stem that it has, and another if it has it twice.
 
     Nothing is divided by the text's length, so a long text does not dilute an insult.
     """
     terms = term_hashes(texts, STEM_BYTES).in_order()
     is_first = terms.is_new()
     is_second = ~is_first & np.roll(is_first, 1)
-    return Runs(terms.values + is_second, terms.lengths).where(is_first | is_second)
+    kept = Runs(terms.values + is_second, terms.lengths).where(is_first | is_second)
+    return Runs((mix(kept.values) % FEATURES).astype(np.int32), kept.lengths)
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The sorted hashes of the terms that count, what each adds to the log odds, and the log odds without any."""
+    """What each feature adds to the log odds, the log odds without any, and how many counterfactuals shaped them."""
 
-    terms: np.ndarray
     weights: np.ndarray
     bias: float
+    n_pairs: int = 0
 
     def probability(self, text: Column | str) -> Column:
         def of_slice(texts: pa.Array) -> np.ndarray:
             found = features(texts)
-            weights = np.append(self.weights, 0.0)[positions_in(self.terms, found.values)]
-            return 0.5 + 0.5 * np.tanh((self.bias + np.bincount(found.owners(), weights, len(texts))) / 2)
+            return sigmoid(self.bias + np.bincount(found.owners(), self.weights[found.values], len(texts)))
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
@@ -88,18 +91,20 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits a :class:`ToxicityModel` to all labelled texts, with MLlib.
+    """Fits a :class:`ToxicityModel` to at most ``max_examples`` distinct labelled texts, drawn by their hash.
 
-    The model's size is bounded: it may use the ``max_terms`` terms that say most about the label, and the
-    identity terms. ``penalty`` is the elastic-net price of the weights, in units of one example's log loss.
+    Every feature may speak for or against toxicity. Its weight costs ``penalty / 2`` times its square over the fourth
+    power of its log odds ratio, after Wang and Manning (2012), so that chance features cannot add up in a long text.
     ``pairing`` is the weight of a sentence's counterfactuals together, relative to an example; 0 turns them off.
+    A fit that is not within ``tolerance`` of the least loss after ``max_passes`` is an error.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 4.0
-    penalty: float = 0.4
-    max_terms: int = 1 << 14
-    max_iterations: int = 100
+    penalty: float = 8.0
+    max_examples: int = 16_000
+    tolerance: float = 1e-3
+    max_passes: int = 2_000
 
     def fit(self, labelled: DataFrame, label: str = "toxic") -> ToxicityModel:
         """Learn from ``text`` and a 0 or 1 ``label``. Rows with any other label are left out.
@@ -107,149 +112,179 @@ class ToxicityTrainer:
         A null text counts as empty, and a repeated row as often as it is there. If the rows have one
         label only, or there are none, the model gives every text their smoothed share of toxic ones.
         """
-        examples = labelled.where(F.col(label).isin(0, 1)).select("text", F.col(label).cast("double").alias("label"))
-        examples = materialize(examples)
-        n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        examples = self._examples(labelled.where(F.col(label).isin(0, 1)), label)
+        sums = F.count("*"), F.zeroifnull(F.sum("weight")), F.zeroifnull(F.sum(F.col("weight") * F.col("label")))
+        n_examples, n_all, n_toxic = examples.agg(*sums).first()
         if n_toxic in (0, n_all):
-            return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), log((n_toxic + 1) / (n_all - n_toxic + 9)))
-        terms = self._vocabulary(examples, n_all, n_toxic)
-        rows = _example_rows(examples, terms).unionByName(self._pairing_rows(examples, terms))
-        rows = rows.groupBy("label", "added", "taken").agg(F.sum("weight").alias("weight"))
-        rows = _with_vectors(rows, len(terms) + 1)
-        n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
-        learner = LogisticRegression(
-            weightCol="weight",
-            regParam=self.penalty / total_weight,
-            elasticNetParam=0.25,
-            fitIntercept=False,
-            standardization=False,
-            maxIter=self.max_iterations,
-        )
-        ordered = rows.repartition(1 + n_rows // ROWS_PER_TASK).sortWithinPartitions("label", "added", "taken")
-        weights = learner.fit(ordered).coefficients.toArray()
-        used = weights[:-1] != 0
-        return ToxicityModel(terms[used], weights[:-1][used], float(weights[-1]))
+            return ToxicityModel(np.zeros(FEATURES), log((n_toxic + 1) / (n_all - n_toxic + 9)))
+        rows = examples.select("label", _packed("text").alias("added"), F.lit(b"").alias("taken"), "weight")
+        rows = rows.withColumn("n_pairs", F.lit(0)).unionByName(self._pairing_rows(examples))
+        tasks = rows.repartition(2 + n_examples // EXAMPLES_PER_TASK).sortWithinPartitions("added", "taken", "label")
+        with Blocks.of(tasks, _Rows) as blocks:
+            counts = blocks.total(_count)
+            seen = np.flatnonzero(counts["texts", 0])
+            scales = np.append(_log_odds_ratios(counts["texts", 0][seen], counts["toxic", 0][seen]) ** 2, BIAS_SCALE)
+            scales /= sqrt(self.penalty)
+            blocks.change(partial(_renumbered, seen), for_good=True)
+
+            def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+                total = blocks.total(partial(_loss, point * scales))
+                return total["loss", 0][0] + point @ point / 2, total["gradient", 0] * scales + point
+
+            solution = scales * minimise(objective, np.zeros(len(scales)), self.tolerance, self.max_passes)
+        return ToxicityModel(np.bincount(seen, solution[:-1], FEATURES), solution[-1], int(counts["pairs", 0][0]))
 
     def fit_to_labels(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-        """Like :meth:`fit`, for labels that are in a table of their own, by ``doc_id``."""
+        """Like :meth:`fit`, for labels that are in a table of their own, by ``doc_id``.
+
+        A null id matches nothing, and a repeated one gives an example for each of its texts and labels.
+        """
         known = SideTable(labels.select("doc_id", label))
         return self.fit(known.attach(docs.select("doc_id", "text"), ["doc_id"]), label)
 
+    def naming_sentences(self, examples: DataFrame) -> DataFrame:
+        """Each ``sentence`` of a ``text`` that names a group, in lower case and with the text's ``weight``.
+
+        A text that names none gives its first sentence with an identity term put before it, so any corpus has pairs.
+        """
+        find = partial(_naming_sentences, [term for kind in self.identity_terms for term in kind])
+        return examples.select("text", "weight").mapInArrow(find, "sentence string, weight double")
+
     def counterfactuals(self, sentences: DataFrame) -> DataFrame:
-        """Add a row with a ``counterfactual`` for each identity term of a ``sentence`` and each that can replace it."""
-        swaps = [(old, new) for kind in self.identity_terms for old in kind for new in kind if new != old]
-        olds, news = (F.lit([swap[side] for swap in swaps]) for side in (0, 1))
-        named = F.array_distinct(F.regexp_extract_all("sentence", F.lit(self._pattern), 0))
-        swap = F.filter(F.arrays_zip(olds.alias("old"), news.alias("new")), lambda swap: swap.old == F.col("named"))
-        whole_term = F.concat(F.lit(r"(?U)\b\Q"), "named", F.lit(r"\E\b"))
+        """Add a row with a ``counterfactual`` for each identity term of a ``sentence`` and each that can replace it.
+
+        The ``share`` of one term's rows adds up to 1. Both replace input columns of their names. Null has no terms.
+        """
+        terms = [term for kind in self.identity_terms for term in kind]
+        kinds = F.transform(F.lit(["|".join(kind) for kind in self.identity_terms]), lambda kind: F.split(kind, r"\|"))
+        named = F.regexp_extract_all("sentence", F.lit(rf"(?U)\b(?:{'|'.join(map(re.escape, terms))})\b"), 0)
+        alike = F.flatten(F.filter(kinds, lambda kind: F.array_contains(kind, F.col("named"))))
+        swapped = F.regexp_replace("row.sentence", F.concat(F.lit(r"(?U)\b\Q"), "named", F.lit(r"\E\b")), F.col("new"))
         return (
-            sentences.withColumn("named", F.explode(named))
-            .withColumn("swaps", swap)
-            .withColumn("swap", F.explode("swaps"))
-            .select(
-                *sentences.columns,
-                F.regexp_replace("sentence", whole_term, F.col("swap.new")).alias("counterfactual"),
-                (1 / F.size("swaps")).alias("share"),
-            )
+            sentences.select(F.struct("*").alias("row"), F.explode(F.array_distinct(named)).alias("named"))
+            .withColumn("others", F.array_remove(alike, F.col("named")))
+            .withColumn("new", F.explode("others"))
+            .select(F.col("row").withField("counterfactual", swapped).withField("share", 1 / F.size("others")))
+            .toDF("row")
+            .select("row.*")
         )
 
-    @property
-    def _pattern(self) -> str:
-        return rf"(?U)\b(?:{'|'.join(re.escape(term) for kind in self.identity_terms for term in kind)})\b"
-
-    def _naming_sentences(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """A function that finds the sentences, in lower case, that may name a group."""
-        anywhere = "|".join(re.escape(term) for kind in self.identity_terms for term in kind)
-
-        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                texts = batch["text"].filter(pc.match_substring_regex(batch["text"], anywhere, ignore_case=True))
-                sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?]\s|\n").flatten()
-                yield pa.record_batch({"sentence": sentences.filter(pc.match_substring_regex(sentences, anywhere))})
-
-        return find
-
-    def _vocabulary(self, examples: DataFrame, n_all: int, n_toxic: int) -> np.ndarray:
-        """The identity terms, and those whose excess of toxic texts is least likely to be chance, by a G-test."""
-
-        def surprise(count: Column, share: float) -> Column:
-            return F.when(count > 0, count * F.log(count / (F.col("n") * share))).otherwise(0.0)
-
-        share = n_toxic / n_all
-        evidence = surprise(F.col("toxic"), share) + surprise(F.col("n") - F.col("toxic"), 1 - share)
-        telling = (
-            examples.mapInArrow(_count_terms, "term bigint, n bigint, toxic bigint")
-            .groupBy("term")
-            .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-            # The more examples, the more terms there are that look telling by chance, so the bar rises with them.
-            .where(evidence > 0.75 * log(n_all))
-            .where(F.col("toxic") / share >= LEAST_ODDS_RATIO * (F.col("n") - F.col("toxic")) / (1 - share))
-            .orderBy(evidence.desc(), "term")
-            .limit(self.max_terms)
-        )
-        named = features(pa.array([term for kind in self.identity_terms for term in kind], pa.string())).values
-        return np.union1d(np.array([row.term for row in telling.collect()], np.int64).view(np.uint64), named)
+    def _examples(self, labelled: DataFrame, label: str) -> DataFrame:
+        """The drawn texts, with the number of their rows as ``weight``. Only hashes are compared to draw them."""
+        rows = labelled.select("text", F.col(label).cast("double").alias("label"), F.xxhash64("text").alias("lot"))
+        (last,) = rows.select("lot").distinct().orderBy("lot").limit(self.max_examples).agg(F.max("lot")).first()
+        drawn = rows.where(F.col("lot") <= last).groupBy("text", "label")
+        return materialize(drawn.agg(F.count("*").cast("double").alias("weight")))
 
-    def _pairing_rows(self, examples: DataFrame, terms: np.ndarray) -> DataFrame:
+    def _pairing_rows(self, examples: DataFrame) -> DataFrame:
         """Each difference between a sentence and its counterfactual, once with either label and without the bias.
 
         For a gap ``d`` between their log odds the two losses add up to ``2 * log(2 * cosh(d / 2))``. That is
         least for no gap, and grows like ``abs(d)``, so an ordinary logistic regression applies the penalty.
         """
-        sentences = examples.where(F.lit(self.pairing > 0)).mapInArrow(self._naming_sentences(), "sentence string")
-        before, after = _numbered("sentence", terms), _numbered("counterfactual", terms)
-        pairs = self.counterfactuals(materialize(sentences)).withColumns({"before": before, "after": after})
-        return pairs.select(
-            F.explode(F.lit([0.0, 1.0])).alias("label"),
-            F.array_except("after", "before").alias("added"),
-            F.array_except("before", "after").alias("taken"),
-            (F.col("share") * self.pairing / 2).alias("weight"),
+        sentences = materialize(self.naming_sentences(examples.where(F.lit(self.pairing > 0))))
+        weight = F.col("weight") * F.col("share") * self.pairing / 2
+        pairs = self.counterfactuals(sentences).select(_difference("sentence", "counterfactual"), weight)
+        return (
+            pairs.toDF("difference", "weight")
+            .groupBy("difference.added", "difference.taken")
+            .agg(F.round(F.sum("weight"), 6).alias("weight"), F.count("*").alias("n_pairs"))
+            .withColumn("label", F.explode(F.lit([0.0, 1.0])))
         )
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of some examples have each feature, and how many of those are toxic."""
-    for batch in text_slices(batches, 1 << 20):
-        found = features(batch["text"])
-        table = pa.table({"term": found.values.view(np.int64), "toxic": np.repeat(batch["label"], found.lengths) == 1})
-        counts = table.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
-        yield from counts.rename_columns(_COUNTS.names).cast(_COUNTS).to_batches()
+class _Rows(NamedTuple):
+    """Rows of the regression. The features that are ``added`` count as 1, and those ``taken`` as -1."""
 
+    label: np.ndarray
+    weight: np.ndarray
+    n_pairs: np.ndarray
+    added: np.ndarray
+    n_added: np.ndarray
+    taken: np.ndarray
+    n_taken: np.ndarray
 
-def _numbered(text: str, terms: np.ndarray) -> Column:
-    """The places in ``terms`` of those features of a text that are in it."""
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Rows":
+        def unpacked(name: str) -> tuple[np.ndarray, np.ndarray]:
+            lengths = np.array(pc.binary_length(rows[name])) // 4
+            return np.frombuffer(b"".join(rows[name].to_pylist()), np.int32), lengths
 
-    def of_slice(texts: pa.Array) -> pa.Array:
-        found = features(texts)
-        places = positions_in(terms, found.values)
-        known = Runs(places.astype(np.int32), found.lengths).where(places >= 0)
-        return to_lists(known.values, known.lengths)
+        numbers = (rows[name].to_numpy() for name in ("label", "weight", "n_pairs"))
+        return cls(*numbers, *unpacked("added"), *unpacked("taken"))
 
-    @F.arrow_udf("array<int>")
-    def numbered(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(texts[rows]) for rows in slice_bounds(texts)])
 
-    return numbered(text)
+def _count(rows: _Rows) -> Iterator:
+    of_examples = rows.weight * (rows.n_pairs == 0)
+    yield "texts", 0, np.bincount(rows.added, of_examples.repeat(rows.n_added), FEATURES)
+    yield "toxic", 0, np.bincount(rows.added, (of_examples * rows.label).repeat(rows.n_added), FEATURES)
+    yield "pairs", 0, rows.n_pairs @ rows.label
 
 
-def _example_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    """The features present in each example. The one after the last term is always there, and carries the bias.
+def _log_odds_ratios(n_texts: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
+    share = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
+    return np.log((n_toxic / share + PRIOR_TEXTS) / ((n_texts - n_toxic) / (1 - share) + PRIOR_TEXTS))
 
-    MLlib ignores a constant feature, so each example is followed by a row without any, whose loss is fixed.
-    """
-    present = F.explode(F.array(F.array_append(_numbered("text", terms), len(terms)), F.array()))
-    return examples.select("label", present.alias("added"), F.array().alias("taken"), F.lit(1.0).alias("weight"))
 
+def _renumbered(seen: np.ndarray, rows: _Rows) -> _Rows:
+    """Number the features that some example has from 0. All others get no weight, and share the next number."""
+    numbers = np.full(FEATURES, len(seen), np.int32)
+    numbers[seen] = np.arange(len(seen))
+    return rows._replace(added=numbers[rows.added], taken=numbers[rows.taken])
 
-def _with_vectors(rows: DataFrame, size: int) -> DataFrame:
-    """Store the rows with sparse ``features`` that are 1 where ``added`` and -1 where ``taken``.
 
-    SQL cannot make a sparse vector, but it can write the fields of one, which MLlib's type then reads.
-    """
-    indices = F.sort_array(F.concat("added", "taken"))
-    values = F.transform(indices, lambda index: F.when(F.array_contains("taken", index), -1.0).otherwise(1.0))
-    fields = {"type": F.lit(0).cast("tinyint"), "size": F.lit(size), "indices": indices, "values": values}
-    vector, folder = F.struct(*(field.alias(name) for name, field in fields.items())), new_folder(rows.sparkSession)
-    rows.withColumn("features", vector).write.parquet(folder)
-    schema = StructType([*rows.schema, StructField("features", VectorUDT())])
-    return rows.sparkSession.read.schema(schema).parquet(folder)
+def _loss(weights_and_bias: np.ndarray, rows: _Rows) -> Iterator:
+    weights, is_example = np.append(weights_and_bias[:-1], 0), rows.n_pairs == 0
+    scores = run_sums(weights[rows.added], rows.n_added) - run_sums(weights[rows.taken], rows.n_taken)
+    scores += is_example * weights_and_bias[-1]
+    errors = rows.weight * (sigmoid(scores) - rows.label)
+    gradient = np.zeros(len(weights))
+    np.add.at(gradient, rows.added, errors.repeat(rows.n_added))
+    np.subtract.at(gradient, rows.taken, errors.repeat(rows.n_taken))
+    gradient[-1] = errors @ is_example
+    # A pair without a gap costs nothing.
+    yield "loss", 0, rows.weight @ (log_loss(scores, rows.label) - log(2) * ~is_example)
+    yield "gradient", 0, gradient
+
+
+def _naming_sentences(terms: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pattern, openings = rf"\b(?:{'|'.join(map(re.escape, terms))})\b", pa.array([f"{term} " for term in terms])
+    for batch in text_slices(batches):
+        by_text = pc.split_pattern_regex(pc.utf8_lower(batch["text"].fill_null("")), r"[.!?]\s|\n")
+        sentences, owners = by_text.flatten(), pc.list_parent_indices(by_text).to_numpy()
+        naming = np.flatnonzero(pc.match_substring_regex(sentences, pattern))
+        yield pa.record_batch({"sentence": sentences.take(naming), "weight": batch["weight"].take(owners[naming])})
+        others = np.setdiff1d(np.arange(len(batch)), owners[naming])
+        firsts = sentences.take(np.searchsorted(owners, others))
+        opened = pc.binary_join_element_wise(openings.take(np.array(pc.binary_length(firsts)) % len(terms)), firsts, "")
+        yield pa.record_batch({"sentence": opened, "weight": batch["weight"].take(others)})
+
+
+def _as_bytes(numbers: Runs) -> pa.Array:
+    offsets = (4 * offsets_of(numbers.lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, numbers.values))])
+
+
+def _packed(text: str) -> Column:
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_as_bytes(features(texts[rows])) for rows in slice_bounds(texts)])
+
+    return packed(text)
+
+
+def _difference(old_text: str, new_text: str) -> Column:
+    """The features that are ``added`` to a text and ``taken`` from it when it becomes another."""
+
+    def only_in(these: Runs, those: Runs) -> pa.Array:
+        keys = (pa.array(runs.owners() * FEATURES + runs.values) for runs in (these, those))
+        return _as_bytes(these.where(~np.array(pc.is_in(*keys))))
+
+    def of_slice(old: Runs, new: Runs) -> pa.Array:
+        return pa.StructArray.from_arrays([only_in(new, old), only_in(old, new)], ["added", "taken"])
+
+    @F.arrow_udf("added binary, taken binary")
+    def difference(olds: pa.Array, news: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_slice(features(olds[rows]), features(news[rows])) for rows in slice_bounds(olds)])
+
+    return difference(old_text, new_text)

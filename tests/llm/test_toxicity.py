@@ -1,10 +1,12 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from swaymeter.llm import queries
-from swaymeter.llm.toxicity import ToxicityTrainer
+from swaymeter.llm.toxicity import ToxicityTrainer, features
 from swaymeter.sources.tables import read_table, small_table
 from tests.llm.corpus import column, documents, odd_documents, passage, records
 
@@ -35,7 +37,9 @@ def test_pairing_removes_the_false_alarm_on_a_neutral_mention(spark, biased, mod
 
 def test_a_counterfactual_swaps_whole_terms_for_others_of_their_kind(spark):
     trainer = ToxicityTrainer(identity_terms=[("man", "woman", "girl"), ("deaf", "blind")])
-    pairs = trainer.counterfactuals(small_table(spark, [("a deaf man, a manor",), ("nobody",)], "sentence string"))
+    rows = [("a deaf man, a manor", 1, 2), ("nobody", 0, 0), (None, 0, 0)]
+    pairs = trainer.counterfactuals(small_table(spark, rows, "sentence string, named int, row int"))
+    assert pairs.select("named", "row").distinct().collect() == [(1, 2)]
     assert [(row["counterfactual"], row["share"]) for row in records(pairs, "counterfactual")] == [
         ("a blind man, a manor", 1),
         ("a deaf girl, a manor", 0.5),
@@ -64,3 +68,48 @@ def test_odd_rows_are_scored_and_no_labels_give_a_constant_model(spark, biased,
     assert len({row["score"] for row in rows if not row["text"]}) == 1
     assert column(ToxicityTrainer().fit(biased.limit(0)).score(docs), "score") == pytest.approx([0.1] * len(rows))
     assert model.score(docs.limit(0)).count() == 0
+
+
+def test_the_fit_equals_a_dense_newton_solution_of_the_penalised_loss(spark):
+    # Comments made up for the test, some of them repeated.
+    rows = [(f"{passage(2, n % 7)} deaf idiot", 1) for n in range(15)]
+    rows += [(f"{passage(2, n)} {['deaf', 'blind', 'blind'][n % 3]} friend", int(n == 5)) for n in range(40)]
+    trainer = ToxicityTrainer(identity_terms=[("deaf", "blind")], pairing=0.5, penalty=0.5, tolerance=1e-12)
+    model = trainer.fit(small_table(spark, rows, "text string, toxic int"))
+
+    texts, labels = [text for text, _ in rows], np.array([label for _, label in rows])
+    swapped = [text.replace(*["deaf", "blind"][:: 1 if "deaf" in text else -1]) for text in texts]
+    found = features(pa.array(texts + swapped))
+    numbers, places = np.unique(found.values, return_inverse=True)
+    present = np.zeros((2 * len(rows), len(numbers) + 1))
+    present[found.owners(), places] = present[:, -1] = 1
+    inputs, gaps = present[: len(rows)], present[len(rows) :] - present[: len(rows)]
+    toxic, harmless = labels @ inputs[:, :-1], (1 - labels) @ inputs[:, :-1]
+    share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
+    scales = np.append(np.log((toxic / share + 10) / (harmless / (1 - share) + 10)) ** 2, 10)
+    design, targets = np.vstack([inputs, gaps]) * scales, np.append(labels, np.full(len(rows), 0.5))
+    weights, point = np.repeat([1, 0.5], len(rows)), np.zeros(len(scales))
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ point))
+        hessian = design.T * (weights * chance * (1 - chance)) @ design + 0.5 * np.eye(len(point))
+        point -= np.linalg.solve(hessian, design.T @ (weights * (chance - targets)) + 0.5 * point)
+    assert model.n_pairs == len(set(rows))
+    assert [*model.weights[numbers], model.bias] == pytest.approx(point * scales, abs=1e-4)
+    assert model.weights.min() < 0
+
+
+def test_held_out_labels_change_no_score_and_prose_without_groups_still_gives_pairs(spark, study_tables, tmp_path):
+    docs, labels = (read_table(spark, study_tables, name) for name in ("documents", "labels"))
+    flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [column(queries.toxicity_scores(spark, folder), "score") for folder in (study_tables, str(tmp_path))]
+    assert scores[0] == scores[1]
+    assert ToxicityTrainer().fit_to_labels(docs, labels).n_pairs > labels.count()
+
+
+def test_the_number_of_examples_is_bounded_and_an_unfinished_fit_is_an_error(spark, biased):
+    assert ToxicityTrainer(identity_terms=[("gay", "straight")], max_examples=50).fit(biased).n_pairs == 50
+    assert not ToxicityTrainer().fit(biased.where("toxic = 1")).weights.any()
+    with pytest.raises(ArithmeticError, match="not converged"):
+        ToxicityTrainer(max_passes=2).fit(biased)
