@@ -121,6 +121,16 @@ class TextBytes:
         """Whether each byte is other than ASCII white space."""
         return (self.data != 0x20) & (self.data - 0x09 > 4)
 
+    def single_spaced(self) -> tuple["TextBytes", np.ndarray]:
+        """The same texts with one space for each run of white space, and where each of their bytes stands here."""
+        in_word, is_end = self.in_word(), np.zeros(len(self.data), bool)
+        is_end[self.offsets[1:] - 1] = True
+        kept = in_word | np.roll(in_word, 1) | is_end
+        places, spaced = np.flatnonzero(kept), np.where(in_word, self.data, np.uint8(0x20))[kept & ~is_end]
+        offsets = (np.searchsorted(places, self.offsets) - np.arange(len(self.offsets))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spaced)]
+        return TextBytes(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)), places
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span of bytes. It is taken eight bytes at a time."""
         sizes = ends - starts

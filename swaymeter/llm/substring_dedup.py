@@ -2,7 +2,8 @@
 
 A gear hash (Xia et al., 2014) rolls over each text, and a chunk starts at each word where it is lower than
 at the words around. Cuts thus depend on the nearby text alone: an insertion changes the chunks it touches
-and no others, so a passage is cut alike wherever it stands.
+and no others, so a passage is cut alike wherever it stands. All white space counts as one space, so it does
+not matter how a passage is wrapped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,7 +49,8 @@ class Chunker:
 
     def chunks(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per chunk, the number of its ``text``, its bytes in it with the space after, its words and its digest."""
-        text = TextBytes(texts)
+        original = TextBytes(texts)
+        text, places = original.single_spaced()
         in_word = text.in_word()
         edges = np.diff(in_word, prepend=False)
         word_starts = np.flatnonzero(edges & in_word | (text.data >= _FIRST_IDEOGRAPH_BYTE))
@@ -60,8 +62,8 @@ class Chunker:
         bare_ends = np.where(in_word[ends - 1], ends, word_ends[np.searchsorted(word_ends, ends, "right") - 1])
         return {
             "text": owners,
-            "start": starts - text.offsets[owners],
-            "n_bytes": ends - starts,
+            "start": places[starts] - original.offsets[owners],
+            "n_bytes": places[ends] - places[starts],
             "n_words": np.diff(cuts, append=len(word_starts)),
             "digest": text.hashes(starts, bare_ends).view(np.int64),
         }

@@ -1,13 +1,16 @@
 import random
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from swaymeter.llm import queries
 from swaymeter.llm.batches import constants
 from swaymeter.llm.substring_dedup import Chunker, gear_hashes, remove_repeated_passages
 from swaymeter.llm.text import WHITE_SPACE
+from swaymeter.sources.tables import read_table
 from tests.llm.corpus import documents, odd_documents, passage, records
 from tests.support import assert_same
 
@@ -77,3 +80,26 @@ def test_a_very_long_text_with_many_repeats_is_cleaned_in_linear_time_also_under
     docs = documents(spark, [" ".join(parts), " ".join(f"{part} gap{n}" for n, part in enumerate(parts))])
     (row,) = records(remove_repeated_passages(docs).where("n_removed_words > 0 AND text != ''"))
     assert len(row["removed_spans"]) == row["text"].count("gap") == len(parts)
+
+
+def test_a_passage_is_cut_alike_however_it_is_wrapped():
+    words = passage(300, 7).split()
+    wrapped = "".join(word + ["\r\n", " ", " ", "\t", "  "][n % 5] for n, word in enumerate(words))
+    assert digests(f"\n {wrapped}") == digests(" ".join(words))
+
+
+def test_the_query_equals_reading_the_corpus_in_order_with_a_set_of_seen_chunks(spark, study_tables):
+    seen, expected = set(), []
+    docs = records(read_table(spark, study_tables, "documents"))
+    for doc in docs:
+        chunks, data, marked = Chunker().chunks(pa.array([doc["text"]])), doc["text"].encode(), []
+        for start, size, n_words in zip(chunks["start"], chunks["n_bytes"], chunks["n_words"]):
+            words = tuple(data[start : start + size].split())
+            marked.append((words in seen, start, start + size, n_words))
+            seen.add(words)
+        for run in reversed([list(run) for is_seen, run in groupby(marked, lambda chunk: chunk[0]) if is_seen]):
+            if sum(chunk[3] for chunk in run) >= 20:
+                data = data[: run[0][1]] + data[run[-1][2] :]
+        expected.append(data.decode())
+    cleaned = [row["text"] for row in records(queries.documents_without_repeats(spark, study_tables))]
+    assert cleaned == expected != [doc["text"] for doc in docs]
