@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swaymeter.llm.joins import SideTable
 from swaymeter.llm.text import WHITE_SPACE, lines, once
+from swaymeter.sources.scratch import materialize
 
 
 def host_of(url: Column | str) -> Column:
@@ -13,12 +14,17 @@ def host_of(url: Column | str) -> Column:
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 5
+    docs: DataFrame,
+    host: Column | str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop each line that stands on more than ``max_ratio`` of its host's pages, and on ``min_pages`` at least.
 
     ``host`` names the site of a page; use :func:`host_of` for addresses. Lines end at line feeds, are
     compared without the white space around them, and count once per page. Blank lines always stay.
+    Without ``count_copies``, a host's pages with equal text count as one, so that a much-copied text stays whole.
 
     Every row is returned with all its columns, the shortened ``text``, ``n_lines`` and ``n_dropped_lines``.
     The last two replace input columns of the same name. Pages with a null host form one site. A null
@@ -41,7 +47,7 @@ def remove_boilerplate(
         .select("page", "host", "line_no", F.xxhash64(trimmed).alias("line"))
     )
     dropped = (
-        SideTable(_boilerplate(pages, max_ratio, min_pages))
+        SideTable(_boilerplate(pages, max_ratio, min_pages, count_copies))
         .attach(occurrences, ["host", "line"], "left_semi", salt=F.col("page"))
         .groupBy("page")
         .agg(F.collect_set("line_no").alias("dropped"))
@@ -61,11 +67,14 @@ def _without_dropped(all_lines: Column) -> Column:
     return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, count_copies: bool) -> DataFrame:
     """The hashes of each host and of its boilerplate lines."""
     hashes = F.transform(lines("text"), lambda line: F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))))
+    pages = pages.select("host", "page.content", F.array_distinct(hashes).alias("hashes"))
+    if not count_copies:
+        pages = materialize(pages.distinct())
     repeated = (
-        pages.select("host", F.explode_outer(F.array_distinct(hashes)).alias("line"))
+        pages.select("host", F.explode_outer("hashes").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("line").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)

@@ -3,7 +3,6 @@
 The label model is that of Dawid and Skene (1979) with abstentions. It needs no labelled documents.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import exp, log
@@ -83,12 +82,13 @@ class LabelModel:
 
 
 def fit_label_model(
-    patterns: Mapping[tuple[int, ...], int], n_rules: int, prior_votes: float = 10.0, max_steps: int = 2000
+    patterns: Mapping[tuple[int, ...], int], n_rules: int, prior_votes: float = 10.0, max_steps: int = 50_000
 ) -> LabelModel:
     """Estimate the model by expectation-maximisation from the number of documents per pattern of votes.
 
     It starts from the belief that a rule seldom objects to a good document, while a bad document often
     passes any one rule. That belief counts as ``prior_votes`` votes, which steadies small or uniform corpora.
+    It is an error if the estimates still move after ``max_steps``.
     """
     belief = model = LabelModel(0.7, (0.95,) * n_rules, (0.5,) * n_rules)
     counted = sorted(patterns.items())
@@ -116,8 +116,7 @@ def fit_label_model(
             accuracies(good, GOOD, belief.accuracy_on_good),
             accuracies([1 - share for share in good], BAD, belief.accuracy_on_bad),
         )
-    logging.getLogger(__name__).warning("the rules' accuracies had not settled after %d steps", max_steps)
-    return model
+    raise ArithmeticError(f"the rules' accuracies had not settled after {max_steps} steps")
 
 
 def score_quality(

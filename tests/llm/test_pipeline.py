@@ -41,13 +41,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     assert [
         (row["text"], row["n_chars"]) for row in results["line_dedup"][:40]
     ] == [(t, len(t)) for t in clean.values()]
-    assert [row["doc_id"] for row in results["near_dedup"]] == list(clean)
-    assert Counter(row["source"] for row in results["mixing"]) == {"a": 40, "b": 20}
+    assert [row["doc_id"] for row in results["near_dedup"]] == [*clean, 300]
+    assert Counter(row["source"] for row in results["mixing"]) == {"a": 42, "b": 20}
     assert sum(row["length"] for row in results["packing"]) == sum(
         len(plain_ids(row["text"])) for row in results["mixing"]
     )
 
 
+def test_one_of_many_copies_reaches_the_mix_but_no_page_of_boilerplate_alone(spark):
+    rows = [(n, f"{passage(60, n)}\nSite map", "a") for n in range(99)] + [(99, "Site map", "a")]
+    docs = corpus(spark, rows + [(100 + n, passage(60, 100), "a") for n in range(5)])
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, ""))
+    assert rows_of(docs.select("doc_id", "text")) == [(n, passage(60, n)) for n in [*range(99), 100]]
+
+
 def test_a_corpus_without_a_good_document_gives_no_sequences(spark, tmp_path):
     corpus(spark, odd_rows()[:8]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
