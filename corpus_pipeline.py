@@ -28,10 +28,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that are common within a source, and any document that had no others. Update ``n_chars``.
 
-    Null is a source of its own, and each of several repeated rows counts as a page. Null and blank texts stay as
-    they are; a null one gets a null ``n_chars``. A text copied so often that all its lines are common goes altogether.
+    Null is a source of its own. Equal texts of a source, and so repeated rows, count as one page: copies are left
+    whole for the next stage to keep one. Null and blank texts stay as they are; a null one gets a null ``n_chars``.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("original")))
+    pages = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
+    cleaned = remove_boilerplate(pages, count_copies=False)
     row = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     was_emptied = (F.col("n_dropped_lines") > 0) & ~has_word("text")
     return cleaned.where(~was_emptied).select(row.alias("row")).select("row.*")
