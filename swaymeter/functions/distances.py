@@ -1,12 +1,20 @@
-"""The nearest of a block of points, for each of a block of queries."""
+"""The nearest of a block of points, for each of a block of queries and for each of their variants.
 
+A variant is a query with one feature replaced. The query itself serves as the pivot: its distance to a point is
+measured once, and bounds the distance of all its variants. The variants of one feature then share their candidates.
+"""
+
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
 # How many pairs are measured at once: enough to vectorize, few enough to stay in cache.
 _PAIRS = 1 << 18
+# A variant without a limit gets one from this many more than k of its query's nearest points.
+_FIRST_LOOK = 27
 
 
 class Matches(NamedTuple):
@@ -19,6 +27,16 @@ class Matches(NamedTuple):
     rank: np.ndarray
 
 
+class Candidates(NamedTuple):
+    """Pairs that have passed the screening, with their ``rough`` summed powers, and the ``work`` that it took."""
+
+    query: np.ndarray
+    variant: np.ndarray
+    point: np.ndarray
+    rough: np.ndarray
+    work: Counter
+
+
 class BestSoFar:
     """The k nearest points found yet for each variant of each query, and the ``limits`` that a better one is within."""
 
@@ -52,29 +70,15 @@ def _powers(differences: np.ndarray, p: int) -> np.ndarray:
     return magnitudes if p == 1 else np.multiply(magnitudes, magnitudes ** (p - 1), out=magnitudes)
 
 
-def _rough_sums(
-    queries: np.ndarray, donated: np.ndarray, columns: np.ndarray, p: int, bounds: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield each variant, the queries that may have a point within its ``bounds``, and their summed powers.
-
-    The last of the points' ``columns`` has their squared lengths.
-    """
+def _rough_sums(queries: np.ndarray, columns: np.ndarray, p: int) -> np.ndarray:
+    """The summed powers of each pair. The last of the points' ``columns`` has their squared lengths."""
     if p == 2:
         sums = np.column_stack([-2 * queries, np.ones(len(queries), queries.dtype)]) @ columns
-        sums += np.square(queries).sum(axis=1)[:, None]
-    else:
-        sums = np.zeros((len(queries), columns.shape[1]), queries.dtype)
-        for values, column in zip(queries.T, columns[:-1], strict=True):
-            sums += _powers(values[:, None] - column, p)
-    yield 0, np.arange(len(queries)), sums
-    # A variant differs from its query in one feature, so only one term of each sum changes.
-    for feature in range(queries.shape[1] if donated.size else 0):
-        others = sums - _powers(queries[:, feature, None] - columns[feature], p)
-        least = others.min(axis=1)
-        for variant in range(1 + feature, bounds.shape[1], queries.shape[1]):
-            if len(hopeful := np.flatnonzero(~(least > bounds[:, variant]))):
-                changed = _powers(donated[hopeful, variant - 1, None] - columns[feature], p)
-                yield variant, hopeful, np.add(changed, others[hopeful], out=changed)
+        return np.add(sums, np.square(queries).sum(axis=1)[:, None], out=sums)
+    sums = np.zeros((len(queries), columns.shape[1]), queries.dtype)
+    for values, column in zip(queries.T, columns[:-1], strict=True):
+        sums += _powers(values[:, None] - column, p)
+    return sums
 
 
 def _kth_bound(sums: np.ndarray, k: int) -> np.ndarray:
@@ -86,43 +90,110 @@ def _kth_bound(sums: np.ndarray, k: int) -> np.ndarray:
     return np.maximum(np.partition(minima, k - 1, axis=1)[:, k - 1], 0).astype(float)
 
 
+def _first_bounds(queries: np.ndarray, donated: np.ndarray, near: np.ndarray, k: int, p: int) -> np.ndarray:
+    """For each variant, the k-th least summed power among the points that are ``near`` its query."""
+    terms = _powers(near - queries[:, None], p)
+    # Adding up the other terms, unlike taking one away, loses no precision.
+    others = terms @ (1 - np.eye(queries.shape[1]))
+    sums = others[:, None] + _powers(near[:, None] - donated[:, :, None], p)
+    return np.sort(sums.transpose(0, 1, 3, 2), axis=3)[..., k - 1]
+
+
+def _variant_candidates(
+    queries: np.ndarray, donated: np.ndarray, columns: np.ndarray, sums: np.ndarray, bounds: np.ndarray, p: int
+) -> Iterator[Candidates]:
+    """The points that may lie within the bounds of each variant.
+
+    ``donated`` and ``bounds`` run over query, repeat and feature, and ``sums`` over query and point.
+    """
+    reach, values = bounds.astype(float) ** (1 / p), columns[:-1]
+    low, high = np.maximum(values.min(axis=1), donated - reach), np.minimum(values.max(axis=1), donated + reach)
+    # What the replacement takes off a point's sum is monotone in the point's value, so it is greatest at an end.
+    reliefs = (_powers(queries[:, None] - end, p) - _powers(donated - end, p) for end in (low, high))
+    is_hopeful = (low <= high) & ~(sums.min(axis=1)[:, None, None] > bounds + np.maximum(*reliefs))
+    room = np.where(is_hopeful, bounds - _powers(donated - np.clip(donated, low, high), p), -np.inf).max(axis=1)
+    hopeful, step = np.flatnonzero(is_hopeful.any(axis=1)), max(1, _PAIRS // 4 // sums.shape[1])
+    for start in range(0, len(hopeful), step):
+        query, feature = np.divmod(hopeful[start : start + step], queries.shape[1])
+        others = columns.take(feature, axis=0)
+        others -= queries[query, feature, None].astype(sums.dtype)
+        np.subtract(sums.take(query, axis=0), _powers(others, p), out=others)
+        shared = np.flatnonzero(others <= room[query, feature, None].astype(sums.dtype))
+        row, point = np.divmod(shared, sums.shape[1])
+        changed = _powers(donated[query, :, feature].take(row, axis=0) - columns[feature[row], point, None], p)
+        changed += others.take(shared)[:, None]
+        at, repeat = np.nonzero(changed <= bounds[query, :, feature].take(row, axis=0))
+        variant = 1 + repeat * queries.shape[1] + feature[row[at]]
+        work = Counter(screened=others.size, candidates=len(shared))
+        yield Candidates(query[row[at]], variant, point[at], changed[at, repeat], work)
+
+
+def _kth_by_group(groups: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+    """For each entry, a value that k sums of its group do not exceed. The bits of positive floats sort as they do."""
+    with np.errstate(over="ignore"):
+        bits = np.abs(sums).astype(np.float32).view(np.int32)
+    keys, sizes = np.sort(groups << 32 | bits), np.bincount(groups)
+    full, kth = np.flatnonzero(sizes >= k), np.full(len(sizes), np.inf)
+    kth[full] = np.nextafter(keys[(sizes.cumsum() - sizes)[full] + k - 1].astype(np.int32).view(np.float32), np.inf)
+    return kth[groups]
+
+
 def nearest_points(
-    queries: np.ndarray, donated: np.ndarray, points: np.ndarray, k: int, p: int, limits: np.ndarray
+    queries: np.ndarray,
+    donated: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    p: int,
+    limits: np.ndarray,
+    work: Counter | None = None,
 ) -> Iterator[Matches]:
     """Find the k nearest points by Minkowski distance, ties by position, for each variant of each query.
 
     Variant 0 is the query. Each column of ``donated`` makes one more, in which its value replaces
     a feature, the features in rotation. Points beyond a variant's entry in ``limits`` may be left
     out. Single precision only screens the pairs, with a margin for its error; distances are exact.
+
+    ``work`` counts the pairs ``measured``, and the triples with a feature that were ``screened`` or ``candidates``.
     """
-    n_features, n_variants = queries.shape[1], donated.shape[1] + 1
+    n_features, n_variants, work = queries.shape[1], donated.shape[1] + 1, Counter() if work is None else work
     largest = max(np.abs(values).max(initial=0) for values in (queries, donated, points))
     rough_type = np.float32 if largest < 1e30 ** (1 / max(p, 2)) else np.float64
     columns = np.vstack([points.T, np.square(points).sum(axis=1)]).astype(rough_type, order="C")
     lengths = np.linalg.norm(queries, p, axis=1) + np.abs(donated).max(axis=1, initial=0)
     error, tiny = 4 * (n_features + 2 * p) * np.finfo(rough_type).eps, np.finfo(rough_type).tiny
-    step = max(1, _PAIRS // len(points))
+    step = max(1, _PAIRS // max(len(points), 8 * n_variants))
 
     def with_margin(bound: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (bound + error * (2 * length + bound ** (1 / p)) ** p + tiny).astype(rough_type)
 
     for start in range(0, len(queries), step):
-        rows, found = slice(start, start + step), []
-        rough = queries[rows].astype(rough_type), donated[rows].astype(rough_type), columns
-        for variant, hopeful, sums in _rough_sums(*rough, p, with_margin(limits[rows] ** p, lengths[rows, None])):
-            asking = hopeful + start
-            bound = limits[asking, variant] ** p
-            crowded = np.flatnonzero(np.count_nonzero(sums <= bound.astype(rough_type)[:, None], axis=1) > 2 * k)
-            bound[crowded] = np.minimum(_kth_bound(sums[crowded], k), bound[crowded])
-            row, point = np.divmod(np.flatnonzero(~(sums > with_margin(bound, lengths[asking])[:, None])), len(points))
-            query, exact = asking[row], queries[asking[row]]
-            if variant:
-                exact[:, (variant - 1) % n_features] = donated[query, variant - 1]
-            distance = _powers(exact - points[point], p).sum(axis=1) ** (1 / p)
-            found.append((query * n_variants + variant, point, distance))
+        rows = slice(start, start + step)
+        asked, bounds = queries[rows], limits[rows] ** p
+        given = donated[rows].reshape(len(asked), (n_variants - 1) // n_features, n_features)
+        sums = _rough_sums(asked.astype(rough_type), columns, p)
+        crowded = np.flatnonzero(np.count_nonzero(sums <= bounds[:, :1].astype(rough_type), axis=1) > 2 * k)
+        bounds[crowded, 0] = np.minimum(_kth_bound(sums[crowded], k), bounds[crowded, 0])
+        if len(points) >= k and len(unbounded := np.flatnonzero(np.isinf(bounds[:, 1:]).any(axis=1))):
+            near = points[sums[unbounded].argsort(axis=1)[:, : k + _FIRST_LOOK]]
+            first = _first_bounds(asked[unbounded], given[unbounded], near, k, p)
+            bounds[unbounded, 1:] = first.reshape(len(unbounded), -1)
+        bounds = with_margin(bounds, lengths[rows, None])
+
+        query, point = np.divmod(np.flatnonzero(~(sums > bounds[:, :1])), len(points))
+        unchanged = Candidates(query, np.zeros_like(query), point, sums[query, point], Counter(measured=sums.size))
+        changed, found = _variant_candidates(asked, given, columns, sums, bounds[:, 1:].reshape(given.shape), p), []
+        for query, variant, point, rough, done in chain([unchanged], changed if donated.size else []):
+            best = ~(rough > with_margin(_kth_by_group(query * n_variants + variant, rough, k), lengths[rows][query]))
+            query, variant, point = query[best], variant[best], point[best]
+            exact, at = asked.take(query, axis=0), np.flatnonzero(variant)
+            exact[at, (variant[at] - 1) % n_features] = donated[rows][query[at], variant[at] - 1]
+            exact -= points.take(point, axis=0)
+            found.append((query * n_variants + variant, point, _powers(exact, p).sum(axis=1) ** (1 / p)))
+            work.update(done)
 
         group, point, distance = map(np.concatenate, zip(*found, strict=True))
         order = np.lexsort((distance, group))
         rank = np.arange(len(order)) - np.searchsorted(group[order], group[order])
         kept = order[rank < k]
-        yield Matches(*np.divmod(group[kept], n_variants), point[kept], distance[kept], rank[rank < k])
+        query, variant = np.divmod(group[kept], n_variants)
+        yield Matches(query + start, variant, point[kept], distance[kept], rank[rank < k])

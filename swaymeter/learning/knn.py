@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.learning.classifier import Classifier, score_by_join, tally_variants
+from swaymeter.learning.classifier import Classifier, score_by_join
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
 from swaymeter.operators.importance import accuracy_drops, with_donors
@@ -46,19 +46,21 @@ class NeighbourClassifier(Classifier):
         self.scaled = scaled.select("window_id", "label", "features")
         self._index: NeighbourIndex | None = None
 
-    def _votes(self, scaled_queries: DataFrame) -> DataFrame:
+    def _indexed(self) -> NeighbourIndex:
         self._index = self._index or NeighbourIndex.build(self.scaled, self.settings.k)
-        neighbours = self._index.nearest(scaled_queries, [self.settings.p])
-        return votes(neighbours, [self.settings.k], [self.settings.weights])
+        return self._index
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         def score(windows: DataFrame) -> DataFrame:
-            return self._votes(self.scaler.transform(windows)).withColumnRenamed("vote_share", "score")
+            k, weights, p = astuple(self.settings)
+            neighbours = self._indexed().nearest(self.scaler.transform(windows), [p])
+            return votes(neighbours, [k], [weights]).withColumnRenamed("vote_share", "score")
 
         return score_by_join(dataset, score, self.cutoff)
 
     def permutation_importance(self, windows: DataFrame, names: Sequence[str], repeats: int) -> DataFrame:
-        return accuracy_drops(tally_variants(self._votes(with_donors(self.scaler.transform(windows), repeats))), names)
+        queries = with_donors(self.scaler.transform(windows), repeats)
+        return accuracy_drops(self._indexed().variant_tallies(queries, self.settings.p, self.settings.weights), names)
 
     def store(self, spark: SparkSession, path: str) -> None:
         description = {"settings": asdict(self.settings), "scaler": self.scaler.parameters()}

@@ -8,7 +8,8 @@ ones form a *region* that is served by one task, so that a query travels once pe
 A task sees a bounded block of each side, and nothing is broadcast but the cells' centres.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from swaymeter.functions.arrays import from_matrix, reuse_freed_memory, to_lists, to_matrix
 from swaymeter.functions.distances import BestSoFar, Matches, nearest_points, squared_distances
-from swaymeter.operators.partitioning import task_count
+from swaymeter.operators.partitioning import spread, task_count
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import small_table
 
@@ -49,6 +50,10 @@ _FOUND = pa.schema(
     | {"cell": pa.int32(), "neighbour_id": pa.int64(), "neighbour_label": pa.int32()}
     | {"variant": pa.int32(), "distance": pa.float64()}
 )
+# The neighbours of a query's many variants travel together, as the bytes of such records.
+_NEIGHBOUR = np.dtype([("variant", "i4"), ("label", "i4"), ("id", "i8"), ("distance", "f8")])
+_WORK = ("measured", "screened", "candidates")
+_PACKED = pa.schema(_QUERY | {"neighbours": pa.binary()} | dict.fromkeys(_WORK, pa.float64()))
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,27 @@ class NeighbourIndex:
         visits = dict(pairs.groupBy("cell").count().collect())
         return sum(self.sizes[cell] * count for cell, count in visits.items()) / self.sizes.sum() / queries.count()
 
+    def variant_tallies(self, queries: DataFrame, p: int, weights: str) -> DataFrame:
+        """Counts ``n_correct`` of ``n_windows`` for each ``variant`` of queries that have ``donated`` values."""
+        found = spread(self._packed(queries, p).select("window_id", "label", "neighbours"), "window_id")
+        gathered = found.groupBy("window_id", "label").agg(F.collect_list("neighbours").alias("neighbours"))
+        tally = partial(_tally, self.k, weights)
+        return gathered.mapInArrow(tally, "variant bigint, n_correct bigint, n_windows bigint")
+
+    def variant_shares(self, queries: DataFrame, p: int = 2) -> dict[str, float]:
+        """The work of :meth:`variant_tallies`, as shares of all that brute force would do.
+
+        ``measured`` is of all pairs of query and window. The others are of all such pairs with each feature: those
+        ``screened`` by one subtraction, and the ``candidates`` that are left for the feature's variants.
+        """
+        totals = self._packed(queries, p).agg(*map(F.sum, _WORK)).first()
+        wholes = self.sizes.sum() * queries.count() * np.array([1, *[self.centres.shape[1]] * 2])
+        return dict(zip(_WORK, np.divide(totals, wholes).tolist()))
+
+    def _packed(self, queries: DataFrame, p: int) -> DataFrame:
+        visits = self._within_reach(self._at_home(queries, [p]))
+        return self._meet(visits, partial(_search_packed, self.k), _PACKED, everywhere=True)
+
     def nearly_nearest(self, queries: DataFrame, recall: float = 0.97) -> DataFrame:
         """Like :meth:`nearest` for ``p`` 2, but only about ``recall`` of the rows are true neighbours.
 
@@ -233,10 +259,10 @@ def _nearest_cells(centres: np.ndarray, sizes: np.ndarray | None = None, n_cells
     return nearest_cells("features")
 
 
-def _matches(k: int, queries: pa.Table, points: pa.Table) -> Matches:
+def _matches(k: int, queries: pa.Table, points: pa.Table, work: Counter | None = None) -> Matches:
     """The k nearest for each variant of each query, among the points of its ``cells`` that are outside its fold.
 
-    What one cell yields narrows the search in the next. Ties go to the point that comes first.
+    What a query's first cell yields narrows the search in the next. Ties go to the point that comes first.
     """
     reuse_freed_memory()
     features, donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
@@ -246,11 +272,12 @@ def _matches(k: int, queries: pa.Table, points: pa.Table) -> Matches:
     candidates, homes, folds = to_matrix(points["features"]), points["cell"].to_numpy(), points["fold_no"].to_numpy()
     visitors, cells = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     errands = pd.DataFrame({"cell": cells} | {name: queries[name].to_numpy()[visitors] for name in ("p", "fold_no")})
-    for (cell, p, fold_no), visits in errands.groupby(["cell", "p", "fold_no"]).indices.items():
+    errands["is_later"] = np.diff(visitors, prepend=-1) == 0
+    for (_, cell, p, fold_no), visits in sorted(errands.groupby(["is_later", "cell", "p", "fold_no"]).indices.items()):
         rows, others = visitors[visits], np.flatnonzero((homes == cell) & (folds != fold_no))
         if len(others):
             for found in nearest_points(
-                features[rows], donated[rows], candidates[others], k, int(p), best.limits[rows]
+                features[rows], donated[rows], candidates[others], k, int(p), best.limits[rows], work
             ):
                 best.add(found._replace(query=rows[found.query], point=others[found.point]))
     return best.matches()
@@ -301,3 +328,37 @@ def _search(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     asking, answering = queries.select(list(_QUERY)), points.select(["cell", "window_id", "label"])
     columns = [*asking.take(found.query).columns, *answering.take(found.point).columns, found.variant, found.distance]
     return pa.table(columns, schema=_FOUND)
+
+
+def _search_packed(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """One row per query, with its variants' nearest among these points and an even part of the task's work."""
+    if not len(queries) or not len(points):
+        return _PACKED.empty_table()
+    points, work = points.sort_by("window_id"), Counter()
+    found = _matches(k, queries, points, work)
+    labels, ids = (points[name].to_numpy()[found.point] for name in ("label", "window_id"))
+    records = np.rec.fromarrays([found.variant, labels, ids, found.distance], dtype=_NEIGHBOUR).tobytes()
+    ends = (np.searchsorted(found.query, np.arange(len(queries) + 1)) * _NEIGHBOUR.itemsize).tolist()
+    packed = [records[start:end] for start, end in zip(ends, ends[1:])]
+    parts = (np.full(len(queries), work[name] / len(queries)) for name in _WORK)
+    return pa.table([*queries.select(list(_QUERY)).columns, packed, *parts], schema=_PACKED)
+
+
+def _tally(k: int, weights: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let the k nearest of all that the tasks found vote, by the rules of :func:`votes`."""
+    reuse_freed_memory()
+    for batch in batches:
+        outcomes = []
+        for label, parts in zip(batch["label"].to_pylist(), batch["neighbours"]):
+            found = np.frombuffer(b"".join(parts.as_py()), _NEIGHBOUR)
+            order = np.lexsort((found["id"], found["distance"], found["variant"]))
+            variant = found["variant"][order]
+            nearest = order[np.arange(len(order)) - np.searchsorted(variant, variant) < k]
+            variant, distance, weight = found["variant"][nearest], found["distance"][nearest], np.ones(len(nearest))
+            if weights == "distance":
+                has_copy = np.bincount(variant, distance == 0)[variant] > 0
+                weight = np.divide(1, distance, out=weight * (distance == 0), where=~has_copy)
+            shares = np.bincount(variant, weight * found["label"][nearest]) / np.bincount(variant, weight)
+            outcomes.append((shares > 0.5) == label)
+        counts = {"n_correct": np.sum(outcomes, axis=0), "n_windows": np.full(len(outcomes[0]), len(outcomes))}
+        yield pa.record_batch({"variant": np.arange(len(outcomes[0]))} | counts)

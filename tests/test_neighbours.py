@@ -4,9 +4,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from swaymeter.functions.distances import nearest_points
+from swaymeter.learning.classifier import tally_variants
 from swaymeter.learning.data import split_windows
 from swaymeter.learning.saved import load_scorers
 from swaymeter.operators import neighbours
+from swaymeter.operators.importance import with_donors
 from swaymeter.operators.neighbours import NeighbourIndex, votes
 from swaymeter.operators.scaling import Standardizer
 from swaymeter.plans import neighbours as queries
@@ -112,8 +114,20 @@ def test_network_permutation_importance_equals_brute_force(spark, odd_tables):
     assert found == pytest.approx({("net.pkl", name): loss for name, loss in zip(FEATURES, expected)}, abs=1e-12)
 
 
-def test_the_exact_join_compares_about_a_third_of_all_pairs(spark, data_root):
+def test_the_exact_join_compares_about_a_third_of_all_pairs_and_variants_far_fewer(spark, data_root):
     windows = materialize(split_windows(feature_table(spark, str(data_root / "sf0.1"))))
     scaled = Standardizer().fit(windows.where("side = 'train'")).transform(windows)
     index = NeighbourIndex.build(scaled.where("side = 'train'"), k=5)
     assert index.compared_share(scaled.where("side = 'test'")) <= 0.35
+    shares = index.variant_shares(with_donors(scaled, repeats=5).where("window_id % 20 = 0"))
+    assert shares["screened"] <= 0.3
+    assert shares["candidates"] <= 0.03
+
+
+@pytest.mark.parametrize(("p", "weights"), [(1, "distance"), (3, "uniform")])
+def test_variants_vote_alike_packed_and_row_by_row(spark, monkeypatch, p, weights):
+    monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 60)
+    windows = as_windows(spark, np.random.default_rng(1).integers(5, size=(200, 4)).astype(float))
+    index, asked = NeighbourIndex.build(windows, k=3), materialize(with_donors(windows, repeats=2))
+    tallies = index.variant_tallies(asked, p, weights).groupBy("variant").sum("n_correct", "n_windows")
+    assert rows_of(tallies) == rows_of(tally_variants(votes(index.nearest(asked, [p]), [3], [weights])))
