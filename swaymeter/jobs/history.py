@@ -1,39 +1,70 @@
-"""Clean samples stored batch by batch, so that any past period can be read again cheaply."""
-
-from collections.abc import Collection
+"""Clean samples and readings stored batch by batch, so that any past period can be read again cheaply."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.operators.windows import extents
-from swaymeter.sources.commits import BUCKETS, AppendTable
-from swaymeter.sources.tables import CLEAN_SAMPLES
+from swaymeter.functions.time import HOUR, MINUTE, slot_no
+from swaymeter.sources.live_tables import RangedTable
+from swaymeter.sources.tables import CLEAN_READINGS, CLEAN_SAMPLES
+
+HOURS = "pid string, first timestamp, last timestamp, fullest_minute bigint, batch bigint"
+
+
+def sample_history(spark: SparkSession, folder: str) -> RangedTable:
+    return RangedTable(spark, f"{folder}/samples", CLEAN_SAMPLES, "sample_time")
+
+
+def with_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
+
+class Ledger:
+    """All readings, and for each batch, person and hour the span of the samples. Both are tiny beside the samples.
 
-SPANS = "pid string, first timestamp, last timestamp, fullest_minute bigint, batch bigint"
+    Together they tell which periods a delivery can change, without a look at any sample.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._hours = RangedTable(spark, f"{folder}/hours", HOURS, "first", by_person=True)
+        schema = f"{CLEAN_READINGS}, batch bigint"
+        self._readings = RangedTable(spark, f"{folder}/readings", schema, "reading_time", by_person=True)
 
-class SampleHistory:
-    """The samples of all batches in buckets of people, and for each batch and person the time they span."""
+    def add_samples(self, batch: int, samples: DataFrame) -> None:
+        minutes = samples.groupBy("pid", slot_no("sample_time", MINUTE)).agg(
+            F.min("sample_time").alias("first"), F.max("sample_time").alias("last"), F.count("*").alias("n")
+        )
+        hours = minutes.groupBy("pid", slot_no("first", HOUR).alias("hour")).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("fullest_minute")
+        )
+        self._hours.append(batch, with_batch(hours.drop("hour"), batch))
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self._samples = AppendTable(spark, f"{folder}/rows", CLEAN_SAMPLES, "pid", buckets)
-        self._spans = AppendTable(spark, f"{folder}/spans", SPANS, "pid", buckets)
+    def add_readings(self, batch: int, readings: DataFrame) -> None:
+        self._readings.append(batch, with_batch(readings, batch))
 
-    def append(self, batch: int, samples: DataFrame) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored."""
-        stored = self._samples.append(batch, samples)
-        self._spans.append(batch, extents(stored).withColumn("batch", F.lit(batch).cast("bigint")))
-        return stored
+    def news(self, merged: int) -> tuple[DataFrame, DataFrame]:
+        """All hours and all readings of the people with anything after batch ``merged``.
 
-    def buckets_after(self, batch: int) -> set[int]:
-        return self._spans.buckets_after(batch)
+        An hour says whether it ``is_new``, and if newer readings bear on it, ``relabel_first`` and ``relabel_last``.
+        """
+        tables, is_new = (self._hours, self._readings), F.col("batch") > merged
+        in_hours, in_readings = (table.written_after(merged).where(is_new).select("pid") for table in tables)
+        people = in_hours.union(in_readings)
+        lowest, highest = (pid or "" for pid in people.agg(F.min("pid"), F.max("pid")).first())
+        hours, readings = (table.between(lowest, highest).join(people.distinct(), "pid") for table in tables)
+        first, last = F.greatest("first", "changed_from"), F.least("last", "changed_until")
+        is_relabelled = F.isnotnull("changed_from") & (first <= last)
+        relabelled = {"relabel_first": F.when(is_relabelled, first), "relabel_last": F.when(is_relabelled, last)}
+        hours = hours.join(_changes(readings, merged), "pid", "left").withColumns(relabelled | {"is_new": is_new})
+        return hours, readings.drop("batch")
 
-    def spans(self, buckets: Collection[int] | None = None) -> DataFrame:
-        return self._spans.read(buckets=buckets)
 
-    def during(self, periods: DataFrame) -> DataFrame:
-        """The samples of each ``pid`` from its ``start`` up to its ``end``. No other batch or bucket is opened."""
-        bounds, buckets = periods.selectExpr("pid AS person", "start", "end"), self._spans.buckets_of(periods)
-        spans = self.spans(buckets).join(bounds, F.expr("pid = person AND last >= start AND first < end"), "left_semi")
-        samples = self._samples.read(sorted(row.batch for row in spans.select("batch").distinct().collect()), buckets)
-        return samples.join(bounds, F.expr("pid = person AND sample_time >= start AND sample_time < end"), "left_semi")
+def _changes(readings: DataFrame, merged: int) -> DataFrame:
+    """Newer readings count from their own time until an older one takes over. A person's first bear on all samples."""
+    is_new = F.col("batch") > merged
+    news = readings.where(is_new).groupBy("pid").agg(F.min("reading_time"), F.max("reading_time"))
+    both = readings.join(news.toDF("pid", "first_new", "last_new"), "pid")
+    takes_over = F.col("reading_time") > F.col("last_new")
+    return both.groupBy("pid").agg(
+        F.when(F.bool_and(is_new), F.timestamp_micros(F.lit(0))).otherwise(F.min("first_new")).alias("changed_from"),
+        F.min(F.when(takes_over, F.expr("reading_time - INTERVAL 1 MICROSECOND"))).alias("changed_until"),
+    )

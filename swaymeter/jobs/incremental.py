@@ -1,89 +1,56 @@
 """Keep stored results current as numbered deliveries of new and late data arrive.
 
 After any sequence of deliveries a table equals what the batch job gives for all of them, and a
-delivery that is applied again, wholly or after a crash, changes nothing.
+delivery that is applied again, wholly or after a crash, changes nothing. A delivery reads and rewrites
+only the files of the people and hours that it can change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaymeter.functions.labels import threshold_label
-from swaymeter.functions.parsing import END_OF_TIME
-from swaymeter.functions.time import to_micros
-from swaymeter.jobs.history import SampleHistory
+from swaymeter.functions.time import HOUR, slot_no, to_micros
+from swaymeter.jobs.history import Ledger, sample_history, with_batch
 from swaymeter.operators.features import LABELLED_WINDOWS, WINDOW_KEYS, extract_features
-from swaymeter.operators.labelling import label_samples, with_latest_reading
+from swaymeter.operators.labelling import label_samples
 from swaymeter.operators.windows import Grid, window_start
-from swaymeter.sources.commits import BUCKETS, AppendTable, KeyedTable
+from swaymeter.sources.live_tables import Periods, RangedTable
 from swaymeter.sources.scratch import materialize, materialize_with_max
-from swaymeter.sources.tables import CLEAN_READINGS, LABELLED_SAMPLES
+from swaymeter.sources.tables import LABELLED_SAMPLES
 from swaymeter.study import WINDOW_SECONDS
 
+# The batch that precedes all deliveries.
+INITIAL = -1
 
-class FeatureStore:
-    """A feature table together with the clean samples and readings that it follows from.
 
-    All are stored in ``buckets`` of people, and a delivery reads and writes only those it has rows for.
-    """
+class FeatureStore:
+    """A feature table together with the clean samples and readings that it follows from."""
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: float = WINDOW_SECONDS, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, seconds: float = WINDOW_SECONDS):
         self.seconds = seconds
-        self.table = KeyedTable(spark, f"{folder}/features", LABELLED_WINDOWS, WINDOW_KEYS, buckets)
-        self._samples = SampleHistory(spark, f"{folder}/samples", buckets)
-        self._readings = AppendTable(spark, f"{folder}/readings", CLEAN_READINGS, "pid", buckets)
+        self.table = RangedTable(spark, f"{folder}/features", LABELLED_WINDOWS, "window_start")
+        self.samples, self._ledger = sample_history(spark, folder), Ledger(spark, folder)
 
     def apply(self, delivery: int, samples: DataFrame, readings: DataFrame | None = None) -> None:
         """Merge a delivery. Only the periods of the people that it affects are computed again."""
-        if self.table.has(delivery):
+        if self.table.manifest.has(delivery):
             return
-        self._samples.append(delivery, samples)
+        self._ledger.add_samples(delivery, self.samples.append(delivery, samples))
         if readings is not None:
-            self._readings.append(delivery, readings)
-        merged = self.table.latest()
-        buckets = self._samples.buckets_after(merged) | self._readings.buckets_after(merged)
-        periods, fullest_minute = materialize_with_max(self._affected_periods(merged, buckets), "fullest_minute")
-
-        grid = Grid(periods.select("pid", "anchor"), fullest_minute)
-        readings = self._readings.read(buckets=buckets).join(periods, "pid", "left_semi")
-        labelled = label_samples(self._samples.during(periods), readings, people=grid.anchors)
-        windows = extract_features(labelled, self.seconds, grid=grid)
-        # Windows only ever gain samples, so none disappears unless its grid moves.
-        self.table.upsert(delivery, windows, deleted=self.table.read_for(periods.where("moved")))
-
-    def _affected_periods(self, merged: int, buckets: set[int]) -> DataFrame:
-        """For each person with data after delivery ``merged``, their grid and the run of windows that may change.
-
-        New samples change their own windows, or all if they move the grid. A new reading changes
-        the labels from its time on, or all windows if it is the person's first.
-        """
-        is_new = F.col("batch") > merged
-        by_person = self._samples.spans(buckets).groupBy("pid")
-        people = by_person.agg(
-            F.min("first").alias("anchor"),
-            F.sum("fullest_minute").alias("fullest_minute"),
-            F.min(F.when(~is_new, F.col("first"))).alias("old_anchor"),
-            F.min(F.when(is_new, F.col("first"))).alias("first_sample"),
-            F.max(F.when(is_new, F.col("last"))).alias("last_sample"),
-        )
-        deliveries = self._readings.commits.paths()
-        old_readings = self._readings.read([number for number in deliveries if number <= merged], buckets)
-        new_readings = self._readings.read([number for number in deliveries if number > merged], buckets)
-        read_before = old_readings.select("pid", F.lit(True).alias("read_before")).distinct()
-        relabelled = new_readings.groupBy("pid").agg(F.min("reading_time").alias("first_reading"))
-        people = people.join(relabelled.join(read_before, "pid", "left"), "pid", "left")
-
-        length, has_reading = to_micros(self.seconds), F.col("first_reading").isNotNull()
-        wholly = ~F.col("anchor").eqNullSafe(F.col("old_anchor")) | (has_reading & F.col("read_before").isNull())
-        first = F.when(wholly, F.col("anchor")).otherwise(F.least("first_sample", "first_reading"))
-        end = F.unix_micros(window_start("last_sample", "anchor", length)) + length
-        return people.where(first.isNotNull()).select(
-            "pid",
-            "anchor",
-            "fullest_minute",
-            (F.col("anchor") != F.col("old_anchor")).alias("moved"),
-            window_start(first, "anchor", length).alias("start"),
-            F.timestamp_micros(F.when(wholly | has_reading, END_OF_TIME).otherwise(end)).alias("end"),
-        )
+            self._ledger.add_readings(delivery, readings)
+        hours, readings = self._ledger.news(self.table.manifest.latest())
+        hours = materialize(hours)
+        people, fullest_minute = materialize_with_max(_grids(hours), "fullest_minute")
+        grid, periods = Grid(people.select("pid", "anchor"), fullest_minute), self._affected(hours.join(people, "pid"))
+        labelled = label_samples(self.samples.during(periods), readings, people=grid.anchors)
+        self.table.replace(delivery, periods, extract_features(labelled, self.seconds, grid=grid))
+
+    def _affected(self, hours: DataFrame) -> Periods:
+        """The windows of new and of relabelled samples. If new samples move a grid, all its old and new windows."""
+        wholly, length = F.col("is_new") | (F.col("anchor") != F.col("old_anchor")), to_micros(self.seconds)
+        first, last = (F.when(wholly, F.col(end)).otherwise(F.col(f"relabel_{end}")) for end in ("first", "last"))
+        start = F.least(*(window_start(first, anchor, length) for anchor in ("anchor", "old_anchor")))
+        end = F.timestamp_micros(F.unix_micros(window_start(last, "anchor", length)) + length)
+        return Periods.of(hours.where(first.isNotNull()).select("pid", start.alias("start"), end.alias("end")))
 
     def read_with_actions(self, delivery: int) -> DataFrame:
         """The current table, with the ``merge_action`` that tells each row from its state before ``delivery``."""
@@ -97,53 +64,53 @@ class FeatureStore:
         return compared.withColumn("merge_action", action).drop("before")
 
 
+def _grids(hours: DataFrame) -> DataFrame:
+    """Each person's ``anchor``, the one before the new samples, and a bound on their samples in any minute."""
+    by_hour = hours.groupBy("pid", slot_no("first", HOUR)).agg(
+        F.min("first").alias("anchor"),
+        F.min(F.when(~F.col("is_new"), F.col("first"))).alias("old_anchor"),
+        F.sum("fullest_minute").alias("n"),
+    )
+    anchors = (F.min(name).alias(name) for name in ("anchor", "old_anchor"))
+    return by_hour.groupBy("pid").agg(*anchors, F.max("n").alias("fullest_minute"))
+
+
 class LabelStore:
     """The labels of a fixed table of clean samples, corrected as readings arrive.
 
-    Samples have no key of their own, so a delivery replaces all rows of the people it has readings for.
+    All samples are stored from the start, without a label for as long as their person has no reading.
     """
 
     def __init__(self, samples: DataFrame, folder: str):
-        spark = samples.sparkSession
-        self._samples = samples
-        self._readings = AppendTable(spark, f"{folder}/readings", f"{CLEAN_READINGS}, delivery bigint")
-        history = "old_reading double, read_before boolean, delivery bigint"
-        self._labelled = AppendTable(spark, f"{folder}/labelled", f"{LABELLED_SAMPLES}, {history}")
+        spark, schema = samples.sparkSession, f"{LABELLED_SAMPLES}, old_reading double, old_label int, batch bigint"
+        self._samples, self._ledger = samples, Ledger(spark, folder)
+        self.table = RangedTable(spark, f"{folder}/labelled", schema, "sample_time")
 
     def apply(self, delivery: int, readings: DataFrame) -> DataFrame:
         """Merge a delivery of clean readings, and return the samples that it inserted or updated."""
-        if delivery not in self._labelled.commits.paths():
-            self._readings.append(delivery, readings.withColumn("delivery", F.lit(delivery).cast("bigint")))
-            self._labelled.append(delivery, self._relabelled(delivery))
-        rows, known = self._labelled.read([delivery]), F.col("read_before")
-        return rows.where(~known | ~F.col("old_reading").eqNullSafe(F.col("tac_reading"))).select(
+        if not self.table.manifest.has(delivery):
+            self._ledger.add_samples(INITIAL, self.table.append(INITIAL, self._samples))
+            self._ledger.add_readings(delivery, readings)
+            self._relabel(delivery)
+        is_first = F.isnull("old_label")
+        changed = is_first | ~F.col("old_reading").eqNullSafe(F.col("tac_reading"))
+        rows = self.table.written_by(delivery).where((F.col("batch") == delivery) & changed)
+        return rows.select(
             *self._samples.columns,
             "old_reading",
-            F.when(known, threshold_label("old_reading")).alias("old_label"),
+            "old_label",
             F.col("tac_reading").alias("new_reading"),
             F.col("label").alias("new_label"),
-            F.when(known, "updated").otherwise("inserted").alias("merge_action"),
+            F.when(is_first, "inserted").otherwise("updated").alias("merge_action"),
         )
 
-    def _relabelled(self, delivery: int) -> DataFrame:
-        """The samples of the delivery's people with their new and their old reading."""
-        history = self._readings.read().where(F.col("delivery") <= delivery)
-        people = materialize(
-            history.groupBy("pid")
-            .agg((F.min("delivery") < delivery).alias("read_before"), F.max("delivery").alias("delivery"))
-            .where(F.col("delivery") == delivery)
-        )
-        history = history.join(people, "pid", "left_semi")
-        samples = self._samples.join(people, "pid")
-        if min(self._readings.commits.paths()) < delivery:
-            earlier = history.where(F.col("delivery") < delivery).drop("delivery")
-            samples = with_latest_reading(samples, earlier, keep_unread=True).drop("reading_time")
-            samples = samples.withColumnRenamed("tac_reading", "old_reading")
-        return label_samples(samples, history.drop("delivery"))
+    def _relabel(self, delivery: int) -> None:
+        hours, readings = self._ledger.news(self.table.manifest.latest())
+        spans = hours.selectExpr("pid", "relabel_first AS start", "relabel_last + INTERVAL 1 MICROSECOND AS end")
+        periods, old = Periods.of(spans.dropna()), ["tac_reading AS old_reading", "label AS old_label"]
+        samples = self.table.during(periods).selectExpr(*self._samples.columns, *old)
+        self.table.replace(delivery, periods, with_batch(label_samples(samples, readings), delivery))
 
     def read(self) -> DataFrame:
         """The labelled samples under all readings so far."""
-        applied = self._readings.read(self._labelled.commits.paths())
-        latest = materialize(applied.groupBy("pid").agg(F.max("delivery").alias("delivery")))
-        current = self._labelled.read().join(latest, ["pid", "delivery"], "left_semi")
-        return current.select(*self._samples.columns, "tac_reading", "label")
+        return self.table.read().where("label IS NOT NULL").select(*self._samples.columns, "tac_reading", "label")

@@ -4,21 +4,15 @@ A commit is a subfolder that is written once and then marked complete. Readers i
 subfolders, and nothing is ever overwritten or removed.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from swaymeter.sources import files
-from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import small_table
 
 COMPLETE = "_COMPLETE"
-SNAPSHOT_INTERVAL = 16
-# A table keeps the number of buckets it was made with. Large tables should be given more.
-BUCKETS = 8
 
 
 class Commits:
@@ -50,116 +44,17 @@ class Commits:
 
 
 class AppendTable:
-    """A Parquet table that takes each numbered batch of rows exactly once.
+    """A short Parquet log that takes each numbered batch of rows exactly once."""
 
-    With ``bucket_by``, a batch has a subfolder per hash bucket of that column, and a reader can open just some.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, bucket_by: str | None = None, buckets: int = BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.schema = spark, schema
         self.commits = Commits(spark, folder)
-        self.bucket = bucket_by and F.pmod(F.xxhash64(bucket_by), F.lit(buckets))
-        self._bucket_name = f"bucket_of_{buckets}"
-
-    def append(self, number: int | None, rows: DataFrame) -> DataFrame:
-        """Store a batch, unless one of this number is there, and return the stored batch."""
-        if self.bucket is None:
-            return self.scan([self.commits.add(rows.write.parquet, number)])
-        dealt = rows.withColumn(self._bucket_name, self.bucket).hint("rebalance", self._bucket_name)
-        path = self.commits.add(dealt.write.partitionBy(self._bucket_name).parquet, number)
-        return self.scan(files.find(self.spark, path, f"{self._bucket_name}=*"))
-
-    def read(self, numbers: Iterable[int] | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """Return the rows of the given batches and buckets, by default of all."""
-        known = self.commits.paths()
-        wanted = set(known if numbers is None else numbers)
-        if self.bucket is None:
-            return self.scan([known[number] for number in sorted(wanted)])
-        parts = self.parts(buckets).values()
-        return self.scan([path for by_number in parts for number, path in by_number.items() if number in wanted])
-
-    def parts(self, buckets: Collection[int] | None = None) -> dict[int, dict[int, str]]:
-        """For each bucket, the subfolder of each batch that has rows in it, in ascending order."""
-        numbers, parts = {path: number for number, path in self.commits.paths().items()}, defaultdict(dict)
-        for path in files.find(self.spark, self.commits.folder, "*/bucket_of_*=*"):
-            batch, subfolder = path.rsplit("/", 1)
-            name, bucket = subfolder.split("=")
-            if name != self._bucket_name:
-                raise ValueError(f"{self.commits.folder} was written with another number of buckets")
-            if batch in numbers and (buckets is None or int(bucket) in buckets):
-                parts[int(bucket)][numbers[batch]] = path
-        return dict(parts)
-
-    def buckets_after(self, number: int) -> set[int]:
-        """The buckets that later batches have rows in."""
-        return {bucket for bucket, batches in self.parts().items() if max(batches) > number}
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
-
-    def scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-class KeyedTable:
-    """A Parquet table with one current row per key, changed by numbered upserts, and bucketed by its first key.
-
-    An upsert stores only its changes. Every ``SNAPSHOT_INTERVAL``-th that touches a bucket stores that
-    whole bucket, so a reader never has to merge more than that many versions of a key.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = BUCKETS):
-        self.keys = list(keys)
-        self._log = AppendTable(spark, folder, f"{schema}, _deleted boolean, _version bigint", self.keys[0], buckets)
-
-    def latest(self) -> int:
-        """The number of the last upsert, or -1."""
-        return max(self._log.commits.paths(), default=-1)
-
-    def has(self, number: int) -> bool:
-        """Whether this upsert is done. It is an error if it is not, but a later one is."""
-        known = self._log.commits.paths()
-        if number not in known and number < max(known, default=-1):
-            raise ValueError(f"change {number} comes after change {max(known)}")
-        return number in known
-
-    def upsert(self, number: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Delete the keys in ``deleted``, then insert or replace ``rows``. A repeated number does nothing."""
-        if self.has(number):
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(number).cast("bigint"))
-        if due := {bucket for bucket, batches in self._log.parts().items() if len(batches) % SNAPSHOT_INTERVAL == 0}:
-            changes = materialize(changes)
-            # The new tombstones stay, so that a bucket which has lost all its rows still gets its snapshot.
-            changes = self._newest(self._rows(number, due & self._log.buckets_of(changes)).unionByName(changes))
-        self._log.append(number, changes)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the current rows, or the rows as they were before the given upsert."""
-        return self._rows(before, None).drop("_deleted", "_version")
-
-    def read_for(self, firsts: DataFrame) -> DataFrame:
-        """Return the current rows whose first key is in ``firsts``. Other buckets are not opened."""
-        rows = self._rows(None, self._log.buckets_of(firsts)).drop("_deleted", "_version")
-        return rows.join(firsts, self.keys[0], "left_semi")
-
-    def _rows(self, before: int | None, buckets: Collection[int] | None) -> DataFrame:
-        since_snapshot = []
-        for batches in self._log.parts(buckets).values():
-            paths = [path for number, path in batches.items() if before is None or number < before]
-            since_snapshot.append(paths[(len(paths) - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL :])
-        versions = self._log.scan([path for paths in since_snapshot for path in paths])
-        is_layered = any(len(paths) > 1 for paths in since_snapshot)
-        return (self._newest(versions) if is_layered else versions).where("NOT _deleted")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def append(self, number: int | None, rows: DataFrame) -> None:
+        """Store a batch, unless one of this number is there."""
+        self.commits.add(rows.write.parquet, number)
+
+    def read(self) -> DataFrame:
+        if paths := self.commits.paths().values():
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_table(self.spark, [], self.schema)

@@ -1,15 +1,29 @@
 """Reading files as they arrive, and running a step for each batch of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from swaymeter.sources.commits import KeyedTable
+from swaymeter.session import temporary_setting
 from swaymeter.sources.lines import CSV_DIALECT
+from swaymeter.sources.live_tables import KeyedTable
 from swaymeter.sources.scratch import scratch_scope
 
 
+class Job(DataStreamWriter):
+    """A stream with ``settings`` of its own. It copies them as it starts, and the session is then as it was."""
+
+    settings: Mapping[str, str] = {}
+
+    def start(self, *arguments: object, **options: object) -> StreamingQuery:
+        with ExitStack() as changes:
+            for key, value in self.settings.items():
+                changes.enter_context(temporary_setting(self._spark, key, value))
+            return super().start(*arguments, **options)
+
+
 def arriving(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", max_bytes_per_batch: int | None = None
 ) -> DataFrame:
@@ -20,7 +34,7 @@ def arriving(
     return spark.readStream.load(folder, file_format, schema, **options)
 
 
-def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, int], object], output_dir: str) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, int], object], output_dir: str) -> Job:
     """Run ``step`` on every batch, with progress kept in ``output_dir``.
 
     After a stop Spark repeats the last batch under the same number. The stores take each number
@@ -31,14 +45,14 @@ def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, int], object],
         with scratch_scope(batch.sparkSession):
             step(batch, batch_no)
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output_dir}/progress")
+    return Job(stream).foreachBatch(run).option("checkpointLocation", f"{output_dir}/progress")
 
 
-def upsert_changes(aggregate: DataFrame, table: KeyedTable, output_dir: str) -> DataStreamWriter:
+def upsert_changes(aggregate: DataFrame, table: KeyedTable, output_dir: str) -> Job:
     """Keep ``table`` equal to a streaming aggregate by upserting the keys that each batch changes."""
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
+        if table.manifest.has(batch_no):
             # The rows are stored already, but Spark needs the batch computed to bring its state up to date.
             changed.write.format("noop").mode("append").save()
         table.upsert(batch_no, changed)

@@ -8,7 +8,7 @@ from swaymeter.functions.labels import is_class, threshold_label
 from swaymeter.functions.time import utc_date
 from swaymeter.operators.cleaning import clean_readings
 from swaymeter.operators.metrics import CELLS, evaluate
-from swaymeter.sources.commits import KeyedTable
+from swaymeter.sources.live_tables import KeyedTable
 from swaymeter.streaming.arrivals import upsert_changes
 
 LEVELS = "pid string, reading_time timestamp, tac_reading double, label int, n_readings bigint, peak_reading double"
@@ -42,15 +42,16 @@ def quality_job(log: DataFrame, windows: DataFrame, output_dir: str) -> DataStre
     """Keep each model's confusion counts per UTC day.
 
     A repeat may come at any time, so the state keeps the key of every prediction. That must not be on the
-    executors' heap: if the session has Spark's default state store, it is switched to RocksDB.
+    executors' heap: if the session has Spark's default state store, this stream uses RocksDB instead.
     """
-    if log.sparkSession.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
-        log.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     labels = windows.where(is_class("label")).select("window_id", "label")
     counted = log.where(is_class("prediction")).dropDuplicates(["window_id", "model_name"]).join(labels, "window_id")
     daily = evaluate(counted.withColumn("scored_date", utc_date("scored_at")), ["model_name", "scored_date"])
     table = daily_quality(log.sparkSession, output_dir)
-    return upsert_changes(daily.select(*table.keys, *CELLS, "accuracy"), table, output_dir)
+    job = upsert_changes(daily.select(*table.keys, *CELLS, "accuracy"), table, output_dir)
+    if log.sparkSession.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        job.settings = {STATE_STORE: ROCKSDB}
+    return job
 
 
 def daily_quality(spark: SparkSession, output_dir: str) -> KeyedTable:

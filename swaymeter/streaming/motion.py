@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swaymeter.functions.time import MINUTE, slot_start
 from swaymeter.jobs.detection import DETECTOR, VERDICTS, minute_verdicts
-from swaymeter.jobs.history import SampleHistory
+from swaymeter.jobs.history import sample_history
 from swaymeter.jobs.incremental import FeatureStore
 from swaymeter.operators.cleaning import clean_samples
 from swaymeter.operators.labelling import label_samples
 from swaymeter.operators.partitioning import fan_out
-from swaymeter.sources.commits import AppendTable, KeyedTable
+from swaymeter.sources.live_tables import Periods, RangedTable
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.sinks import FOLDER_COLUMN, by_participant, read_by_participant
 from swaymeter.sources.tables import CLEAN_SAMPLES, LABELLED_SAMPLES
@@ -47,8 +47,8 @@ def labelling_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, outp
     return for_each_batch(raw, append, output_dir)
 
 
-def labelled(spark: SparkSession, output_dir: str) -> AppendTable:
-    return AppendTable(spark, f"{output_dir}/labelled", LABELLED_SAMPLES)
+def labelled(spark: SparkSession, output_dir: str) -> RangedTable:
+    return RangedTable(spark, f"{output_dir}/labelled", LABELLED_SAMPLES, "sample_time")
 
 
 def feature_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -61,7 +61,7 @@ def feature_job(raw: DataFrame, pid_list: DataFrame, readings: DataFrame, output
     return for_each_batch(raw, merge, output_dir)
 
 
-def features(spark: SparkSession, output_dir: str) -> KeyedTable:
+def features(spark: SparkSession, output_dir: str) -> RangedTable:
     return FeatureStore(spark, output_dir).table
 
 
@@ -72,18 +72,15 @@ def detection_job(
     minute = slot_start("sample_time", MINUTE)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        history = SampleHistory(batch.sparkSession, f"{output_dir}/samples")
+        history = sample_history(batch.sparkSession, output_dir)
         arrived = history.append(batch_no, clean_samples(fan_out(batch), pid_list))
-        touched = materialize(arrived.select("pid", minute.alias("minute")).distinct())
-        periods = touched.groupBy("pid").agg(
-            F.min("minute").alias("start"), F.expr("max(minute) + INTERVAL 1 MINUTE").alias("end")
-        )
-        samples = history.during(materialize(periods)).withColumn("minute", minute)
-        samples = samples.join(touched, ["pid", "minute"], "left_semi")
-        verdicts(batch.sparkSession, output_dir).upsert(batch_no, minute_verdicts(samples, saved_models, model_file))
+        minutes = arrived.select("pid", minute.alias("start")).withColumn("end", F.expr("start + INTERVAL 1 MINUTE"))
+        periods = Periods.of(minutes)
+        revised = minute_verdicts(history.during(periods), saved_models, model_file)
+        verdicts(batch.sparkSession, output_dir).replace(batch_no, periods, revised)
 
     return for_each_batch(raw, revise, output_dir)
 
 
-def verdicts(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/verdicts", VERDICTS, ["pid", "minute_start"])
+def verdicts(spark: SparkSession, output_dir: str) -> RangedTable:
+    return RangedTable(spark, f"{output_dir}/verdicts", VERDICTS, "minute_start")

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs must end where the batch jobs do, whatever the order of arrival."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -8,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from swaymeter.jobs.detection import minute_verdicts
-from swaymeter.jobs.history import SampleHistory
+from swaymeter.jobs.history import sample_history
 from swaymeter.jobs.incremental import FeatureStore, LabelStore
 from swaymeter.operators.cleaning import clean_samples
 from swaymeter.operators.features import extract_features
 from swaymeter.operators.labelling import label_samples
-from swaymeter.sources.commits import AppendTable
+from swaymeter.sources.live_tables import Periods, RangedTable
+from swaymeter.sources.manifest import Manifest
 from swaymeter.sources.tables import (
     CLEAN_READINGS,
     CLEAN_SAMPLES,
@@ -39,7 +41,7 @@ def readings_at(spark, *readings):
     return small_table(spark, [(pid, at(time), *rest) for pid, time, *rest in readings], CLEAN_READINGS)
 
 
-def test_a_delivery_recomputes_only_what_it_affects(spark, tmp_path):
+def test_a_delivery_recomputes_only_what_it_affects(spark, tmp_path, monkeypatch):
     usual = range(0, 40, 2)
     samples = [
         samples_at(spark, moved=usual, grown=usual, relabelled=usual, unread=usual, idle=usual),
@@ -49,35 +51,48 @@ def test_a_delivery_recomputes_only_what_it_affects(spark, tmp_path):
         readings_at(spark, *[(pid, 0, 0.01, 1) for pid in ("moved", "grown", "relabelled", "idle")]),
         readings_at(spark, ("relabelled", 23, 0.2, 2), ("unread", 35, 0.2, 1)),
     ]
-    store = FeatureStore(spark, str(tmp_path))
+    store, computed, replace = FeatureStore(spark, str(tmp_path)), [], RangedTable.replace
+    monkeypatch.setattr(RangedTable, "replace", lambda *given: computed.append(given[-1]) or replace(*given))
     for delivery in (0, 1, 1, 0):
         store.apply(delivery, samples[delivery], readings[delivery])
 
     assert_same(store.table.read(), extract_features(label_samples(merge_by_name(*samples), merge_by_name(*readings))))
-    written = spark.read.parquet(str(max((tmp_path / "features").iterdir())))
-    assert rows_of(written.groupBy("pid", "_deleted").count()) == [
-        ("grown", False, 1),
-        ("moved", False, 4),
-        ("moved", True, 4),
-        ("relabelled", False, 2),
-        ("unread", False, 4),
-    ]
-
-
-def test_a_delivery_for_one_person_opens_no_other_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("swaymeter.sources.commits.SNAPSHOT_INTERVAL", 1)
-    store, people = FeatureStore(spark, str(tmp_path)), [f"P{n}" for n in range(40)]
-    store.apply(
-        0, samples_at(spark, **dict.fromkeys(people, [4, 5])), readings_at(spark, *[(pid, 0, 0.0, 1) for pid in people])
-    )
-    ((own,),) = rows_of(spark.sql("SELECT 'bucket_of_8=' || pmod(xxhash64('P7'), 8)"))
-    for file in tmp_path.rglob("*.parquet"):
-        if file.parent.name != own:
-            file.write_text("spoilt for the test, so that reading it fails")
-    store.apply(1, samples_at(spark, P7=[1]), readings_at(spark, ("P7", 2, 0.1, 2)))
-    current = store.table.read_for(small_table(spark, [("P7",)], "pid string"))
-    assert rows_of(current.select("window_start", "n_samples", "label")) == [(1, 3, 1)]
-    assert {folder.name for folder in tmp_path.rglob("0000000001-*/bucket*")} == {own}
+    _, second = computed
+    assert rows_of(second.groupBy("pid").count()) == [("grown", 1), ("moved", 4), ("relabelled", 2), ("unread", 4)]
+
+
+@contextmanager
+def only_readable(tables: list[RangedTable], first: float, last: float):
+    """Spoils all files of the tables that lie outside these seconds for a while, and checks that none is replaced."""
+    spoilt, (first, last) = {}, (10**6 * (EPOCH + seconds) for seconds in (first, last))
+    for table in tables:
+        others = [file for file in table.manifest.files() if file.last < first or file.first > last]
+        assert 2 * len(others) >= len(table.manifest.files())
+        spoilt |= {path: path.read_bytes() for path in (Path(table.manifest.folder, file.name) for file in others)}
+    for path in spoilt:
+        path.write_text("spoilt for the test, so that reading it fails")
+    yield
+    assert {Path(each.manifest.folder, file.name) for each in tables for file in each.manifest.files()} > set(spoilt)
+    for path, content in spoilt.items():
+        path.write_bytes(content)
+
+
+def test_a_delivery_for_many_people_and_one_hour_opens_only_that_hours_files(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    people, hour = [f"P{n}" for n in range(40)], 1_200 + 6 * 3_600
+    samples = samples_at(spark, **dict.fromkeys(people, [*range(3, 30_000, 600), *range(5, 30_000, 600)]))
+    readings = readings_at(spark, *[(pid, time, 0.0, time) for pid in people for time in range(0, 30_000, 1_800)])
+    late_samples = samples_at(spark, **dict.fromkeys(people, [hour + 1, hour + 2, hour + 604]))
+    late_readings = readings_at(spark, *[(pid, hour + 700, 0.2, -1) for pid in people])
+    features, labels = FeatureStore(spark, str(tmp_path / "features")), LabelStore(samples, str(tmp_path / "labels"))
+    features.apply(0, samples, readings)
+    labels.apply(0, readings)
+    with only_readable([features.samples, features.table, labels.table], hour - 10, hour + 3_600):
+        features.apply(1, late_samples, late_readings)
+        assert labels.apply(1, late_readings).count() == 40 * 4
+    readings = readings.union(late_readings)
+    assert_same(features.table.read(), extract_features(label_samples(samples.union(late_samples), readings)))
+    assert_same(labels.read(), label_samples(samples, readings))
 
 
 def test_a_delivery_that_crashed_is_merged_with_the_next(spark, tmp_path, crash_after_writing):
@@ -91,12 +106,14 @@ def test_a_delivery_that_crashed_is_merged_with_the_next(spark, tmp_path, crash_
 
 
 def test_reading_a_period_opens_only_the_batches_that_hold_it(spark, tmp_path):
-    history = SampleHistory(spark, str(tmp_path))
-    history.append(0, samples_at(spark, a=[0, 5], b=[12]))
-    needed = history.append(1, samples_at(spark, a=[10, 19, 20]))
-    found = history.during(small_table(spark, [("a", at(10), at(20))], "pid string, start timestamp, end timestamp"))
+    history = sample_history(spark, str(tmp_path))
+    history.append(0, samples_at(spark, a=[0, 5], b=[9]))
+    history.append(1, samples_at(spark, b=[12], c=[15]))
+    needed = history.append(2, samples_at(spark, a=[10, 19, 20]))
+    period = small_table(spark, [("a", at(10), at(20))], "pid string, start timestamp, end timestamp")
+    found = history.during(Periods.of(period))
     assert [row[1] for row in rows_of(found)] == [10, 19]
-    assert set(found.inputFiles()) == set(needed.inputFiles())
+    assert {file for file in found.inputFiles() if tmp_path.name in file} == set(needed.inputFiles())
 
 
 def test_stored_labels_follow_late_readings(spark, tmp_path):
@@ -114,19 +131,18 @@ def test_stored_labels_follow_late_readings(spark, tmp_path):
 
 @pytest.fixture
 def crash_after_writing(monkeypatch):
-    """Makes the next append to a table with this name succeed, and then fail before Spark learns of it."""
+    """Makes the next commit to a table with this name succeed, and then fail before Spark learns of it."""
 
     def arrange(name: str) -> None:
-        append = AppendTable.append
+        commit = Manifest.commit
 
-        def append_and_crash(table, number, rows):
-            stored = append(table, number, rows)
-            if table.commits.folder.endswith(name):
+        def commit_and_crash(manifest, *entry):
+            commit(manifest, *entry)
+            if manifest.folder.endswith(name):
                 monkeypatch.undo()
                 raise InterruptedError
-            return stored
 
-        monkeypatch.setattr(AppendTable, "append", append_and_crash)
+        monkeypatch.setattr(Manifest, "commit", commit_and_crash)
 
     return arrange
 
@@ -188,7 +204,7 @@ def test_streamed_labelling(spark, tmp_path, replay, pid_list, readings):
 
 
 def test_streamed_features(spark, tmp_path, replay, pid_list, readings):
-    output_dir = replay(UPLOADS, RAW_SAMPLES, motion.feature_job, pid_list, readings, table="spans")
+    output_dir = replay(UPLOADS, RAW_SAMPLES, motion.feature_job, pid_list, readings, table="hours")
     expected = extract_features(label_samples(all_samples(spark, tmp_path, pid_list), readings))
     assert_same(motion.features(spark, output_dir).read(), expected)
 
@@ -213,8 +229,7 @@ def test_a_late_line_never_displaces_the_current_level(spark, replay):
     assert rows_of(levels.read()) == [("a", 60, 0.01, 0, 3, 0.3), ("b", 0, 0.08, 1, 2, 0.08), ("c", 0, 0.2, 1, 1, 0.2)]
 
 
-def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay, setting):
-    setting(monitors.STATE_STORE, spark.conf.get(monitors.STATE_STORE))
+def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay):
     windows = small_table(spark, [(1, 1), (2, 0), (3, None), (4, 0)], "window_id bigint, label int")
     late_evening, next_day = "2024-09-01 23:59:59", "2024-09-02 00:00:00"
     uploads = [
@@ -223,6 +238,7 @@ def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, replay, setti
     ]
     output_dir = replay(uploads, PREDICTION_LOG, monitors.quality_job, windows, table="daily_quality")
     assert "RocksDB" in Path(output_dir, "progress/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get(monitors.STATE_STORE)
     assert rows_of(monitors.daily_quality(spark, output_dir).read()) == [
         ("m", date(2024, 9, 1), 0, 1, 0, 1, 0.5),
         ("m", date(2024, 9, 2), 1, 0, 0, 0, 1),

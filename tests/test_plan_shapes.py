@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from swaymeter.operators.features import extract_features
 from swaymeter.operators.labelling import label_samples
-from swaymeter.plans import inputs, logs, samples, saved_models, training_sets, windows
+from swaymeter.plans import inputs, late_data, logs, samples, saved_models, training_sets, windows
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import CLEAN_READINGS, small_table
 
@@ -65,6 +65,8 @@ def test_judging_predictions_reads_no_features_and_filters_at_the_scan(spark, st
         samples.recording_sessions,
         windows.window_features_missing_axes,
         saved_models.score_raw_samples,
+        late_data.upsert_window_features,
+        late_data.relabel_after_late_readings,
     ],
 )
 def test_no_step_shuffles_samples_by_person_alone_under_default_settings(

@@ -3,11 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from swaymeter.sources import commits
-from swaymeter.sources.commits import AppendTable, Commits, KeyedTable
+from swaymeter.sources import files, live_tables, manifest
+from swaymeter.sources.commits import AppendTable, Commits
+from swaymeter.sources.live_tables import KeyedTable, RangedTable
+from swaymeter.sources.manifest import DataFile, Manifest
 from swaymeter.sources.scratch import materialize, scratch_scope, shared_folder
 from swaymeter.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 PAIR = "key string, value int"
 
@@ -27,8 +29,9 @@ def test_a_commit_that_failed_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "SNAPSHOT_INTERVAL", 2)
+def test_a_keyed_table_follows_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "MAX_LAYERS", 2)
+    monkeypatch.setattr(manifest, "ENTRIES_PER_LISTING", 2)
     table, states = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), [{}]
     changes = [({"a": 1, "b": 1, "z": 1}, ""), ({"a": 2}, "b"), ({"c": 3}, "aq"), ({"b": None}, ""), ({}, "c")]
     for number, (rows, gone) in enumerate(changes):
@@ -64,21 +67,39 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
-def test_a_change_to_one_key_reads_and_writes_only_its_bucket_also_when_a_snapshot_is_due(spark, tmp_path):
-    table, everybody = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), [(f"P{n}", 0) for n in range(100)]
+def test_changes_to_one_key_never_read_or_rewrite_the_bulk_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "MAX_LAYERS", 3)
+    table, everybody = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), [(f"P{n}", n) for n in range(5_000)]
     table.upsert(0, small_table(spark, everybody, PAIR))
-    table.upsert(1, small_table(spark, [("P7", 1)], PAIR))
-    (own,) = {folder.name for folder in tmp_path.glob("0000000001-*/bucket*")}
-    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != own}
-    for file in others:
+    bulk = {file: file.read_bytes() for file in tmp_path.glob("*/*.parquet")}
+    for file in bulk:
         file.write_text("spoilt for the test, so that reading it fails")
-    for number in range(2, commits.SNAPSHOT_INTERVAL + 1):
-        table.upsert(number, small_table(spark, [("P7", number)], PAIR))
-    current = table.read_for(small_table(spark, [("P7",)], "key string"))
-    assert (rows_of(current), len(current.inputFiles())) == ([("P7", 16)], 1)
-    assert len(list(tmp_path.glob("*/bucket*"))) == commits.BUCKETS + 16
-    for file, content in others.items():
+    for number in range(1, 8):
+        table.upsert(number, small_table(spark, [("P7", -number)], PAIR))
+        assert len({file.batch for file in table.manifest.files()}) <= 3
+    for file, content in bulk.items():
         file.write_bytes(content)
-    assert dict(rows_of(table.read())) == dict(everybody) | {"P7": 16}
-    with pytest.raises(ValueError, match="another number of buckets"):
-        KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=3).read()
+    assert dict(rows_of(table.read())) == dict(everybody) | {"P7": -7}
+
+
+def test_opening_a_manifest_does_not_go_through_its_history(spark, tmp_path, monkeypatch):
+    written = Manifest(spark, str(tmp_path), PAIR)
+    for batch in range(100):
+        written.commit(batch, [DataFile(f"{batch}", batch, 1)], [DataFile(f"{batch - 2}", 0, 1)])
+    lookups = []
+    for name, look_up in {name: getattr(files, name) for name in ("exists", "read_text", "find")}.items():
+        monkeypatch.setattr(files, name, lambda *where, look_up=look_up: lookups.append(where) or look_up(*where))
+    assert [file.name for file in Manifest(spark, str(tmp_path), PAIR).files()] == ["98", "99"]
+    assert len(lookups) < 20
+
+
+def test_small_files_are_merged_without_losing_a_row_or_their_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "SMALL_FILES", 3)
+    schema = "pid string, time timestamp"
+    table = RangedTable(spark, str(tmp_path), schema, "time")
+    for batch in range(4):
+        stored = table.append(batch, small_table(spark, [(f"P{batch}", at(batch))], schema))
+        assert rows_of(stored) == [(f"P{batch}", batch)]
+    assert sorted((file.lowest, file.highest) for file in table.manifest.files()) == [("P0", "P2"), ("P3", "P3")]
+    assert table.append(4, small_table(spark, [], schema)).count() == 0
+    assert rows_of(table.read()) == [(f"P{batch}", batch) for batch in range(4)]
