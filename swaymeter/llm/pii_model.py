@@ -6,6 +6,7 @@ around a span, and so can recognise what no labeler knows.
 """
 
 import json
+from bisect import bisect
 from collections.abc import Mapping
 from dataclasses import dataclass
 from math import log
@@ -73,14 +74,17 @@ class SpanClassifier:
         """Learn from rows of ``kind_no``, ``start``, ``votes`` and ``traits``.
 
         The reliabilities rest on all rows, through the counts of a bounded number of patterns. The classifier is
-        fitted to at most ``max_examples`` rows, drawn by hash so that rare patterns are kept whole.
+        fitted to at most ``max_examples`` distinct rows, drawn by hash up to a quota per pattern.
         """
         counted = candidates.groupBy("kind_no", "votes").count()
-        reliabilities = estimate_reliabilities({(kind, tuple(votes)): n for kind, votes, n in counted.collect()})
-        lot = F.pmod(F.xxhash64("kind_no", "start", "traits"), F.lit(1 << 20)) * F.col("count")
+        patterns = {(kind_no, tuple(votes)): count for kind_no, votes, count in counted.collect()}
+        reliabilities, sizes = estimate_reliabilities(patterns), np.array(list(patterns.values()))
+        quota = bisect(range(max_examples), max_examples, key=lambda each: np.minimum(sizes, each).sum())
+        lot = F.pmod(F.xxhash64("kind_no", "start", "traits"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
         # There are at most as many patterns as kinds times 3 to the number of labelers.
-        drawn = candidates.join(F.broadcast(counted), ["kind_no", "votes"]).orderBy(lot, "kind_no", "votes", "traits")
-        examples = drawn.select("kind_no", "votes", "traits").take(max_examples)
+        drawn = candidates.join(F.broadcast(counted), ["kind_no", "votes"]).withColumn("lot", lot)
+        drawn = drawn.where(F.col("lot") < quota).select("lot", "kind_no", "votes", "traits").distinct()
+        examples = drawn.orderBy(*drawn.columns).drop("lot").take(max_examples)
         weights = _label_model_weights(reliabilities)
         if examples:
             kinds, votes, buckets = map(np.array, zip(*examples))
