@@ -107,16 +107,16 @@ class Blocks:
         """The same blocks, to be changed without touching these."""
         return Blocks(self.blocks, self.kind)
 
-    def change(self, changed: Callable, for_good: bool = False) -> None:
+    def change(self, changed: Callable, is_last: bool = False) -> None:
         """Replace every block by ``changed(block)``, where it lies, as part of the next pass.
 
-        A change ``for_good`` is the last for many passes, so its result is stored at once.
+        If the change ``is_last`` for many passes, its result is cached at once.
         """
         kind = self._kind
         self.blocks = self.blocks.map(lambda block: tuple(changed(kind(*block))))
         self._n_changes += 1
-        if for_good or self._n_changes % CHANGES_PER_CACHE == 0:
-            self._keep(for_good or self._n_changes % CHANGES_PER_CHECKPOINT == 0)
+        if is_last or self._n_changes % CHANGES_PER_CACHE == 0:
+            self._keep(for_good=self._n_changes % CHANGES_PER_CHECKPOINT == 0)
 
     def total(self, step: Step) -> Sums:
         """Run ``step`` on every block and add up the arrays it yields, by topic and fit number."""

@@ -20,8 +20,7 @@ from swaymeter.learning.data import TrainingData
 from swaymeter.learning.mllib import CONCURRENT_FITS, fit_estimator, in_fixed_layout, side_by_side
 from swaymeter.learning.node_table import Cut, NodeTable
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
-from swaymeter.sources.scratch import new_folder, scratch_scope
-from swaymeter.sources.sinks import store
+from swaymeter.sources.scratch import materialize, new_folder
 from swaymeter.study import SEED
 
 # MLlib grows no tree deeper than this, which leaves room for a billion leaves.
@@ -88,27 +87,26 @@ class ForestTrainer(Trainer):
 
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         settings = [ForestSettings(**params) for params in candidates]
-        correct = {each: {} for each in settings}
-        for class_weight in {each.class_weight for each in settings if folds}:
-            alike = [each for each in correct if each.class_weight == class_weight]
-            for fold_no, cut_no, count in self._count_correct(alike, folds):
-                correct[alike[cut_no]][fold_no] = count
-        return [Outcome(self.data.mean_accuracy(correct[each]), partial(self._refit, each)) for each in settings]
-
-    def _count_correct(self, alike: Sequence[ForestSettings], folds: Sequence[int]) -> list[tuple[int, int, int]]:
-        """The right predictions in each fold under each of the settings, by a forest that has not seen the fold."""
-        depth = max(each.depth or MAX_DEPTH for each in alike)
-        largest = ForestSettings(max(each.trees for each in alike), depth, class_weight=alike[0].class_weight)
-        windows, n_windows = self._train.withColumnRenamed("fold_no", "forest_no"), max(map(self.data.fold_size, folds))
-        is_right = (F.col("score") > ForestClassifier.cutoff) == (F.col("label") == 1)
-        with scratch_scope(self.data.spark):
-            scored = self._grow(largest, folds).scores(windows, n_windows, [each.cut for each in alike])
-            return scored.groupBy("forest_no", "cut_no").agg(F.count_if(is_right)).collect()
-
-    def _refit(self, settings: ForestSettings) -> ForestClassifier:
-        path = new_folder(self.data.spark)
-        with scratch_scope(self.data.spark):
-            return ForestClassifier(NodeTable(store(self._grow(settings, [NO_FOLD]).cut(settings.cut), path)))
+        outcomes = {}
+        for class_weight in {each.class_weight for each in settings}:
+            alike = [each for each in dict.fromkeys(settings) if each.class_weight == class_weight]
+            trees, depth = max(each.trees for each in alike), max(each.depth or MAX_DEPTH for each in alike)
+            nodes = self._grow(ForestSettings(trees, depth, class_weight=class_weight), [*folds, NO_FOLD]).nodes
+            tested, whole = (NodeTable(nodes.where(f"forest_no {sign} {NO_FOLD}")) for sign in ("!=", "="))
+            for each, correct in zip(alike, self._count_correct(tested, alike, folds), strict=True):
+                outcomes[each] = Outcome(self.data.mean_accuracy(correct), partial(_model, whole, each.cut))
+        return [outcomes[each] for each in settings]
+
+    def _count_correct(self, forests: NodeTable, alike: Sequence[ForestSettings], folds: Sequence[int]) -> list[dict]:
+        """For each of the settings, the right predictions in each fold by the forest that has not seen it."""
+        correct = [{} for _ in alike]
+        if folds:
+            windows = self._train.withColumnRenamed("fold_no", "forest_no")
+            scored = forests.scores(windows, max(map(self.data.fold_size, folds)), [each.cut for each in alike])
+            is_right = (F.col("score") > ForestClassifier.cutoff) == (F.col("label") == 1)
+            for fold_no, cut_no, count in scored.groupBy("forest_no", "cut_no").agg(F.count_if(is_right)).collect():
+                correct[cut_no][fold_no] = count
+        return correct
 
     def _grow(self, settings: ForestSettings, folds: Sequence[int]) -> NodeTable:
         """A forest of at least these trees and this depth without each of the folds, numbered after it."""
@@ -126,6 +124,10 @@ class ForestTrainer(Trainer):
         return NodeTable.of_parts(spark, folder)
 
 
+def _model(largest: NodeTable, cut: Cut) -> ForestClassifier:
+    return ForestClassifier(NodeTable(materialize(largest.cut(cut))))
+
+
 def random_forest(trees: int, depth: int | None, seed: int = SEED) -> RandomForestClassifier:
     """MLlib's estimator. It remembers each window's node, instead of sending the trees out again for every level."""
     # MLlib adds the partition's number to the seed, so neighbouring seeds would draw the same samples.
