@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swaymeter.jobs import comparison, detection, preparation
+from swaymeter.jobs import comparison, detection, preparation, stage_files
 from swaymeter.jobs.ablation import FEATURE_SETS, ablate
+from swaymeter.jobs.export import TYPICAL_SETTINGS, export_models
 from swaymeter.jobs.study_run import STAGES, RawFiles, run_study
-from swaymeter.jobs.training import train
+from swaymeter.jobs.training import fit_until_settled, train
 from swaymeter.learning.data import TrainingData
 from swaymeter.learning.families import FAMILIES
 from swaymeter.learning.store import ModelSlot
@@ -76,6 +77,23 @@ def extract_merged(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.features_from_merged_file(spark, args.merged, args.output, args.seconds).select(*WINDOW_SUMMARY)
 
 
+def hand_over(spark: SparkSession, args: Arguments) -> DataFrame:
+    """write PID_sorted.csv, PID_aligned.csv and readings.csv from the raw files, for single-machine tools"""
+    raw = RawFiles(args.samples, args.readings, args.pids)
+    written = stage_files.write_stage_files(spark, raw, args.output, args.limit)
+    return stage_files.list_stage_files(spark, written).select("file_name", "n_rows", "first_time", "last_time")
+
+
+def extract_sound(spark: SparkSession, args: Arguments) -> DataFrame:
+    """extract features from per-person sample files, refusing each file that has a bad time"""
+    return stage_files.extract_from_sound_files(spark, args.sample_files, args.output, args.seconds, args.suffix)
+
+
+def merge_untyped(spark: SparkSession, args: Arguments) -> DataFrame:
+    """merge headed CSV files of unknown columns and types into one typed table"""
+    return stage_files.merge_untyped_files(spark, args.folder, args.suffix, args.output)
+
+
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_feature_csv(spark, args.features) if args.format == "csv" else spark.read.parquet(args.features)
 
@@ -89,6 +107,17 @@ def tune(spark: SparkSession, args: Arguments) -> DataFrame:
     return evaluate(predictions, winner).select(*winner, *METRICS, "sober_accuracy")
 
 
+def converge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """fit one network until its loss settles, and show its last passes"""
+    return fit_until_settled(_features(spark, args), args.models).orderBy("pass_no", ascending=False)
+
+
+def export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """save a Spark pipeline of every family"""
+    predictions = export_models(_features(spark, args), args.models, args.settings)
+    return evaluate(predictions, ["model"]).select("model", *METRICS)
+
+
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """tune boosted trees and a network and compare them with the forest"""
     return comparison.train_and_compare(_features(spark, args), args.models).select("model", *METRICS)
@@ -126,6 +155,7 @@ ARGUMENTS = {
     "sample_files": {"help": "the folder of PID_sorted.csv files"},
     "reading_file": {"help": "the CSV file of clean readings"},
     "merged": {"help": "the CSV file or folder of labelled samples"},
+    "folder": {"help": "a folder of headed CSV files"},
     "features": {"help": "the feature table"},
     "models": {"help": "the model folder"},
     "output": {"help": "the output folder"},
@@ -135,6 +165,8 @@ ARGUMENTS = {
     "--seconds": {"type": float, "default": WINDOW_SECONDS, "help": "the length of a window"},
     "--space": {"type": json.loads, "help": "a search space in JSON, in place of the family's own"},
     "--sets": {"type": json.loads, "default": FEATURE_SETS, "help": "named lists of features in JSON"},
+    "--settings": {"type": json.loads, "default": TYPICAL_SETTINGS, "help": "the setting of each family in JSON"},
+    "--suffix": {"default": ".csv", "help": "the ending of the files to read"},
     "--raw-times": {"action": "store_true", "help": "leave times as they were written"},
     "--permute-all": {"action": "store_true", "help": "measure permutation importance on both sides"},
     "--redo-from": {"choices": STAGES, "help": "compute this stage and the later ones again"},
@@ -150,7 +182,12 @@ COMMANDS = {
     extract: ["output", "--seconds", "--format"],
     take_over: ["sample_files", "reading_file", "output", "--seconds"],
     extract_merged: ["merged", "output", "--seconds"],
+    hand_over: ["samples", "readings", "pids", "output", "--limit"],
+    extract_sound: ["sample_files", "output", "--seconds", "--suffix"],
+    merge_untyped: ["folder", "output", "--suffix"],
     tune: ["family", "features", "models", "--space", "--format", "--permute-all"],
+    converge: ["features", "models", "--format"],
+    export: ["features", "models", "--settings", "--format"],
     compare: ["features", "models", "--format"],
     leaderboard: ["features", "models", "--format"],
     explain: ["features", "models", "--format"],
