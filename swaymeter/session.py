@@ -31,9 +31,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        # Batch jobs want throughput from the collector, not short pauses, and large pages where the system has them.
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions"
-        " -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(1 << 20),
         "spark.sql.codegen.cache.maxEntries": "2000",
