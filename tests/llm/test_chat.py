@@ -78,3 +78,16 @@ def test_nulls_ties_and_an_empty_log(spark):
     events = small_table(spark, log, EVENTS).withColumns({name: F.lit(7) for name in ("steps", "part", "conversation")})
     assert rows_of(fold_events(events)) == [(None, 0, "", ""), (2, 0, "user", "zbc")]
     assert format_event_log(events.limit(0)).count() == 0
+
+
+def test_rendering_takes_nulls_ties_extra_columns_and_empty_tables(spark):
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)]
+    rows += [(1, None, "user", "c"), (None, 0, "user", "d")]
+    messages = small_table(spark, rows, MESSAGES).withColumn("part", F.lit("mine"))
+    rendered = rows_of(render(messages).select("conv_id", "part", "text"))
+    assert [(conv_id, part, list(parse_turns(text))) for conv_id, part, text in rendered] == [
+        (None, 0, [("user", "d")]),
+        (1, None, [("user", "c")]),
+        (1, 0, [("", ""), ("user", "a"), ("user", "b")]),
+    ]
+    assert render(messages.limit(0)).count() == 0
