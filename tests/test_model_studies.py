@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pytest
 
-from swaymeter.jobs.ablation import ablate
+from swaymeter.jobs.ablation import FEATURE_SETS, ablate
 from swaymeter.jobs.comparison import explain_by_permutation
 from swaymeter.jobs.retraining import current_model, retrain
 from swaymeter.learning.data import TrainingData
@@ -15,7 +15,16 @@ from swaymeter.learning.families import KNN
 from swaymeter.learning.store import ModelSlot
 from swaymeter.plans import inputs, neighbours_sql, training, windows_sql
 from swaymeter.sources.tables import read_table
-from tests.support import arrays_of, permutation_importances, planted_table, read_report, rows_of, run_sql, shuffle_key
+from tests.support import (
+    arrays_of,
+    mean_recall,
+    permutation_importances,
+    planted_table,
+    read_report,
+    rows_of,
+    run_sql,
+    shuffle_key,
+)
 
 
 def test_ablation_shows_which_features_carry_the_label(spark, tmp_path):
@@ -84,3 +93,11 @@ def test_the_tuned_neighbour_model_scores_and_votes_exactly_as_stated(spark, stu
     ) if weights == "distance" else None
     votes = np.average(labels[nearest], axis=1, weights=closeness) > 0.5
     assert rows_of(predicted.select("window_id", "prediction")) == list(zip(ids, votes))
+
+
+def test_each_default_feature_set_detects_intoxication_in_the_study_windows(spark, data_root):
+    predictions = training.feature_group_ablation(spark, str(data_root / "sf0.01"))
+    sizes = dict(rows_of(predictions.select("feature_set", "n_features").distinct()))
+    assert sizes == {"all": 33, "spectral": 6, "statistical": 27, "x": 11, "y": 11, "z": 11}
+    for name in FEATURE_SETS:
+        assert mean_recall(predictions.where(f"feature_set = '{name}'")) >= (0.75 if name == "all" else 0.65)
