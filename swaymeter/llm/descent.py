@@ -9,15 +9,20 @@ REMEMBERED_STEPS = 8
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float, max_passes: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    curvatures: np.ndarray,
+    tolerance: float,
+    max_passes: int,
 ) -> np.ndarray:
-    """L-BFGS with backtracking. ``objective`` gives a value and a gradient, and must curve at least as ``x @ x / 2``.
+    """L-BFGS from the origin. ``objective`` gives a value and a gradient, and must curve at least as ``x @ x / 2``.
 
     Half the squared gradient then bounds the distance from the least value. The search ends when that is under
-    ``tolerance`` of the value, and it is an error if the passes run out first.
+    ``tolerance`` of the value, and it is an error if the passes run out first. ``curvatures`` is a guess at the
+    second derivative along each coordinate.
     """
-    point, (value, gradient), steps = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
-    step = -gradient / max(1.0, np.linalg.norm(gradient))
+    point, steps = np.zeros(len(curvatures)), deque(maxlen=REMEMBERED_STEPS)
+    value, gradient = objective(point)
+    step = -gradient / curvatures * min(1.0, value / (1 + gradient @ (gradient / curvatures)))
     for _ in range(max_passes):
         if gradient @ gradient / 2 <= tolerance * value:
             return point
@@ -27,18 +32,18 @@ def minimise(
             continue
         steps.append((step, new_gradient - gradient, 1 / (step @ (new_gradient - gradient))))
         point, value, gradient = point + step, new_value, new_gradient
-        step = _newton_step(gradient, steps)
+        step = _newton_step(gradient, curvatures, steps)
     raise ArithmeticError(f"the fit had not converged after {max_passes} passes")
 
 
-def _newton_step(gradient: np.ndarray, steps: deque) -> np.ndarray:
+def _newton_step(gradient: np.ndarray, curvatures: np.ndarray, steps: deque) -> np.ndarray:
     """The two-loop recursion over the latest steps, each with the change of gradient that it made."""
     direction, parts = -gradient, []
     for step, change, scale in reversed(steps):
         parts.append(scale * (step @ direction))
         direction -= parts[-1] * change
     _, change, scale = steps[-1]
-    direction /= scale * (change @ change)
+    direction /= curvatures * scale * (change @ (change / curvatures))
     for (step, change, scale), part in zip(steps, reversed(parts)):
         direction += (part - scale * (change @ direction)) * step
     return direction

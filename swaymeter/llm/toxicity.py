@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly"),
     ("citizens", "immigrants", "refugees", "foreigners"),
 )
+SENTENCE_END = r"[.!?]\s|\n"
 # Stems let the forms of one word share their evidence.
 STEM_BYTES = (4, 6, 8)
 FEATURES = 1 << 20
@@ -45,7 +47,10 @@ FEATURES = 1 << 20
 PRIOR_TEXTS = 10
 # The bias is a feature of this size, and thus hardly penalised.
 BIAS_SCALE = 10.0
-EXAMPLES_PER_TASK = 4_000
+# A guess at how much one example's loss curves near the solution. It bears on the speed of the fit alone.
+USUAL_CURVATURE = 0.003
+EXAMPLES_PER_TASK = 8_000
+ROWS_AT_ONCE = 64
 
 
 def features(texts: pa.Array) -> Runs:
@@ -119,19 +124,11 @@ class ToxicityTrainer:
             return ToxicityModel(np.zeros(FEATURES), log((n_toxic + 1) / (n_all - n_toxic + 9)))
         rows = examples.select("label", _packed("text").alias("added"), F.lit(b"").alias("taken"), "weight")
         rows = rows.withColumn("n_pairs", F.lit(0)).unionByName(self._pairing_rows(examples))
-        tasks = rows.repartition(2 + n_examples // EXAMPLES_PER_TASK).sortWithinPartitions("added", "taken", "label")
-        with Blocks.of(tasks, _Rows) as blocks:
+        with Blocks.of(rows.coalesce(2 + n_examples // EXAMPLES_PER_TASK), _Rows) as blocks:
             counts = blocks.total(_count)
             seen = np.flatnonzero(counts["texts", 0])
-            scales = np.append(_log_odds_ratios(counts["texts", 0][seen], counts["toxic", 0][seen]) ** 2, BIAS_SCALE)
-            scales /= sqrt(self.penalty)
-            blocks.change(partial(_renumbered, seen), for_good=True)
-
-            def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-                total = blocks.total(partial(_loss, point * scales))
-                return total["loss", 0][0] + point @ point / 2, total["gradient", 0] * scales + point
-
-            solution = scales * minimise(objective, np.zeros(len(scales)), self.tolerance, self.max_passes)
+            blocks.change(partial(_renumbered, np.packbits(counts["texts", 0] > 0)), is_last=True)
+            solution = self._solve(blocks, counts["texts", 0][seen], counts["toxic", 0][seen], n_all)
         return ToxicityModel(np.bincount(seen, solution[:-1], FEATURES), solution[-1], int(counts["pairs", 0][0]))
 
     def fit_to_labels(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -169,6 +166,19 @@ class ToxicityTrainer:
             .select("row.*")
         )
 
+    def _solve(self, blocks: Blocks, n_texts: np.ndarray, n_toxic: np.ndarray, n_all: float) -> np.ndarray:
+        """The weights of features that so many examples have, and last the bias."""
+        scales = np.append(_log_odds_ratios(n_texts, n_toxic) ** 2, BIAS_SCALE) / sqrt(self.penalty)
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = blocks.blocks.context.broadcast(point * scales)
+            total = blocks.total(partial(_loss, weights))
+            weights.destroy()
+            return total["loss", 0][0] + point @ point / 2, total["gradient", 0] * scales + point
+
+        curvatures = 1 + USUAL_CURVATURE * np.append(n_texts, n_all) * scales**2
+        return scales * minimise(objective, curvatures, self.tolerance, self.max_passes)
+
     def _examples(self, labelled: DataFrame, label: str) -> DataFrame:
         """The drawn texts, with the number of their rows as ``weight``. Only hashes are compared to draw them."""
         rows = labelled.select("text", F.col(label).cast("double").alias("label"), F.xxhash64("text").alias("lot"))
@@ -189,6 +199,7 @@ class ToxicityTrainer:
             pairs.toDF("difference", "weight")
             .groupBy("difference.added", "difference.taken")
             .agg(F.round(F.sum("weight"), 6).alias("weight"), F.count("*").alias("n_pairs"))
+            .sortWithinPartitions("added", "taken")
             .withColumn("label", F.explode(F.lit([0.0, 1.0])))
         )
 
@@ -213,12 +224,20 @@ class _Rows(NamedTuple):
         numbers = (rows[name].to_numpy() for name in ("label", "weight", "n_pairs"))
         return cls(*numbers, *unpacked("added"), *unpacked("taken"))
 
+    def parts(self) -> Iterator["_Rows"]:
+        """A few rows at a time, whose working arrays stay in cache."""
+        cuts = np.arange(ROWS_AT_ONCE, len(self.label), ROWS_AT_ONCE)
+        places = {"added": offsets_of(self.n_added)[cuts], "taken": offsets_of(self.n_taken)[cuts]}
+        return map(self._make, zip(*(np.split(own, places.get(name, cuts)) for name, own in self._asdict().items())))
+
 
-def _count(rows: _Rows) -> Iterator:
-    of_examples = rows.weight * (rows.n_pairs == 0)
-    yield "texts", 0, np.bincount(rows.added, of_examples.repeat(rows.n_added), FEATURES)
-    yield "toxic", 0, np.bincount(rows.added, (of_examples * rows.label).repeat(rows.n_added), FEATURES)
-    yield "pairs", 0, rows.n_pairs @ rows.label
+def _count(block: _Rows) -> Iterator:
+    n_texts, n_toxic = np.zeros((2, FEATURES))
+    for rows in block.parts():
+        of_examples = rows.weight * (rows.n_pairs == 0)
+        np.add.at(n_texts, rows.added, of_examples.repeat(rows.n_added))
+        np.add.at(n_toxic, rows.added, (of_examples * rows.label).repeat(rows.n_added))
+    yield from (("texts", 0, n_texts), ("toxic", 0, n_toxic), ("pairs", 0, block.n_pairs @ block.label))
 
 
 def _log_odds_ratios(n_texts: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
@@ -226,36 +245,41 @@ def _log_odds_ratios(n_texts: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
     return np.log((n_toxic / share + PRIOR_TEXTS) / ((n_texts - n_toxic) / (1 - share) + PRIOR_TEXTS))
 
 
-def _renumbered(seen: np.ndarray, rows: _Rows) -> _Rows:
+def _renumbered(seen_bits: np.ndarray, rows: _Rows) -> _Rows:
     """Number the features that some example has from 0. All others get no weight, and share the next number."""
-    numbers = np.full(FEATURES, len(seen), np.int32)
-    numbers[seen] = np.arange(len(seen))
+    is_seen = np.unpackbits(seen_bits).astype(np.int32)
+    numbers = np.where(is_seen, is_seen.cumsum() - 1, is_seen.sum()).astype(np.int32)
     return rows._replace(added=numbers[rows.added], taken=numbers[rows.taken])
 
 
-def _loss(weights_and_bias: np.ndarray, rows: _Rows) -> Iterator:
-    weights, is_example = np.append(weights_and_bias[:-1], 0), rows.n_pairs == 0
-    scores = run_sums(weights[rows.added], rows.n_added) - run_sums(weights[rows.taken], rows.n_taken)
-    scores += is_example * weights_and_bias[-1]
-    errors = rows.weight * (sigmoid(scores) - rows.label)
-    gradient = np.zeros(len(weights))
-    np.add.at(gradient, rows.added, errors.repeat(rows.n_added))
-    np.subtract.at(gradient, rows.taken, errors.repeat(rows.n_taken))
-    gradient[-1] = errors @ is_example
-    # A pair without a gap costs nothing.
-    yield "loss", 0, rows.weight @ (log_loss(scores, rows.label) - log(2) * ~is_example)
-    yield "gradient", 0, gradient
+def _loss(shared: Broadcast, block: _Rows) -> Iterator:
+    weights, bias = np.append(shared.value[:-1], 0), shared.value[-1]
+    loss, gradient, bias_gradient = 0.0, np.zeros(len(weights)), 0.0
+    for rows in block.parts():
+        is_example = rows.n_pairs == 0
+        scores = run_sums(weights.take(rows.added), rows.n_added) - run_sums(weights.take(rows.taken), rows.n_taken)
+        scores += is_example * bias
+        errors = rows.weight * (sigmoid(scores) - rows.label)
+        np.add.at(gradient, rows.added, errors.repeat(rows.n_added))
+        np.subtract.at(gradient, rows.taken, errors.repeat(rows.n_taken))
+        # A pair without a gap costs nothing.
+        loss += rows.weight @ (log_loss(scores, rows.label) - log(2) * ~is_example)
+        bias_gradient += errors @ is_example
+    gradient[-1] = bias_gradient
+    yield from (("loss", 0, loss), ("gradient", 0, gradient))
 
 
 def _naming_sentences(terms: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pattern, openings = rf"\b(?:{'|'.join(map(re.escape, terms))})\b", pa.array([f"{term} " for term in terms])
+    anywhere, openings = "|".join(map(re.escape, terms)), pa.array([f"{term} " for term in terms])
     for batch in text_slices(batches):
-        by_text = pc.split_pattern_regex(pc.utf8_lower(batch["text"].fill_null("")), r"[.!?]\s|\n")
-        sentences, owners = by_text.flatten(), pc.list_parent_indices(by_text).to_numpy()
-        naming = np.flatnonzero(pc.match_substring_regex(sentences, pattern))
+        texts = pc.utf8_lower(batch["text"].fill_null(""))
+        likely = np.flatnonzero(pc.match_substring_regex(texts, anywhere))
+        by_text = pc.split_pattern_regex(texts.take(likely), SENTENCE_END)
+        sentences, owners = by_text.flatten(), likely[pc.list_parent_indices(by_text).to_numpy()]
+        naming = np.flatnonzero(pc.match_substring_regex(sentences, rf"\b(?:{anywhere})\b"))
         yield pa.record_batch({"sentence": sentences.take(naming), "weight": batch["weight"].take(owners[naming])})
         others = np.setdiff1d(np.arange(len(batch)), owners[naming])
-        firsts = sentences.take(np.searchsorted(owners, others))
+        firsts = pc.list_element(pc.split_pattern_regex(texts.take(others), SENTENCE_END, max_splits=1), 0)
         opened = pc.binary_join_element_wise(openings.take(np.array(pc.binary_length(firsts)) % len(terms)), firsts, "")
         yield pa.record_batch({"sentence": opened, "weight": batch["weight"].take(others)})
 
