@@ -228,7 +228,9 @@ class _Rows(NamedTuple):
         """A few rows at a time, whose working arrays stay in cache."""
         cuts = np.arange(ROWS_AT_ONCE, len(self.label), ROWS_AT_ONCE)
         places = {"added": offsets_of(self.n_added)[cuts], "taken": offsets_of(self.n_taken)[cuts]}
-        return map(self._make, zip(*(np.split(own, places.get(name, cuts)) for name, own in self._asdict().items())))
+        # An unpickled array has a dtype object of its own, on which ``np.add.at`` is twenty times slower.
+        fields = self._replace(weight=self.weight.view(float), label=self.label.view(float))._asdict()
+        return map(self._make, zip(*(np.split(own, places.get(name, cuts)) for name, own in fields.items())))
 
 
 def _count(block: _Rows) -> Iterator:
