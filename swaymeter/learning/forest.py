@@ -1,14 +1,12 @@
-"""MLlib's random forests, tuned at the price of one forest per fold, and kept in a table of nodes.
+"""Random forests, tuned at the price of one forest per fold, and kept in a table of nodes.
 
-MLlib chooses every split from all training windows, but assembles its trees on Spark's driver. So a forest is
-fitted in parts of bounded size, each of which is written out and released. A forest with fewer trees, less depth or
-a larger minimum split is a part of the largest one, so all candidates are cut from that and scored in one job.
+A forest with fewer trees, less depth or a larger minimum split is a part of the largest one, so all candidates are
+cut from that and scored in one job.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import cached_property, partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +14,18 @@ from pyspark.sql import functions as F
 
 from swaymeter.learning.blocks import NO_FOLD
 from swaymeter.learning.classifier import Classifier, score_by_join
-from swaymeter.learning.data import TrainingData
-from swaymeter.learning.mllib import CONCURRENT_FITS, fit_estimator, in_fixed_layout, side_by_side
+from swaymeter.learning.growth import ForestGrower
 from swaymeter.learning.node_table import Cut, NodeTable
 from swaymeter.learning.trainer import Outcome, Params, Trainer, require
-from swaymeter.sources.scratch import materialize, new_folder
+from swaymeter.sources.scratch import materialize
 from swaymeter.study import SEED
 
-# MLlib grows no tree deeper than this, which leaves room for a billion leaves.
-MAX_DEPTH = 30
-# A forest is fitted in parts with seeds of their own, so that its first trees do not depend on how many follow.
-TREES_PER_FIT = 50
-# The parts that are being fitted never have more nodes than this together, unless a single tree does.
-FITTING_NODES = 16_000_000
+MLLIB_DEPTH = 30
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A ``depth`` of None or over 30 means 30. A node needs ``min_split`` windows of its tree's sample to be split."""
+    """A ``depth`` of None is unlimited. A node needs ``min_split`` windows of its tree's sample to be split."""
 
     trees: int = 100
     depth: int | None = None
@@ -77,21 +69,18 @@ class ForestClassifier(Classifier):
 class ForestTrainer(Trainer):
     """Takes the parameters of :class:`ForestSettings`."""
 
-    def __init__(self, data: TrainingData):
-        super().__init__(data)
-        self._train = in_fixed_layout(data.train.select("window_id", "label", "fold_no", "features"))
-        # A tree has fewer than two nodes per window.
-        trees_at_once = max(1, FITTING_NODES // max(1, 2 * sum(data.class_sizes().values())))
-        self._part_trees = min(TREES_PER_FIT, trees_at_once)
-        self._parts_at_once = min(CONCURRENT_FITS, trees_at_once // self._part_trees)
+    @cached_property
+    def grower(self) -> ForestGrower:
+        return ForestGrower(self.data)
 
     def try_out(self, candidates: Sequence[Params], folds: Sequence[int]) -> list[Outcome]:
         settings = [ForestSettings(**params) for params in candidates]
         outcomes = {}
         for class_weight in {each.class_weight for each in settings}:
             alike = [each for each in dict.fromkeys(settings) if each.class_weight == class_weight]
-            trees, depth = max(each.trees for each in alike), max(each.depth or MAX_DEPTH for each in alike)
-            nodes = self._grow(ForestSettings(trees, depth, class_weight=class_weight), [*folds, NO_FOLD]).nodes
+            trees, depths = max(each.trees for each in alike), {each.depth for each in alike}
+            depth = None if None in depths else max(depths)
+            nodes = self.grower.grow(trees, depth, class_weight == "balanced", [*folds, NO_FOLD]).nodes
             tested, whole = (NodeTable(nodes.where(f"forest_no {sign} {NO_FOLD}")) for sign in ("!=", "="))
             for each, correct in zip(alike, self._count_correct(tested, alike, folds), strict=True):
                 outcomes[each] = Outcome(self.data.mean_accuracy(correct), partial(_model, whole, each.cut))
@@ -101,35 +90,20 @@ class ForestTrainer(Trainer):
         """For each of the settings, the right predictions in each fold by the forest that has not seen it."""
         correct = [{} for _ in alike]
         if folds:
-            windows = self._train.withColumnRenamed("fold_no", "forest_no")
+            windows = self.data.train.selectExpr("window_id", "label", "fold_no AS forest_no", "features")
             scored = forests.scores(windows, max(map(self.data.fold_size, folds)), [each.cut for each in alike])
             is_right = (F.col("score") > ForestClassifier.cutoff) == (F.col("label") == 1)
             for fold_no, cut_no, count in scored.groupBy("forest_no", "cut_no").agg(F.count_if(is_right)).collect():
                 correct[cut_no][fold_no] = count
         return correct
 
-    def _grow(self, settings: ForestSettings, folds: Sequence[int]) -> NodeTable:
-        """A forest of at least these trees and this depth without each of the folds, numbered after it."""
-        spark, balanced = self.data.spark, settings.class_weight == "balanced"
-        folder = new_folder(spark)
-
-        def grow_part(held_out: int, first_tree_no: int) -> None:
-            weight = F.lit(list(self.data.class_weights(balanced, held_out)))[F.col("label")]
-            windows = self._train.where(F.col("fold_no") != held_out).withColumn("weight", weight)
-            estimator = random_forest(self._part_trees, settings.depth, SEED + first_tree_no // self._part_trees)
-            part = fit_estimator(estimator.setWeightCol("weight"), windows)
-            part.save(NodeTable.part_folder(folder, held_out, first_tree_no))
-
-        side_by_side(spark, grow_part, product(folds, range(0, settings.trees, self._part_trees)), self._parts_at_once)
-        return NodeTable.of_parts(spark, folder)
-
 
 def _model(largest: NodeTable, cut: Cut) -> ForestClassifier:
     return ForestClassifier(NodeTable(materialize(largest.cut(cut))))
 
 
 def random_forest(trees: int, depth: int | None, seed: int = SEED) -> RandomForestClassifier:
-    """MLlib's estimator. It remembers each window's node, instead of sending the trees out again for every level."""
+    """MLlib's estimator, for forests so shallow that Spark's driver can hold them however large the data is."""
     # MLlib adds the partition's number to the seed, so neighbouring seeds would draw the same samples.
     options = {"seed": seed << 20, "cacheNodeIds": True, "checkpointInterval": -1}
-    return RandomForestClassifier(numTrees=trees, maxDepth=min(depth or MAX_DEPTH, MAX_DEPTH), **options)
+    return RandomForestClassifier(numTrees=trees, maxDepth=min(depth or MLLIB_DEPTH, MLLIB_DEPTH), **options)

@@ -27,6 +27,12 @@ LANE_WINDOWS = 200_000
 # Leaf values are summed as multiples of one over this, so that a score does not depend on the grouping.
 _UNIT = 1 << 44
 
+NODES = pa.schema(
+    dict.fromkeys(("forest_no", "tree_no", "feature"), pa.int32())
+    | dict.fromkeys(("node_no", "left", "right", "n_windows"), pa.int64())
+    | dict.fromkeys(("threshold", "gain", "value"), pa.float64())
+)
+
 
 class Cut(NamedTuple):
     """The first ``trees`` of a forest, down to ``depth``, and without splits of fewer than ``min_split`` windows."""
@@ -41,22 +47,18 @@ class NodeTable:
     """The ``nodes`` of one or more forests, by ``forest_no``, ``tree_no`` and ``node_no``.
 
     A node has the fields of :class:`Trees`, with its share of label 1 as its value, and its ``n_windows``.
+    A root has the lowest number in its tree, and the numbers may have gaps.
     """
 
     nodes: DataFrame
 
-    @staticmethod
-    def part_folder(folder: str, forest_no: int, first_tree_no: int) -> str:
-        """Where to save an MLlib forest so that it becomes part of the table in ``folder``."""
-        return f"{folder}/forest_no={forest_no}/first_tree_no={first_tree_no}"
-
     @classmethod
-    def of_parts(cls, spark: SparkSession, folder: str) -> "NodeTable":
-        """Scan the nodes that MLlib wrote when it saved the parts."""
-        saved = spark.read.option("basePath", folder).parquet(f"{folder}/*/*/data")
-        nodes = saved.select("forest_no", "first_tree_no", "treeID", "nodeData.*").selectExpr(
-            "int(forest_no) AS forest_no",
-            "int(first_tree_no) + treeID AS tree_no",
+    def of_mllib(cls, spark: SparkSession, folder: str, forest_no: int) -> "NodeTable":
+        """Scan the nodes of a forest that MLlib saved in ``folder``."""
+        saved = spark.read.parquet(f"{folder}/data")
+        nodes = saved.select("treeID", "nodeData.*").selectExpr(
+            f"{forest_no} AS forest_no",
+            "treeID AS tree_no",
             "id AS node_no",
             "split.featureIndex AS feature",
             "greatest(leftChild - id, 0) AS left",
@@ -128,7 +130,10 @@ class NodeTable:
 def trees_of(nodes: pa.Table) -> tuple[Trees, np.ndarray]:
     """Whole trees of one forest as arrays, and the number of windows in each node."""
     ordered = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    return Trees(*(ordered[field].to_numpy() for field in Trees._fields)), ordered["n_windows"].to_numpy()
+    trees, node_nos = Trees(*(ordered[field].to_numpy() for field in Trees._fields)), ordered["node_no"].to_numpy()
+    keys = trees.tree_no * np.int64(node_nos.max() + 1) + node_nos
+    left, right = (keys.searchsorted(keys + offsets) - np.arange(len(keys)) for offsets in (trees.left, trees.right))
+    return trees._replace(left=left, right=right), ordered["n_windows"].to_numpy()
 
 
 def _pruned(trees: Trees, n_windows: np.ndarray, cut: Cut) -> tuple[Trees, np.ndarray]:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from swaymeter.learning import blocks, boosting, forest, node_table
+from swaymeter.learning import blocks, boosting, growth, node_table
 from swaymeter.learning.booster import best_and_last
 from swaymeter.learning.boosting import BoostingTrainer, EarlyStoppingTrainer
 from swaymeter.learning.data import TrainingData
@@ -87,23 +87,33 @@ def test_boosting_gives_the_same_models_however_the_windows_are_divided(planted,
 def test_a_cut_of_a_deep_forest_scores_as_the_shallow_forest_of_mllib_does(spark, planted, tmp_path):
     train = in_fixed_layout(planted.train)
     deep, shallow = (MllibClassifier.fit(random_forest(5, depth), train) for depth in (None, 3))
-    deep.pipeline.stages[0].save(NodeTable.part_folder(str(tmp_path), 0, 0))
+    deep.pipeline.stages[0].save(str(tmp_path / "deep"))
     windows = planted.test.selectExpr("0 AS forest_no", "window_id", "features")
-    shares = rows_of(NodeTable.of_parts(spark, str(tmp_path)).scores(windows, 122, [Cut(5), Cut(5, depth=3)]))
+    table = NodeTable.of_mllib(spark, str(tmp_path / "deep"), forest_no=0)
+    shares = rows_of(table.scores(windows, 122, [Cut(5), Cut(5, depth=3)]))
     for cut_no, model in enumerate((deep, shallow)):
         margins = [margin for _, margin in rows_of(model.transform(planted.test).select("window_id", "score"))]
         assert [5 * (2 * share - 1) for *_, no, share in shares if no == cut_no] == pytest.approx(margins)
 
 
 def test_neither_the_driver_nor_a_task_holds_more_than_a_bounded_part_of_a_forest(planted, monkeypatch, tmp_path):
-    monkeypatch.setattr(forest, "FITTING_NODES", 4_000)
+    monkeypatch.setattr(growth, "WAVE_HISTOGRAMS", 40)
+    monkeypatch.setattr(growth, "BRANCH_WINDOWS", 98)
     monkeypatch.setattr(node_table, "GROUP_NODES", 150)
     monkeypatch.setattr(node_table, "LANE_WINDOWS", 70)
-    fit_estimator, part_sizes, fetched_rows, frame = forest.fit_estimator, [], [], type(planted.test)
+    crowns_of, grow_bundle = growth.ForestGrower._crowns, growth._grow_bundle
+    wave_sizes, fetched_rows, frame = [], [], type(planted.test)
+    record = growth._record(len(planted.names))
 
-    def measured_fit(*arguments):
-        part_sizes.append((part := fit_estimator(*arguments)).totalNumNodes)
-        return part
+    def measured_crowns(*arguments):
+        crowns = crowns_of(*arguments)
+        wave_sizes.append(sum(len(crown.stand.nodes) for crown in crowns))
+        return crowns
+
+    def bounded_bundle(crowns, thresholds, parcels):
+        if (n_draws := np.frombuffer(b"".join(parcels["draws"].to_pylist()), record)["times"].sum()) >= 2 * 98:
+            raise MemoryError(f"a task got {n_draws} windows")
+        return grow_bundle(crowns, thresholds, parcels)
 
     def bounded(nodes):
         if len(nodes) > 150:
@@ -114,7 +124,8 @@ def test_neither_the_driver_nor_a_task_holds_more_than_a_bounded_part_of_a_fores
         return lambda table: fetched_rows.append(len(rows := fetch(table))) or rows
 
     with monkeypatch.context() as watched:
-        watched.setattr(forest, "fit_estimator", measured_fit)
+        watched.setattr(growth.ForestGrower, "_crowns", measured_crowns)
+        watched.setattr(growth, "_grow_bundle", bounded_bundle)
         watched.setattr(node_table, "trees_of", bounded)
         for name in ("collect", "toArrow"):
             watched.setattr(frame, name, counting(getattr(frame, name)))
@@ -124,14 +135,13 @@ def test_neither_the_driver_nor_a_task_holds_more_than_a_bounded_part_of_a_fores
         by_impurity(model, planted)
         scored = model.transform(planted.test.union(planted.test))
     assert max(fetched_rows) <= 16
-    assert len(part_sizes) == 8
-    assert model.table.nodes.count() > 2 * max(150, *part_sizes)
+    assert len(wave_sizes) == 4
+    assert model.table.nodes.count() > 2 * max(150, *wave_sizes)
     expected = fetched(model)(arrays_of(planted.test)[1]).repeat(2)
     assert [score for _, score in rows_of(scored.select("window_id", "score"))] == pytest.approx(expected)
 
 
-def test_a_forest_grows_with_its_data(spark, monkeypatch):
-    monkeypatch.setattr("swaymeter.learning.forest.TREES_PER_FIT", 3)
+def test_a_forest_grows_with_its_data(spark):
     fresh, results = usable_windows(chequered(spark, 5_000, first_id=10**9)), []
     for n_windows in (16_000, 300_000):
         with ForestTrainer(TrainingData(chequered(spark, n_windows))) as trainer:
