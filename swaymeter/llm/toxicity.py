@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from swaymeter.learning.blocks import Blocks
 from swaymeter.learning.scoring import log_loss, sigmoid
-from swaymeter.llm.batches import Runs, mix, offsets_of, run_sums, slice_bounds, term_hashes, text_slices
+from swaymeter.llm.batches import Runs, mix, offsets_of, slice_bounds, term_hashes, text_slices
 from swaymeter.llm.descent import minimise
 from swaymeter.llm.joins import SideTable
 from swaymeter.sources.scratch import materialize
@@ -50,7 +50,9 @@ BIAS_SCALE = 10.0
 # A guess at how much one example's loss curves near the solution. It bears on the speed of the fit alone.
 USUAL_CURVATURE = 0.003
 EXAMPLES_PER_TASK = 8_000
-ROWS_AT_ONCE = 64
+FEATURES_AT_ONCE = 4_096
+# A block has at most 2 ** 15 rows, and a feature is either added to a row or taken from it.
+PLACE_BITS = 16
 
 
 def features(texts: pa.Array) -> Runs:
@@ -128,7 +130,7 @@ class ToxicityTrainer:
             counts = blocks.total(_count)
             seen = np.flatnonzero(counts["texts", 0])
             blocks.change(partial(_renumbered, np.packbits(counts["texts", 0] > 0)), is_last=True)
-            solution = self._solve(blocks, counts["texts", 0][seen], counts["toxic", 0][seen], n_all)
+            solution = self._solve(blocks, *(counts[topic, 0][seen] for topic in ("texts", "toxic", "paired")), n_all)
         return ToxicityModel(np.bincount(seen, solution[:-1], FEATURES), solution[-1], int(counts["pairs", 0][0]))
 
     def fit_to_labels(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -166,8 +168,10 @@ class ToxicityTrainer:
             .select("row.*")
         )
 
-    def _solve(self, blocks: Blocks, n_texts: np.ndarray, n_toxic: np.ndarray, n_all: float) -> np.ndarray:
-        """The weights of features that so many examples have, and last the bias."""
+    def _solve(
+        self, blocks: Blocks, n_texts: np.ndarray, n_toxic: np.ndarray, n_paired: np.ndarray, n_all: float
+    ) -> np.ndarray:
+        """The weights of features that so many examples and pairs have, and last the bias."""
         scales = np.append(_log_odds_ratios(n_texts, n_toxic) ** 2, BIAS_SCALE) / sqrt(self.penalty)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -176,7 +180,8 @@ class ToxicityTrainer:
             weights.destroy()
             return total["loss", 0][0] + point @ point / 2, total["gradient", 0] * scales + point
 
-        curvatures = 1 + USUAL_CURVATURE * np.append(n_texts, n_all) * scales**2
+        # A pair ends up with next to no gap, where the logistic loss curves by a quarter.
+        curvatures = 1 + (USUAL_CURVATURE * np.append(n_texts, n_all) + np.append(n_paired, 0) / 4) * scales**2
         return scales * minimise(objective, curvatures, self.tolerance, self.max_passes)
 
     def _examples(self, labelled: DataFrame, label: str) -> DataFrame:
@@ -205,41 +210,60 @@ class ToxicityTrainer:
 
 
 class _Rows(NamedTuple):
-    """Rows of the regression. The features that are ``added`` count as 1, and those ``taken`` as -1."""
+    """Rows of the regression, stored by feature, so that a pass reads and writes the long vectors in order.
+
+    Each ``feature`` has ``n_places`` of the ``places``. Place ``2 * r`` counts it as 1 in row ``r``, the next as -1.
+    """
 
     label: np.ndarray
     weight: np.ndarray
     n_pairs: np.ndarray
-    added: np.ndarray
-    n_added: np.ndarray
-    taken: np.ndarray
-    n_taken: np.ndarray
+    feature: np.ndarray
+    n_places: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> "_Rows":
-        def unpacked(name: str) -> tuple[np.ndarray, np.ndarray]:
-            lengths = np.array(pc.binary_length(rows[name])) // 4
-            return np.frombuffer(b"".join(rows[name].to_pylist()), np.int32), lengths
-
-        numbers = (rows[name].to_numpy() for name in ("label", "weight", "n_pairs"))
-        return cls(*numbers, *unpacked("added"), *unpacked("taken"))
-
-    def parts(self) -> Iterator["_Rows"]:
-        """A few rows at a time, whose working arrays stay in cache."""
-        cuts = np.arange(ROWS_AT_ONCE, len(self.label), ROWS_AT_ONCE)
-        places = {"added": offsets_of(self.n_added)[cuts], "taken": offsets_of(self.n_taken)[cuts]}
-        # An unpickled array has a dtype object of its own, on which ``np.add.at`` is twenty times slower.
-        fields = self._replace(weight=self.weight.view(float), label=self.label.view(float))._asdict()
-        return map(self._make, zip(*(np.split(own, places.get(name, cuts)) for name, own in fields.items())))
-
-
-def _count(block: _Rows) -> Iterator:
-    n_texts, n_toxic = np.zeros((2, FEATURES))
-    for rows in block.parts():
-        of_examples = rows.weight * (rows.n_pairs == 0)
-        np.add.at(n_texts, rows.added, of_examples.repeat(rows.n_added))
-        np.add.at(n_toxic, rows.added, (of_examples * rows.label).repeat(rows.n_added))
-    yield from (("texts", 0, n_texts), ("toxic", 0, n_toxic), ("pairs", 0, block.n_pairs @ block.label))
+        def entries(name: str, side: int) -> np.ndarray:
+            packed = np.frombuffer(b"".join(rows[name].to_pylist()), np.int32) << np.int64(PLACE_BITS)
+            packed |= np.arange(side, 2 * len(rows), 2, np.uint16).repeat(np.array(pc.binary_length(rows[name])) // 4)
+            return packed
+
+        ordered = np.concatenate([entries("added", 0), entries("taken", 1)])
+        ordered.sort()
+        n_places = np.diff(ordered.searchsorted(np.arange(FEATURES + 1) << PLACE_BITS)).astype(np.int32)
+        numbers, feature = (rows[name].to_numpy() for name in ("label", "weight", "n_pairs")), np.flatnonzero(n_places)
+        return cls(*numbers, feature.astype(np.int32), n_places[feature], ordered.astype(np.uint16))
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its features' weights."""
+        sums = np.zeros(2 * len(self.label))
+        for feature, n_places, places in self._parts():
+            sums += np.bincount(places, weights.take(feature).repeat(n_places), len(sums))
+        return sums[0::2] - sums[1::2]
+
+    def totals(self, values: np.ndarray, n_features: int, taken: int = -1) -> np.ndarray:
+        """For each feature, the sum of its rows' values, times ``taken`` where it is taken from the row."""
+        signed, totals = np.column_stack([values, taken * values]).ravel(), np.zeros(n_features)
+        for feature, n_places, places in self._parts():
+            totals[feature] = np.add.reduceat(signed.take(places), offsets_of(n_places)[:-1])
+        return totals
+
+    def _parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A few features at a time, whose working arrays stay in cache."""
+        end = 0
+        for first in range(0, len(self.feature), FEATURES_AT_ONCE):
+            own = slice(first, first + FEATURES_AT_ONCE)
+            start, end = end, end + self.n_places[own].sum()
+            yield self.feature[own], self.n_places[own], self.places[start:end]
+
+
+def _count(rows: _Rows) -> Iterator:
+    of_examples = rows.weight * (rows.n_pairs == 0)
+    yield "texts", 0, rows.totals(of_examples, FEATURES)
+    yield "toxic", 0, rows.totals(of_examples * rows.label, FEATURES)
+    yield "paired", 0, rows.totals(rows.weight - of_examples, FEATURES, taken=1)
+    yield "pairs", 0, rows.n_pairs @ rows.label
 
 
 def _log_odds_ratios(n_texts: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
@@ -251,24 +275,18 @@ def _renumbered(seen_bits: np.ndarray, rows: _Rows) -> _Rows:
     """Number the features that some example has from 0. All others get no weight, and share the next number."""
     is_seen = np.unpackbits(seen_bits).astype(np.int32)
     numbers = np.where(is_seen, is_seen.cumsum() - 1, is_seen.sum()).astype(np.int32)
-    return rows._replace(added=numbers[rows.added], taken=numbers[rows.taken])
-
-
-def _loss(shared: Broadcast, block: _Rows) -> Iterator:
-    weights, bias = np.append(shared.value[:-1], 0), shared.value[-1]
-    loss, gradient, bias_gradient = 0.0, np.zeros(len(weights)), 0.0
-    for rows in block.parts():
-        is_example = rows.n_pairs == 0
-        scores = run_sums(weights.take(rows.added), rows.n_added) - run_sums(weights.take(rows.taken), rows.n_taken)
-        scores += is_example * bias
-        errors = rows.weight * (sigmoid(scores) - rows.label)
-        np.add.at(gradient, rows.added, errors.repeat(rows.n_added))
-        np.subtract.at(gradient, rows.taken, errors.repeat(rows.n_taken))
-        # A pair without a gap costs nothing.
-        loss += rows.weight @ (log_loss(scores, rows.label) - log(2) * ~is_example)
-        bias_gradient += errors @ is_example
-    gradient[-1] = bias_gradient
-    yield from (("loss", 0, loss), ("gradient", 0, gradient))
+    return rows._replace(feature=numbers[rows.feature])
+
+
+def _loss(shared: Broadcast, rows: _Rows) -> Iterator:
+    weights, bias, is_example = np.append(shared.value[:-1], 0), shared.value[-1], rows.n_pairs == 0
+    scores = rows.scores(weights) + is_example * bias
+    errors = rows.weight * (sigmoid(scores) - rows.label)
+    gradient = rows.totals(errors, len(weights))
+    gradient[-1] = errors @ is_example
+    # A pair without a gap costs nothing.
+    yield "loss", 0, rows.weight @ (log_loss(scores, rows.label) - log(2) * ~is_example)
+    yield "gradient", 0, gradient
 
 
 def _naming_sentences(terms: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
