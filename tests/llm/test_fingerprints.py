@@ -6,7 +6,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from swaymeter.llm.fingerprints import DIGEST_CHARS, IMatch
+from swaymeter.llm.fingerprints import DIGEST_CHARS, NO_TERMS, IMatch
 from tests.llm.corpus import column, documents, odd_documents, records
 from tests.support import assert_same
 
@@ -51,6 +51,18 @@ def test_likeness_falls_as_more_is_replaced(spark, texts, lexicon):
     assert means == pytest.approx([(150 - count) / (150 + count) for count in counts], abs=0.15)
 
 
+def test_likeness_equals_a_count_of_equal_digests_by_hand(spark, texts, lexicon):
+    others = [" ".join(text.split()[: 8 * n]) for n, text in enumerate(texts[:20])]
+    pairs = documents(spark, [*texts[:20], None], [*others, ""])
+    prints = IMATCH.with_fingerprints(pairs, lexicon, ours="text", theirs="source")
+    weights = [IMATCH.least_share ** (-n / (IMATCH.n_lexicons - 1)) for n in range(IMATCH.n_lexicons)]
+    for row in records(prints.withColumn("near", IMATCH.likeness("ours", "theirs"))):
+        digests = zip(weights, *(re.findall("." * DIGEST_CHARS, row[side]) for side in ("ours", "theirs")), strict=True)
+        used = [(weight, ours == theirs) for weight, ours, theirs in digests if {ours, theirs} != {NO_TERMS}]
+        equal, total = sum(weight for weight, is_equal in used if is_equal), sum(weight for weight, _ in used)
+        assert row["near"] == pytest.approx(equal / total if used else 1)
+
+
 def test_a_joined_lexicon_gives_the_same_fingerprints_also_for_odd_rows(spark, texts, without_broadcasts):
     docs = odd_documents(spark).unionByName(documents(spark, texts), allowMissingColumns=True)
     docs = docs.withColumn("fingerprint", F.lit(0))

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, groupby
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from swaymeter.llm import queries, queries_sql
 from swaymeter.llm.mixing import Mix, share_out
-from tests.llm.corpus import column, documents, odd_documents, plan_of, records
+from swaymeter.llm.text import WORD
+from tests.llm.corpus import column, documents, odd_documents, odd_rows, plan_of, records
 from tests.support import assert_same, run_sql
 
 WEIGHTS = {"hot": 1, "small": 1, None: 2}
@@ -56,3 +58,10 @@ def test_odd_rows_with_words_are_taken_unchanged_and_an_empty_table_stays_empty(
     docs, everything = odd_documents(spark), Mix({"site": 1, "other": 1, None: 1})
     assert_same(everything.take(docs), docs.where(r"text RLIKE '\\S'"))
     assert everything.allocate(docs.limit(0)).count() == 0
+
+
+def test_null_texts_and_repeated_rows_each_get_their_allocation(spark):
+    allocated = Mix({"site": 1, "other": 1, None: 1}, budget=2, max_epochs=2).allocate(odd_documents(spark))
+    sizes = [(doc_id, len(re.findall(WORD, text or ""))) for doc_id, text, _ in odd_rows()]
+    found = Counter((row["doc_id"], row["size"], row["taken"]) for row in records(allocated))
+    assert found == Counter((doc_id, size, 2 * size) for doc_id, size in sizes)

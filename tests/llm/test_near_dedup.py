@@ -79,3 +79,11 @@ def test_only_the_copy_goes_among_odd_rows_and_an_empty_table_stays_empty(spark)
     copy = small_table(spark, [(99, passage(39_000, 5))], "doc_id bigint, text string")
     assert_same(NearDuplicates().drop(docs.unionByName(copy, allowMissingColumns=True)), docs)
     assert NearDuplicates().components(docs.limit(0)).count() == 0
+
+
+def test_a_null_id_joins_no_group_and_the_texts_of_one_id_join_theirs(spark):
+    first, second = passage(60, 1), passage(60, 2)
+    rows = [(1, first), (5, first), (5, first), (5, second), (9, second), (None, first)]
+    found = NearDuplicates().components(small_table(spark, rows, "doc_id bigint, text string"))
+    expected = [(1, 56, 1, True), *[(5, 56, 1, False)] * 3, (9, 56, 1, False), (None, 56, None, True)]
+    assert [tuple(row.values()) for row in records(found)] == expected

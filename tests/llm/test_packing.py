@@ -66,6 +66,23 @@ def test_the_best_fit_is_taken_and_the_fullest_window_makes_way():
     ]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 19), max_size=60), st.integers(1, 5))
+def test_placement_equals_trying_every_open_window(lengths, n_open):
+    def filled(window: list[int]) -> int:
+        return sum(lengths[doc_id] for doc_id in window)
+
+    windows, emitted = [[] for _ in range(n_open)], []
+    for doc_id, length in enumerate(lengths):
+        if all(filled(window) + length > 20 for window in windows):
+            fullest = max(windows, key=filled)
+            emitted.append(fullest.copy())
+            fullest.clear()
+        max((window for window in windows if filled(window) + length <= 20), key=filled).append(doc_id)
+    found = Packer(length=20, open_windows=n_open, max_padding=1).fill(pieces_of(lengths))
+    assert [[piece.doc_id for piece in window] for _, window in found] == emitted + list(filter(None, windows))
+
+
 def test_documents_that_never_fit_together_are_cut_rather_than_padded():
     windows = [window for _, window in Packer(length=100, open_windows=4).merge(pieces_of([51] * 100))]
     assert len(windows) <= 52
