@@ -62,7 +62,8 @@ def test_the_test_side_has_no_influence_on_a_model(spark, planted, name, spoiled
     scores = []
     for data in (planted, spoiled):
         with FAMILIES[name].trainer(data) as trainer:
-            scores.append(trainer.fit(params).scorer(arrays_of(planted.test)[1]))
+            scored = trainer.fit(params).transform(planted.test)
+            scores.append(scored.orderBy("window_id").toArrow()["score"].to_numpy())
     assert scores[0] == pytest.approx(scores[1], abs=1e-4)
 
 
