@@ -4,14 +4,17 @@ The exact join follows Lu et al., "Efficient processing of k nearest neighbor jo
 MapReduce" (2012). A query first meets the cells nearest to it, which bounds the distance of its k-th
 neighbour, and then only the cells whose border lies within that bound. The approximate join
 visits a fixed number of the nearest cells. Cells are small, so that they prune well, and nearby
-ones form a *region* that is served by one task, so that a query travels once per region.
-A task sees a bounded block of each side, and nothing is broadcast but the cells' centres.
+ones form a *region*, whose points are stored in blocks and whose queries are dealt into *lanes*.
+
+With many features most regions are within reach of most queries, so sending queries to regions would shuffle a share
+of all pairs. Instead a task keeps one lane with its nearest points so far, and the stored blocks pass by. It holds a
+bounded block of each side, and only the final neighbours leave it. Nothing is broadcast but the cells' centres.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil, sqrt
 
 import numpy as np
@@ -20,12 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from swaymeter.functions.arrays import from_matrix, reuse_freed_memory, to_lists, to_matrix
 from swaymeter.functions.distances import BestSoFar, Matches, nearest_points, squared_distances
-from swaymeter.operators.partitioning import spread, task_count
-from swaymeter.sources.scratch import materialize
+from swaymeter.operators.block_join import BLOCK, as_block, join_blocks
+from swaymeter.sources.scratch import checkpoint, materialize
 from swaymeter.sources.tables import small_table
 
 WEIGHTINGS = ("uniform", "distance")
@@ -35,25 +37,20 @@ CELLS_PER_ROOT = 0.5
 BOUNDING_CELLS = 2
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 24
-POINTS_PER_TASK = 32_768
-QUERIES_PER_TASK = 8_192
-PAIRS_PER_PARTITION = 4 * POINTS_PER_TASK * QUERIES_PER_TASK
+POINTS_PER_TASK = 65_536
+QUERIES_PER_TASK = 32_768
+# A lane has fewer queries if all their variants together would keep more neighbours than this.
+NEIGHBOURS_PER_TASK = 1 << 20
 CALIBRATION_QUERIES = 256
 
-_DOUBLES = pa.list_(pa.float64())
 _QUERY = {"window_id": pa.int64(), "label": pa.int32(), "fold_no": pa.int32(), "p": pa.int32()}
-_BOUNDED = pa.schema(
-    _QUERY | {"features": _DOUBLES, "donated": _DOUBLES, "limits": _DOUBLES, "cells": pa.list_(pa.int32())}
-)
 _FOUND = pa.schema(
     _QUERY
     | {"cell": pa.int32(), "neighbour_id": pa.int64(), "neighbour_label": pa.int32()}
-    | {"variant": pa.int32(), "distance": pa.float64()}
+    | {"variant": pa.int32(), "distance": pa.float64(), "rank_no": pa.int32()}
 )
-# The neighbours of a query's many variants travel together, as the bytes of such records.
-_NEIGHBOUR = np.dtype([("variant", "i4"), ("label", "i4"), ("id", "i8"), ("distance", "f8")])
-_WORK = ("measured", "screened", "candidates")
-_PACKED = pa.schema(_QUERY | {"neighbours": pa.binary()} | dict.fromkeys(_WORK, pa.float64()))
+_TALLIES = pa.schema(dict.fromkeys(("variant", "n_correct", "n_windows"), pa.int64()))
+_WORK = pa.schema(dict.fromkeys(("measured", "screened", "candidates"), pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -94,20 +91,15 @@ class NeighbourIndex:
 
         Queries that have ``donated`` values get the neighbours of each ``variant``.
         """
-        return self._closest(self._within_reach(self._at_home(queries, orders)))
+        return self._search(self._at_home(queries, orders), _Lane.neighbours, _FOUND)
 
     def compared_share(self, queries: DataFrame, p: int = 2) -> float:
         """The share of all pairs of query and window that :meth:`nearest` compares."""
-        pairs = self._within_reach(self._at_home(queries, [p])).select(F.explode("cells").alias("cell"))
-        visits = dict(pairs.groupBy("cell").count().collect())
-        return sum(self.sizes[cell] * count for cell, count in visits.items()) / self.sizes.sum() / queries.count()
+        return self.variant_shares(queries, p)["measured"]
 
     def variant_tallies(self, queries: DataFrame, p: int, weights: str) -> DataFrame:
         """Counts ``n_correct`` of ``n_windows`` for each ``variant`` of queries that have ``donated`` values."""
-        found = spread(self._packed(queries, p).select("window_id", "label", "neighbours"), "window_id")
-        gathered = found.groupBy("window_id", "label").agg(F.collect_list("neighbours").alias("neighbours"))
-        tally = partial(_tally, self.k, weights)
-        return gathered.mapInArrow(tally, "variant bigint, n_correct bigint, n_windows bigint")
+        return self._search(self._at_home(queries, [p]), partial(_Lane.tallies, weights=weights), _TALLIES)
 
     def variant_shares(self, queries: DataFrame, p: int = 2) -> dict[str, float]:
         """The work of :meth:`variant_tallies`, as shares of all that brute force would do.
@@ -115,13 +107,9 @@ class NeighbourIndex:
         ``measured`` is of all pairs of query and window. The others are of all such pairs with each feature: those
         ``screened`` by one subtraction, and the ``candidates`` that are left for the feature's variants.
         """
-        totals = self._packed(queries, p).agg(*map(F.sum, _WORK)).first()
+        totals = self._search(self._at_home(queries, [p]), _Lane.work_done, _WORK).groupBy().sum().first()
         wholes = self.sizes.sum() * queries.count() * np.array([1, *[self.centres.shape[1]] * 2])
-        return dict(zip(_WORK, np.divide(totals, wholes).tolist()))
-
-    def _packed(self, queries: DataFrame, p: int) -> DataFrame:
-        visits = self._within_reach(self._at_home(queries, [p]))
-        return self._meet(visits, partial(_search_packed, self.k), _PACKED, everywhere=True)
+        return dict(zip(_WORK.names, np.divide(totals, wholes).tolist()))
 
     def nearly_nearest(self, queries: DataFrame, recall: float = 0.97) -> DataFrame:
         """Like :meth:`nearest` for ``p`` 2, but only about ``recall`` of the rows are true neighbours.
@@ -139,9 +127,6 @@ class NeighbourIndex:
         """The queries, each to visit the few ``cells`` nearest to it."""
         return materialize(self._prepared(queries, orders).withColumn("cells", self._probes(BOUNDING_CELLS)))
 
-    def _within_reach(self, homed: DataFrame) -> DataFrame:
-        return materialize(self._meet(homed, partial(_bound, self.k, self.centres), _BOUNDED, everywhere=False))
-
     def _probes(self, n_cells: int) -> Column:
         return _nearest_cells(self.centres, self.sizes, n_cells, self.k)
 
@@ -157,47 +142,115 @@ class NeighbourIndex:
         )
 
     def _closest(self, visits: DataFrame) -> DataFrame:
-        found = self._meet(visits, partial(_search, self.k), _FOUND, everywhere=True)
-        by_distance = Window.partitionBy("window_id", "p", "variant").orderBy("distance", "neighbour_id")
-        return found.withColumn("rank_no", F.row_number().over(by_distance)).where(F.col("rank_no") <= self.k)
+        return self._search(visits, _Lane.neighbours, _FOUND, exact=False)
+
+    def _region(self, cell: Column) -> Column:
+        return _looked_up(self.regions, cell)
 
-    def _meet(self, queries: DataFrame, function: Callable, schema: pa.Schema, everywhere: bool) -> DataFrame:
-        """Apply ``function`` to the visitors and the points of each region.
+    @cached_property
+    def _parts(self) -> np.ndarray:
+        """Into how many blocks each region's points are salted, so that no crowd makes a large one."""
+        return np.ceil(np.bincount(self.regions, self.sizes) / POINTS_PER_TASK).astype(int)
 
-        A query goes to the regions of all its ``cells``, or else to one part of that of the first. A region's points
-        are salted into parts and its visitors into lanes, as many as their actual numbers require, so no crowd
-        on either side makes a large task.
+    @cached_property
+    def _placed_points(self) -> DataFrame:
+        points = self.points.drop("copy_no").withColumn("region", self._region(F.col("cell")))
+        return points.withColumn("part", F.pmod(F.hash("window_id"), _looked_up(self._parts, F.col("region"))))
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        block_no = _looked_up(self._parts.cumsum() - self._parts, F.col("region")) + F.col("part")
+        blocks = _tasks(self._placed_points, block_no, self._parts.sum())
+        return checkpoint(blocks.applyInArrow(lambda points: as_block(points.sort_by("window_id")), BLOCK))
+
+    def _search(self, queries: DataFrame, report: Callable, schema: pa.Schema, exact: bool = True) -> DataFrame:
+        """The ``report`` of every lane of queries, once all points have passed it.
+
+        If the search is ``exact``, a query's ``cells`` give it a first bound. Otherwise it looks at no others.
         """
-        region_of, sizes = F.expr(f"array({', '.join(map(str, self.regions))})"), np.bincount(self.regions, self.sizes)
-        visited = F.array_distinct(F.transform("cells", lambda cell: region_of[cell]))
-        visits = queries.withColumn("region", F.explode(visited) if everywhere else visited[0])
-        visits = visits.withColumn("cells", F.filter("cells", lambda cell: region_of[cell] == F.col("region")))
-        spark, loads = visits.sparkSession, dict(visits.groupBy("region").count().collect())
-        per_task = min(QUERIES_PER_TASK, ceil(sum(loads.values()) / spark.sparkContext.defaultParallelism / 2))
-        regions, n_tasks, n_pairs = [], 0, 0
-        for region, load in sorted(loads.items(), key=lambda item: -sizes[item[0]]):
-            if sizes[region]:
-                parts, lanes = ceil(sizes[region] / POINTS_PER_TASK), ceil(load / per_task)
-                used = parts if everywhere else 1
-                regions.append((region, n_tasks, parts, used, lanes))
-                n_tasks, n_pairs = n_tasks + used * lanes, n_pairs + load * used * (sizes[region] / parts)
-        n_partitions = max(1, min(n_tasks, max(4 * task_count(visits), ceil(n_pairs / PAIRS_PER_PARTITION))))
-        # This table has at most MAX_CELLS rows.
-        layout = F.broadcast(small_table(spark, regions, "region int, first int, parts int, used int, lanes int"))
-
-        def tasks(rows: DataFrame, hashed: str, repeated: str, copies: str) -> GroupedData:
-            placed = (
-                rows.join(layout, "region")
-                .withColumn(hashed, F.pmod(F.hash("window_id"), f"{hashed}s"))
-                .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
-                .where("part < used")
-                .select(*rows.columns, F.expr("first + part * lanes + lane").alias("task"))
-            )
-            return placed.repartitionById(n_partitions, "task").groupBy("task")
-
-        points = self.points.withColumn("region", region_of[F.col("cell")])
-        met = tasks(visits, "lane", "part", "used").cogroup(tasks(points, "part", "lane", "lanes"))
-        return met.applyInArrow(lambda left, right: function(left, right), from_arrow_schema(schema))
+        search = partial(_search_lane, self.k, self.centres if exact else None, report)
+        return join_blocks(self._lanes(queries, exact), self._blocks, search, schema)
+
+    def _lanes(self, queries: DataFrame, bounded: bool) -> DataFrame:
+        """Blocks of the queries of one region each, which may be ``bounded`` by one part of its points."""
+        queries, k = queries.withColumn("region", self._region(F.col("cells")[0])), self.k
+        loads, n_variants = np.zeros(len(self._parts)), 1
+        for region, load, n_donated in queries.groupBy("region").agg(F.count("*"), F.max(F.size("donated"))).collect():
+            loads[region], n_variants = load, max(n_variants, n_donated + 1)
+        even_share = ceil(loads.sum() / queries.sparkSession.sparkContext.defaultParallelism)
+        per_lane = max(1, min(QUERIES_PER_TASK, NEIGHBOURS_PER_TASK // (k * n_variants), even_share))
+        lanes = np.ceil(loads / per_lane).astype(int)
+        first, n_lanes = (_looked_up(numbers, F.col("region")) for numbers in (lanes.cumsum() - lanes, lanes))
+        asking = _tasks(queries, first + F.pmod(F.hash("window_id"), n_lanes), lanes.sum())
+        if not bounded:
+            return asking.applyInArrow(lambda lane: as_block(lane), BLOCK)
+        points = self._placed_points.where((F.col("part") == 0) & (n_lanes > 0))
+        copies = points.withColumn("lane", F.explode(F.sequence(first, first + n_lanes - 1)))
+        met = asking.cogroup(_tasks(copies, F.col("lane"), lanes.sum()))
+        return met.applyInArrow(lambda lane, near: as_block(_bound(k, lane, near)), BLOCK)
+
+
+class _Lane:
+    """A block of queries, and for each of their variants the k nearest of the points that have passed."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self.queries, self.k, self.work = queries, k, Counter()
+        self.features, self.donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
+        shape = len(queries), self.donated.shape[1] + 1, k
+        self.limits = np.broadcast_to(to_matrix(queries["limits"]), shape[:2]).copy()
+        # A place that is still free has the cell -1, and comes after all others.
+        free = {"distance": np.inf, "window_id": np.iinfo(np.int64).max, "label": np.nan, "cell": np.int32(-1)}
+        self._free, self.best = free, {name: np.full(shape, value) for name, value in free.items()}
+
+    @cached_property
+    def _homes(self) -> dict[tuple[int, int], np.ndarray]:
+        home, p = pc.list_element(self.queries["cells"], 0).to_numpy(), self.queries["p"].to_numpy()
+        return pd.DataFrame({"home": home, "p": p}).groupby(["home", "p"]).indices
+
+    def reach(self, centres: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and one of these cells that is within the limit of any of its variants."""
+        near = np.empty((len(self.queries), len(cells)), bool)
+        for (home, p), rows in self._homes.items():
+            own = self.features[rows], self.donated[rows], self.limits[rows]
+            near[rows] = _in_reach(*own, centres[np.append(home, cells)], 0, p)[:, 1:]
+        visitors, places = np.nonzero(near)
+        return visitors, cells[places]
+
+    def meet(self, points: pa.Table, visitors: np.ndarray, cells: np.ndarray) -> None:
+        """Let each visitor look at its cell among these points, which are in the order of their ids."""
+        found = _matches(self.k, self.queries, self.limits, points, visitors, cells, self.work)
+        is_first, merged = found.rank == 0, {}
+        groups, places = (found.query[is_first], found.variant[is_first]), (is_first.cumsum() - 1, self.k + found.rank)
+        for name, best in self.best.items():
+            merged[name] = np.pad(best[groups], ((0, 0), (0, self.k)), constant_values=self._free[name])
+            merged[name][places] = found.distance if name == "distance" else points[name].to_numpy()[found.point]
+        nearest = np.lexsort((merged["cell"] < 0, merged["window_id"], merged["distance"]))[:, : self.k]
+        for name, best in self.best.items():
+            best[groups] = np.take_along_axis(merged[name], nearest, axis=1)
+        np.minimum(self.limits, self.best["distance"][..., -1], out=self.limits)
+
+    def neighbours(self) -> pa.Table:
+        query, variant, rank = filled = np.nonzero(self.best["cell"] >= 0)
+        distance, window_id, label, cell = (best[filled] for best in self.best.values())
+        found = cell, window_id, pa.array(label, from_pandas=True), variant, distance, rank + 1
+        return pa.table([*self.queries.select(list(_QUERY)).take(query).columns, *found], schema=_FOUND)
+
+    def tallies(self, weights: str) -> pa.Table:
+        """Let the neighbours vote by the rules of :func:`votes`, and count each variant's right predictions."""
+        distance, filled = self.best["distance"], self.best["cell"] >= 0
+        weight = filled.astype(float)
+        if weights == "distance":
+            has_copy = (distance == 0).any(axis=2, keepdims=True)
+            weight = np.divide(1, distance, out=weight * (distance == 0), where=~has_copy)
+        # Running sums add in the order of the ranks, and so round as those of ``votes`` do.
+        ayes, total = (part.cumsum(axis=2)[..., -1] for part in (weight * (self.best["label"] == 1), weight))
+        voted, label = filled[:, 0, 0], self.queries["label"].to_numpy()
+        right = (ayes[voted] / total[voted] > 0.5) == label[voted, None]
+        counts = [np.arange(right.shape[1]), right.sum(axis=0), np.full(right.shape[1], len(right))]
+        return pa.table(counts, schema=_TALLIES)
+
+    def work_done(self) -> pa.Table:
+        return pa.table([[int(self.work[name])] for name in _WORK.names], schema=_WORK)
 
 
 def votes(neighbours: DataFrame, ks: Sequence[int], weightings: Sequence[str] = WEIGHTINGS) -> DataFrame:
@@ -228,6 +281,15 @@ def _fold_no(across_folds: bool, otherwise: int) -> Column:
     return F.col("fold_no") if across_folds else F.lit(otherwise).alias("fold_no")
 
 
+def _looked_up(numbers: np.ndarray, position: Column) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})")[position]
+
+
+def _tasks(rows: DataFrame, task_no: Column, n_tasks: int) -> GroupedData:
+    """One group for each number, in a partition of its own."""
+    return rows.withColumn("task", task_no).repartitionById(max(1, int(n_tasks)), "task").groupBy("task")
+
+
 def _centres(windows: DataFrame, n_cells: int) -> np.ndarray:
     """Centres from a few steps of k-means on a sample whose size depends only on ``n_cells``."""
     drawn = windows.orderBy(F.xxhash64("window_id")).limit(SAMPLE_PER_CELL * n_cells).select("features").toArrow()
@@ -259,20 +321,31 @@ def _nearest_cells(centres: np.ndarray, sizes: np.ndarray | None = None, n_cells
     return nearest_cells("features")
 
 
-def _matches(k: int, queries: pa.Table, points: pa.Table, work: Counter | None = None) -> Matches:
-    """The k nearest for each variant of each query, among the points of its ``cells`` that are outside its fold.
+def _listed_visits(queries: pa.Table, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a query and one of these cells that is among its own ``cells``."""
+    visitors, listed = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+    present = np.isin(listed, cells)
+    return visitors[present], listed[present]
+
+
+def _matches(
+    k: int,
+    queries: pa.Table,
+    limits: np.ndarray,
+    points: pa.Table,
+    visitors: np.ndarray,
+    cells: np.ndarray,
+    work: Counter | None = None,
+) -> Matches:
+    """The k nearest for each variant of each visitor, among the points of its ``cells`` that are outside its fold.
 
     What a query's first cell yields narrows the search in the next. Ties go to the point that comes first.
     """
     reuse_freed_memory()
-    features, donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
-    best = BestSoFar(np.broadcast_to(to_matrix(queries["limits"]), (len(queries), donated.shape[1] + 1)), k)
-    if not len(points):
-        return best.matches()
+    features, donated, best = to_matrix(queries["features"]), to_matrix(queries["donated"]), BestSoFar(limits, k)
     candidates, homes, folds = to_matrix(points["features"]), points["cell"].to_numpy(), points["fold_no"].to_numpy()
-    visitors, cells = (part(queries["cells"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     errands = pd.DataFrame({"cell": cells} | {name: queries[name].to_numpy()[visitors] for name in ("p", "fold_no")})
-    errands["is_later"] = np.diff(visitors, prepend=-1) == 0
+    errands["is_later"] = (np.diff(visitors, prepend=-1) == 0) | np.isfinite(limits[visitors, 0])
     for (_, cell, p, fold_no), visits in sorted(errands.groupby(["is_later", "cell", "p", "fold_no"]).indices.items()):
         rows, others = visitors[visits], np.flatnonzero((homes == cell) & (folds != fold_no))
         if len(others):
@@ -283,20 +356,15 @@ def _matches(k: int, queries: pa.Table, points: pa.Table, work: Counter | None =
     return best.matches()
 
 
-def _bound(k: int, centres: np.ndarray, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """Give queries the ``limits`` on their variants' k-th distances, and the ``cells`` within reach of any variant."""
-    if not len(queries):
-        return _BOUNDED.empty_table()
-    features, donated = to_matrix(queries["features"]), to_matrix(queries["donated"])
-    found = _matches(k, queries, points)
-    limits, last = np.full((len(queries), donated.shape[1] + 1), np.inf), found.rank == k - 1
+def _bound(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
+    """Give queries ``limits`` on their variants' k-th distances, from those of these points in their ``cells``."""
+    if not len(queries) or not len(points):
+        return queries
+    limits = np.full((len(queries), len(queries["donated"][0]) + 1), np.inf)
+    found = _matches(k, queries, limits, points, *_listed_visits(queries, pc.unique(points["cell"]).to_numpy()))
+    last = found.rank == k - 1
     limits[found.query[last], found.variant[last]] = found.distance[last]
-    near = np.empty((len(queries), len(centres)), bool)
-    homes = pd.DataFrame({"home": pc.list_element(queries["cells"], 0).to_numpy(), "p": queries["p"].to_numpy()})
-    for (home, p), rows in homes.groupby(["home", "p"]).indices.items():
-        near[rows] = _in_reach(features[rows], donated[rows], limits[rows], centres, home, p)
-    cells = to_lists(np.nonzero(near)[1].astype(np.int32), near.sum(axis=1))
-    return pa.table([*queries.select(_BOUNDED.names[:-2]).columns, from_matrix(limits), cells], schema=_BOUNDED)
+    return queries.drop_columns("limits").append_column("limits", from_matrix(limits))
 
 
 def _in_reach(
@@ -319,46 +387,14 @@ def _in_reach(
     return near
 
 
-def _search(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """At most k rows for each variant of each query: its nearest among these points."""
-    if not len(queries) or not len(points):
-        return _FOUND.empty_table()
-    points = points.sort_by("window_id")
-    found = _matches(k, queries, points)
-    asking, answering = queries.select(list(_QUERY)), points.select(["cell", "window_id", "label"])
-    columns = [*asking.take(found.query).columns, *answering.take(found.point).columns, found.variant, found.distance]
-    return pa.table(columns, schema=_FOUND)
-
-
-def _search_packed(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
-    """One row per query, with its variants' nearest among these points and an even part of the task's work."""
-    if not len(queries) or not len(points):
-        return _PACKED.empty_table()
-    points, work = points.sort_by("window_id"), Counter()
-    found = _matches(k, queries, points, work)
-    labels, ids = (points[name].to_numpy()[found.point] for name in ("label", "window_id"))
-    records = np.rec.fromarrays([found.variant, labels, ids, found.distance], dtype=_NEIGHBOUR).tobytes()
-    ends = (np.searchsorted(found.query, np.arange(len(queries) + 1)) * _NEIGHBOUR.itemsize).tolist()
-    packed = [records[start:end] for start, end in zip(ends, ends[1:])]
-    parts = (np.full(len(queries), work[name] / len(queries)) for name in _WORK)
-    return pa.table([*queries.select(list(_QUERY)).columns, packed, *parts], schema=_PACKED)
-
-
-def _tally(k: int, weights: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let the k nearest of all that the tasks found vote, by the rules of :func:`votes`."""
-    reuse_freed_memory()
-    for batch in batches:
-        outcomes = []
-        for label, parts in zip(batch["label"].to_pylist(), batch["neighbours"]):
-            found = np.frombuffer(b"".join(parts.as_py()), _NEIGHBOUR)
-            order = np.lexsort((found["id"], found["distance"], found["variant"]))
-            variant = found["variant"][order]
-            nearest = order[np.arange(len(order)) - np.searchsorted(variant, variant) < k]
-            variant, distance, weight = found["variant"][nearest], found["distance"][nearest], np.ones(len(nearest))
-            if weights == "distance":
-                has_copy = np.bincount(variant, distance == 0)[variant] > 0
-                weight = np.divide(1, distance, out=weight * (distance == 0), where=~has_copy)
-            shares = np.bincount(variant, weight * found["label"][nearest]) / np.bincount(variant, weight)
-            outcomes.append((shares > 0.5) == label)
-        counts = {"n_correct": np.sum(outcomes, axis=0), "n_windows": np.full(len(outcomes[0]), len(outcomes))}
-        yield pa.record_batch({"variant": np.arange(len(outcomes[0]))} | counts)
+def _search_lane(
+    k: int, centres: np.ndarray | None, report: Callable, queries: pa.Table, blocks: Iterable[pa.Table]
+) -> pa.Table:
+    """Search all cells within reach, or without their ``centres`` only those that each query lists."""
+    lane = _Lane(queries, k)
+    for points in blocks:
+        cells = pc.unique(points["cell"]).to_numpy()
+        visitors, visited = _listed_visits(queries, cells) if centres is None else lane.reach(centres, cells)
+        if len(visitors):
+            lane.meet(points, visitors, visited)
+    return report(lane)

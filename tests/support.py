@@ -1,5 +1,7 @@
 """Small tables for tests, and comparison of results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from hashlib import md5
 from pathlib import Path
@@ -101,3 +103,18 @@ def permutation_importances(predict, ids: np.ndarray, features: np.ndarray, labe
             changed[order, feature] = features[np.roll(order, -1), feature]
             losses[feature] -= np.mean(predict(changed) == labels) / repeats
     return list(losses + np.mean(predict(features) == labels))
+
+
+@contextmanager
+def shuffle_files_left(spark) -> Iterator[list[int]]:
+    """Yields a list that afterwards has the sizes of the shuffle files which the ``with`` block left on disk."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, sizes = files(), []
+    yield sizes
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            sizes.append(file.stat().st_size)
