@@ -3,6 +3,7 @@
 import numpy as np
 
 from swaymeter.operators import neighbours
+from swaymeter.operators.importance import with_donors
 from swaymeter.operators.neighbours import NeighbourIndex
 from swaymeter.sources.scratch import materialize
 from tests.support import rows_of, shuffle_files_left
@@ -18,3 +19,13 @@ def test_queries_are_not_copied_to_every_region(spark, monkeypatch):
         found = rows_of(index.nearest(windows).select("window_id", "rank_no", "neighbour_id"))
     assert sum(sizes) < 6 * points.nbytes
     assert [row[-1] for row in found] == distances(points, points, 2).argsort(axis=1)[:, :2].ravel().tolist()
+
+
+def test_the_neighbours_of_variants_never_leave_their_task(spark):
+    points = np.random.default_rng(0).normal(size=(200, 33))
+    windows = materialize(as_windows(spark, points))
+    index, asked = NeighbourIndex.build(windows, k=29), materialize(with_donors(windows, repeats=1))
+    with shuffle_files_left(spark) as sizes:
+        counts = rows_of(index.variant_tallies(asked, 2, "uniform").groupBy("variant").sum("n_windows"))
+    assert sum(sizes) < 10 * points.nbytes
+    assert counts == [(variant, 200) for variant in range(34)]
