@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaymeter.jobs.detection import DETECTOR
-from swaymeter.learning.forest import random_forest
-from swaymeter.learning.mllib import MllibClassifier, in_fixed_layout
+from swaymeter.learning.data import AllForTraining
+from swaymeter.learning.forest import ForestTrainer
 from swaymeter.learning.saved import score_windows
 from swaymeter.learning.store import Card, ModelSlot, write_report
 from swaymeter.operators.cleaning import clean_readings, keep_admitted, valid_samples
@@ -47,12 +47,14 @@ def retrain(
     spark = old_features.sparkSession
     combined = Commits(spark, f"{model_dir}/features").add(lambda path: sinks.store(_combined(raw, old_features), path))
     combined = spark.read.parquet(combined)
-    train = in_fixed_layout(with_feature_array(combined.where("NOT held_out"), FEATURES))
+    train = with_feature_array(combined.where("NOT held_out"), FEATURES).select("window_id", "label", "features")
     sizes = dict(train.groupBy("label").count().collect())
     if len(sizes) < 2:
         raise ValueError(f"the training windows must hold both labels, but have {sizes}")
-    slot, forest = ModelSlot(spark, model_dir, CHALLENGER), MllibClassifier.fit(random_forest(trees, depth), train)
-    card = slot.save(Card({"trees": trees, "depth": depth}, None, list(FEATURES), windows="combined"), forest)
+    slot, params = ModelSlot(spark, model_dir, CHALLENGER), {"trees": trees, "depth": depth}
+    with ForestTrainer(AllForTraining(train)) as trainer:
+        forest = trainer.fit(params)
+    card = slot.save(Card(params, None, list(FEATURES), windows="combined"), forest)
 
     unseen, keys = with_feature_array(combined.where("held_out AND is_new"), FEATURES), ["pid", "window_start"]
     incumbent = saved_models.where(F.col("model_file") == model_file)
