@@ -11,6 +11,7 @@ from swaymeter.operators.labelling import label_samples
 from swaymeter.plans import inputs, late_data, logs, samples, saved_models, training_sets, windows
 from swaymeter.sources.scratch import materialize
 from swaymeter.sources.tables import CLEAN_READINGS, small_table
+from swaymeter.sources.text import typed_samples
 
 
 def plan_of(result) -> str:
@@ -85,3 +86,8 @@ def test_no_step_shuffles_samples_by_person_alone_under_default_settings(
     by_person = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(pid#\d+, \d+\)", explained)
     assert by_person
     assert not [columns for columns in by_person if re.search("sample_time|number", columns)]
+
+
+def test_dropping_bad_sample_lines_parses_each_number_once(spark):
+    fields = ("string(id) AS pid", "timestamp_seconds(id) AS sample_time", *[f"string(id) AS {axis}" for axis in "xyz"])
+    assert plan_of(typed_samples(materialize(spark.range(3).selectExpr(*fields))).dropna()).count("RLIKE") == 3
