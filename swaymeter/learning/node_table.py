@@ -4,7 +4,7 @@ Fully grown trees get larger with their data, so nothing here fetches or broadca
 group of trees, which it cuts or sends a lane of windows through, and Spark adds up what the groups say.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from math import ceil
@@ -25,6 +25,8 @@ from swaymeter.sources.tables import small_table
 # A task holds at most this many nodes, or a single tree if that is larger, and about this many windows.
 GROUP_NODES = 2_000_000
 LANE_WINDOWS = 200_000
+# The working arrays are several times as large as their nodes, so a task makes them for about this many at a time.
+WORKING_NODES = 100_000
 # Scoring copies nodes to lanes and windows to groups. The copies for this many tasks per core are on disk at a time.
 WAVE_TASKS_PER_CORE = 2
 # Leaf values are summed as multiples of one over this, so that a score does not depend on the grouping.
@@ -162,7 +164,20 @@ def _pruned(trees: Trees, n_windows: np.ndarray, cut: Cut) -> tuple[Trees, np.nd
     return trees.pruned(stop)
 
 
+def _few_trees(nodes: pa.Table) -> Iterator[pa.Table]:
+    """A group's nodes, a few whole trees at a time."""
+    tree_nos = nodes["tree_no"].to_numpy()
+    sizes = np.bincount(tree_nos)
+    turns = (sizes.cumsum() - sizes) // WORKING_NODES
+    for turn in np.unique(turns[sizes > 0]):
+        yield nodes.filter((turns == turn)[tree_nos])
+
+
 def _cut_group(cut: Cut, nodes: pa.Table) -> pa.Table:
+    return pa.concat_tables(_cut_trees(cut, few) for few in _few_trees(nodes))
+
+
+def _cut_trees(cut: Cut, nodes: pa.Table) -> pa.Table:
     trees, n_windows = trees_of(nodes)
     kept, new_node = _pruned(trees, n_windows, cut)
     sizes, places = np.zeros(len(kept.value), np.int64), np.arange(len(kept.value))
@@ -173,17 +188,22 @@ def _cut_group(cut: Cut, nodes: pa.Table) -> pa.Table:
 
 
 def _sum_group(cuts: Sequence[Cut], schema: pa.Schema, windows: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Windows pass through the full trees once. Under each cut, a full tree's leaf stands for one of the cut tree."""
     if not len(windows) or not len(nodes):
         return schema.empty_table()
     reuse_freed_memory()
+    features, sums = to_matrix(windows["features"]), np.zeros((len(cuts), len(windows)), np.int64)
+    for few in _few_trees(nodes):
+        _add_leaves(sums, cuts, features, few)
+    return pa.table([*windows.select(schema.names[:-1]).columns, from_matrix(sums.T)], schema=schema)
+
+
+def _add_leaves(sums: np.ndarray, cuts: Sequence[Cut], features: np.ndarray, nodes: pa.Table) -> None:
+    """Windows pass through the full trees once. Under each cut, a full tree's leaf stands for one of the cut tree."""
     (trees, n_windows), values = trees_of(nodes), {}
     for shape in {cut._replace(trees=0) for cut in cuts}:
         kept, new_node = _pruned(trees, n_windows, shape)
         values[shape] = np.rint(kept.value * _UNIT).astype(np.int64)[new_node]
-    sums = np.zeros((len(cuts), len(windows)), np.int64)
-    for tree_no, leaves in zip(trees.tree_no[trees.roots()], trees.reached(to_matrix(windows["features"]))):
+    for tree_no, leaves in zip(trees.tree_no[trees.roots()], trees.reached(features)):
         for total, cut in zip(sums, cuts):
             if tree_no < cut.trees:
                 total += values[cut._replace(trees=0)].take(leaves)
-    return pa.table([*windows.select(schema.names[:-1]).columns, from_matrix(sums.T)], schema=schema)

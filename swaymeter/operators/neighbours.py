@@ -41,6 +41,8 @@ POINTS_PER_TASK = 65_536
 QUERIES_PER_TASK = 32_768
 # A lane has fewer queries if all their variants together would keep more neighbours than this.
 NEIGHBOURS_PER_TASK = 1 << 20
+# A task ranks this many pairs of a window and a centre at a time.
+CENTRE_PAIRS = 1 << 18
 CALIBRATION_QUERIES = 256
 
 _QUERY = {"window_id": pa.int64(), "label": pa.int32(), "fold_no": pa.int32(), "p": pa.int32()}
@@ -309,15 +311,19 @@ def _nearest_cells(centres: np.ndarray, sizes: np.ndarray | None = None, n_cells
     sizes = np.ones(len(centres)) if sizes is None or not sizes.any() else sizes
     filled = np.flatnonzero(sizes).astype(np.int32)
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(features: pa.Array) -> pa.Array:
-        distances = squared_distances(to_matrix(features)[:, : centres.shape[1]], centres[filled])
+    def nearest_to(features: np.ndarray) -> pa.Array:
+        distances = squared_distances(features, centres[filled])
         if n_cells == n_points == 1:
             return from_matrix(filled[distances.argmin(axis=1, keepdims=True)])
         cells = filled[distances.argsort(axis=1)]
         wanted = (np.arange(len(filled)) < n_cells) | (sizes[cells].cumsum(axis=1) - sizes[cells] < n_points)
         return to_lists(cells[wanted], wanted.sum(axis=1))
 
+    @F.arrow_udf("array<int>")
+    def nearest_cells(features: pa.Array) -> pa.Array:
+        matrix, step = to_matrix(features)[:, : centres.shape[1]], ceil(CENTRE_PAIRS / len(filled))
+        return pa.concat_arrays([nearest_to(matrix[start : start + step]) for start in range(0, len(matrix), step)])
+
     return nearest_cells("features")
 
 
