@@ -36,8 +36,7 @@ def rolling_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature tables of several window lengths from one shuffle, to choose among them."""
     labelled, grid = inputs.labelled_with_grid(spark, data_dir)
-    keys, most_samples = ("window_seconds", *features.WINDOW_KEYS), grid.most_samples(max(SWEPT_SECONDS))
-    return features.window_features(grid.cut_each(labelled, SWEPT_SECONDS), keys, most_samples=most_samples)
+    return features.features_by_length(labelled, SWEPT_SECONDS, grid)
 
 
 def window_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

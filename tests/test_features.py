@@ -61,3 +61,19 @@ def test_windows_too_large_to_gather_get_the_same_results(spark, monkeypatch, op
 def test_the_grid_bounds_the_size_of_windows_across_a_minute_boundary(spark):
     samples = small_table(spark, [("P", at(time), 1, 1, 1) for time in [59] * 5 + [61] * 5], CLEAN_SAMPLES)
     assert Grid.of(samples).most_samples(10) >= extract_features(samples).first().n_samples == 10
+
+
+@pytest.mark.parametrize("most_gathered", [1_000, 45])
+def test_several_lengths_are_sliced_from_spans_and_equal_separate_extractions(spark, monkeypatch, most_gathered):
+    random = np.random.default_rng(0)
+    times = [*random.integers(3, 33, 50).tolist(), *random.integers(33, 200, 60).tolist(), 900]
+    rows = [("P", at(time), *random.normal(size=3).tolist(), [0, 1, 1, None][n % 4]) for n, time in enumerate(times)]
+    samples = small_table(spark, [*rows, ("P", at(50), None, 1.0, 2.0, 1)], f"{CLEAN_SAMPLES}, label int")
+    grid = Grid.of(samples)
+    short, long = (extract_features(samples, n, grid=grid).selectExpr(f"{n} AS window_seconds", "*") for n in (6, 10))
+    monkeypatch.setattr(features, "MAX_GATHERED_SAMPLES", most_gathered)
+    swept = features.features_by_length(samples, [6, 10], grid)
+    if most_gathered > len(rows):
+        _, below_shuffle = swept._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+        assert "Generate" not in below_shuffle
+    assert_same(swept, short.union(long))
