@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaymeter.jobs.incremental import FeatureStore, LabelStore
-from swaymeter.operators.cleaning import clean_readings, clean_samples
+from swaymeter.operators.cleaning import clean_readings, clean_samples_by_hour
 from swaymeter.operators.partitioning import fan_out
 from swaymeter.plans import inputs
-from swaymeter.sources.scratch import materialize, new_folder
+from swaymeter.sources.scratch import new_folder
 from swaymeter.sources.tables import read_table
 
 # Rows received before this form the first delivery, and all others the second.
@@ -26,13 +26,15 @@ def upsert_window_features(spark: SparkSession, data_dir: str, cutoff: datetime
     store, pid_list = FeatureStore(spark, new_folder(spark)), read_table(spark, data_dir, "pid_list")
     samples, lines = (_deliveries(spark, data_dir, name, cutoff) for name in ("accel_raw", "tac_raw"))
     for delivery in (0, 1):
-        store.apply(delivery, clean_samples(fan_out(samples[delivery]), pid_list), clean_readings(lines[delivery]))
+        clean = clean_samples_by_hour(fan_out(samples[delivery]), pid_list)
+        store.apply(delivery, clean, clean_readings(lines[delivery]))
     return store.read_with_actions(delivery=1)
 
 
 def relabel_after_late_readings(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The stored samples whose reading the second delivery corrects or first supplies."""
-    store = LabelStore(materialize(inputs.samples(spark, data_dir)), new_folder(spark))
+    samples = clean_samples_by_hour(inputs.raw_samples(spark, data_dir), read_table(spark, data_dir, "pid_list"))
+    store = LabelStore(samples, new_folder(spark))
     early, late = _deliveries(spark, data_dir, "tac_raw", cutoff)
     store.apply(0, clean_readings(early))
     return store.apply(1, clean_readings(late))
