@@ -1,10 +1,12 @@
 """The exact join writes a few times its input, however many regions its queries can reach."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from swaymeter.learning.knn import NeighbourSettings, NeighbourTrainer
 from swaymeter.operators import neighbours
 from swaymeter.operators.importance import with_donors
-from swaymeter.operators.neighbours import NeighbourIndex
+from swaymeter.operators.neighbours import WEIGHTINGS, NeighbourIndex, votes
 from swaymeter.sources.scratch import materialize
 from tests.support import rows_of, shuffle_files_left
 from tests.test_neighbours import as_windows, distances
@@ -29,3 +31,22 @@ def test_the_neighbours_of_variants_never_leave_their_task(spark):
         counts = rows_of(index.variant_tallies(asked, 2, "uniform").groupBy("variant").sum("n_windows"))
     assert sum(sizes) < 10 * points.nbytes
     assert counts == [(variant, 200) for variant in range(34)]
+
+
+def test_cross_validation_shuffles_no_more_for_many_neighbours_than_for_few(spark, planted):
+    def shuffled(k: int) -> int:
+        with shuffle_files_left(spark) as sizes:
+            counts = NeighbourTrainer(planted, searched=k).fold_counts([NeighbourSettings(k, p=p) for p in (1, 2, 3)])
+            assert sum(row.n_windows for row in counts.collect()) == 3 * sum(planted.class_sizes().values())
+        return sum(sizes)
+
+    assert shuffled(29) - shuffled(1) < 4 * 28 * 3 * sum(planted.class_sizes().values())
+
+
+def test_folds_vote_alike_packed_and_row_by_row_with_ties_copies_and_too_few_neighbours(spark):
+    points = np.random.default_rng(2).integers(3, size=(40, 3)).astype(float)
+    windows = materialize(as_windows(spark, points).withColumn("fold_no", F.expr("int(window_id % 3)")))
+    index = NeighbourIndex.build(windows, k=29, across_folds=True)
+    voted = votes(index.nearest(windows, [1, 3]), range(1, 30), WEIGHTINGS).groupBy("k", "weights", "p", "fold_no")
+    expected = voted.agg(F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label")))
+    assert rows_of(index.fold_tallies(windows, [1, 3])) == rows_of(expected)
