@@ -50,3 +50,15 @@ def test_folds_vote_alike_packed_and_row_by_row_with_ties_copies_and_too_few_nei
     voted = votes(index.nearest(windows, [1, 3]), range(1, 30), WEIGHTINGS).groupBy("k", "weights", "p", "fold_no")
     expected = voted.agg(F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label")))
     assert rows_of(index.fold_tallies(windows, [1, 3])) == rows_of(expected)
+
+
+def test_points_are_not_copied_to_every_small_lane_of_variants(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "NEIGHBOURS_PER_TASK", 12 * 34 * 3)
+    monkeypatch.setattr(neighbours, "MIN_REGIONS", 1)
+    points = np.random.default_rng(0).normal(size=(240, 33))
+    windows = materialize(as_windows(spark, points))
+    index, asked = NeighbourIndex.build(windows, k=3), materialize(with_donors(windows, repeats=1))
+    with shuffle_files_left(spark) as sizes:
+        tallies = index.variant_tallies(asked, 2, "uniform")
+        assert rows_of(tallies.groupBy("variant").sum("n_windows")) == [(variant, 240) for variant in range(34)]
+    assert sum(sizes) < 6 * points.nbytes
