@@ -1,6 +1,7 @@
 import pytest
 
 from swaymeter.learning import blocks
+from swaymeter.learning.boosting import EarlyStoppingTrainer
 from tests.support import arrays_of
 
 
@@ -36,3 +37,14 @@ def test_changed_blocks_are_made_again_if_their_cache_is_lost(spark, planted, mo
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
         assert parts.total(column_sums)["sums", 0] == pytest.approx(before)
+
+
+def test_boosting_fills_its_blocks_however_small_the_batches_are(planted, monkeypatch, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    with EarlyStoppingTrainer(planted) as trainer:
+        sizes = trainer.blocks.blocks.map(lambda block: len(block[0])).collect()
+        assert len(sizes) == trainer.blocks.n_tasks
+    assert sum(sizes) == planted.windows.count()
+    monkeypatch.setattr(blocks, "MOST_BLOCK_ROWS", 50)
+    batches = planted.windows.limit(130).toArrow().combine_chunks().to_batches(20)
+    assert list(map(len, blocks._filled(batches))) == [40, 40, 50]
