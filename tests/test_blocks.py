@@ -1,5 +1,8 @@
+import gc
+
 import pytest
 
+from swaymeter.functions.arrays import prepare_for_many_tasks
 from swaymeter.learning import blocks
 from swaymeter.learning.boosting import EarlyStoppingTrainer
 from tests.support import arrays_of
@@ -48,3 +51,13 @@ def test_boosting_fills_its_blocks_however_small_the_batches_are(planted, monkey
     monkeypatch.setattr(blocks, "MOST_BLOCK_ROWS", 50)
     batches = planted.windows.limit(130).toArrow().combine_chunks().to_batches(20)
     assert list(map(len, blocks._filled(batches))) == [40, 40, 50]
+
+
+def test_a_worker_goes_through_its_objects_at_most_once_for_all_its_tasks(monkeypatch):
+    walks = []
+    monkeypatch.setenv("SWAYMETER_GC_FROZEN", "")
+    for name in ("freeze", "get_freeze_count"):
+        monkeypatch.setattr(gc, name, lambda: walks.append(1))
+    for _ in range(3):
+        prepare_for_many_tasks()
+    assert len(walks) == 1
