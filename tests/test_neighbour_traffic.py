@@ -62,3 +62,13 @@ def test_points_are_not_copied_to_every_small_lane_of_variants(spark, monkeypatc
         tallies = index.variant_tallies(asked, 2, "uniform")
         assert rows_of(tallies.groupBy("variant").sum("n_windows")) == [(variant, 240) for variant in range(34)]
     assert sum(sizes) < 6 * points.nbytes
+
+
+def test_building_an_index_shuffles_only_the_windows_that_have_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_PER_CELL", 2)
+    points = np.vstack([np.random.default_rng(0).normal(size=(900, 33)), np.ones((20, 33))])
+    windows = materialize(as_windows(spark, points))
+    with shuffle_files_left(spark) as sizes:
+        index = NeighbourIndex.build(windows, k=2)
+    assert sum(sizes) < points.nbytes / 2
+    assert rows_of(index.points.select("window_id")) == list(zip(range(902)))
