@@ -72,3 +72,16 @@ def test_building_an_index_shuffles_only_the_windows_that_have_many_copies(spark
         index = NeighbourIndex.build(windows, k=2)
     assert sum(sizes) < points.nbytes / 2
     assert rows_of(index.points.select("window_id")) == list(zip(range(902)))
+
+
+def test_the_shuffles_that_find_donors_leave_the_disk_before_the_search(spark):
+    points = np.random.default_rng(0).normal(size=(200, 33))
+    windows = materialize(as_windows(spark, points))
+    index = NeighbourIndex.build(windows, k=3)
+    stored, left = materialize(with_donors(windows, repeats=2)), []
+    for asked in (stored, stored, with_donors(windows, repeats=2)):
+        with shuffle_files_left(spark) as sizes:
+            tallies = index.variant_tallies(asked, 2, "uniform")
+            assert tallies.groupBy().sum("n_windows").first()[0] == 200 * 67
+        left.append(sum(sizes))
+    assert left[2] < left[1] + points.nbytes
