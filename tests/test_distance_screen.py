@@ -1,9 +1,13 @@
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from swaymeter.functions import distances
+from swaymeter.functions.arrays import from_matrix
+from swaymeter.operators import neighbours
 
 
 @pytest.mark.parametrize("p", [1, 2, 3, 7])
@@ -16,3 +20,13 @@ def test_a_matrix_product_screens_under_any_order_and_loses_no_neighbour_on_the_
         limits = np.sort(exact, axis=1)[:, [k - 1]]
         (found,) = distances.nearest_points(asked, np.zeros((40, 0)), points, k, p, limits)
         assert found.point.tolist() == exact.argsort(axis=1, kind="stable")[:, :k].ravel().tolist()
+
+
+def test_near_cells_are_searched_first_so_that_far_ones_leave_no_candidates():
+    random, cells = np.random.default_rng(0), np.arange(200) // 20
+    values, asked = random.normal(size=(200, 2)) + 10 * (9 - cells)[:, None], from_matrix(np.zeros((1, 2)))
+    points = pa.table({"features": from_matrix(values), "cell": cells, "fold_no": np.full(200, -1)})
+    queries, work = pa.table({"features": asked, "donated": asked, "p": [1], "fold_no": [0]}), Counter()
+    found = neighbours._matches(3, queries, np.full((1, 3), 1e3), points, np.zeros(10, int), np.arange(10), work)
+    assert found.point.tolist() == 3 * np.abs(values).sum(axis=1).argsort()[:3].tolist()
+    assert work["candidates"] <= 2 * 20
