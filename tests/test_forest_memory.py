@@ -1,12 +1,14 @@
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 
-from swaymeter.functions.arrays import from_matrix
+from swaymeter.functions.arrays import from_matrix, to_matrix
 from swaymeter.learning import node_table
-from swaymeter.learning.node_table import NODES, Cut
+from swaymeter.learning.node_table import NODES, Cut, NodeTable
 from swaymeter.learning.trees import LEAF
+from tests.support import rows_of
 
 
 def full_trees(n_trees: int, depth: int) -> pa.Table:
@@ -34,3 +36,20 @@ def test_the_working_arrays_of_a_task_are_smaller_than_its_nodes(monkeypatch):
     assert peak < nodes.nbytes
     monkeypatch.setattr(node_table, "WORKING_NODES", len(nodes))
     assert scored_with_peak(nodes)[0] == sums
+
+
+def test_a_task_never_holds_all_nodes_of_its_group(spark, monkeypatch, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    nodes, cuts, sum_group = full_trees(60, depth=4), [Cut(60), Cut(40, 5)], node_table._sum_group
+    expected = to_matrix(scored_with_peak(nodes)[0]["sums"]) / node_table._UNIT / [60, 40]
+
+    def bounded(cuts, schema, windows, held):
+        if len(held) > 100:
+            raise MemoryError(f"a task holds {len(held)} nodes")
+        return sum_group(cuts, schema, windows, held)
+
+    monkeypatch.setattr(node_table, "WORKING_NODES", 50)
+    monkeypatch.setattr(node_table, "_sum_group", bounded)
+    windows = spark.range(50).selectExpr("0 AS forest_no", "id AS window_id", "array(id / 49) AS features")
+    scores = NodeTable(spark.createDataFrame(nodes)).scores(windows, 50, cuts)
+    assert [row[-1] for row in rows_of(scores)] == expected.ravel().tolist()
