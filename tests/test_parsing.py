@@ -65,3 +65,10 @@ def test_times_can_stay_as_they_were_written(spark):
         ("P", " soon", 1, 2, 3), ("P", "1500000005000", 1, 2, 3)
     ]
     assert rows_of(clean_readings(lines, convert_time=False)) == [("P", None, 0.1, 1), ("P", "1.5e1", 0.1, 1)]
+
+
+def test_a_time_in_the_form_of_stage_files_is_not_rewritten_by_patterns(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_replace", lambda text, *_: F.raise_error(text).cast("string"))
+    expected = {" 1970-01-01 00:00:01 ": 10**6, "1970-01-01 00:00:00.0000014": 1, "1970-01-01 00:00:00.000001500": 2}
+    expected |= {"1969-12-31 23:59:59.5": -500_000, "2023-02-29 00:00:00": None}
+    assert evaluate(spark, expected, F.unix_micros(parsing.parse_time("v"))) == expected
