@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from swaymeter.functions import parsing
 from swaymeter.functions.labels import threshold_label
 from swaymeter.operators.cleaning import clean_readings, valid_samples
+from swaymeter.sources.lines import CSV_DIALECT, csv_fields
 from swaymeter.sources.tables import RAW_READINGS, RAW_SAMPLES, small_table
 from tests.support import rows_of
 
@@ -72,3 +73,10 @@ def test_a_time_in_the_form_of_stage_files_is_not_rewritten_by_patterns(spark, m
     expected = {" 1970-01-01 00:00:01 ": 10**6, "1970-01-01 00:00:00.0000014": 1, "1970-01-01 00:00:00.000001500": 2}
     expected |= {"1969-12-31 23:59:59.5": -500_000, "2023-02-29 00:00:00": None}
     assert evaluate(spark, expected, F.unix_micros(parsing.parse_time("v"))) == expected
+
+
+def test_splitting_a_line_gives_the_fields_that_the_parser_gives(spark):
+    # Odd lines made up for the test.
+    lines = ["a,b,c", "a", ",", "a,,c,", " a , ,\tc\t", "#a,b", "a,b,c,d,e", '"a,b",c', 'a"b,"",c', "\0a,b", "ä\\,€,'"]
+    parsed = F.from_csv("v", "one string, two string, three string", CSV_DIALECT)
+    assert evaluate(spark, lines, csv_fields("v", ["one", "two", "three"])) == evaluate(spark, lines, parsed)
