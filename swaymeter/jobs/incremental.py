@@ -42,7 +42,8 @@ class FeatureStore:
         people, fullest_minute = materialize_with_max(_grids(hours), "fullest_minute")
         grid, periods = Grid(people.select("pid", "anchor"), fullest_minute), self._affected(hours.join(people, "pid"))
         labelled = label_samples(self.samples.during(periods), readings, people=grid.anchors)
-        self.table.replace(delivery, periods, extract_features(labelled, self.seconds, grid=grid))
+        # Writing in ranges reads the rows twice, the first time to choose the ranges.
+        self.table.replace(delivery, periods, materialize(extract_features(labelled, self.seconds, grid=grid)))
 
     def _affected(self, hours: DataFrame) -> Periods:
         """The windows of new and of relabelled samples. If new samples move a grid, all its old and new windows."""
