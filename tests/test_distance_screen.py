@@ -30,3 +30,14 @@ def test_near_cells_are_searched_first_so_that_far_ones_leave_no_candidates():
     found = neighbours._matches(3, queries, np.full((1, 3), 1e3), points, np.zeros(10, int), np.arange(10), work)
     assert found.point.tolist() == 3 * np.abs(values).sum(axis=1).argsort()[:3].tolist()
     assert work["candidates"] <= 2 * 20
+
+
+@pytest.mark.parametrize("p", [1, 2, 3])
+def test_points_on_the_far_side_of_a_cell_are_not_screened(monkeypatch, p):
+    random, screen, sizes = np.random.default_rng(p), distances._linear_screen, []
+    asked, points = random.normal(size=(30, 6)), random.normal(size=(2_000, 6)) + 3
+    monkeypatch.setattr(distances, "_linear_screen", lambda *sides: sizes.append(len(sides[1])) or screen(*sides))
+    exact = distances._powers(asked[:, None] - points, p).sum(axis=2) ** (1 / p)
+    (found,) = distances.nearest_points(asked, np.zeros((30, 0)), points, 3, p, np.sort(exact, axis=1)[:, [2]])
+    assert found.point.tolist() == exact.argsort(axis=1)[:, :3].ravel().tolist()
+    assert sum(sizes) < len(points) / 4

@@ -1,7 +1,9 @@
+from swaymeter.functions.arrays import to_matrix
 from swaymeter.learning import node_table
 from swaymeter.learning.growth import ForestGrower
 from swaymeter.learning.node_table import Cut, NodeTable
 from tests.support import rows_of, shuffle_files_left
+from tests.test_forest_memory import full_trees, scored_with_peak
 
 
 def test_scoring_in_waves_gives_the_same_scores_and_leaves_no_copies_on_disk(spark, planted, monkeypatch):
@@ -12,3 +14,19 @@ def test_scoring_in_waves_gives_the_same_scores_and_leaves_no_copies_on_disk(spa
     with shuffle_files_left(spark) as sizes:
         assert rows_of(NodeTable(nodes).scores(windows, 122, cuts)) == at_once
     assert sum(sizes) < 5_000
+
+
+def test_lanes_get_far_fewer_rows_than_nodes(spark, monkeypatch):
+    nodes, cuts, sum_passing = full_trees(60, depth=7), [Cut(60), Cut(40, 5)], node_table._sum_passing
+    expected = to_matrix(scored_with_peak(nodes)[0]["sums"]) / node_table._UNIT / [60, 40]
+    n_rows = spark.sparkContext.accumulator(0)
+
+    def counting(cuts, schema, batches):
+        return sum_passing(cuts, schema, (n_rows.add(len(batch)) or batch for batch in batches))
+
+    monkeypatch.setattr(node_table, "LANE_WINDOWS", 25)
+    monkeypatch.setattr(node_table, "_sum_passing", counting)
+    windows = spark.range(50).selectExpr("0 AS forest_no", "id AS window_id", "array(id / 49) AS features")
+    scores = NodeTable(spark.createDataFrame(nodes)).scores(windows, 50, cuts)
+    assert [row[-1] for row in rows_of(scores)] == expected.ravel().tolist()
+    assert 0 < n_rows.value < len(nodes) / 4
