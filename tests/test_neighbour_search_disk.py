@@ -1,5 +1,11 @@
+import shutil
+
 from swaymeter.learning import knn
+from swaymeter.learning.data import TrainingData
+from swaymeter.learning.store import Card, ModelSlot
+from swaymeter.sources import scratch
 from swaymeter.sources.scratch import materialize
+from tests.support import assert_same, planted_table, shuffle_files_left
 
 
 def test_a_search_keeps_only_counts_for_its_later_candidates(planted, monkeypatch):
@@ -9,3 +15,26 @@ def test_a_search_keeps_only_counts_for_its_later_candidates(planted, monkeypatc
     for params in ({"k": 3}, {"k": 27, "weights": "distance"}):
         assert trainer.try_out([params], planted.folds)[0].cv_accuracy > 0.8
     assert [table.count() for table in stored] == [knn.SEARCHED_NEIGHBOURS * 2 * len(planted.folds)]
+
+
+def test_versions_share_their_windows_until_those_change(spark, planted, tmp_path):
+    slot, other = ModelSlot(spark, str(tmp_path / "models"), "knn"), TrainingData(planted_table(spark, n=90, seed=1))
+    for n_copies, data in enumerate((planted, other), start=1):
+        trainer = knn.NeighbourTrainer(data)
+        for params in ({"k": 1}, {"k": 3, "p": 1}, {"k": 7}):
+            slot.save(Card(params, None, data.names, data.windows_fingerprint), model := trainer.fit(params))
+        assert len({file.parent for file in (tmp_path / "models").rglob("*.parquet")}) == n_copies
+        moved = shutil.copytree(tmp_path / "models", tmp_path / f"moved-{n_copies}")
+        loaded = ModelSlot(spark, moved.as_uri(), "knn").load()
+        assert loaded.settings == model.settings
+        assert all(str(moved) in file for file in loaded.scaled.inputFiles())
+        assert_same(loaded.scaled, model.scaled)
+
+
+def test_cross_validation_leaves_no_shuffled_windows_and_no_table_of_queries(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "new_folder", lambda _: scratch.OwnedFolder(spark, str(tmp_path)).path)
+    with shuffle_files_left(spark) as sizes:
+        data = TrainingData(planted_table(spark, n=3_000))
+        assert knn.NeighbourTrainer(data).try_out([{"k": 3}], data.folds)[0].cv_accuracy > 0.8
+    assert sum(sizes) < 3_000 * len(data.names) * 8 / 2
+    assert sum("features" in spark.read.parquet(str(table)).columns for table in tmp_path.iterdir()) == 2
